@@ -15,7 +15,7 @@ from racelake.functions.parsing import canonical_int, clock_ms
 from racelake.keys import RACE
 from racelake.operators.pages import FINISHED, current_pages, finished_chains, gather_pages, walk_chains
 from racelake.operators.rows import shuffle_join
-from racelake.sources.datasets import LAPS, RESULTS
+from racelake.sources.datasets import LAP_NUMBERS, LAPS, RESULTS
 
 COMPLETE = "complete"
 
@@ -57,7 +57,7 @@ def race_header(result_responses: DataFrame) -> DataFrame:
 
 def found_laps(lap_responses: DataFrame) -> DataFrame:
     """Each race's distinct integer lap numbers on all its current pages, ascending, as ``found``."""
-    pages = current_pages(lap_responses, LAPS, "Laps ARRAY<STRUCT<number STRING>>")
+    pages = current_pages(lap_responses, LAPS, LAP_NUMBERS)
     numbers = pages.select(*RACE, F.explode_outer("race.Laps.number").alias("number"))
     found = F.sort_array(F.collect_set(canonical_int(F.col("number"))))
     return numbers.groupBy(*RACE).agg(found.alias("found"))

@@ -14,8 +14,10 @@ from racelake.plans import (
     lake_upkeep,
     lap_records,
     race_reports,
+    service_stages,
     session_records,
     session_reports,
+    session_stages,
     stream_replays,
     typed_tables,
 )
@@ -31,6 +33,8 @@ MODULES = (
     session_reports,
     forecasts,
     stream_replays,
+    service_stages,
+    session_stages,
 )
 
 

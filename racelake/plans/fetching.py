@@ -12,25 +12,16 @@ from racelake.jobs.typed_tables import quarantine_responses
 from racelake.keys import RACE, UNIT
 from racelake.operators import calendars, pages, worklist
 from racelake.operators.rows import flag_matches, union_all
+from racelake.plans.inputs import landed_laps, listed_races, watched_rounds
 from racelake.runtime import output_folder
 from racelake.sources.connector import fetch_pages, plan_downloads
 from racelake.sources.datasets import ENDPOINTS, LAPS, RACE_ENDPOINTS
-from racelake.sources.objects import landed_documents
 from racelake.sources.tables import Tables
 from racelake.sources.transports import REPLAY, FetchOptions, HttpTransport, RecordedTransport
 
 SERVICE_URL_SETTING = "spark.racelake.service.url"
 
 
-def _watched_rounds(source: Tables) -> DataFrame:
-    units = worklist.watched_units(source["watchlist"])
-    return calendars.resolve_round(units, calendars.season_calendars(source["calendar_pages"]))
-
-
-def _landed_laps(source: Tables) -> DataFrame:
-    return landed_documents(source.or_empty("lake_objects"), LAPS.dataset).select(*UNIT)
-
-
 def season_worklist(spark: SparkSession, data_dir: str) -> DataFrame:
     """Expand the watchlist into units, marking unknown circuits and seasons without session data."""
     source = Tables(spark, data_dir)
@@ -40,21 +31,20 @@ def season_worklist(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def resolve_rounds(spark: SparkSession, data_dir: str) -> DataFrame:
     """Map every circuit on every calendar to its round; of two meetings, the one listed first counts."""
-    races = calendars.unwrap_races(calendars.season_calendars(Tables(spark, data_dir)["calendar_pages"]))
-    return calendars.circuit_meetings(races)
+    return calendars.circuit_meetings(listed_races(Tables(spark, data_dir)))
 
 
 def request_plan(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the first request and the object key of everything the next run must fetch."""
     source = Tables(spark, data_dir)
-    targets = worklist.resource_paths(worklist.fetch_targets(_watched_rounds(source), _landed_laps(source)))
+    targets = worklist.resource_paths(worklist.fetch_targets(watched_rounds(source), landed_laps(source)))
     return targets.select("series_id", "object_key", "dataset", "season", "circuit_id", "url")
 
 
 def resume_offsets(spark: SparkSession, data_dir: str) -> DataFrame:
     """Say at which page the lap download of each watched, unpublished race has to go on."""
     source = Tables(spark, data_dir)
-    pending = worklist.skip_landed(_watched_rounds(source).where(F.col("round").isNotNull()), _landed_laps(source))
+    pending = worklist.skip_landed(watched_rounds(source).where(F.col("round").isNotNull()), landed_laps(source))
     chains = pages.resume_offsets(pending, pages.current_pages(source["lap_pages"], LAPS), RACE)
     return chains.select(
         *UNIT, "round", "state", count_of(F.col("pages")).alias("pages"), F.col("waiting_at").alias("next_offset")
@@ -80,7 +70,7 @@ def fetch_live_service(spark: SparkSession, data_dir: str, out_dir: str | None =
     url = spark.conf.get(SERVICE_URL_SETTING, None)
     transport, options = (HttpTransport(), FetchOptions(url)) if url else (RecordedTransport(source), REPLAY)
     units = worklist.watched_units(source["watchlist"])
-    return collect_pages(units, transport, output_folder(spark, out_dir, "logs"), options, _landed_laps(source))
+    return collect_pages(units, transport, output_folder(spark, out_dir, "logs"), options, landed_laps(source))
 
 
 def classify_responses(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:

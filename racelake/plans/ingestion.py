@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from racelake.jobs import ingest, resume
@@ -10,25 +10,19 @@ from racelake.keys import UNIT
 from racelake.operators import laps
 from racelake.operators.rows import union_all
 from racelake.operators.worklist import watched_units
+from racelake.plans.inputs import SECOND_RUN_FROM, fetched_before
 from racelake.runtime import materialize, output_folder
 from racelake.sources.datasets import DATASETS, LAPS, TIMED_LAPS
 from racelake.sources.lake import Lake
 from racelake.sources.page_store import PageStore
 from racelake.sources.tables import Tables
 
-# Where the log is divided into an earlier and a later run, unless the caller names another moment.
-SECOND_RUN_FROM = "2026-01-15 00:00:00"
-
 
 def _job_arguments(spark: SparkSession, data_dir: str, out_dir: str | None) -> tuple[DataFrame, Tables, str]:
     source = Tables(spark, data_dir)
     return watched_units(source["watchlist"]), source, output_folder(spark, out_dir, "lake")
 
 
-def _fetched_before(moment: str) -> Column:
-    return F.col("fetched_at") < F.lit(moment).cast("timestamp_ntz")
-
-
 def ingest_calendar(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Land the calendar of every watched season and report each watched circuit's race."""
     return ingest.ingest_calendar(*_job_arguments(spark, data_dir, out_dir))
@@ -71,7 +65,7 @@ def ingest_laps_restart(
     units, source, lake_root = _job_arguments(spark, data_dir, out_dir)
     units = materialize(units)
     calendars = ingest.wanted_calendars(units, source)
-    early = _fetched_before(second_run_from)
+    early = fetched_before(second_run_from)
     reports = []
     for run, delivered in enumerate((early, ~early), start=1):
         seen = Tables(spark, result_pages=source["result_pages"], lap_pages=source["lap_pages"].where(delivered))
@@ -100,7 +94,7 @@ def merge_resumed_pages(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, second_run_from: str = SECOND_RUN_FROM
 ) -> DataFrame:
     """Save one run's lap pages, upsert a later run's into them, and show what that did to each page."""
-    responses, early = Tables(spark, data_dir)["lap_pages"], _fetched_before(second_run_from)
+    responses, early = Tables(spark, data_dir)["lap_pages"], fetched_before(second_run_from)
     store = PageStore(spark, f"{output_folder(spark, out_dir, 'pages')}/saved_lap_pages", LAPS)
     store.merge(responses.where(early))
     saved = store.read().select(*LAPS.request_key, F.col("response_id").alias("saved_id"))

@@ -10,10 +10,10 @@ from racelake.functions.arrays import comma_list, count_of
 from racelake.functions.json_text import once
 from racelake.keys import RACE, UNIT
 from racelake.operators import laps
-from racelake.operators.calendars import season_calendars, unit_rounds
 from racelake.operators.checkpoints import checkpoint_to_rows
 from racelake.operators.records import settled_results, settled_timings
 from racelake.operators.sessions import car_laps
+from racelake.plans.inputs import raced_rounds
 from racelake.runtime import materialize, output_folder
 from racelake.sources.datasets import COUNTED
 from racelake.sources.lake import DocumentStore
@@ -85,7 +85,7 @@ def provider_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compare the lap times of the timing service and the session provider, race by race."""
     source = Tables(spark, data_dir)
     return quality.reconcile_providers(
-        unit_rounds(season_calendars(source["calendar_pages"])),
+        raced_rounds(source),
         settled_results(source["result_pages"], "car_number"),
         settled_timings(source["lap_pages"], "time_ms"),
         car_laps(source["session_laps"]),

@@ -8,9 +8,9 @@ from pyspark.sql import functions as F
 from racelake.analytics import pace, tyres, weather
 from racelake.functions.values import nan_to_null
 from racelake.keys import CAR
-from racelake.operators.calendars import season_calendars, unit_rounds
 from racelake.operators.records import settled_results
 from racelake.operators.sessions import car_laps, weather_readings, with_weather
+from racelake.plans.inputs import raced_rounds
 from racelake.sources.tables import Tables
 
 
@@ -55,9 +55,8 @@ def tyre_stints(spark: SparkSession, data_dir: str) -> DataFrame:
 def tyre_strategy_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which sequences of compounds were raced at each circuit, and how they finished."""
     source = Tables(spark, data_dir)
-    rounds = unit_rounds(season_calendars(source["calendar_pages"]))
     results = settled_results(source["result_pages"], "car_number", "position")
-    return tyres.strategy_outcomes(_laps(spark, data_dir), rounds, results)
+    return tyres.strategy_outcomes(_laps(spark, data_dir), raced_rounds(source), results)
 
 
 def tyre_degradation(spark: SparkSession, data_dir: str) -> DataFrame:

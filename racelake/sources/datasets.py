@@ -55,6 +55,7 @@ DATASETS = (CALENDAR.dataset, *UNIT_DATASETS)
 # An array whose elements are only counted. The parser skips over all their members.
 COUNTED = "ARRAY<STRUCT<>>"
 COUNTED_TIMINGS = f"Laps ARRAY<STRUCT<Timings {COUNTED}>>"
+LAP_NUMBERS = "Laps ARRAY<STRUCT<number STRING>>"
 TIMED_LAPS = (
     "Laps ARRAY<STRUCT<number STRING, Timings ARRAY<STRUCT<driverId STRING, position STRING, time STRING>>>>"
 )

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 from typing import Any, Protocol
 from urllib.error import HTTPError
@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from racelake.keys import SEASON
 from racelake.operators.rows import first_per_key, union_all
-from racelake.sources.datasets import DEFAULT_BASE_URL, ENDPOINTS, PAGE_SIZE, page_query
+from racelake.sources.datasets import DEFAULT_BASE_URL, ENDPOINTS, PAGE_SIZE, Endpoint, page_query
 from racelake.sources.tables import Tables
 
 
@@ -92,12 +92,12 @@ class RecordedTransport:
     The logs are joined to the downloads, so they can be of any size.
     """
 
-    def __init__(self, logs: Tables) -> None:
+    def __init__(self, logs: Tables, endpoints: Sequence[Endpoint] = ENDPOINTS) -> None:
         self._log = union_all(
             logs[endpoint.table].withColumns(
                 {"dataset": F.lit(endpoint.dataset), "race": F.col("round") if endpoint.children else F.lit("")}
             )
-            for endpoint in ENDPOINTS
+            for endpoint in endpoints
         )
 
     def route(self, downloads: DataFrame) -> DataFrame:
