@@ -23,7 +23,7 @@ def result_revisions(result_responses: DataFrame) -> DataFrame:
     """
     texts = ("position_text", "points_text", "status")
     pages = good_pages(result_responses, RESULTS, records.race_fields(records.RESULT, *texts))
-    hourly = pages.select(*RACE, "fetched_at", "response_id", "race", time_slice(F.col("fetched_at"), HOUR_S).alias("hour"))
+    hourly = pages.withColumn("hour", time_slice(F.col("fetched_at"), HOUR_S))
     distinct = first_per_key(hourly, ["response_id"], "fetched_at").repartition(*RACE, "hour")
     listed = records.explode_records(distinct, records.RESULT, *texts).where(records.has_key(records.RESULT))
     sightings = first_per_key(listed, [*ENTRANT, "hour", "fetched_at", "response_id"], F.desc("slot"))

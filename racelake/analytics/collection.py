@@ -126,8 +126,9 @@ def _first_success_after(refusals: DataFrame, successes: DataFrame, request_slic
         .groupBy(*request_slice)
         .agg(F.min(at).alias("first_success"), F.min(F.when(at > F.col("last_at"), at)).alias("same_slice"))
     )
-    later = Window.partitionBy("series_id", "request").orderBy(F.desc("slice")).rowsBetween(Window.unboundedPreceding, -1)
-    return slices.select(*request_slice, F.coalesce("same_slice", F.min("first_success").over(later)).alias("recovered_at"))
+    newest_first = Window.partitionBy("series_id", "request").orderBy(F.desc("slice"))
+    in_later_slice = F.min("first_success").over(newest_first.rowsBetween(Window.unboundedPreceding, -1))
+    return slices.select(*request_slice, F.coalesce("same_slice", in_later_slice).alias("recovered_at"))
 
 
 def _json_kind(value: Column) -> Column:

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from racelake.functions.arrays import comma_list, count_of, or_empty
@@ -13,8 +13,8 @@ from racelake.operators.documents import TYRE_FIELDS
 from racelake.operators.normalize import normalize_frame
 from racelake.operators.pages import FINISHED, gather_pages, walk_chains
 from racelake.operators.rows import shuffle_join, union_all
-from racelake.operators.sessions import in_race
 from racelake.operators.worklist import has_session_data
+from racelake.runtime import materialize
 from racelake.sources.datasets import SESSION_DATASETS, TIMED_LAPS, UNIT_DATASETS
 
 
@@ -103,38 +103,36 @@ def driver_lap_gaps(result_responses: DataFrame, lap_responses: DataFrame) -> Da
 
 
 def reconcile_providers(rounds: DataFrame, results: DataFrame, timings: DataFrame, laps: DataFrame) -> DataFrame:
-    """Compare the service's settled ``timings`` with the session provider's car ``laps``, per unit.
+    """Compare the service's settled ``timings`` with the session provider's race ``laps``, per unit.
 
     The two name a car differently; the car number in the driver's result links them.
     """
-    key = [*UNIT, "driver_number", "lap_number"]
+    # Two results can carry the same number. Their car lap is then counted at its first match only.
+    match_no = F.row_number().over(Window.partitionBy(*RACE, "car_number", "lap").orderBy("driver_id"))
     service = (
-        shuffle_join(timings.drop("circuit_id"), results.drop("circuit_id"), ENTRANT, "left")
-        .join(rounds, RACE)
+        shuffle_join(timings, results, ENTRANT, "left")
         .select(
-            *UNIT,
+            *RACE,
             F.col("car_number").alias("driver_number"),
             F.col("lap").alias("lap_number"),
-            (F.col("time_ms") * 1000).alias("service_us"),
+            "time_ms",
+            match_no.alias("match_no"),
         )
-        .groupBy(*key)
-        .agg(F.count("*").alias("timings"), F.collect_list("service_us").alias("service_us"))
+        .join(rounds, RACE)
     )
-    provider = laps.where(in_race()).select(*key, "lap_time_us", F.lit(True).alias("car_lap"))
-    differences = F.array_compact(F.transform("service_us", lambda time: F.abs(time - F.col("lap_time_us"))))
-    differing = count_of(F.array_remove("differences", 0))
+    timed, driven = F.col("match_no").isNotNull(), F.col("row_idx").isNotNull()
+    difference = F.abs(F.col("time_ms") * 1000 - F.col("lap_time_us"))
     return (
-        shuffle_join(service, provider, key, "full")
-        .withColumn("differences", differences)
+        shuffle_join(service, laps, [*UNIT, "driver_number", "lap_number"], "full")
         .groupBy(*UNIT)
         .agg(
-            F.sum("timings").alias("timings"),
-            F.count("car_lap").alias("car_laps"),
-            F.zeroifnull(F.sum(F.when(F.col("car_lap").isNull(), F.col("timings")))).alias("unmatched_timings"),
-            F.count_if(F.col("timings").isNull()).alias("unmatched_car_laps"),
-            F.sum(count_of(F.col("differences")) - differing).alias("agreeing"),
-            F.sum(differing).alias("differing"),
-            F.max(F.array_max("differences")).alias("max_diff_us"),
+            F.count_if(timed).alias("timings"),
+            F.count_if(driven & (~timed | (F.col("match_no") == 1))).alias("car_laps"),
+            F.count_if(~driven).alias("unmatched_timings"),
+            F.count_if(~timed).alias("unmatched_car_laps"),
+            F.count_if(difference == 0).alias("agreeing"),
+            F.count_if(difference > 0).alias("differing"),
+            F.max(difference).alias("max_diff_us"),
         )
         .where("timings > 0 AND car_laps > 0")
     )
@@ -148,29 +146,31 @@ def lap_drift(lap_documents: DataFrame, lap_responses: DataFrame) -> DataFrame:
     """
     texts = ("position_text", "time_text")
     timing_key = [*ENTRANT, "lap"]
-    decoded = once(decode_json(F.col("content"), f"round STRING, {TIMED_LAPS}")).alias("race")
-    landed = lap_documents.select(*UNIT, decoded).where("race IS NOT NULL").withColumn("round", F.col("race.round"))
+    race = once(decode_json(F.col("content"), f"round STRING, {TIMED_LAPS}"))
+    decoded = lap_documents.select(*UNIT, race.alias("race"))
+    landed = materialize(decoded.where(F.col("race").isNotNull()).withColumn("round", F.col("race.round")))
+    documents = landed.select(*UNIT, "round")
     published = (
-        records.explode_records(landed.repartition(*RACE), records.TIMING, *texts)
+        records.explode_records(landed, records.TIMING, *texts)
         .where(records.has_key(records.TIMING))
         .groupBy(*timing_key, "circuit_id")
         .agg(F.count("*").alias("copies"), F.max_by(F.struct(*texts), "slot").alias("then"))
     )
-    current = records.settled_timings(lap_responses, *texts).select(*timing_key, F.struct(*texts).alias("now"))
-    compared = (
-        shuffle_join(published, current, timing_key, "left")
-        .groupBy(*UNIT)
-        .agg(
-            F.sum(F.col("copies") - 1).alias("doubled"),
-            F.count_if(F.col("now").isNull()).alias("removed"),
-            F.count_if(F.col("now") != F.col("then")).alias("changed"),
-            F.count_if(F.col("now") == F.col("then")).alias("unchanged"),
-        )
+    served = (
+        records.settled_timings(lap_responses.join(documents, RACE, "left_semi"), *texts)
+        .select(*timing_key, F.struct(*texts).alias("now"))
+        .join(documents, RACE)
+    )
+    then, now = F.col("then"), F.col("now")
+    # The documents themselves are added so that one without any timing still gets its row.
+    compared = union_all([shuffle_join(published, served, [*timing_key, "circuit_id"], "full"), documents])
+    return compared.groupBy(*UNIT).agg(
+        F.zeroifnull(F.sum(F.col("copies") - 1)).alias("doubled"),
+        F.count_if(then.isNull() & now.isNotNull()).alias("added"),
+        F.count_if(then.isNotNull() & now.isNull()).alias("removed"),
+        F.count_if(now != then).alias("changed"),
+        F.count_if(now == then).alias("unchanged"),
     )
-    sizes = current.groupBy(*RACE).agg(F.count("now").alias("settled"))
-    counted = landed.select(*UNIT, "round").join(sizes, RACE, "left").join(compared, UNIT, "left").fillna(0)
-    added = F.col("settled") - F.col("changed") - F.col("unchanged")
-    return counted.select(*UNIT, "doubled", added.alias("added"), "removed", "changed", "unchanged")
 
 
 def lake_coverage(units: DataFrame, landed: DataFrame) -> DataFrame:

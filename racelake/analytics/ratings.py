@@ -38,7 +38,8 @@ def teammate_networks(results: DataFrame) -> DataFrame:
     networks, a line-up's members are linked to its first member only.
     """
     solo = F.when(F.col("constructor_id").isNull(), F.col("driver_id"))
-    line_ups = results.groupBy(*RACE, "constructor_id", solo).agg(F.sort_array(F.collect_list("driver_id")).alias("line_up"))
+    members = F.sort_array(F.collect_list("driver_id"))
+    line_ups = results.groupBy(*RACE, "constructor_id", solo).agg(members.alias("line_up"))
     seats = materialize(line_ups.select("line_up").distinct()).withColumn("driver_id", F.explode("line_up"))
 
     links = connected_components(seats.select(F.col("driver_id").alias("a"), F.get("line_up", 0).alias("b")))

@@ -44,7 +44,8 @@ from racelake.sources.warehouse import save_table
 logger = logging.getLogger(__name__)
 
 ALREADY_LANDED = "already_landed"
-FAILED = "failed"
+# The status of every unit of a dataset whose job raised an error.
+JOB_FAILED = "job_failed"
 
 
 def was_written() -> Column:
@@ -102,7 +103,7 @@ def ingest_calendar(
         units.select(*UNIT)
         .join(seasons, SEASON, "left")
         .join(own_races.select(*UNIT, "round", "race_name", "race_date"), UNIT, "left")
-        .fillna(FAILED, ["status"])
+        .fillna("failed", ["status"])
     )
 
 
@@ -292,7 +293,7 @@ def ingest_datasets(names: Sequence[str], units: DataFrame, source: Tables, lake
     """Run the jobs of several datasets side by side and save their joint report in the lake.
 
     They share one work list and one decoding of the calendars. If a job raises, the error is logged,
-    its units are reported as 'failed' and the other jobs go on.
+    its units are reported as 'job_failed' and the other jobs go on.
     """
     unknown = set(names) - _JOBS.keys()
     if unknown or not names:
@@ -311,8 +312,9 @@ def ingest_datasets(names: Sequence[str], units: DataFrame, source: Tables, lake
         except Exception:
             logger.exception("Could not ingest %s", dataset)
             affected = units.where(has_session_data()) if from_sessions else units
-            return affected.withColumns({"status": F.lit(FAILED), job.count: F.lit(None).cast("bigint")})
+            return affected.withColumns({"status": F.lit(JOB_FAILED), job.count: F.lit(None).cast("bigint")})
 
     chosen = list(dict.fromkeys(names))
     reports = run_together(source.spark, *(partial(run, dataset) for dataset in chosen))
-    return save_table(ingest_report(dict(zip(chosen, reports))), lake_root, "ingest_report", "dataset")
+    saved = save_table(ingest_report(dict(zip(chosen, reports))), lake_root, "ingest_report", "dataset")
+    return saved.where(F.col("dataset").isin(chosen))

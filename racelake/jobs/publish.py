@@ -1,31 +1,24 @@
-"""Publish documents as named objects, for readers that fetch one by its key and do not use Spark."""
+"""Publish the lake as named objects, for readers that fetch one document by its key."""
 
 from __future__ import annotations
 
-import posixpath
-import uuid
-from collections.abc import Iterator
+from collections.abc import Sequence
 
-import pyarrow as pa
-from pyarrow import fs
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from racelake.functions.json_text import inner_text, json_array
-from racelake.runtime import materialize, ship_code_with_tasks
-from racelake.sources import files
-from racelake.sources.datasets import object_key
+from racelake.operators.rows import union_all
+from racelake.sources.buckets import publish_objects
+from racelake.sources.datasets import DATASETS, object_key
 from racelake.sources.lake import Lake
 
-# Stores on which an object appears only when its upload is complete.
-_ATOMIC_UPLOADS = frozenset({"s3", "gcs", "abfs"})
-
 
 def lake_objects(lake: Lake, dataset: str) -> DataFrame:
     """One dataset's documents as ``series_id``, ``object_key`` and ``content``.
 
-    A download of several pages is still one object: its first page, with the others in the added
-    member ``more_pages``.
+    A download of several pages is still one object, so that it can change in one step: its first
+    page, with the others in the added member ``more_pages``.
     """
     store = lake[dataset]
     parts = F.sort_array(F.collect_list(F.struct("part", "document")))["document"]
@@ -38,52 +31,6 @@ def lake_objects(lake: Lake, dataset: str) -> DataFrame:
     return units.select("series_id", object_key().alias("object_key"), content.alias("content"))
 
 
-def publish_objects(objects: DataFrame, bucket_root: str) -> DataFrame:
-    """Store each row's ``content`` as ``<bucket_root>/<series_id>/<object_key>``.
-
-    Tasks upload their own rows, with no shuffle. An object changes in one step, so a reader gets the
-    old document or the new one, and a retried task only stores the same bytes again. Returns each
-    object's ``action``: 'created', 'replaced', 'unchanged', or 'refused' for a key that would lead
-    out of its folder.
-    """
-    ship_code_with_tasks()
-    # Arrow knows Hadoop's s3a scheme as s3.
-    root_uri = files.qualified(objects.sparkSession, bucket_root).replace("s3a://", "s3://", 1)
-
-    def upload(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        store, root = fs.FileSystem.from_uri(root_uri)
-        for batch in batches:
-            actions = [
-                put_object(store, f"{root}/{row['series_id']}", row["object_key"], row["content"])
-                for row in batch.to_pylist()
-            ]
-            yield batch.drop_columns("content").append_column("action", pa.array(actions, pa.string()))
-
-    rows = objects.select("series_id", "object_key", F.col("content").cast("binary"))
-    return materialize(rows.mapInArrow(upload, "series_id BIGINT, object_key STRING, action STRING"))
-
-
-def put_object(store: fs.FileSystem, bucket: str, key: str, content: bytes) -> str:
-    """Store one object atomically and say what that did."""
-    if {"", ".", ".."} & set(key.split("/")):
-        return "refused"
-    path = f"{bucket}/{key}"
-    current = store.get_file_info(path)
-    if current.is_file and current.size == len(content):
-        with store.open_input_file(path) as stored:
-            if stored.read() == content:
-                return "unchanged"
-    if store.type_name in _ATOMIC_UPLOADS:
-        _write(store, path, content)
-    else:
-        folder = posixpath.dirname(path)
-        hidden = f"{folder}/.{uuid.uuid4().hex}.tmp"
-        store.create_dir(folder)
-        _write(store, hidden, content)
-        store.move(hidden, path)
-    return "replaced" if current.is_file else "created"
-
-
-def _write(store: fs.FileSystem, path: str, content: bytes) -> None:
-    with store.open_output_stream(path, compression=None, metadata={"Content-Type": "application/json"}) as out:
-        out.write(content)
+def publish_lake(lake: Lake, bucket_root: str, datasets: Sequence[str] = DATASETS) -> DataFrame:
+    """Bring the buckets under ``bucket_root`` up to date with the lake; see ``publish_objects``."""
+    return publish_objects(union_all(lake_objects(lake, dataset) for dataset in datasets), bucket_root)

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from racelake.functions.racing import RACE_SESSION
 from racelake.functions.values import HOUR_S, seconds, time_slice, whole_number
-from racelake.keys import CAR, SESSION
+from racelake.keys import SESSION, UNIT
 from racelake.operators.normalize import drop_missing_key
 from racelake.operators.rows import first_per_key, union_all
 
@@ -21,11 +21,7 @@ def car_lap_rows(session_laps: DataFrame) -> DataFrame:
     return named.withColumns({name: whole_number(F.col(name)) for name in ("lap_number", "stint", "tyre_life")})
 
 
-def car_laps(session_laps: DataFrame) -> DataFrame:
-    """One row per car and lap; a retimed lap keeps its last row.
-
-    ``clean`` marks laps at racing speed: timed, on a clear track, away from the start and the pits.
-    """
+def _latest_laps(session_laps: DataFrame, session: list[str]) -> DataFrame:
     clean = (
         (F.col("lap_number") > 1)
         & (F.col("lap_time_us") > 0)
@@ -34,7 +30,20 @@ def car_laps(session_laps: DataFrame) -> DataFrame:
         & F.col("pit_out_us").isNull()
     )
     rows = car_lap_rows(session_laps).withColumn("clean", F.coalesce(clean, F.lit(False)))
-    return first_per_key(rows, [*CAR, "lap_number"], F.desc("row_idx"))
+    return first_per_key(rows, [*session, "driver_number", "lap_number"], F.desc("row_idx"))
+
+
+def car_laps(session_laps: DataFrame) -> DataFrame:
+    """One row per car and lap; a retimed lap keeps its last row.
+
+    ``clean`` marks laps at racing speed: timed, on a clear track, away from the start and the pits.
+    """
+    return _latest_laps(session_laps, SESSION)
+
+
+def race_laps(session_laps: DataFrame) -> DataFrame:
+    """The ``car_laps`` of races only, partitioned for joins on unit, car number and lap."""
+    return _latest_laps(session_laps.where(in_race()), UNIT)
 
 
 def session_lengths(session_laps: DataFrame) -> DataFrame:

@@ -25,7 +25,8 @@ SERVICE_URL_SETTING = "spark.racelake.service.url"
 def season_worklist(spark: SparkSession, data_dir: str) -> DataFrame:
     """Expand the watchlist into units, marking unknown circuits and seasons without session data."""
     source = Tables(spark, data_dir)
-    units = flag_matches(worklist.season_worklist(source["watchlist"]), source["circuits"], ["circuit_id"], "known_circuit")
+    units = worklist.season_worklist(source["watchlist"])
+    units = flag_matches(units, source["circuits"], ["circuit_id"], "known_circuit")
     return units.select(*UNIT, "entries", "known_circuit", worklist.has_session_data().alias("has_session_data"))
 
 

@@ -20,7 +20,8 @@ def _model_path(spark: SparkSession, out_dir: str | None, name: str) -> str:
 def lap_time_model(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Learn how tyres, race progress and weather change a lap time, and predict the later seasons."""
     source = Tables(spark, data_dir)
-    training, unseen = split_by_season(lap_time.examples(source["session_laps"], source["session_weather"]))
+    examples = materialize(lap_time.examples(source["session_laps"], source["session_weather"]))
+    training, unseen = split_by_season(examples)
     model = lap_time.fit(training)
     model.save(_model_path(spark, out_dir, "lap_time"))
     return lap_time.predict(model, unseen)

@@ -106,6 +106,5 @@ def merge_resumed_pages(
         .otherwise("replaced")
     )
     merged = store.read().join(saved, LAPS.request_key, "left")
-    return merged.select(
-        *LAPS.request_key, "response_id", "attempt", F.col("next_offset").try_cast("int"), "is_last", action.alias("action")
-    )
+    next_offset = F.col("next_offset").try_cast("int")
+    return merged.select(*LAPS.request_key, "response_id", "attempt", next_offset, "is_last", action.alias("action"))

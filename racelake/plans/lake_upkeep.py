@@ -7,10 +7,10 @@ from pyspark.sql import functions as F
 
 from racelake.analytics import quality
 from racelake.jobs import maintenance
-from racelake.jobs.publish import publish_objects
 from racelake.operators.worklist import watched_units
 from racelake.runtime import output_folder
 from racelake.sources import objects
+from racelake.sources.buckets import publish_objects
 from racelake.sources.tables import Tables
 
 
@@ -44,7 +44,8 @@ def landed_lap_drift(spark: SparkSession, data_dir: str) -> DataFrame:
 def refresh_landed_results(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Upsert freshly fetched results and pit stops over the landed ones."""
     source = Tables(spark, data_dir)
-    return maintenance.refresh_race_pages(watched_units(source["watchlist"]), source, output_folder(spark, out_dir, "lake"))
+    units = watched_units(source["watchlist"])
+    return maintenance.refresh_race_pages(units, source, output_folder(spark, out_dir, "lake"))
 
 
 def repair_tyre_documents(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:

@@ -12,7 +12,7 @@ from racelake.keys import RACE, UNIT
 from racelake.operators import laps
 from racelake.operators.checkpoints import checkpoint_to_rows
 from racelake.operators.records import settled_results, settled_timings
-from racelake.operators.sessions import car_laps
+from racelake.operators.sessions import race_laps
 from racelake.plans.inputs import raced_rounds
 from racelake.runtime import materialize, output_folder
 from racelake.sources.datasets import COUNTED
@@ -88,5 +88,5 @@ def provider_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
         raced_rounds(source),
         settled_results(source["result_pages"], "car_number"),
         settled_timings(source["lap_pages"], "time_ms"),
-        car_laps(source["session_laps"]),
+        race_laps(source["session_laps"]),
     )

@@ -132,8 +132,9 @@ def race_header(spark: SparkSession, data_dir: str) -> DataFrame:
 def canonical_int(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every spelling of a lap number on the current pages, how often it occurs and how it is read."""
     current = pages.current_pages(Tables(spark, data_dir)[LAPS.table], LAPS, datasets.LAP_NUMBERS)
-    spellings = current.select(F.explode("race.Laps.number").alias("number")).groupBy("number").count()
-    return spellings.select("number", parsing.canonical_int(F.col("number")).alias("lap"), F.col("count").alias("fragments"))
+    numbers = current.select(F.explode("race.Laps.number").alias("number"))
+    lap = parsing.canonical_int(F.col("number")).alias("lap")
+    return numbers.groupBy("number", lap).agg(F.count("*").alias("fragments"))
 
 
 def distinct_lap_count(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -183,4 +184,5 @@ def ingest_report(spark: SparkSession, data_dir: str, out_dir: str | None = None
     names = [endpoint.dataset for endpoint in (CALENDAR, RESULTS, PIT_STOPS)]
     units = worklist.watched_units(source["watchlist"])
     report = ingest.ingest_datasets(names, units, source, output_folder(spark, out_dir, "lake"))
-    return report.groupBy("dataset", *SEASON, "status").agg(F.count("*").alias("units"), F.sum("records").alias("records"))
+    outcomes = report.groupBy("dataset", *SEASON, "status")
+    return outcomes.agg(F.count("*").alias("units"), F.sum("records").alias("records"))

@@ -69,7 +69,8 @@ def drop_missing_key(spark: SparkSession, data_dir: str) -> DataFrame:
 def nan_to_null(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many values of each weather measure a session has left once NaN counts as missing."""
     usable = (F.count(values.nan_to_null(F.col(name))).alias(name) for name in MEASURES)
-    return _distinct(Tables(spark, data_dir)["session_weather"]).groupBy(*SESSION).agg(F.count("*").alias("samples"), *usable)
+    samples = _distinct(Tables(spark, data_dir)["session_weather"])
+    return samples.groupBy(*SESSION).agg(F.count("*").alias("samples"), *usable)
 
 
 def duration_seconds(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -99,7 +100,8 @@ def distinct_compounds(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def nest_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each session's tyre records as one JSON array, in export order."""
-    return _nested_tyres(Tables(spark, data_dir)).select(*SESSION, json_text.json_array(F.col("records")).alias("records"))
+    nested = _nested_tyres(Tables(spark, data_dir))
+    return nested.select(*SESSION, json_text.json_array(F.col("records")).alias("records"))
 
 
 def preview_records(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -121,8 +123,10 @@ def encode_json(spark: SparkSession, data_dir: str) -> DataFrame:
 def attach_header(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every watched race with its header and its number of tyre records, present or not."""
     source = Tables(spark, data_dir)
-    joined = documents.attach_header(_session_units(source), session_headers(source), _nested_tyres(source), RACE_SESSION)
-    return joined.select(*UNIT, "has_session", "event_name", "event_date", count_of(F.col("records")).alias("lap_records"))
+    units, nested = _session_units(source), _nested_tyres(source)
+    joined = documents.attach_header(units, session_headers(source), nested, RACE_SESSION)
+    lap_records = count_of(F.col("records")).alias("lap_records")
+    return joined.select(*UNIT, "has_session", "event_name", "event_date", lap_records)
 
 
 def nonempty_gate(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -5,14 +5,22 @@ from __future__ import annotations
 import sys
 import tempfile
 import uuid
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
-from typing import TypeVar
+from itertools import batched
+from typing import Any, TypeVar
 
+import pyarrow as pa
 from pyspark import cloudpickle, inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 T = TypeVar("T")
+Row = dict[str, Any]
+
+# Rows that come from outside carry whole documents, so they go back to Spark in small batches.
+_ROWS_PER_BATCH = 256
 
 # These only tune speed and housekeeping: every job gives the same rows on a stock session.
 SESSION_SETTINGS = {
@@ -73,3 +81,16 @@ def run_together(spark: SparkSession, *steps: Callable[[], T]) -> list[T]:
 def ship_code_with_tasks() -> None:
     """Send this package's Python helpers inside each task, so executors need not install it."""
     cloudpickle.register_pickle_by_value(sys.modules[__package__])
+
+
+def flat_map_rows(rows: DataFrame, task: Callable[[Iterator[Row]], Iterator[Row]], schema: str) -> DataFrame:
+    """Stream each partition through ``task``. This is for calls to outside systems, not for computing."""
+    ship_code_with_tasks()
+    arrow_schema = to_arrow_schema(StructType.fromDDL(schema))
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        todo = (row for batch in batches for row in batch.to_pylist(maps_as_pydicts="strict"))
+        for done in batched(task(todo), _ROWS_PER_BATCH):
+            yield pa.RecordBatch.from_pylist(list(done), arrow_schema)
+
+    return rows.mapInArrow(run, schema)

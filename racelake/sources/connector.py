@@ -9,19 +9,17 @@ from __future__ import annotations
 import json
 import re
 import time
-from collections.abc import Iterable, Iterator, Mapping
+from collections.abc import Iterable, Iterator
 from datetime import UTC, datetime
-from itertools import batched, count
+from functools import partial
+from itertools import count
 from typing import Any
 
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import to_arrow_schema
-from pyspark.sql.types import StructType
 
 from racelake.operators.pages import HTTP_OK, HTTP_TOO_MANY_REQUESTS
-from racelake.runtime import ship_code_with_tasks
+from racelake.runtime import Row, flat_map_rows
 from racelake.sources.datasets import ENDPOINTS, PAGE_SIZE, Endpoint, resource_url
 from racelake.sources.tables import UNIT_SCHEMA
 from racelake.sources.transports import FetchOptions, Reply, Sender, Transport
@@ -38,7 +36,6 @@ FETCHED_SCHEMA = (
 _COPIED = ("dataset", "series_id", "season", "circuit_id", "round", "attempt")
 _NEED_RACE = frozenset(endpoint.dataset for endpoint in ENDPOINTS if endpoint.needs_race)
 _INTEGER = re.compile(r" *[+-]?[0-9]{1,9} *")
-_ROWS_PER_BATCH = 256
 
 
 def plan_downloads(targets: DataFrame, endpoint: Endpoint) -> DataFrame:
@@ -57,24 +54,13 @@ def fetch_pages(downloads: DataFrame, transport: Transport, path: str, options:
     'rate_limited' or 'no_answer'. Failures are rows and are never retried here. The rows are saved
     before anything reads them, because a lazy plan would call the service again for every action.
     """
-    ship_code_with_tasks()
-    send = transport.sender()
-    schema = StructType.fromDDL(FETCHED_SCHEMA)
-    arrow_schema = to_arrow_schema(schema)
-
-    def fetch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        todo = (row for batch in batches for row in batch.to_pylist(maps_as_pydicts="strict"))
-        for rows in batched(_fetch_all(todo, send, options), _ROWS_PER_BATCH):
-            yield pa.RecordBatch.from_pylist(list(rows), arrow_schema)
-
     routed = transport.route(downloads.withColumn("url", resource_url(options.base_url)))
-    routed.mapInArrow(fetch, schema).write.parquet(path)
-    return downloads.sparkSession.read.schema(schema).parquet(path)
+    task = partial(_fetch_all, send=transport.sender(), options=options)
+    flat_map_rows(routed, task, FETCHED_SCHEMA).write.parquet(path)
+    return downloads.sparkSession.read.schema(FETCHED_SCHEMA).parquet(path)
 
 
-def _fetch_all(
-    downloads: Iterable[Mapping[str, Any]], send: Sender, options: FetchOptions
-) -> Iterator[dict[str, Any]]:
+def _fetch_all(downloads: Iterable[Row], send: Sender, options: FetchOptions) -> Iterator[Row]:
     requests_sent = count()
     for download in downloads:
         offset, outcome, step = download["start_offset"], MORE, 0
@@ -97,7 +83,7 @@ def _fetch_all(
             return
 
 
-def _ask(send: Sender, download: Mapping[str, Any], offset: int, options: FetchOptions) -> Reply | None:
+def _ask(send: Sender, download: Row, offset: int, options: FetchOptions) -> Reply | None:
     try:
         return send(download, offset, options)
     except Exception as failure:

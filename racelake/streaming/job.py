@@ -3,7 +3,10 @@
 from __future__ import annotations
 
 from abc import ABC, abstractmethod
+from collections.abc import Iterator
+from contextlib import contextmanager
 from functools import partial
+from threading import Lock
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -14,8 +17,32 @@ from racelake.sources import files
 from racelake.sources.keyed_table import KeyedTable
 from racelake.sources.tables import SCHEMAS, Tables
 
-_STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
-_ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+# State that never expires belongs on disk and not on the heap, with only its changes uploaded per
+# batch. A setting that the session already has takes precedence.
+STATE_SETTINGS = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
+    "spark.sql.streaming.join.stateFormatVersion": "3",
+}
+
+_starting = Lock()
+
+
+@contextmanager
+def _state_settings(spark: SparkSession) -> Iterator[None]:
+    """A query copies the session's settings when it starts, so they can be taken back right after."""
+    with _starting:
+        missing = [name for name in STATE_SETTINGS if spark.conf.get(name, None) is None]
+        for name in missing:
+            spark.conf.set(name, STATE_SETTINGS[name])
+        try:
+            yield
+        finally:
+            for name in missing:
+                spark.conf.unset(name)
 
 
 class StreamJob(ABC):
@@ -50,15 +77,8 @@ class StreamJob(ABC):
             streams[name] = reader.parquet(f"{inbox}/{name}")
         writer = self.writer(Tables(self.spark, **streams)).option("checkpointLocation", f"{self.folder}/state")
         writer = writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)
-
-        # State that never expires belongs on disk, not on the heap, unless the session chose a store.
-        if self.spark.conf.get(_STATE_STORE, None) is not None:
+        with _state_settings(self.spark):
             return writer.start()
-        self.spark.conf.set(_STATE_STORE, _ROCKSDB)
-        try:
-            return writer.start()
-        finally:
-            self.spark.conf.unset(_STATE_STORE)
 
     def replay(self, source: Tables, deliveries: int = 3) -> DataFrame:
         """Feed whole stored tables through a new job, as a backfill or a recovery drill.

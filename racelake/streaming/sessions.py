@@ -58,7 +58,8 @@ class SlicksInRain(StreamJob):
     """Raise an alert whenever rain is measured while a car is on a lap with dry tyres.
 
     The streams are joined on the session and a slice of time, so an arriving row is compared with a
-    quarter of an hour of the other side and not with the whole session.
+    quarter of an hour of the other side and not with the whole session. Repeated laps are weeded
+    out among the few alerts, which spares keeping every lap in state a second time.
     """
 
     inputs = ("session_laps", "session_weather")
@@ -76,7 +77,6 @@ class SlicksInRain(StreamJob):
             .withColumn("lap_end_at", start + micros_interval(F.col("lap_time_us")))
             .withColumn("slice", F.explode(F.sequence(time_slice(start, _LAP_SLICE_S), time_slice(end, _LAP_SLICE_S))))
             .select(*SESSION, "slice", F.col("row_idx").alias("lap_row_idx"), "driver_number", "compound", start, end)
-            .dropDuplicates([*SESSION, "slice", "lap_row_idx"])
         )
         rain = (
             streams["session_weather"]
@@ -89,6 +89,7 @@ class SlicksInRain(StreamJob):
             laps.join(rain, [*SESSION, "slice"])
             .where((observed >= start) & (observed < end))
             .select(*SESSION, "lap_row_idx", "weather_row_idx", "driver_number", "compound", observed)
+            .dropDuplicates([*SESSION, "lap_row_idx", "weather_row_idx"])
         )
         # The file sink logs the files of each batch, which makes the append happen exactly once.
         return alerts.writeStream.outputMode("append").format("parquet").option("path", f"{self.folder}/alerts")
@@ -122,8 +123,9 @@ class TyreBoard(StreamJob):
         cars = car_lap_rows(streams["session_laps"]).groupBy(*CAR).agg(F.collect_set(row).alias("rows"))
 
         versions = group_sorted(F.sort_array("rows"), "lap_number")
+        corrected = F.transform(versions, lambda rows: F.element_at(rows, -1))
         latest = F.element_at("laps", -1)
-        board = cars.select(*CAR, once(F.transform(versions, lambda rows: F.element_at(rows, -1))).alias("laps")).select(
+        board = cars.select(*CAR, once(corrected).alias("laps")).select(
             *CAR,
             count_of(F.col("laps")).alias("laps"),
             count_of(F.array_distinct(F.array_compact("laps.stint"))).alias("stints"),

@@ -42,3 +42,7 @@ def assert_same_table(actual: DataFrame, expected: pa.Table) -> None:
     differing = [pair for pair in zip(found_rows, expected_rows) if not all(map(_same, *pair))]
     assert not differing, f"{len(differing)} rows differ; the first as found and as expected: {differing[0]}"
     assert len(found_rows) == len(expected_rows)
+
+
+def physical_plan(rows: DataFrame) -> str:
+    return rows._jdf.queryExecution().executedPlan().toString()
