@@ -6,12 +6,13 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from racelake.functions.arrays import comma_list, count_of, or_empty
-from racelake.functions.json_text import decode_json, once
+from racelake.functions.json_text import decode_json
+from racelake.functions.reuse import once
 from racelake.keys import ENTRANT, RACE, SEASON, SESSION, UNIT
 from racelake.operators import records
 from racelake.operators.documents import TYRE_FIELDS
 from racelake.operators.normalize import normalize_frame
-from racelake.operators.pages import FINISHED, gather_pages, walk_chains
+from racelake.operators.pages import finished_chains
 from racelake.operators.rows import shuffle_join, union_all
 from racelake.operators.worklist import has_session_data
 from racelake.runtime import materialize
@@ -74,13 +75,10 @@ def driver_lap_gaps(result_responses: DataFrame, lap_responses: DataFrame) -> Da
     A race passes the completeness check as long as somebody has a timing on every lap; this finds
     the holes in one driver's record.
     """
-    downloads = gather_pages(records.record_pages(lap_responses, records.TIMING), RACE, "race")
-    whole = walk_chains(downloads.withColumn("races", F.col("fetched.race"))).where(F.col("state") == FINISHED)
-    timed = (
-        records.explode_records(whole.select(*RACE, F.explode("races").alias("race")), records.TIMING)
-        .groupBy(*ENTRANT)
-        .agg(F.sort_array(F.collect_set("lap")).alias("timed"))
-    )
+    pages = materialize(records.record_pages(lap_responses, records.TIMING))
+    whole = finished_chains(pages, RACE)
+    timings = records.explode_records(pages, records.TIMING)
+    timed = timings.groupBy(*ENTRANT).agg(F.sort_array(F.collect_set("lap")).alias("timed"))
     results = records.settled_results(result_responses, "laps").where(F.col("laps").isNotNull())
     compared = shuffle_join(shuffle_join(results, whole, RACE, "left_semi"), timed, ENTRANT, "left")
 

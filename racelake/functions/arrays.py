@@ -7,10 +7,7 @@ from collections.abc import Callable
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-
-def bind(value: Column, body: Callable[[Column], Column]) -> Column:
-    """Evaluate ``value`` once per row, however often ``body`` mentions it."""
-    return F.aggregate(F.array(), value, lambda bound, _: bound, body)
+from racelake.functions.reuse import bind
 
 
 def or_empty(items: Column) -> Column:

@@ -9,7 +9,8 @@ from itertools import groupby
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from racelake.functions.arrays import bind, or_empty
+from racelake.functions.arrays import or_empty
+from racelake.functions.reuse import bind
 
 _STRICT = {
     "allowSingleQuotes": "false",
@@ -55,15 +56,6 @@ def decode_json(text: Column, fields: str) -> Column:
     return bind(_parse_framed(text, fields), checked)
 
 
-def once(value: Column) -> Column:
-    """Wrap a costly expression in a ``select`` or ``withColumn`` so that it runs once per row.
-
-    The optimiser copies a projected expression into every later filter that mentions it, which
-    would parse each body several times. It cannot do that to the output of a generator.
-    """
-    return F.explode(F.array(value))
-
-
 def inner_text(text: Column) -> Column:
     """The text of a JSON array or object without its outer brackets."""
     return text.substr(F.lit(2), F.length(text) - 2)

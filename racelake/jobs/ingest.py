@@ -20,14 +20,7 @@ from racelake.functions.arrays import count_of
 from racelake.functions.racing import RACE_SESSION
 from racelake.keys import RACE, SEASON, UNIT
 from racelake.operators import documents, laps
-from racelake.operators.calendars import (
-    CALENDAR_RACE,
-    filter_circuit,
-    first_match,
-    resolve_round,
-    season_calendars,
-    unwrap_races,
-)
+from racelake.operators.calendars import CALENDAR_RACE, resolve_round, season_calendars
 from racelake.operators.documents import WRITTEN
 from racelake.operators.pages import FINISHED, current_pages, finished_chains
 from racelake.operators.rows import flag_matches, shuffle_join, union_all
@@ -97,13 +90,16 @@ def ingest_calendar(
         .groupBy(*SEASON)
         .agg(F.count("*").alias("pages"), F.flatten(F.sort_array(F.collect_list(page))["races"]).alias("races"))
     )
-    seasons = landed.select(*SEASON, F.lit(WRITTEN).alias("status"), "pages", count_of(F.col("races")).alias("races"))
-    own_races = first_match(filter_circuit(unwrap_races(landed), units))
-    return (
-        units.select(*UNIT)
-        .join(seasons, SEASON, "left")
-        .join(own_races.select(*UNIT, "round", "race_name", "race_date"), UNIT, "left")
-        .fillna("failed", ["status"])
+    own = F.get(F.filter("races", lambda race: race["Circuit"]["circuitId"] == F.col("circuit_id")), 0)
+    has_landed = F.col("pages").isNotNull()
+    return units.join(landed, SEASON, "left").select(
+        *UNIT,
+        F.when(has_landed, WRITTEN).otherwise("failed").alias("status"),
+        "pages",
+        F.when(has_landed, count_of(F.col("races"))).alias("races"),
+        own["round"].alias("round"),
+        own["raceName"].alias("race_name"),
+        own["date"].alias("race_date"),
     )
 
 
@@ -240,7 +236,7 @@ def tyre_previews(lake: Lake) -> KeyedTable:
 def land_tyres(built: DataFrame, lake: Lake) -> None:
     """Land rows of ``tyre_documents``. Previews go first, since a landed unit is never revisited."""
     if not built.isEmpty():
-        tyre_previews(lake).upsert(documents.preview_records(built))
+        tyre_previews(lake).upsert(documents.preview_records(built, UNIT))
         lake["tyres"].put_documents(built)
 
 

@@ -6,8 +6,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from racelake.functions.arrays import sum_of
-from racelake.functions.json_text import decode_json, once
+from racelake.functions.json_text import decode_json
 from racelake.functions.parsing import canonical_int
+from racelake.functions.reuse import once
 from racelake.keys import UNIT
 
 # ``voltas`` maps each lap number to the timings collected for that lap.

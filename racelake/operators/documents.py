@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -83,27 +83,28 @@ def distinct_compounds(rows: DataFrame) -> Column:
     return F.sort_array(F.collect_set(compound)).alias("compounds")
 
 
-def nest_records(rows: DataFrame, *summaries: Column, names: Mapping[str, str] | None = None) -> DataFrame:
-    """One row per session: its distinct rows as JSON ``records`` in export order, and ``summaries``.
+def nest_records(
+    rows: DataFrame, key: Sequence[str], *summaries: Column, names: Mapping[str, str] | None = None
+) -> DataFrame:
+    """One row per ``key``: its distinct rows as JSON ``records`` in export order, and ``summaries``.
 
     ``names`` renames columns inside the records. Copies of a row collapse before the shuffle.
     """
     members = {(names or {}).get(name, name): column(name) for name in rows.columns if name not in ROW_KEY}
     encoded = rows.withColumn("_record", F.struct("row_idx", encode_json(members).alias("json")))
     records = F.sort_array(F.collect_set("_record"))["json"].alias("records")
-    return encoded.groupBy(*SESSION).agg(records, *summaries)
+    return encoded.groupBy(*key).agg(records, *summaries)
 
 
-def preview_records(nested: DataFrame, size: int = PREVIEW_SIZE) -> DataFrame:
-    """The first ``size`` of each session's ``records``, one per row."""
-    return nested.select(*SESSION, F.posexplode(F.slice("records", 1, size)).alias("record_index", "record"))
+def preview_records(nested: DataFrame, key: Sequence[str], size: int = PREVIEW_SIZE) -> DataFrame:
+    """The first ``size`` of each row's ``records``, one per row."""
+    return nested.select(*key, F.posexplode(F.slice("records", 1, size)).alias("record_index", "record"))
 
 
 def attach_header(units: DataFrame, headers: DataFrame, nested: DataFrame, session_code: str) -> DataFrame:
-    """Give every unit its session's header and nested records; ``has_session`` says if it has one."""
-    sessions = units.select(*UNIT, F.lit(session_code).alias("session_code"))
-    described = sessions.join(headers, SESSION, "left").withColumn("has_session", F.col("session").isNotNull())
-    return shuffle_join(described, nested, SESSION, "left")
+    """Give every unit its session's header and its ``nested`` records; ``has_session`` says if it has one."""
+    described = units.select(*UNIT).join(headers.where(F.col("session_code") == session_code), UNIT, "left")
+    return shuffle_join(described.withColumn("has_session", F.col("session").isNotNull()), nested, UNIT, "left")
 
 
 def nonempty_gate(reason: str) -> Column:
@@ -115,14 +116,14 @@ def nonempty_gate(reason: str) -> Column:
 def _with_document(sessions: DataFrame, status: Column, summary: Mapping[str, Column], name: str) -> DataFrame:
     members = {**{field: F.col(field) for field in HEADER_FIELDS}, **summary, name: json_array(F.col("records"))}
     document = F.when(F.col("status") == WRITTEN, encode_json(members, raw=[name]))
-    return sessions.withColumn("status", status).select(*SESSION, "status", document.alias("document"), "records")
+    return sessions.withColumn("status", status).select(*UNIT, "status", document.alias("document"), "records")
 
 
 def weather_documents(
     units: DataFrame, headers: DataFrame, session_weather: DataFrame, session_code: str = RACE_SESSION
 ) -> DataFrame:
     """Each unit's ``status``, weather ``document`` and ``records``. No weather means no document."""
-    nested = nest_records(normalize_frame(session_scan(session_weather, units, session_code)))
+    nested = nest_records(normalize_frame(session_scan(session_weather, units, session_code)), UNIT)
     sessions = attach_header(units, headers, nested, session_code)
     summary = {"weather_records": count_of(F.col("records"))}
     return _with_document(sessions, nonempty_gate("no_weather"), summary, "weather")
@@ -136,7 +137,7 @@ def tyre_documents(
     A session without laps still gets its document. An export without any tyre column gives none.
     """
     rows = session_scan(tyre_rows(session_laps), units, session_code)
-    nested = nest_records(rows, distinct_compounds(rows), names=TYRE_FIELDS)
+    nested = nest_records(rows, UNIT, distinct_compounds(rows), names=TYRE_FIELDS)
     outcome = WRITTEN if TYRE_FIELDS.keys() & set(rows.columns) else "no_tyre_columns"
     status = F.when(~F.col("has_session"), "no_session").otherwise(outcome)
     summary = {"lap_records": count_of(F.col("records")), "compounds": or_empty(F.col("compounds"))}

@@ -7,7 +7,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from racelake.functions.json_text import once
+from racelake.functions.reuse import once
 
 
 def inversions(rows: DataFrame, group: Sequence[str], item: str, before: str, after: str) -> DataFrame:

@@ -9,11 +9,20 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from racelake.functions.arrays import bind, comma_list, concat_all, count_of, group_sorted, or_empty, sum_of
-from racelake.functions.json_text import encode_json, inner_text, json_array, json_string, once
+from racelake.functions.arrays import comma_list, concat_all, count_of, group_sorted, or_empty, sum_of
+from racelake.functions.json_text import encode_json, inner_text, json_array, json_string
 from racelake.functions.parsing import canonical_int, clock_ms
+from racelake.functions.reuse import bind, once, prebuilt
 from racelake.keys import RACE
-from racelake.operators.pages import FINISHED, current_pages, finished_chains, gather_pages, walk_chains
+from racelake.operators.pages import (
+    FINISHED,
+    current_pages,
+    finished_chains,
+    gather_pages,
+    good_pages,
+    latest_attempts,
+    walk_chains,
+)
 from racelake.operators.rows import shuffle_join
 from racelake.sources.datasets import LAP_NUMBERS, LAPS, RESULTS
 
@@ -33,10 +42,18 @@ def _any_null(items: Column) -> Column:
     return F.exists(items, lambda item: item.isNull())
 
 
-def _measured_races(result_responses: DataFrame, race_fields: str) -> DataFrame:
-    chains = finished_chains(current_pages(result_responses, RESULTS, race_fields), RACE, "race")
-    driven = _integers(concat_all(F.col("pages.race.Results"))["laps"])
-    length = bind(driven, lambda laps: F.when(~_any_null(laps), F.array_max(laps)))
+@prebuilt
+def _laps_driven() -> Column:
+    def extent(laps: Column) -> Column:
+        return F.struct(F.array_max(laps).alias("most"), _any_null(laps).alias("unreadable"))
+
+    return bind(_integers(F.col("race.Results.laps")), extent)
+
+
+def _measured_races(result_responses: DataFrame, race_fields: str, *payload: Column) -> DataFrame:
+    pages = good_pages(result_responses, RESULTS, race_fields).withColumn("driven", _laps_driven())
+    length = F.when(~F.array_contains("pages.driven.unreadable", True), F.array_max("pages.driven.most"))
+    chains = finished_chains(latest_attempts(pages, RESULTS), RACE, "driven", *payload)
     return chains.withColumn("total_laps", once(length)).where(F.col("total_laps").isNotNull())
 
 
@@ -50,9 +67,9 @@ def total_laps(result_responses: DataFrame) -> DataFrame:
 
 def race_header(result_responses: DataFrame) -> DataFrame:
     """``total_laps`` with the ``header`` of a laps document, taken from the first page of results."""
-    first = F.get("pages", 0)["race"].dropFields("Results")
-    races = _measured_races(result_responses, f"{_RACE_HEADER}, {_RESULT_LAPS}")
-    return races.select(*RACE, "total_laps", first.alias("header"))
+    header = F.col("race").dropFields("Results").alias("header")
+    races = _measured_races(result_responses, f"{_RACE_HEADER}, {_RESULT_LAPS}", header)
+    return races.select(*RACE, "total_laps", F.get("pages", 0)["header"].alias("header"))
 
 
 def found_laps(lap_responses: DataFrame) -> DataFrame:
@@ -94,8 +111,10 @@ def lap_completeness(lengths: DataFrame, found: DataFrame) -> DataFrame:
     )
 
 
-def lap_verdict(fragments: Column, length: Column) -> Column:
+@prebuilt
+def _lap_verdict() -> Column:
     """The first of 'bad_lap', 'missing_laps' and 'count_mismatch' that applies, else 'complete'."""
+    length = F.col("total_laps")
 
     def judge(laps: Column) -> Column:
         expected = F.greatest(length, F.lit(0))
@@ -106,7 +125,7 @@ def lap_verdict(fragments: Column, length: Column) -> Column:
             .otherwise(COMPLETE)
         )
 
-    return bind(F.array_distinct(_integers(fragments["number"])), judge)
+    return bind(F.array_distinct(_integers(F.col("fragments.number"))), judge)
 
 
 def lap_downloads(lap_responses: DataFrame) -> DataFrame:
@@ -147,7 +166,8 @@ def merge_lap_pages(lap_responses: DataFrame) -> DataFrame:
     return chains.select(*RACE, F.inline(order_laps(concat_all(F.col("pages.fragments")))))
 
 
-def _laps_document(fragments: Column) -> Column:
+@prebuilt
+def _laps_document() -> Column:
     def lap_json(lap: Column) -> Column:
         return F.concat(F.lit('{"number":"'), lap["lap"], F.lit('","Timings":'), lap["timings_json"], F.lit("}"))
 
@@ -161,7 +181,7 @@ def _laps_document(fragments: Column) -> Column:
         "date": header["date"],
         "time": header["time"],
         "totalLaps": F.col("total_laps"),
-        "Laps": json_array(F.transform(order_laps(fragments), lap_json)),
+        "Laps": json_array(F.transform(order_laps(F.col("fragments")), lap_json)),
     }
     return encode_json(members, raw=["circuit", "Laps"])
 
@@ -182,10 +202,10 @@ def assemble_laps(targets: DataFrame, headers: DataFrame, lap_responses: DataFra
     races = shuffle_join(shuffle_join(targets, headers, RACE, "left"), lap_downloads(lap_responses), RACE, "left")
     judged = (F.col("state") == FINISHED) & F.col("total_laps").isNotNull()
     return (
-        walk_chains(races, F.col("start_offset") if resumed else 0)
+        walk_chains(races, "start_offset" if resumed else None)
         .withColumns({"fragments": fragments, "chain_pages": count_of(F.col("pages"))})
-        .withColumn("verdict", F.when(judged, lap_verdict(F.col("fragments"), F.col("total_laps"))))
-        .withColumn("document", F.when(F.col("verdict") == COMPLETE, _laps_document(F.col("fragments"))))
+        .withColumn("verdict", F.when(judged, _lap_verdict()))
+        .withColumn("document", F.when(F.col("verdict") == COMPLETE, _laps_document()))
         .select(*targets.columns, "total_laps", "state", "chain_pages", "verdict", "document")
         .drop("saved_fragments")
     )

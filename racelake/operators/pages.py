@@ -19,8 +19,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from racelake.functions.arrays import count_of, or_empty
-from racelake.functions.json_text import decode_json, once
+from racelake.functions.json_text import decode_json
 from racelake.functions.parsing import canonical_int, is_bad_int
+from racelake.functions.reuse import once, prebuilt
 from racelake.operators.rows import first_per_key
 from racelake.sources.datasets import (
     PAGE_SIZE,
@@ -39,21 +40,23 @@ STALLED = "stalled"
 WAITING = "waiting"
 
 
-def _decoded(responses: DataFrame, race_fields: str) -> DataFrame:
-    return responses.withColumn("decoded", once(decode_json(F.col("body"), envelope(race_fields))))
+@prebuilt
+def _decoded_body(race_fields: str) -> Column:
+    return once(decode_json(F.col("body"), envelope(race_fields)))
 
 
-def _is_malformed(body: Column) -> Column:
-    paging = body["MRData"]
-    return (
-        body.isNull() | is_bad_int(paging["total"]) | is_bad_int(paging["offset"]) | is_bad_int(paging["limit"])
-    )
+@prebuilt
+def _is_malformed() -> Column:
+    total, offset, limit = (is_bad_int(F.col(f"decoded.MRData.{name}")) for name in ("total", "offset", "limit"))
+    return F.col("decoded").isNull() | total | offset | limit
 
 
-def page_cursor(paging: Column, requested_offset: Column) -> dict[str, Column]:
-    """``total``, ``next_offset`` and ``is_last`` of a page. What the body says beats what was asked."""
+@prebuilt
+def page_cursor() -> dict[str, Column]:
+    """``total``, ``next_offset`` and ``is_last`` of a ``decoded`` page, whose word beats the request's."""
+    paging = F.col("decoded.MRData")
     total = F.coalesce(canonical_int(paging["total"]), F.lit(0))
-    offset = F.coalesce(canonical_int(paging["offset"]), requested_offset)
+    offset = F.coalesce(canonical_int(paging["offset"]), "page_offset")
     next_offset = offset.cast("bigint") + F.coalesce(canonical_int(paging["limit"]), F.lit(PAGE_SIZE))
     return {"total": total, "next_offset": next_offset, "is_last": next_offset >= total}
 
@@ -65,13 +68,13 @@ def classify_responses(responses: DataFrame, endpoint: Endpoint) -> DataFrame:
         F.when(status == HTTP_TOO_MANY_REQUESTS, "rate_limited")
         .when(F.col("error").isNotNull() | status.isNull(), "transport_error")
         .when(status != HTTP_OK, "http_error")
-        .when(_is_malformed(F.col("decoded")), "malformed")
+        .when(_is_malformed(), "malformed")
         .when(races.isNull(), "no_envelope")
         .when(F.array_size(races) == 0, "no_race")
         .otherwise("ok")
     )
     return (
-        _decoded(responses, counted_children(endpoint))
+        responses.withColumn("decoded", _decoded_body(counted_children(endpoint)))
         .withColumn("outcome", outcome)
         .withColumn("records", F.when(F.col("outcome") == "ok", count_of(race_children(races, endpoint))))
         .drop("decoded")
@@ -83,13 +86,16 @@ def good_pages(responses: DataFrame, endpoint: Endpoint, race_fields: str = "")
 
     The content is ``races`` on a calendar page and ``race``, the first one, on any other.
     """
-    body = F.col("decoded")
-    answered = responses.where((F.col("http_status") == HTTP_OK) & F.col("error").isNull())
-    pages = _decoded(answered, race_fields).where(~_is_malformed(body))
-    if endpoint.needs_race:
-        pages = pages.where(F.array_size(races_in(body)) > 0)
-    content = {"race": F.get(races_in(body), 0)} if endpoint.children else {"races": races_in(body)}
-    return pages.withColumns({**page_cursor(body["MRData"], F.col("page_offset")), **content}).drop("decoded")
+    races = races_in(F.col("decoded"))
+    content = {"race": F.get(races, 0)} if endpoint.children else {"races": races}
+    usable = ~_is_malformed() & (F.array_size(races) > 0) if endpoint.needs_race else ~_is_malformed()
+    return (
+        responses.where(f"http_status = {HTTP_OK} AND error IS NULL")
+        .withColumn("decoded", _decoded_body(race_fields))
+        .where(usable)
+        .withColumns({**page_cursor(), **content})
+        .drop("decoded")
+    )
 
 
 def latest_attempts(pages: DataFrame, endpoint: Endpoint) -> DataFrame:
@@ -114,13 +120,8 @@ def gather_pages(pages: DataFrame, key: Sequence[str], *payload: Column | str) -
     return pages.groupBy(*key).agg(F.sort_array(F.collect_list(page)).alias("fetched"))
 
 
-def walk_chains(downloads: DataFrame, start: Column | int = 0) -> DataFrame:
-    """Follow each row's ``fetched`` pages from the offset ``start``.
-
-    ``fetched`` gives way to ``state``, ``waiting_at`` (null unless waiting), the chain's ``pages``
-    and the number of ``stray_pages`` off the chain. Offsets only grow along a chain, so one pass
-    over the sorted pages does what would otherwise take a join per page.
-    """
+@prebuilt
+def _chain_from(start: str | None) -> Column:
     fetched = or_empty(F.col("fetched"))
 
     def progress(state: Column, offset: Column, taken: Column) -> Column:
@@ -137,20 +138,26 @@ def walk_chains(downloads: DataFrame, start: Column | int = 0) -> DataFrame:
         advanced = progress(state, page["next_offset"], F.array_append(walk["taken"], index))
         return F.when(is_next, advanced).otherwise(walk)
 
-    origin = progress(F.lit(WAITING), F.lit(start), F.array().cast("array<int>"))
-    walk = F.col("_walk")
-    return (
-        downloads.withColumn("_walk", once(F.aggregate(F.transform(fetched, lambda _, i: i), origin, step)))
-        .withColumns(
-            {
-                "state": walk["state"],
-                "waiting_at": F.when(walk["state"] == WAITING, walk["offset"].cast("int")),
-                "pages": F.transform(walk["taken"], lambda index: F.get(fetched, index)),
-                "stray_pages": count_of(fetched) - count_of(walk["taken"]),
-            }
+    def finish(walk: Column) -> Column:
+        return F.struct(
+            walk["state"].alias("state"),
+            F.when(walk["state"] == WAITING, walk["offset"].cast("int")).alias("waiting_at"),
+            F.transform(walk["taken"], lambda index: F.get(fetched, index)).alias("pages"),
+            (count_of(fetched) - count_of(walk["taken"])).alias("stray_pages"),
         )
-        .drop("fetched", "_walk")
-    )
+
+    origin = progress(F.lit(WAITING), F.col(start) if start else F.lit(0), F.array().cast("array<int>"))
+    return F.aggregate(F.transform(fetched, lambda _, index: index), origin, step, finish)
+
+
+def walk_chains(downloads: DataFrame, start: str | None = None) -> DataFrame:
+    """Follow each row's ``fetched`` pages from offset 0, or from the offset in the column ``start``.
+
+    ``fetched`` gives way to ``state``, ``waiting_at`` (null unless waiting), the chain's ``pages``
+    and the number of ``stray_pages`` off the chain. Offsets only grow along a chain, so one pass
+    over the sorted pages does what would otherwise take a join per page.
+    """
+    return downloads.select("*", F.inline(F.array(_chain_from(start)))).drop("fetched")
 
 
 def follow_chains(pages: DataFrame, key: Sequence[str], *payload: Column | str) -> DataFrame:

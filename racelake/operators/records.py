@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from racelake.functions.parsing import canonical_int, clock_ms, exact_points
+from racelake.functions.reuse import prebuilt
 from racelake.keys import RACE
 from racelake.operators.pages import current_pages
 from racelake.operators.rows import first_per_key
@@ -26,6 +27,7 @@ class Field:
     path: str
     read: Callable[[Column], Column] | None = None
 
+    @prebuilt
     def of(self, record: str) -> Column:
         """The value in the struct column named ``record``."""
         text = F.col(f"{record}.{self.path}")

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from racelake.analytics import quality
 from racelake.functions.arrays import comma_list, count_of
-from racelake.functions.json_text import once
+from racelake.functions.reuse import once
 from racelake.keys import RACE, UNIT
 from racelake.operators import laps
 from racelake.operators.checkpoints import checkpoint_to_rows

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from racelake.functions import json_text, parsing
 from racelake.functions.arrays import comma_list, concat_all, count_of
+from racelake.functions.reuse import once
 from racelake.jobs import ingest
 from racelake.keys import RACE, SEASON, UNIT
 from racelake.operators import calendars, checkpoints, laps, pages, rows, worklist
@@ -58,7 +59,7 @@ def resource_paths(spark: SparkSession, data_dir: str) -> DataFrame:
 def decode_json(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each lap response is well-formed JSON, and its paging fields as they were written."""
     responses = Tables(spark, data_dir)[LAPS.table]
-    body = json_text.once(json_text.decode_json(F.col("body"), datasets.envelope("")))
+    body = once(json_text.decode_json(F.col("body"), datasets.envelope("")))
     paging = (F.col(f"body.MRData.{name}").alias(f"{name}_text") for name in ("total", "offset", "limit"))
     decoded = responses.select("response_id", body.alias("body"))
     return decoded.select("response_id", F.col("body").isNotNull().alias("well_formed"), *paging).distinct()

@@ -34,7 +34,7 @@ def _watched_rows(source: Tables, table: str) -> DataFrame:
 
 
 def _nested_tyres(source: Tables) -> DataFrame:
-    return documents.nest_records(documents.tyre_rows(source.as_exported("session_laps")), names=TYRE_FIELDS)
+    return documents.nest_records(documents.tyre_rows(source.as_exported("session_laps")), SESSION, names=TYRE_FIELDS)
 
 
 def session_weather_scan(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -106,7 +106,7 @@ def nest_records(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def preview_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """The first ten tyre records of every session, as JSON."""
-    return documents.preview_records(_nested_tyres(Tables(spark, data_dir)))
+    return documents.preview_records(_nested_tyres(Tables(spark, data_dir)), SESSION)
 
 
 def session_header(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -123,7 +123,7 @@ def encode_json(spark: SparkSession, data_dir: str) -> DataFrame:
 def attach_header(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every watched race with its header and its number of tyre records, present or not."""
     source = Tables(spark, data_dir)
-    units, nested = _session_units(source), _nested_tyres(source)
+    units, nested = _session_units(source), _nested_tyres(source).where(in_race())
     joined = documents.attach_header(units, session_headers(source), nested, RACE_SESSION)
     lap_records = count_of(F.col("records")).alias("lap_records")
     return joined.select(*UNIT, "has_session", "event_name", "event_date", lap_records)

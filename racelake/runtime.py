@@ -35,6 +35,8 @@ SESSION_SETTINGS = {
     # JSON bodies compress about tenfold, so even a small file or shuffle block is worth a task.
     "spark.sql.files.openCostInBytes": "128k",
     "spark.sql.adaptive.coalescePartitions.minPartitionSize": "256k",
+    # One job alone generates more classes than the default cache holds.
+    "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 

@@ -2,14 +2,13 @@
 
 from __future__ import annotations
 
-import uuid
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from racelake.sources import files
+from racelake.sources.commits import Commits
 from racelake.sources.tables import no_rows
 
 _SNAPSHOT_SUFFIX = "-snapshot"
@@ -18,37 +17,21 @@ _SNAPSHOT_SUFFIX = "-snapshot"
 class KeyedTable:
     """A table in which each write replaces all rows of the keys it mentions and keeps the rest.
 
-    A write goes to a folder of its own and becomes visible when an empty marker file is created
-    for it. It therefore costs only as much as it changes, a crash never shows half of it, writing
-    it again changes nothing, and a DataFrame that was read earlier stays valid. After
-    ``max_commits`` writes they are folded into one snapshot, so reads stay cheap. One job at a
-    time may write to a table.
+    A write holds only its own rows, so it costs as much as it changes and repeating it does no harm.
+    After ``max_commits`` writes they are folded into one snapshot, so that reads stay cheap.
     """
 
-    def __init__(
-        self,
-        spark: SparkSession,
-        path: str,
-        schema: str,
-        key: Sequence[str],
-        partition_by: Sequence[str] = (),
-        max_commits: int = 32,
-    ) -> None:
+    def __init__(self, spark: SparkSession, path: str, schema: str, key: Sequence[str], max_commits: int = 32) -> None:
         self.spark = spark
-        self.path = path
         self.key = list(key)
+        self.commits = Commits(spark, path)
         self._ddl = schema
         self._schema = StructType.fromDDL(schema)
-        self._partition_by = list(partition_by)
         self._max_commits = max_commits
 
-    def commits(self) -> list[str]:
-        """The names of all finished writes, oldest first."""
-        return files.child_names(self.spark, f"{self.path}/_commits")
-
     def read(self) -> DataFrame:
         """The current rows."""
-        live = self._live_commits()
+        live = self._live_folders()
         if not live:
             return no_rows(self.spark, self._schema)
         rows = self._scan(live[:1])
@@ -62,6 +45,17 @@ class KeyedTable:
             rows = untouched.unionByName(revisions)
         return rows.where(~F.col("withdrawn")).select(*self._schema.names)
 
+    def lookup(self, wanted: DataFrame) -> DataFrame:
+        """The current rows that match ``wanted``, which has some or all of the key columns.
+
+        The range of the wanted values goes to the scan, which then skips the files of other seasons.
+        """
+        ranges = wanted.agg(*(F.array(F.min(name), F.max(name)) for name in wanted.columns)).first()
+        rows = self.read()
+        for name, (lowest, highest) in zip(wanted.columns, ranges):
+            rows = rows.where(F.col(name).between(lowest, highest))
+        return rows.join(wanted, wanted.columns, "left_semi")
+
     def upsert(self, rows: DataFrame, withdrawn: DataFrame | None = None) -> None:
         """Replace the keys found in ``rows``. Keys found only in ``withdrawn`` lose their rows."""
         typed = [F.col(field.name).cast(field.dataType) for field in self._schema]
@@ -69,8 +63,8 @@ class KeyedTable:
         if withdrawn is not None:
             notices = withdrawn.select(*self.key, F.lit(True).alias("withdrawn"))
             changes = changes.unionByName(notices, allowMissingColumns=True)
-        self._commit(changes)
-        if len(self._live_commits()) > self._max_commits:
+        self.commits.add(changes.write)
+        if len(self._live_folders()) > self._max_commits:
             self.compact()
 
     def withdraw(self, keys: DataFrame) -> None:
@@ -78,28 +72,20 @@ class KeyedTable:
         self.upsert(no_rows(self.spark, self._schema), withdrawn=keys)
 
     def compact(self) -> None:
-        """Fold all commits into one snapshot."""
-        rows = self.read().hint("rebalance", *self._partition_by)
-        self._commit(rows.withColumn("withdrawn", F.lit(False)), _SNAPSHOT_SUFFIX)
+        """Fold all commits into one snapshot, in which each season's rows lie together."""
+        order = sorted(self.key, key=lambda name: name != "season")
+        rows = self.read().repartitionByRange(*order).sortWithinPartitions(*order)
+        self.commits.add(rows.withColumn("withdrawn", F.lit(False)).write, _SNAPSHOT_SUFFIX)
 
     def superseded_folders(self) -> list[str]:
         """Folders that new readers no longer open, for a retention policy to expire."""
-        live = set(self._live_commits())
-        return [self._folder(name) for name in self.commits() if name not in live]
+        return sorted(set(self.commits.folders()) - set(self._live_folders()))
 
-    def _live_commits(self) -> list[str]:
-        names = self.commits()
-        snapshots = [index for index, name in enumerate(names) if name.endswith(_SNAPSHOT_SUFFIX)]
-        return names[max(snapshots, default=0) :]
+    def _live_folders(self) -> list[str]:
+        folders = self.commits.folders()
+        snapshots = [index for index, folder in enumerate(folders) if folder.endswith(_SNAPSHOT_SUFFIX)]
+        return folders[max(snapshots, default=0) :]
 
-    def _folder(self, commit: str) -> str:
-        return f"{self.path}/commit={commit}"
-
-    def _scan(self, commits: list[str]) -> DataFrame:
+    def _scan(self, folders: list[str]) -> DataFrame:
         reader = self.spark.read.schema(f"{self._ddl}, withdrawn BOOLEAN, commit STRING")
-        return reader.option("basePath", self.path).parquet(*map(self._folder, commits))
-
-    def _commit(self, changes: DataFrame, suffix: str = "") -> None:
-        name = f"{len(self.commits()):010d}-{uuid.uuid4().hex[:8]}{suffix}"
-        changes.write.partitionBy(*self._partition_by).parquet(self._folder(name))
-        files.create_marker(self.spark, f"{self.path}/_commits/{name}")
+        return reader.option("basePath", self.commits.path).parquet(*folders)

@@ -18,12 +18,19 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from racelake.functions.json_text import compact_json, encode_json
+from racelake.functions.reuse import prebuilt
 from racelake.sources import files
 from racelake.sources.datasets import CALENDAR, DATASETS
 from racelake.sources.keyed_table import KeyedTable
 from racelake.sources.tables import UNIT_SCHEMA, no_rows
 
 
+@prebuilt
+def _line(*key: str) -> Column:
+    members = {name: F.col(name) for name in (*key, "part", "digest")}
+    return encode_json({**members, "document": compact_json(F.col("text"))}, raw=["document"])
+
+
 class DocumentStore:
     """The documents of one dataset, keyed by the columns of the DDL ``key_schema``."""
 
@@ -48,7 +55,7 @@ class DocumentStore:
         """
         document = "STRING" if fields is None else f"STRUCT<{fields}>"
         schema = f"{self._key_schema}, part INT, document {document}"
-        commits = self._index.commits()
+        commits = self._index.commits.folders()
         if not commits:
             return no_rows(self.spark, schema)
         lines = self.spark.read.schema(f"{schema}, batch STRING").json(self._documents)
@@ -66,7 +73,7 @@ class DocumentStore:
 
     def _put(self, units: DataFrame, parts: Column, withdrawn: DataFrame | None) -> None:
         fresh = units.select(*self.key, parts.alias("parts"), F.xxhash64(parts).alias("digest"))
-        if self._index.commits():
+        if self._index.commits.folders():
             index = self._index.read()
             fresh = fresh.join(index, [*self.key, "digest"], "left_anti")
             changed = fresh.select(*self.key)
@@ -83,10 +90,8 @@ class DocumentStore:
         self._index.upsert(self._units_in(folder).withColumn("batch", F.lit(batch)), withdrawn)
 
     def _write_lines(self, fresh: DataFrame, folder: str) -> None:
-        members = {name: F.col(name) for name in (*self.key, "part", "digest")}
-        line = encode_json({**members, "document": compact_json(F.col("text"))}, raw=["document"])
         parts = fresh.select(*self.key, "digest", F.posexplode_outer("parts").alias("part", "text"))
-        parts.select("season", line.alias("value")).write.partitionBy("season").text(folder)
+        parts.select("season", _line(*self.key).alias("value")).write.partitionBy("season").text(folder)
 
     def _units_in(self, folder: str) -> DataFrame:
         """Index what really reached the files, parsing each line only up to its document."""

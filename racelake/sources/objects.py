@@ -12,9 +12,10 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from racelake.functions.arrays import bind, count_of
-from racelake.functions.json_text import decode_json, once
+from racelake.functions.arrays import count_of
+from racelake.functions.json_text import decode_json
 from racelake.functions.parsing import canonical_int
+from racelake.functions.reuse import bind, once
 from racelake.sources.datasets import (
     CALENDAR,
     COUNTED,

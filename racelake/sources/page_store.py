@@ -23,6 +23,10 @@ class PageStore:
         """The saved pages. They have every column of a response log and can stand in for one."""
         return self._table.read()
 
+    def pages_of(self, downloads: DataFrame) -> DataFrame:
+        """The saved pages of the seasons or races in ``downloads``, which has only their key columns."""
+        return self._table.lookup(downloads)
+
     def merge(self, responses: DataFrame) -> None:
         """Save the responses that beat the saved page of their request.
 

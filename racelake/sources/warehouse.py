@@ -1,17 +1,62 @@
-"""Typed Parquet tables that any Spark or SQL user can read."""
+"""Typed Parquet tables that are rebuilt as a whole or a partition at a time."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
+from racelake.runtime import materialize
+from racelake.sources import files
+from racelake.sources.commits import Commits
+from racelake.sources.tables import no_rows
 
-def save_table(rows: DataFrame, root: str, name: str, *partition_by: str) -> DataFrame:
-    """Write ``rows`` as the table ``<root>/<name>`` and return it as stored.
 
-    A rerun takes the place of the partitions that it writes, so it adds no second copy, and a run
-    over some seasons leaves the other seasons alone.
+def current_folders(spark: SparkSession, root: str, name: str) -> list[str]:
+    """The Parquet folders that make up the table now: the newest of each partition, or of the whole."""
+    newest = {}
+    for folder in Commits(spark, f"{root}/{name}").folders():
+        for child in files.child_names(spark, folder):
+            if "=" in child:
+                newest[child] = f"{folder}/{child}"
+            elif child.endswith(".parquet"):
+                newest = {"": folder}
+    return sorted(newest.values())
+
+
+def load_table(spark: SparkSession, root: str, name: str, schema: StructType | None = None) -> DataFrame:
+    """Read the table ``<root>/<name>``. A filter on its partition column opens only those folders."""
+    folders = current_folders(spark, root, name)
+    if not folders and schema is None:
+        raise FileNotFoundError(f"No rows have been saved as {root}/{name}")
+    if not folders:
+        return no_rows(spark, schema)
+    reader = spark.read.schema(schema) if schema else spark.read
+    return reader.option("basePath", f"{root}/{name}").parquet(*folders).drop("commit")
+
+
+def save_table(rows: DataFrame, root: str, name: str, partition_by: str | None = None) -> DataFrame:
+    """Save ``rows`` as the table ``<root>/<name>`` and return the table as stored.
+
+    The rows take the place of the partitions they fall in, or of the whole table if it has none, so a
+    run over some seasons leaves the others alone. A rerun writes only the partitions that differ.
     """
-    path = f"{root}/{name}"
-    writer = rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-    writer.partitionBy(*partition_by).parquet(path)
-    return rows.sparkSession.read.schema(rows.schema).parquet(path).select(*rows.columns)
+    spark, commits = rows.sparkSession, Commits(rows.sparkSession, f"{root}/{name}")
+    changed: DataFrame | None = rows
+    if commits.folders():
+        changed = _changed_partitions(materialize(rows), load_table(spark, root, name, rows.schema), partition_by)
+    if changed is not None:
+        commits.add(changed.write.partitionBy(partition_by) if partition_by else changed.write)
+    return load_table(spark, root, name, rows.schema).select(*rows.columns)
+
+
+def _changed_partitions(rows: DataFrame, stored: DataFrame, partition_by: str | None) -> DataFrame | None:
+    """The ``rows`` of the partitions whose checksum is not that of the stored ones; None if all agree."""
+    key = [partition_by] if partition_by else []
+    # The hash passes over nulls, so where they stand is hashed too.
+    checksum = F.sum(F.xxhash64(*rows.columns, *map(F.isnull, rows.columns)).cast("decimal(38,0)"))
+    # One row per partition folder: a handful of seasons or datasets.
+    differing = rows.groupBy(*key).agg(checksum).subtract(stored.groupBy(*key).agg(checksum)).collect()
+    if not differing:
+        return None
+    return rows.where(F.col(partition_by).isin([row[0] for row in differing])) if partition_by else rows

@@ -46,8 +46,8 @@ class LapAssembly(StreamJob):
         """Take in one batch. Taking it in again, after a crash at any step, ends in the same state."""
         self._pages.merge(responses)
         touched = responses.select(*RACE).distinct()
-        received = self._pages.read().join(touched, RACE, "left_semi")
-        judged = materialize(laps.assemble_laps(touched, self._headers, received))
+        headers = self._headers.join(touched, RACE, "left_semi")
+        judged = materialize(laps.assemble_laps(touched, headers, self._pages.pages_of(touched)))
 
         complete = F.col("document").isNotNull()
         status = (
@@ -93,7 +93,7 @@ class SeasonTotals(StreamJob):
         """Take in one batch. Taking it in again, after a crash at any step, ends in the same state."""
         self._pages.merge(responses)
         touched = responses.select(*SEASON).distinct()
-        results = settled_results(self._pages.read().join(touched, SEASON, "left_semi"), "position", "points")
+        results = settled_results(self._pages.pages_of(touched), "position", "points")
         totals = results.groupBy(*SEASON, "driver_id").agg(
             F.count("*").alias("starts"), win_count().alias("wins"), total_points().alias("points")
         )

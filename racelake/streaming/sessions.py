@@ -7,8 +7,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from racelake.functions.arrays import count_of, group_sorted
-from racelake.functions.json_text import once
 from racelake.functions.racing import DRY_COMPOUNDS
+from racelake.functions.reuse import once
 from racelake.functions.values import finite, micros_interval, time_slice
 from racelake.keys import CAR, SESSION
 from racelake.operators.documents import ROW_KEY

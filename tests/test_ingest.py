@@ -4,7 +4,7 @@ import json
 
 import pytest
 
-from racelake import Lake, Tables
+from racelake import Lake, Tables, load_table
 from racelake.jobs import ingest, resume
 from racelake.jobs.typed_tables import build_record_table, quarantine_responses
 from racelake.operators import records
@@ -56,7 +56,7 @@ def test_a_rerun_replaces_what_can_be_amended_and_leaves_laps_and_tyres_alone(sp
 
     second = ingest.ingest_datasets(DATASETS, units(spark, "vale"), one_race(spark, "second"), str(tmp_path))
     assert rows_of(second.where("status = 'already_landed'"), "dataset") == [("laps",), ("tyres",)]
-    assert spark.read.parquet(str(tmp_path / "ingest_report")).count() == len(DATASETS)
+    assert load_table(spark, str(tmp_path), "ingest_report").count() == len(DATASETS)
     assert {name: files_under(tmp_path / name) for name in final} == final
     for dataset in DATASETS:
         [document] = stored(spark, tmp_path, dataset)
@@ -147,7 +147,7 @@ def test_only_consistent_checkpoints_are_adopted(spark, tmp_path):
     ]
     laps = {document["round"]: document["Laps"] for document in stored(spark, tmp_path, "laps")}
     assert laps == {"1": [lap("1", "saved", "new")], "2": [lap("1", "refetched", "new")]}
-    assert rows_of(spark.read.parquet(str(tmp_path / "remaining_checkpoints")), "circuit_id", "content") == [
+    assert rows_of(load_table(spark, str(tmp_path), "remaining_checkpoints"), "circuit_id", "content") == [
         ("fjord", "{")
     ]
 
@@ -159,8 +159,8 @@ def test_typed_tables_quarantine_keyless_records_and_can_be_rebuilt(spark, tmp_p
             frame(spark, "lap_pages", [page]), records.TIMING, ["time_ms"], str(tmp_path), "timings"
         )
     assert rows_of(table, "driver_id", "lap", "time_ms") == [("ana", 1, 60_000)]
-    assert (tmp_path / "timings" / "season=2024").is_dir()
-    quarantine = spark.read.parquet(str(tmp_path / "timings_quarantine"))
+    assert len(list(tmp_path.glob("timings/*/season=2024"))) == 1
+    quarantine = load_table(spark, str(tmp_path), "timings_quarantine")
     assert rows_of(quarantine, "response_id", "driver_id", "lap") == [
         (page["response_id"], "ana", None),
         (page["response_id"], None, 1),
@@ -170,5 +170,5 @@ def test_typed_tables_quarantine_keyless_records_and_can_be_rebuilt(spark, tmp_p
 def test_unusable_responses_are_quarantined_with_their_bodies(spark, tmp_path):
     refusal = response("<html>Slow down</html>", http_status=429)
     quarantine_responses(tables(spark, lap_pages=[laps_page(lap(1)), refusal, refusal]), str(tmp_path))
-    quarantine = spark.read.parquet(str(tmp_path / "quarantined_responses"))
+    quarantine = load_table(spark, str(tmp_path), "quarantined_responses")
     assert rows_of(quarantine, "dataset", "outcome", "body") == [("laps", "rate_limited", refusal["body"])]

@@ -13,7 +13,7 @@ from racelake.sources.buckets import read_buckets
 from racelake.sources.keyed_table import KeyedTable
 from racelake.sources.objects import bronze_scan, landed_documents
 from racelake.sources.tables import UNIT_SCHEMA
-from racelake.sources.warehouse import save_table
+from racelake.sources.warehouse import load_table, save_table
 from tests.builders import UNIT, files_under, frame, rows_of, units
 
 PAIRS = "k STRING, v INT"
@@ -41,6 +41,8 @@ def test_an_upsert_replaces_whole_keys_and_keeps_the_rest(spark, tmp_path):
     assert rows_of(table.read(), "k", "v") == [("a", 5), ("c", 4), ("d", 6)]
     table.upsert(pairs(spark, ("b", 7)), withdrawn=pairs(spark, ("d", None)))
     assert rows_of(table.read(), "k", "v") == [("a", 5), ("b", 7), ("c", 4)]
+    assert rows_of(table.lookup(pairs(spark, ("a", 0), ("c", 0)).select("k")), "k", "v") == [("a", 5), ("c", 4)]
+    assert table.lookup(pairs(spark).select("k")).isEmpty()
     assert earlier.count() == 4
 
 
@@ -93,6 +95,19 @@ def test_saving_a_table_again_replaces_only_the_partitions_written(spark, tmp_pa
     stored = save_table(pairs(spark, ("c", 2024)), str(tmp_path), "table", "v")
     assert rows_of(stored, "k", "v") == [("a", 2023), ("c", 2024)]
 
+    before = files_under(tmp_path)
+    save_table(pairs(spark, ("c", 2024), ("a", 2023)), str(tmp_path), "table", "v")
+    assert files_under(tmp_path) == before
+    save_table(pairs(spark, ("d", 2024), ("a", 2023)), str(tmp_path), "table", "v")
+    assert len(list(tmp_path.glob("table/*/v=2023"))) == 1
+    assert rows_of(load_table(spark, str(tmp_path), "table"), "k", "v") == [("a", 2023), ("d", 2024)]
+
+
+def test_a_table_without_partitions_is_replaced_whole_even_by_no_rows(spark, tmp_path):
+    for rows in ([("a", 1), ("b", 2)], [("a", 1)], [("a", 1)], []):
+        assert rows_of(save_table(pairs(spark, *rows), str(tmp_path), "table"), "k", "v") == rows
+    assert len(list(tmp_path.glob("table/commit=*"))) == 3
+
 
 def test_a_folder_of_indented_objects_can_be_scanned(spark, tmp_path):
     # The cut document is made up for this test.
