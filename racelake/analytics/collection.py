@@ -17,6 +17,7 @@ from racelake.operators.pages import (
     good_pages,
     latest_attempts,
 )
+from racelake.runtime import materialize
 from racelake.sources.datasets import COUNTED_TIMINGS, LAPS, Endpoint, counted_children
 
 EPISODE_GAP_S = 300
@@ -71,7 +72,7 @@ def rate_limit_episodes(requests: DataFrame, gap_s: int = EPISODE_GAP_S) -> Data
     """
     request_slice = ["series_id", "request", "slice"]
     sliced = requests.withColumn("slice", time_slice(F.col("fetched_at"), gap_s))
-    refusals = (
+    refusals = materialize(
         sliced.where(F.col("http_status") == HTTP_TOO_MANY_REQUESTS)
         .groupBy(*request_slice)
         .agg(

@@ -154,11 +154,8 @@ def lap_drift(lap_documents: DataFrame, lap_responses: DataFrame) -> DataFrame:
         .groupBy(*timing_key, "circuit_id")
         .agg(F.count("*").alias("copies"), F.max_by(F.struct(*texts), "slot").alias("then"))
     )
-    served = (
-        records.settled_timings(lap_responses.join(documents, RACE, "left_semi"), *texts)
-        .select(*timing_key, F.struct(*texts).alias("now"))
-        .join(documents, RACE)
-    )
+    settled = records.settled_timings(lap_responses.join(documents, RACE, "left_semi"), *texts)
+    served = shuffle_join(settled.select(*timing_key, F.struct(*texts).alias("now")), documents, RACE)
     then, now = F.col("then"), F.col("now")
     # The documents themselves are added so that one without any timing still gets its row.
     compared = union_all([shuffle_join(published, served, [*timing_key, "circuit_id"], "full"), documents])

@@ -2,11 +2,12 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from racelake.functions.racing import race_order
@@ -29,6 +30,7 @@ _ELO_BLOCK = 512
 # The most that one number per driver may weigh and still be broadcast in every sweep.
 BROADCAST_LIMIT_BYTES = 32 << 20
 _ROW_OVERHEAD_BYTES = 48
+_MIN_ROWS_PER_TASK = 25_000
 
 
 def teammate_networks(results: DataFrame) -> DataFrame:
@@ -56,15 +58,28 @@ def teammate_networks(results: DataFrame) -> DataFrame:
     )
 
 
-def _per_driver_join(drivers: DataFrame) -> Callable[[DataFrame, DataFrame], DataFrame]:
-    """Weigh ``drivers`` once, and return the join that attaches a value per driver to larger rows.
+@contextmanager
+def _held_in_place(rows: DataFrame, key: Sequence[str], *order: Column) -> Iterator[DataFrame]:
+    """Keep ``rows`` partitioned and sorted by ``key`` for many sweeps, on top of a reliable checkpoint."""
+    saved = materialize(rows)
+    # Adaptive execution cannot merge the partitions of a cached table, so they are sized here.
+    most = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    partitions = min(most, saved.count() // _MIN_ROWS_PER_TASK + 1)
+    held = saved.repartition(partitions, *key).sortWithinPartitions(*key, *order).persist()
+    try:
+        yield held
+    finally:
+        held.unpersist()
+
 
-    Values that fit the limit are broadcast, and the larger side stays put in every sweep. Beyond it
-    they meet in a shuffle join, which adaptive execution splits around prolific drivers.
+def _join_strategy(drivers: DataFrame) -> str:
+    """Weigh ``drivers`` once, to choose how every sweep attaches a value per driver to their results.
+
+    Values that fit the limit are broadcast, and the results stay where they are. Beyond it the two
+    meet in a shuffle join, which adaptive execution splits around prolific drivers.
     """
     size = drivers.agg(F.sum(F.octet_length("driver_id") + _ROW_OVERHEAD_BYTES)).first()[0] or 0
-    strategy = "broadcast" if size <= BROADCAST_LIMIT_BYTES else "merge"
-    return lambda rows, values: rows.join(values.hint(strategy), "driver_id")
+    return "broadcast" if size <= BROADCAST_LIMIT_BYTES else "merge"
 
 
 def dominance_scores(results: DataFrame, sweeps: int = SWEEPS) -> DataFrame:
@@ -73,26 +88,24 @@ def dominance_scores(results: DataFrame, sweeps: int = SWEEPS) -> DataFrame:
     The graph of who beat whom is never built. What a driver receives from a race is a running sum
     over those behind them, so a sweep costs one row per result rather than one per pair.
     """
-    behind = Window.partitionBy(*RACE).orderBy(F.desc("position")).rangeBetween(Window.unboundedPreceding, -1)
-    classified = materialize(results.where(F.col("position").isNotNull()).select(*RACE, "driver_id", "position"))
-    finishes = classified.withColumn("ahead", F.rank().over(Window.partitionBy(*RACE).orderBy("position")) - 1)
-    finishes = finishes.sortWithinPartitions(*RACE, F.desc("position")).persist()
-    try:
-        defeats = F.sum("ahead").alias("defeats")
-        drivers = materialize(finishes.groupBy("driver_id").agg(defeats, F.lit(0.0).alias("received")))
-        join_drivers, count = _per_driver_join(drivers), max(drivers.count(), 1)
-        # A score is what the driver received plus a part that is the same for everyone.
+    race = Window.partitionBy(*RACE)
+    ahead = (F.rank().over(race.orderBy("position")) - 1).alias("ahead")
+    classified = results.where(F.col("position").isNotNull()).select(*RACE, "driver_id", "position", ahead)
+    from_behind = F.sum("share").over(race.orderBy(F.desc("position")).rangeBetween(Window.unboundedPreceding, -1))
+    defeats, received = F.sum("ahead").alias("defeats"), (DAMPING * F.zeroifnull(F.sum("inflow"))).alias("received")
+
+    with _held_in_place(classified, RACE, F.desc("position")) as finishes:
+        drivers = materialize(finishes.groupBy("driver_id").agg(defeats))
+        strategy, count = _join_strategy(drivers), max(drivers.count(), 1)
         score = F.lit(1 / count)
         for _ in range(sweeps):
             shares = drivers.select("driver_id", F.try_divide(score, F.col("defeats")).alias("share"))
-            flows = join_drivers(finishes, shares).withColumn("inflow", F.sum("share").over(behind))
-            received = DAMPING * F.zeroifnull(F.sum("inflow"))
-            drivers = materialize(flows.groupBy("driver_id").agg(defeats, received.alias("received")))
+            flows = finishes.join(shares.hint(strategy), "driver_id").withColumn("inflow", from_behind)
+            drivers = materialize(flows.groupBy("driver_id").agg(defeats, received))
+            # Whatever was not passed on, by damping or for want of a defeat, is shared by everyone.
             passed_on = drivers.agg(F.sum("received")).first()[0] or 0.0
             score = F.col("received") + (1 - passed_on) / count
-        return drivers.select("driver_id", score.alias("score"), "defeats")
-    finally:
-        finishes.unpersist()
+    return drivers.select("driver_id", score.alias("score"), "defeats")
 
 
 def team_effects(results: DataFrame, sweeps: int = SWEEPS) -> DataFrame:
@@ -103,33 +116,28 @@ def team_effects(results: DataFrame, sweeps: int = SWEEPS) -> DataFrame:
     """
     entry = [*SEASON, "constructor_id"]
     same_entry = Window.partitionBy(*entry)
-    classified = results.where(F.col("position").isNotNull() & F.col("constructor_id").isNotNull())
-    seats = materialize(
-        classified.withColumn("y", F.col("position") / F.count("*").over(Window.partitionBy(*RACE)))
+    totals = (
+        results.where(F.col("position").isNotNull() & F.col("constructor_id").isNotNull())
+        .withColumn("y", F.col("position") / F.count("*").over(Window.partitionBy(*RACE)))
         .groupBy(*entry, "driver_id")
         .agg(F.count("*").alias("n"), F.sum("y").alias("y"))
     )
-    seats = seats.repartition(*entry).sortWithinPartitions(*entry).persist()
     n, y = F.col("n"), F.col("y")
     team_effect = F.sum(y - n * F.col("driver_effect")).over(same_entry) / (F.sum(n).over(same_entry) + SHRINKAGE)
     team_total = F.sum(n * F.col("team_effect"))
-    try:
+    per_driver = (
+        F.sum(n).alias("results"),
+        ((F.sum(y) - team_total) / (F.sum(n) + SHRINKAGE)).alias("driver_effect"),
+        (team_total / F.sum(n)).alias("mean_team_effect"),
+    )
+
+    with _held_in_place(totals, entry) as seats:
         drivers = seats.select("driver_id", F.lit(0.0).alias("driver_effect")).distinct()
-        join_drivers = _per_driver_join(drivers)
+        strategy = _join_strategy(drivers)
         for _ in range(sweeps):
-            drivers = materialize(
-                join_drivers(seats, drivers.select("driver_id", "driver_effect"))
-                .withColumn("team_effect", team_effect)
-                .groupBy("driver_id")
-                .agg(
-                    F.sum(n).alias("results"),
-                    ((F.sum(y) - team_total) / (F.sum(n) + SHRINKAGE)).alias("driver_effect"),
-                    (team_total / F.sum(n)).alias("mean_team_effect"),
-                )
-            )
-        return drivers
-    finally:
-        seats.unpersist()
+            informed = seats.join(drivers.select("driver_id", "driver_effect").hint(strategy), "driver_id")
+            drivers = materialize(informed.withColumn("team_effect", team_effect).groupBy("driver_id").agg(*per_driver))
+    return drivers
 
 
 def elo_ratings(results: DataFrame) -> DataFrame:

@@ -80,11 +80,8 @@ def strategy_outcomes(laps: DataFrame, rounds: DataFrame, results: DataFrame) ->
         .groupBy(*UNIT, "driver_number")
         .agg(F.array_join(in_order, ">", "?").alias("strategy"))
     )
-    finishes = (
-        results.where(F.col("position").isNotNull())
-        .select(*RACE, F.col("car_number").alias("driver_number"), "position")
-        .join(rounds, RACE)
-    )
+    numbered = results.select(*RACE, F.col("car_number").alias("driver_number"), "position")
+    finishes = shuffle_join(numbered.where(F.col("position").isNotNull()), rounds, RACE)
     return (
         shuffle_join(strategies, finishes, [*UNIT, "driver_number"])
         .groupBy("circuit_id", "strategy")

@@ -5,19 +5,20 @@ from __future__ import annotations
 import argparse
 import inspect
 import logging
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from racelake.jobs import ingest, maintenance, publish
-from racelake.jobs.collect import collect_pages
+from racelake.jobs.collect import collect_pages, was_rate_limited
 from racelake.operators.worklist import FIRST_SEASON, LAST_SEASON, watched_units
 from racelake.plans.catalog import all_queries
 from racelake.runtime import build_session
 from racelake.sources.buckets import read_buckets
-from racelake.sources.datasets import DATASETS
+from racelake.sources.datasets import DATASETS, RACE_ENDPOINTS
 from racelake.sources.lake import Lake
+from racelake.sources.objects import with_standard_keys
 from racelake.sources.tables import Tables
 from racelake.sources.transports import FetchOptions, HttpTransport
 from racelake.streaming.service import FetchHealth, LapAssembly, SeasonTotals
@@ -46,9 +47,15 @@ def _fetch(spark: SparkSession, args: argparse.Namespace) -> None:
     """Fetch the pages that the watchlist needs and append them to the response logs."""
     source = Tables(spark, args.data)
     options = FetchOptions(args.url, args.page_size, args.timeout, args.pause)
-    landed = ingest.landed_units(source, args.lake, "laps")
-    requests = collect_pages(_work_list(source, args), HttpTransport(args.connections), args.data, options, landed)
-    _show_counts(requests, "dataset", "outcome")
+    transport, landed = HttpTransport(args.connections), ingest.landed_units(source, args.lake, "laps")
+    endpoints = [endpoint for endpoint in RACE_ENDPOINTS if endpoint.dataset in args.datasets]
+    # Polite fetching takes hours, so each season is saved before the next one begins.
+    for season in range(args.first_season, args.last_season + 1):
+        units = _work_list(source, args).where(F.col("season") == season)
+        requests = collect_pages(units, transport, args.data, options, landed, endpoints)
+        _show_counts(requests, "season", "dataset", "outcome")
+        if was_rate_limited(requests):
+            raise SystemExit(f"Rate limited. Progress is saved; run again later with --first-season {season}.")
 
 
 def _ingest(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -62,7 +69,8 @@ def _ingest(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def _migrate(spark: SparkSession, args: argparse.Namespace) -> None:
     """Move buckets of one-document objects into the lake."""
-    moved = maintenance.migrate_objects(read_buckets(spark, args.buckets), args.lake)
+    aliases = dict(alias.split("=", 1) for alias in args.aliases)
+    moved = maintenance.migrate_objects(with_standard_keys(read_buckets(spark, args.buckets), aliases), args.lake)
     moved.groupBy("dataset").sum("moved", "quarantined", "records").show(truncate=False)
 
 
@@ -109,19 +117,20 @@ def _parser() -> argparse.ArgumentParser:
     commands = parser.add_subparsers(dest="command", required=True)
     commands.add_parser("list", help="List the ready-made queries.")
 
-    def command(name: str, run: object, *parents: argparse.ArgumentParser) -> argparse.ArgumentParser:
+    def command(name: str, run: Callable[..., None], *parents: argparse.ArgumentParser) -> argparse.ArgumentParser:
         subparser = commands.add_parser(name, parents=parents, help=run.__doc__, description=run.__doc__)
         subparser.set_defaults(run=run)
         return subparser
 
-    fetch = command("fetch", _fetch, data, lake, work)
-    fetch.add_argument("--url", required=True, help="base address of the timing service")
+    fetch = command("fetch", _fetch, data, lake, work, datasets)
+    fetch.add_argument("--url", required=True, help="base address of the timing service; may hold {series_id}")
     fetch.add_argument("--page-size", type=int, default=FetchOptions.page_size)
     fetch.add_argument("--timeout", type=float, default=FetchOptions.timeout_s, help="seconds to wait for an answer")
     fetch.add_argument("--pause", type=float, default=FetchOptions.pause_s, help="seconds between two requests")
     fetch.add_argument("--connections", type=int, default=1, help="downloads that run at once")
     command("ingest", _ingest, data, lake, work, datasets)
-    command("migrate", _migrate, buckets, lake)
+    migrate = command("migrate", _migrate, buckets, lake)
+    migrate.add_argument("--aliases", nargs="+", default=[], metavar="NAME=DATASET", help="the buckets' own names")
     command("publish", _publish, lake, buckets, datasets)
     stream = command("stream", _stream)
     stream.add_argument("job", choices=STREAMS)
@@ -140,8 +149,7 @@ def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -
     """Run one command, on ``spark`` or on a session with the recommended settings."""
     args = _parser().parse_args(argv)
     if args.command == "list":
-        for name, query in all_queries().items():
-            print(f"{name:30}{query.__doc__.splitlines()[0]}")
+        print("\n".join(f"{name:30}{query.__doc__.splitlines()[0]}" for name, query in all_queries().items()))
         return
     logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
     args.run(spark or build_session(), args)

@@ -66,6 +66,11 @@ def json_string(text: Column) -> Column:
     return F.when(text.isNotNull(), bind(F.to_json(F.array(text)), inner_text))
 
 
+def json_or_quoted(text: Column) -> Column:
+    """A JSON object as it is, and any other text as a JSON string, so that it can be spliced in."""
+    return F.when(is_well_formed(text), text).otherwise(json_string(text))
+
+
 def json_array(elements: Column) -> Column:
     """An array of JSON texts as the text of one JSON array."""
     return F.concat(F.lit("["), F.array_join(or_empty(elements), ","), F.lit("]"))

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -23,8 +25,9 @@ def collect_pages(
     log_dir: str,
     options: FetchOptions = FetchOptions(),
     landed_laps: DataFrame | None = None,
+    endpoints: Sequence[Endpoint] = RACE_ENDPOINTS,
 ) -> DataFrame:
-    """Fetch the calendars, results, pit stops and laps of ``units``; return one row per request.
+    """Fetch the calendars of ``units`` and then their races' ``endpoints``; return one row per request.
 
     Responses are appended to the four page tables in ``log_dir``, which is where the ingestion jobs
     read them. Laps are not fetched for the units in ``landed_laps``, and a lap download that was
@@ -35,14 +38,19 @@ def collect_pages(
     fetched = [_fetch_into_log(plan_downloads(units, CALENDAR), CALENDAR, transport, logs, options)]
     rounds = resolve_round(units.select(*UNIT), season_calendars(logs[CALENDAR.table]))
     races = materialize(rounds.where(F.col("round").isNotNull()))
-    for endpoint in RACE_ENDPOINTS:
-        if options.stop_on_rate_limit and not fetched[-1].where(F.col("outcome") == RATE_LIMITED).isEmpty():
+    for endpoint in endpoints:
+        if options.stop_on_rate_limit and was_rate_limited(fetched[-1]):
             break
         downloads = _lap_downloads(races, logs, landed_laps) if endpoint is LAPS else plan_downloads(races, endpoint)
         fetched.append(_fetch_into_log(downloads, endpoint, transport, logs, options))
     return union_all(fetched).select("dataset", *RACE, "step", "page_offset", "attempt", "http_status", "outcome")
 
 
+def was_rate_limited(requests: DataFrame) -> bool:
+    """Whether the service refused any of the ``requests`` for coming too fast."""
+    return not requests.where(F.col("outcome") == RATE_LIMITED).isEmpty()
+
+
 def _lap_downloads(races: DataFrame, logs: Tables, landed_laps: DataFrame | None) -> DataFrame:
     """A race whose paging ended without a document had bad pages somewhere, and starts over."""
     downloads = plan_downloads(races if landed_laps is None else skip_landed(races, landed_laps), LAPS)

@@ -109,7 +109,7 @@ def land_race_pages(
     """Land all pages of each unit's race, or none, and return the unit's ``status`` and ``round``."""
     targets = resolve_round(units.select(*UNIT), calendars)
     pages = current_pages(responses_for(targets, source, endpoint), endpoint)
-    chains = finished_chains(pages, RACE, F.col("race").isNotNull().alias("has_race"), "body")
+    chains = finished_chains(pages, RACE, "has_race", "body")
     status = (
         F.when(~F.col("has_calendar"), "no_calendar")
         .when(F.col("round").isNull(), "no_round")

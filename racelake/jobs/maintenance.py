@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from racelake.functions.arrays import count_of
-from racelake.functions.json_text import is_well_formed, json_string
+from racelake.functions.json_text import is_well_formed, json_or_quoted
 from racelake.jobs import ingest
 from racelake.keys import SEASON, UNIT
 from racelake.operators.documents import tyre_documents
@@ -30,9 +30,7 @@ def _adopt(documents: DataFrame, lake: Lake, dataset: str) -> None:
 
 def load_objects(objects: DataFrame, lake: Lake, dataset: str) -> None:
     """Copy one dataset's landed objects into the lake. Unreadable content is kept as a JSON string."""
-    content = F.col("content")
-    document = F.when(is_well_formed(content), content).otherwise(json_string(content))
-    _adopt(landed_documents(objects, dataset).withColumn("document", document), lake, dataset)
+    _adopt(landed_documents(objects, dataset).withColumn("document", json_or_quoted(F.col("content"))), lake, dataset)
 
 
 def _record_counts(lake: Lake, dataset: str, name: str) -> DataFrame:

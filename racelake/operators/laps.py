@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from racelake.functions.arrays import comma_list, concat_all, count_of, group_sorted, or_empty, sum_of
-from racelake.functions.json_text import encode_json, inner_text, json_array, json_string
+from racelake.functions.json_text import encode_json, inner_text, json_array, json_or_quoted
 from racelake.functions.parsing import canonical_int, clock_ms
 from racelake.functions.reuse import bind, once, prebuilt
 from racelake.keys import RACE
@@ -172,12 +172,11 @@ def _laps_document() -> Column:
         return F.concat(F.lit('{"number":"'), lap["lap"], F.lit('","Timings":'), lap["timings_json"], F.lit("}"))
 
     header = F.col("header")
-    circuit = header["Circuit"]
     members = {
         "season": F.col("season"),
         "round": F.col("round"),
         "raceName": header["raceName"],
-        "circuit": F.when(circuit.startswith("{"), circuit).otherwise(json_string(circuit)),
+        "circuit": json_or_quoted(header["Circuit"]),
         "date": header["date"],
         "time": header["time"],
         "totalLaps": F.col("total_laps"),

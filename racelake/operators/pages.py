@@ -88,12 +88,13 @@ def good_pages(responses: DataFrame, endpoint: Endpoint, race_fields: str = "")
     """
     races = races_in(F.col("decoded"))
     content = {"race": F.get(races, 0)} if endpoint.children else {"races": races}
-    usable = ~_is_malformed() & (F.array_size(races) > 0) if endpoint.needs_race else ~_is_malformed()
+    has_race = count_of(races) > 0
+    usable = ~_is_malformed() & has_race if endpoint.needs_race else ~_is_malformed()
     return (
         responses.where(f"http_status = {HTTP_OK} AND error IS NULL")
         .withColumn("decoded", _decoded_body(race_fields))
         .where(usable)
-        .withColumns({**page_cursor(), **content})
+        .withColumns({**page_cursor(), **content, "has_race": has_race})
         .drop("decoded")
     )
 

@@ -10,7 +10,7 @@ from racelake.jobs import maintenance
 from racelake.operators.worklist import watched_units
 from racelake.runtime import output_folder
 from racelake.sources import objects
-from racelake.sources.buckets import publish_objects
+from racelake.sources.buckets import publish_objects, read_buckets
 from racelake.sources.tables import Tables
 
 
@@ -25,9 +25,13 @@ def landed_units(spark: SparkSession, data_dir: str) -> DataFrame:
     return landed.select("series_id", "object_key", "dataset", "season", "circuit_id", size, "modified_at")
 
 
-def bronze_scan(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Read every landed document and compare its records with the count that it declares."""
-    scanned = objects.bronze_scan(_landed(spark, data_dir))
+def bronze_scan(spark: SparkSession, data_dir: str, bucket_root: str | None = None) -> DataFrame:
+    """Read every landed document and compare its records with the count that it declares.
+
+    The documents are the JSON files under ``bucket_root`` if that is given, else those in the table.
+    """
+    landed = objects.landed_documents(read_buckets(spark, bucket_root)) if bucket_root else _landed(spark, data_dir)
+    scanned = objects.bronze_scan(landed)
     return scanned.select("series_id", "object_key", "dataset", "records", "declared", "verdict")
 
 

@@ -1,5 +1,6 @@
 -- uses: results, race_numbers
-SELECT series_id, driver_id, (row_number() OVER (PARTITION BY series_id, driver_id ORDER BY min(race_no)))::INT AS spell,
+SELECT series_id, driver_id,
+    (row_number() OVER (PARTITION BY series_id, driver_id ORDER BY min(race_no)))::INT AS spell,
     constructor_id, arg_min(season, race_no) AS first_season, arg_min(round, race_no) AS first_round,
     arg_max(season, race_no) AS last_season, arg_max(round, race_no) AS last_round, count(*) AS races
 FROM (

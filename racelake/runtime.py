@@ -32,19 +32,31 @@ SESSION_SETTINGS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Tables that are already partitioned by race join on (race, driver) without moving again.
     "spark.sql.requireAllClusterKeysForCoPartition": "false",
-    # JSON bodies compress about tenfold, so even a small file or shuffle block is worth a task.
-    "spark.sql.files.openCostInBytes": "128k",
-    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "256k",
     # One job alone generates more classes than the default cache holds.
     "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
+# JSON bodies compress about tenfold, so on one machine even a small file or shuffle block is worth a task.
+LOCAL_SETTINGS = {
+    "spark.sql.files.openCostInBytes": "128k",
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "256k",
+}
+
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
     """Return a session with the recommended settings; ``settings`` override them."""
     builder = SparkSession.builder.appName("racelake").config(map={**SESSION_SETTINGS, **(settings or {})})
-    return (builder.master(master) if master else builder).getOrCreate()
+    spark = (builder.master(master) if master else builder).getOrCreate()
+    if _is_local(spark):
+        one_per_core = {"spark.sql.shuffle.partitions": str(spark.sparkContext.defaultParallelism)}
+        for name, value in {**LOCAL_SETTINGS, **one_per_core}.items():
+            spark.conf.set(name, spark.conf.get(name, value))
+    return spark
+
+
+def _is_local(spark: SparkSession) -> bool:
+    return spark.sparkContext.master.partition("[")[0] == "local"
 
 
 def shared_root(spark: SparkSession) -> str:
@@ -56,7 +68,7 @@ def shared_root(spark: SparkSession) -> str:
     context = spark.sparkContext
     if context.getCheckpointDir() is None:
         folder = spark.conf.get("spark.checkpoint.dir", None)
-        if folder is None and context.master.partition("[")[0] != "local":
+        if folder is None and not _is_local(spark):
             raise ValueError("Set spark.checkpoint.dir to a folder that every executor can reach.")
         context.setCheckpointDir(folder or tempfile.mkdtemp(prefix="racelake-"))
     return context.getCheckpointDir()

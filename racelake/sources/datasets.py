@@ -13,7 +13,8 @@ from pyspark.sql import functions as F
 
 from racelake.keys import RACE, SEASON
 
-DEFAULT_BASE_URL = "https://api.timing.example"
+# An address without the placeholder is that of a single series.
+DEFAULT_BASE_URL = "https://api.timing.example/{series_id}"
 PAGE_SIZE = 100
 
 
@@ -87,7 +88,8 @@ def race_children(races: Column, endpoint: Endpoint) -> Column:
 def resource_url(base_url: str = DEFAULT_BASE_URL) -> Column:
     """The address of a download, from ``dataset``, ``series_id``, ``season`` and ``round``."""
     resource = F.coalesce(*(F.when(F.col("dataset") == e.dataset, e.resource) for e in ENDPOINTS))
-    return F.concat_ws("/", F.lit(base_url.rstrip("/")), *RACE, resource, F.lit(""))
+    series = F.replace(F.lit(base_url.rstrip("/")), F.lit("{series_id}"), F.col("series_id").cast("string"))
+    return F.concat_ws("/", series, "season", "round", resource, F.lit(""))
 
 
 def page_query(page_size: int, offset: int) -> str:

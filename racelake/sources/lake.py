@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from racelake.functions.json_text import compact_json, encode_json
+from racelake.functions.json_text import compact_json, encode_json, json_or_quoted
 from racelake.functions.reuse import prebuilt
 from racelake.sources import files
 from racelake.sources.datasets import CALENDAR, DATASETS
@@ -54,14 +54,7 @@ class DocumentStore:
         that was kept although it is no JSON object decodes to null.
         """
         document = "STRING" if fields is None else f"STRUCT<{fields}>"
-        schema = f"{self._key_schema}, part INT, document {document}"
-        commits = self._index.commits.folders()
-        if not commits:
-            return no_rows(self.spark, schema)
-        lines = self.spark.read.schema(f"{schema}, batch STRING").json(self._documents)
-        if len(commits) > 1 or len(files.child_names(self.spark, self._documents)) > 1:
-            lines = lines.join(self._index.read(), [*self.key, "batch"], "left_semi")
-        return lines.select(*self.key, "part", "document")
+        return self._lines(f"document {document}").select(*self.key, "part", "document")
 
     def put_pages(self, units: DataFrame) -> None:
         """Land each unit's raw response ``bodies``, replacing whatever the unit had."""
@@ -71,27 +64,47 @@ class DocumentStore:
         """Land each unit's JSON ``document`` and, in the same step, take back those of ``withdrawn``."""
         self._put(units, F.array("document"), withdrawn)
 
+    def compact(self) -> None:
+        """Rewrite the current documents as one batch of well-sized files, superseding all others."""
+        lines = self._lines("digest BIGINT, document STRING")
+        parts = lines.withColumn("text", json_or_quoted(F.col("document")))
+        self._commit(parts.hint("rebalance", "season"), withdrawn=None)
+
+    def superseded_folders(self) -> list[str]:
+        """Batches that hold no current document, for a retention policy to expire between runs."""
+        live = {f"batch={row.batch}" for row in self._index.read().select("batch").distinct().collect()}
+        return [f"{self._documents}/{name}" for name in self._batches() if name not in live]
+
+    def _batches(self) -> list[str]:
+        return files.child_names(self.spark, self._documents)
+
+    def _lines(self, fields: str) -> DataFrame:
+        schema = f"{self._key_schema}, part INT, {fields}"
+        commits = self._index.commits.folders()
+        if not commits:
+            return no_rows(self.spark, schema)
+        lines = self.spark.read.schema(f"{schema}, batch STRING").json(self._documents)
+        if len(commits) == len(self._batches()) == 1:
+            return lines
+        return lines.join(self._index.read(), [*self.key, "batch"], "left_semi")
+
     def _put(self, units: DataFrame, parts: Column, withdrawn: DataFrame | None) -> None:
+        """Write only the units whose content is new, and nothing at all if there are none."""
         fresh = units.select(*self.key, parts.alias("parts"), F.xxhash64(parts).alias("digest"))
+        gone = None
         if self._index.commits.folders():
             index = self._index.read()
             fresh = fresh.join(index, [*self.key, "digest"], "left_anti")
-            changed = fresh.select(*self.key)
-            if withdrawn is not None:
-                withdrawn = withdrawn.select(*self.key).join(index, self.key, "left_semi")
-                changed = changed.unionByName(withdrawn)
-            if changed.isEmpty():
+            gone = None if withdrawn is None else withdrawn.join(index, self.key, "left_semi")
+            if fresh.isEmpty() and (gone is None or gone.isEmpty()):
                 return
-        else:
-            withdrawn = None
+        self._commit(fresh.select(*self.key, "digest", F.posexplode_outer("parts").alias("part", "text")), gone)
+
+    def _commit(self, parts: DataFrame, withdrawn: DataFrame | None) -> None:
         batch = f"b{uuid.uuid4().hex[:16]}"
         folder = f"{self._documents}/batch={batch}"
-        self._write_lines(fresh, folder)
-        self._index.upsert(self._units_in(folder).withColumn("batch", F.lit(batch)), withdrawn)
-
-    def _write_lines(self, fresh: DataFrame, folder: str) -> None:
-        parts = fresh.select(*self.key, "digest", F.posexplode_outer("parts").alias("part", "text"))
         parts.select("season", _line(*self.key).alias("value")).write.partitionBy("season").text(folder)
+        self._index.upsert(self._units_in(folder).withColumn("batch", F.lit(batch)), withdrawn)
 
     def _units_in(self, folder: str) -> DataFrame:
         """Index what really reached the files, parsing each line only up to its document."""

@@ -6,7 +6,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Mapping
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -70,6 +70,19 @@ SHAPES = {
 }
 
 
+def with_standard_keys(objects: DataFrame, aliases: Mapping[str, str]) -> DataFrame:
+    """Rewrite the keys of a bucket that has names of its own for the datasets.
+
+    With ``{"runden": "laps"}``, ``bronze/runden/2024/vale/runden.json`` becomes the key of a laps
+    document, and so does the same key with a provider's folder after ``bronze/``.
+    """
+    key = F.col("object_key")
+    for alias, dataset in aliases.items():
+        own_key = rf"\Abronze/(?:[^/]+/)?\Q{alias}\E/(.+)/\Q{alias}\E\.json\z"
+        key = F.regexp_replace(key, own_key, f"bronze/{dataset}/$1/{dataset}.json")
+    return objects.withColumn("object_key", key)
+
+
 def landed_documents(objects: DataFrame, dataset: str | None = None) -> DataFrame:
     """The objects that are documents, with the ``dataset``, ``season`` and ``circuit_id`` of their key.
 

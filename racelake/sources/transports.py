@@ -70,7 +70,8 @@ class HttpTransport:
     opener: Callable[..., Any] = urlopen
 
     def route(self, downloads: DataFrame) -> DataFrame:
-        return downloads.repartition(self.connections, "url")
+        # The least tried go first, so runs that a rate limit cuts short still get through the list.
+        return downloads.repartition(self.connections, "url").sortWithinPartitions("attempt", "url")
 
     def sender(self) -> Sender:
         return self._get

@@ -28,21 +28,28 @@ STATE_SETTINGS = {
     "spark.sql.streaming.join.stateFormatVersion": "3",
 }
 
+_PARTITIONS = "spark.sql.shuffle.partitions"
 _starting = Lock()
 
 
 @contextmanager
-def _state_settings(spark: SparkSession) -> Iterator[None]:
+def _state_settings(spark: SparkSession, partitions: int | None) -> Iterator[None]:
     """A query copies the session's settings when it starts, so they can be taken back right after."""
     with _starting:
-        missing = [name for name in STATE_SETTINGS if spark.conf.get(name, None) is None]
-        for name in missing:
-            spark.conf.set(name, STATE_SETTINGS[name])
+        settings = {name: value for name, value in STATE_SETTINGS.items() if spark.conf.get(name, None) is None}
+        if partitions:
+            settings[_PARTITIONS] = str(partitions)
+        previous = {name: spark.conf.get(name, None) for name in settings}
+        for name, value in settings.items():
+            spark.conf.set(name, value)
         try:
             yield
         finally:
-            for name in missing:
-                spark.conf.unset(name)
+            for name, value in previous.items():
+                if value is None:
+                    spark.conf.unset(name)
+                else:
+                    spark.conf.set(name, value)
 
 
 class StreamJob(ABC):
@@ -67,8 +74,14 @@ class StreamJob(ABC):
     def result(self) -> DataFrame:
         """What the job has stored so far."""
 
-    def start(self, inbox: str, every: str | None = None, max_files: int = 10_000) -> StreamingQuery:
-        """Work off the inbox and stop, or, given an interval like '1 minute', keep watching it."""
+    def start(
+        self, inbox: str, every: str | None = None, max_files: int = 10_000, partitions: int | None = None
+    ) -> StreamingQuery:
+        """Work off the inbox and stop, or, given an interval like '1 minute', keep watching it.
+
+        A batch takes at most ``max_files`` files of each table. The first start divides the job's
+        state for good, into ``partitions`` or else into the session's number of shuffle partitions.
+        """
         streams = {}
         for name in self.inputs:
             files.make_folder(self.spark, f"{inbox}/{name}")
@@ -77,7 +90,7 @@ class StreamJob(ABC):
             streams[name] = reader.parquet(f"{inbox}/{name}")
         writer = self.writer(Tables(self.spark, **streams)).option("checkpointLocation", f"{self.folder}/state")
         writer = writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)
-        with _state_settings(self.spark):
+        with _state_settings(self.spark, partitions):
             return writer.start()
 
     def replay(self, source: Tables, deliveries: int = 3) -> DataFrame:
@@ -94,11 +107,15 @@ class StreamJob(ABC):
             files.make_folder(self.spark, f"{scratch}/inbox/{name}")
 
         run_together(self.spark, *(partial(deal, name) for name in self.inputs))
+        # Adaptive execution does not merge the partitions of a stateful query, and each costs a store.
+        input_files = sum(len(source[name].inputFiles()) for name in self.inputs)
+        useful = max(input_files, self.spark.sparkContext.defaultParallelism)
+        partitions = min(useful, int(self.spark.conf.get(_PARTITIONS)))
         for delivery in range(deliveries):
             for part in (f"{name}/delivery={delivery}" for name in self.inputs):
                 if files.exists(self.spark, f"{scratch}/pending/{part}"):
                     files.move(self.spark, f"{scratch}/pending/{part}", f"{scratch}/inbox/{part}")
-            self.start(f"{scratch}/inbox").awaitTermination()
+            self.start(f"{scratch}/inbox", partitions=partitions).awaitTermination()
         return self.result()
 
 

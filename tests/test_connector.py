@@ -9,7 +9,9 @@ from itertools import pairwise
 from urllib.error import HTTPError
 from urllib.response import addinfourl
 
-from racelake import Tables
+import pytest
+
+from racelake import Tables, cli
 from racelake.jobs.collect import collect_pages
 from racelake.operators.pages import good_pages
 from racelake.plans import fetching
@@ -17,19 +19,19 @@ from racelake.plans.sql import sql_statements
 from racelake.sources import connector
 from racelake.sources.datasets import LAPS
 from racelake.sources.transports import FetchOptions, HttpTransport, Reply
-from tests.builders import body, calendar, rows_of, units
+from tests.builders import body, calendar, frame, rows_of, units
 from tests.compare import run_sql
 
-BASE = "https://service.invalid/v1"
+BASE = "https://service.invalid/one-series"
 OPTIONS = FetchOptions(BASE, page_size=2, timeout_s=7, pause_s=0, user_agent="tests")
 
 
-def service(answers):
+def service(answers, user_agent=OPTIONS.user_agent):
     """A transport whose answers, a body or an error status, are given by path and offset."""
-    by_url = {f"{BASE}/1/2024/{path}/?limit=2&offset={offset}": answer for (path, offset), answer in answers.items()}
+    by_url = {f"{BASE}/2024/{path}/?limit=2&offset={offset}": answer for (path, offset), answer in answers.items()}
 
     def opener(request, timeout):
-        if (timeout, request.get_header("User-agent")) != (7, "tests") or request.full_url not in by_url:
+        if (timeout, request.get_header("User-agent")) != (7, user_agent) or request.full_url not in by_url:
             raise TimeoutError("timed out")
         answer = by_url[request.full_url]
         if isinstance(answer, int):
@@ -68,10 +70,22 @@ def test_an_interrupted_lap_download_goes_on_at_the_page_it_lacks(spark, tmp_pat
     assert len(set(rows_of(logs["lap_pages"], "response_id"))) == 4
 
 
-def test_nothing_more_is_sent_after_a_rate_limit(spark, tmp_path):
+def test_nothing_more_is_sent_after_a_rate_limit_and_the_next_run_tries_the_rest_first(spark, tmp_path):
     transport = service({**season_of("vale", "dune"), ("1/results", 0): 429, ("2/results", 0): 429})
-    requests = collect_pages(units(spark, "vale", "dune"), transport, str(tmp_path), OPTIONS)
-    assert rows_of(requests, "dataset", "outcome") == [("calendar", "done"), ("results", "rate_limited")]
+    for race in "12":
+        requests = collect_pages(units(spark, "vale", "dune"), transport, str(tmp_path), OPTIONS)
+        expected = [("calendar", None, "done"), ("results", race, "rate_limited")]
+        assert rows_of(requests, "dataset", "round", "outcome") == expected
+
+
+def test_the_fetch_command_saves_what_it_got_before_it_gives_up(spark, tmp_path, monkeypatch):
+    transport = service({**season_of("vale"), ("1/laps", 0): lap_page(0), ("1/laps", 2): 429}, FetchOptions.user_agent)
+    monkeypatch.setattr(cli, "HttpTransport", lambda connections: transport)
+    frame(spark, "watchlist", [{"series_id": 1, "circuit_id": "vale"}]).write.parquet(f"{tmp_path}/watchlist.parquet")
+    options = f"--url {BASE} --page-size 2 --timeout 7 --pause 0 --first-season 2024 --datasets laps".split()
+    with pytest.raises(SystemExit, match="--first-season 2024"):
+        cli.main(["fetch", "--data", str(tmp_path), "--lake", f"{tmp_path}/lake", *options], spark)
+    assert rows_of(Tables(spark, str(tmp_path))["lap_pages"], "page_offset", "http_status") == [(0, 200), (2, 429)]
 
 
 def test_requests_are_spaced_by_the_pause(spark, tmp_path):

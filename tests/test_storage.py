@@ -11,7 +11,7 @@ from racelake.runtime import materialize, output_folder, shared_root
 from racelake.sources import files
 from racelake.sources.buckets import read_buckets
 from racelake.sources.keyed_table import KeyedTable
-from racelake.sources.objects import bronze_scan, landed_documents
+from racelake.sources.objects import bronze_scan, landed_documents, with_standard_keys
 from racelake.sources.tables import UNIT_SCHEMA
 from racelake.sources.warehouse import load_table, save_table
 from tests.builders import UNIT, files_under, frame, rows_of, units
@@ -79,6 +79,18 @@ def test_landing_again_writes_only_what_changed(spark, tmp_path):
     assert sum(len(file.read_text().splitlines()) for file in tmp_path.glob("weather/documents/*/*/part-*")) == 4
 
 
+def test_compaction_keeps_every_document_and_supersedes_the_old_batches(spark, tmp_path):
+    store = Lake(spark, str(tmp_path))["tyres"]
+    store.put_documents(documents(spark, vale='{"v":1}', dune='"{cut"', moor='{"v":1.10,"flag":"🏁"}'))
+    store.put_documents(documents(spark, vale='{"v":2}'))
+    before = rows_of(store.read(), "circuit_id", "document")
+    assert store.superseded_folders() == []
+    store.compact()
+    assert rows_of(store.read(), "circuit_id", "document") == before
+    store.put_documents(documents(spark, vale='{"v":2}'))
+    assert len(store.superseded_folders()) == len(list(tmp_path.glob("tyres/documents/*"))) - 1 == 2
+
+
 def test_a_write_that_dies_before_its_commit_is_never_seen(spark, tmp_path, monkeypatch):
     store = Lake(spark, str(tmp_path))["weather"]
     store.put_documents(documents(spark, vale='{"v":1}'))
@@ -132,6 +144,17 @@ def test_a_folder_of_indented_objects_can_be_scanned(spark, tmp_path):
     ]
 
 
+def test_buckets_with_names_of_their_own_can_be_adopted(spark):
+    keys = [
+        "bronze/acme/runden/2024/vale/runden.json",
+        "bronze/kal/2023/kal.json",
+        "bronze/acme/runden/saved/2024.json",
+    ]
+    objects = frame(spark, "lake_objects", [{"object_key": key} for key in keys])
+    landed = landed_documents(with_standard_keys(objects, {"runden": "laps", "kal": "calendar"}))
+    assert rows_of(landed, "dataset", "season", "circuit_id") == [("calendar", 2023, None), ("laps", 2024, "vale")]
+
+
 def test_only_not_found_counts_as_absent(spark, tmp_path):
     assert read_buckets(spark, str(tmp_path / "absent")).isEmpty()
     assert Tables(spark, str(tmp_path)).or_empty("lake_objects").isEmpty()
