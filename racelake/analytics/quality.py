@@ -103,7 +103,7 @@ def driver_lap_gaps(result_responses: DataFrame, lap_responses: DataFrame) -> Da
 def reconcile_providers(rounds: DataFrame, results: DataFrame, timings: DataFrame, laps: DataFrame) -> DataFrame:
     """Compare the service's settled ``timings`` with the session provider's race ``laps``, per unit.
 
-    The two name a car differently; the car number in the driver's result links them.
+    The two name a car differently; the car number in each result links them.
     """
     # Two results can carry the same number. Their car lap is then counted at its first match only.
     match_no = F.row_number().over(Window.partitionBy(*RACE, "car_number", "lap").orderBy("driver_id"))

@@ -185,7 +185,7 @@ def _rate_races(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _elo_changes(ratings: np.ndarray, sorted_positions: np.ndarray) -> np.ndarray:
-    """Both sums include the driver against themselves, which adds one half to each and cancels."""
+    """Both sums include each driver against themselves, which adds one half to each and cancels."""
     size = len(ratings)
     ahead, not_behind = (np.searchsorted(sorted_positions, sorted_positions, side) for side in ("left", "right"))
     scored = size - (ahead + not_behind) / 2

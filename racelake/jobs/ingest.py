@@ -3,6 +3,9 @@
 Each takes a work list, the source tables and a lake root, lands what it can and returns one row per
 unit that says what became of it. A unit that cannot land is a row in that report, never an error,
 and the figures of the units that did land are read back from the lake.
+
+A lake holds one weather and one tyre document per unit, so a kind of session other than the race
+needs a lake root of its own.
 """
 
 from __future__ import annotations
@@ -85,8 +88,7 @@ def ingest_calendar(
 
     page = F.struct("part", races_in(F.col("document")).alias("races"))
     landed = (
-        store.read(envelope(CALENDAR_RACE))
-        .join(calendars, SEASON, "left_semi")
+        store.read(envelope(CALENDAR_RACE), calendars)
         .groupBy(*SEASON)
         .agg(F.count("*").alias("pages"), F.flatten(F.sort_array(F.collect_list(page))["races"]).alias("races"))
     )
@@ -134,7 +136,7 @@ def _ingest_race_pages(
     page = F.col("document")
     store = Lake(source.spark, lake_root)[endpoint.dataset]
     figures = (
-        store.read(envelope(f"raceName STRING, {datasets.counted_children(endpoint)}"))
+        store.read(envelope(f"raceName STRING, {datasets.counted_children(endpoint)}"), outcomes.where(was_written()))
         .groupBy(*UNIT)
         .agg(
             F.count("*").alias("pages"),
@@ -171,17 +173,17 @@ def laps_status(invalid: Column | str) -> Column:
 
 
 def land_laps(targets: DataFrame, source: Tables, lake_root: str) -> DataFrame:
-    """Assemble the races of ``targets``, land the complete ones and return the judgement on each."""
+    """Assemble the races of ``targets``, land the complete ones and return the findings on each."""
     headers = laps.race_header(responses_for(targets, source, datasets.RESULTS))
     judged = materialize(laps.assemble_laps(targets, headers, responses_for(targets, source, datasets.LAPS)))
     Lake(source.spark, lake_root)["laps"].put_documents(judged.where(F.col("document").isNotNull()))
     return judged.drop("document")
 
 
-def landed_timing_counts(lake: Lake) -> DataFrame:
-    """The number of ``timings`` in each laps document of the lake."""
-    stored = lake["laps"].read(datasets.COUNTED_TIMINGS)
-    return stored.select(*UNIT, laps.timing_count(F.col("document.Laps")).alias("timings"))
+def with_timing_counts(outcomes: DataFrame, lake: Lake) -> DataFrame:
+    """Add the number of ``timings`` in the laps document of each unit written in this run."""
+    stored = lake["laps"].read(datasets.COUNTED_TIMINGS, outcomes.where(was_written()))
+    return with_figures(outcomes, stored.select(*UNIT, laps.timing_count(F.col("document.Laps")).alias("timings")))
 
 
 def ingest_laps(
@@ -196,7 +198,7 @@ def ingest_laps(
     pending = skip_landed(units.select(*UNIT), landed_units(source, lake_root, "laps"))
     judged = land_laps(materialize(resolve_round(pending, calendars)), source, lake_root)
     outcomes = judged.select(*UNIT, laps_status(F.col("verdict")).alias("status"), "round", "total_laps")
-    return _with_skipped(units, with_figures(outcomes, landed_timing_counts(Lake(source.spark, lake_root))))
+    return _with_skipped(units, with_timing_counts(outcomes, Lake(source.spark, lake_root)))
 
 
 def session_headers(source: Tables) -> DataFrame:
@@ -218,7 +220,7 @@ def ingest_weather(
     header = ("grand_prix", "circuit", "session_name", "event_name", "location", "event_date")
     fields = [f"{name} STRING" for name in header]
     fields += ["weather_records BIGINT", "weather ARRAY<STRUCT<elapsed DOUBLE, observed_at STRING>>"]
-    figures = store.read(", ".join(fields)).select(
+    figures = store.read(", ".join(fields), built.where(was_written())).select(
         *UNIT,
         *(f"document.{name}" for name in (*header, "weather_records")),
         F.try_element_at("document.weather", F.lit(1))["observed_at"].alias("first_observed_at"),
@@ -246,14 +248,16 @@ def ingest_tyres(units: DataFrame, source: Tables, lake_root: str, session_code:
     units = units.where(has_session_data())
     pending = materialize(skip_landed(units.select(*UNIT), landed_units(source, lake_root, "tyres")))
     export = source.as_exported("session_laps")
-    built = materialize(documents.tyre_documents(pending, session_headers(source), export, session_code))
+    built = documents.tyre_documents(pending, session_headers(source), export, session_code)
+    # The document holds every record; only the preview needs some of them a second time.
+    built = materialize(built.withColumn("records", F.slice("records", 1, documents.PREVIEW_SIZE)))
     land_tyres(built.where(was_written()), lake)
 
     fields = (
         "event_name STRING, circuit STRING, lap_records BIGINT, compounds ARRAY<STRING>, "
         "laps ARRAY<STRUCT<Driver STRING>>"
     )
-    stored = lake["tyres"].read(fields).select(*UNIT, "document.*")
+    stored = lake["tyres"].read(fields, built.where(was_written())).select(*UNIT, "document.*")
     figures = stored.withColumns(
         {"compounds": F.array_join("compounds", "|"), "last_driver": F.try_element_at("laps", F.lit(-1))["Driver"]}
     )

@@ -67,6 +67,6 @@ def ingest_laps_from_checkpoints(checkpoints: DataFrame, source: Tables, lake_ro
     outcomes = judged.select(*UNIT, ingest.laps_status("invalid").alias("status"))
     return (
         starts.select(*UNIT, "adopted", "start_offset")
-        .join(ingest.with_figures(outcomes, ingest.landed_timing_counts(lake)), UNIT, "left")
+        .join(ingest.with_timing_counts(outcomes, lake), UNIT, "left")
         .fillna(ingest.ALREADY_LANDED, ["status"])
     )

@@ -116,7 +116,7 @@ def _lap_verdict() -> Column:
     """The first of 'bad_lap', 'missing_laps' and 'count_mismatch' that applies, else 'complete'."""
     length = F.col("total_laps")
 
-    def judge(laps: Column) -> Column:
+    def verdict(laps: Column) -> Column:
         expected = F.greatest(length, F.lit(0))
         return (
             F.when(_any_null(laps), "bad_lap")
@@ -125,7 +125,7 @@ def _lap_verdict() -> Column:
             .otherwise(COMPLETE)
         )
 
-    return bind(F.array_distinct(_integers(F.col("fragments.number"))), judge)
+    return bind(F.array_distinct(_integers(F.col("fragments.number"))), verdict)
 
 
 def lap_downloads(lap_responses: DataFrame) -> DataFrame:
@@ -186,7 +186,7 @@ def _laps_document() -> Column:
 
 
 def assemble_laps(targets: DataFrame, headers: DataFrame, lap_responses: DataFrame) -> DataFrame:
-    """Judge the race of every target, and build its laps ``document`` if it may be published.
+    """Check the race of every target, and build its laps ``document`` if it may be published.
 
     Adds ``total_laps``, the chain's ``state`` and ``chain_pages``, the ``verdict`` on its lap
     numbers and the ``document``. The last lap can span two pages, so a race whose numbers are all

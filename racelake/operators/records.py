@@ -16,7 +16,7 @@ from racelake.functions.parsing import canonical_int, clock_ms, exact_points
 from racelake.functions.reuse import prebuilt
 from racelake.keys import RACE
 from racelake.operators.pages import current_pages
-from racelake.operators.rows import first_per_key
+from racelake.operators.rows import drop_repeats
 from racelake.sources.datasets import LAPS, PIT_STOPS, RESULTS, Endpoint
 
 
@@ -152,7 +152,8 @@ def settle(pages: DataFrame, kind: RecordType, *columns: str) -> DataFrame:
     later windows, groups and joins within a race need no shuffle of their own.
     """
     records = explode_records(pages.repartition(*RACE), kind, *columns).where(has_key(kind))
-    latest = first_per_key(records, [*RACE, *kind.key], F.desc("page_offset"), F.desc("slot"))
+    *group, last = *RACE, *kind.key
+    latest = drop_repeats(records, group, last, F.desc("page_offset"), F.desc("slot"))
     return latest.select(*RACE, *kind.key, "circuit_id", *columns)
 
 

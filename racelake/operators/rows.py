@@ -11,6 +11,11 @@ from pyspark.sql import functions as F
 # bitmap_construct_agg takes bit positions below 2 ** 15.
 _BLOCK_BITS = 15
 
+# A group is crowded above this many rows. Only the largest are listed, which bounds the broadcast; any
+# other holds less than a ten-thousandth of the table and gives the same rows the ordinary way.
+CROWDED_ROWS = 100_000
+_MOST_CROWDED = 10_000
+
 
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     """Stack tables by column name, filling the columns that one of them lacks with null."""
@@ -27,6 +32,27 @@ def first_per_key(rows: DataFrame, key: Sequence[str], *order: Column | str) ->
     return rows.withColumn("_place", place).where("_place = 1").drop("_place")
 
 
+def drop_repeats(rows: DataFrame, group: Sequence[str], column: str, *order: Column | str) -> DataFrame:
+    """Sort each ``group`` by ``column``, which must not be null, and keep each value's first row by ``order``."""
+    previous = F.lag(column).over(Window.partitionBy(*group).orderBy(column, *order))
+    return rows.withColumn("_repeat", previous.eqNullSafe(F.col(column))).where("NOT _repeat").drop("_repeat")
+
+
+def first_within_groups(rows: DataFrame, group: Sequence[str], column: str, *order: Column | str) -> DataFrame:
+    """``first_per_key`` on ``group`` and ``column``, but leaving each group together and in order.
+
+    That spares later work on a group a second shuffle. It suits groups with few distinct values of
+    ``column``. Such a group is only ever large through repeats, so a count finds the crowded groups
+    and those are thinned out before they are moved.
+    """
+    marked = rows.withColumn("_group", F.xxhash64(*group))
+    sizes = marked.groupBy("_group").count().where(F.col("count") > CROWDED_ROWS)
+    crowded = F.broadcast(sizes.orderBy(F.desc("count"), "_group").limit(_MOST_CROWDED))
+    thinned = first_per_key(marked.join(crowded, "_group", "left_semi"), [*group, column], column, *order)
+    ordinary = marked.join(crowded, "_group", "left_anti")
+    return drop_repeats(ordinary.unionByName(thinned).drop("_group"), group, column, *order)
+
+
 def number_records(rows: DataFrame, key: Sequence[str]) -> DataFrame:
     """Drop repeated rows and add ``record_index``: the place within ``key`` by ``row_idx``, from 0.
 
@@ -46,7 +72,7 @@ def number_records(rows: DataFrame, key: Sequence[str]) -> DataFrame:
     )
     within_block = F.row_number().over(Window.partitionBy(*block).orderBy("row_idx")) - 1
     return (
-        first_per_key(blocked, [*key, "row_idx"], "row_idx")
+        first_within_groups(blocked, block, "row_idx")
         .withColumn("record_index", within_block)
         .join(offsets, block, "left")
         .select(*rows.columns, (F.col("record_index") + F.zeroifnull("_offset")).alias("record_index"))

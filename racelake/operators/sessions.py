@@ -7,9 +7,9 @@ from pyspark.sql import functions as F
 
 from racelake.functions.racing import RACE_SESSION
 from racelake.functions.values import HOUR_S, seconds, time_slice, whole_number
-from racelake.keys import SESSION, UNIT
+from racelake.keys import CAR, SESSION, UNIT
 from racelake.operators.normalize import drop_missing_key
-from racelake.operators.rows import first_per_key, union_all
+from racelake.operators.rows import first_per_key, first_within_groups, union_all
 
 # How long a weather reading is taken to describe the track.
 READING_VALID_S = 300
@@ -21,7 +21,7 @@ def car_lap_rows(session_laps: DataFrame) -> DataFrame:
     return named.withColumns({name: whole_number(F.col(name)) for name in ("lap_number", "stint", "tyre_life")})
 
 
-def _latest_laps(session_laps: DataFrame, session: list[str]) -> DataFrame:
+def _with_clean(laps: DataFrame) -> DataFrame:
     clean = (
         (F.col("lap_number") > 1)
         & (F.col("lap_time_us") > 0)
@@ -29,21 +29,21 @@ def _latest_laps(session_laps: DataFrame, session: list[str]) -> DataFrame:
         & F.col("pit_in_us").isNull()
         & F.col("pit_out_us").isNull()
     )
-    rows = car_lap_rows(session_laps).withColumn("clean", F.coalesce(clean, F.lit(False)))
-    return first_per_key(rows, [*session, "driver_number", "lap_number"], F.desc("row_idx"))
+    return laps.withColumn("clean", F.coalesce(clean, F.lit(False)))
 
 
 def car_laps(session_laps: DataFrame) -> DataFrame:
-    """One row per car and lap; a retimed lap keeps its last row.
+    """One row per car and lap, partitioned by car; a retimed lap keeps its last row.
 
     ``clean`` marks laps at racing speed: timed, on a clear track, away from the start and the pits.
     """
-    return _latest_laps(session_laps, SESSION)
+    return first_within_groups(_with_clean(car_lap_rows(session_laps)), CAR, "lap_number", F.desc("row_idx"))
 
 
 def race_laps(session_laps: DataFrame) -> DataFrame:
     """The ``car_laps`` of races only, partitioned for joins on unit, car number and lap."""
-    return _latest_laps(session_laps.where(in_race()), UNIT)
+    rows = _with_clean(car_lap_rows(session_laps.where(in_race())))
+    return first_per_key(rows, [*UNIT, "driver_number", "lap_number"], F.desc("row_idx"))
 
 
 def session_lengths(session_laps: DataFrame) -> DataFrame:

@@ -39,22 +39,20 @@ class DocumentStore:
         self.key = StructType.fromDDL(key_schema).names
         self._key_schema = key_schema
         self._documents = f"{path}/documents"
-        self._index = KeyedTable(
-            spark, f"{path}/index", f"{key_schema}, digest BIGINT, batch STRING", self.key
-        )
+        self._index = KeyedTable(spark, f"{path}/index", f"{key_schema}, digest BIGINT, batch STRING", self.key)
 
     def units(self) -> DataFrame:
         """The keys that have a document."""
         return self._index.read().select(*self.key)
 
-    def read(self, fields: str | None = None) -> DataFrame:
-        """The key, ``part`` and ``document`` of every current line.
+    def read(self, fields: str | None = None, units: DataFrame | None = None) -> DataFrame:
+        """The key, ``part`` and ``document`` of every current line, or of those of ``units``.
 
         ``document`` is decoded with the DDL ``fields``, or left as text if there are none. Content
         that was kept although it is no JSON object decodes to null.
         """
         document = "STRING" if fields is None else f"STRUCT<{fields}>"
-        return self._lines(f"document {document}").select(*self.key, "part", "document")
+        return self._lines(f"document {document}", units).select(*self.key, "part", "document")
 
     def put_pages(self, units: DataFrame) -> None:
         """Land each unit's raw response ``bodies``, replacing whatever the unit had."""
@@ -72,21 +70,30 @@ class DocumentStore:
 
     def superseded_folders(self) -> list[str]:
         """Batches that hold no current document, for a retention policy to expire between runs."""
-        live = {f"batch={row.batch}" for row in self._index.read().select("batch").distinct().collect()}
-        return [f"{self._documents}/{name}" for name in self._batches() if name not in live]
-
-    def _batches(self) -> list[str]:
-        return files.child_names(self.spark, self._documents)
-
-    def _lines(self, fields: str) -> DataFrame:
-        schema = f"{self._key_schema}, part INT, {fields}"
-        commits = self._index.commits.folders()
-        if not commits:
+        live = {folder.rpartition("/")[0] for folder in self._folders_of(self._index.read())}
+        return [folder for folder in self._batch_folders() if folder not in live]
+
+    def _batch_folders(self) -> list[str]:
+        return [f"{self._documents}/{name}" for name in files.child_names(self.spark, self._documents)]
+
+    def _folders_of(self, entries: DataFrame) -> list[str]:
+        """The folders that index entries point to: at most one for each write and season."""
+        places = entries.select("batch", "season").distinct().collect()
+        return [f"{self._documents}/batch={batch}/season={season}" for batch, season in places]
+
+    def _lines(self, fields: str, units: DataFrame | None = None) -> DataFrame:
+        """Open only the folders that hold wanted documents, so a small run never rereads a large lake."""
+        schema = f"{self._key_schema}, part INT, {fields}, batch STRING"
+        reader = self.spark.read.schema(schema).option("basePath", self._documents)
+        commits, batches = self._index.commits.folders(), self._batch_folders()
+        if len(commits) == len(batches) == 1:
+            lines = reader.json(batches)
+            return lines if units is None else lines.join(units, self.key, "left_semi")
+        entries = self._index.read() if units is None else self._index.read().join(units, self.key, "left_semi")
+        folders = self._folders_of(entries) if commits else []
+        if not folders:
             return no_rows(self.spark, schema)
-        lines = self.spark.read.schema(f"{schema}, batch STRING").json(self._documents)
-        if len(commits) == len(self._batches()) == 1:
-            return lines
-        return lines.join(self._index.read(), [*self.key, "batch"], "left_semi")
+        return reader.json(folders).join(entries, [*self.key, "batch"], "left_semi")
 
     def _put(self, units: DataFrame, parts: Column, withdrawn: DataFrame | None) -> None:
         """Write only the units whose content is new, and nothing at all if there are none."""

@@ -4,9 +4,26 @@ from __future__ import annotations
 
 import re
 
+from pyspark.sql import functions as F
+
+from racelake.operators.rows import CROWDED_ROWS, first_within_groups
 from racelake.plans import fetching, lake_upkeep, lap_records, race_reports, session_reports
 from tests.compare import physical_plan
 
+TOP_K_SHUFFLE = re.compile(r"Exchange .*\n.*WindowGroupLimit .* Partial")
+
+
+def plan_as_run(rows):
+    rows.collect()
+    return physical_plan(rows).partition("== Initial Plan ==")[0]
+
+
+def steps_after_the_only_scan(rows):
+    """Without a crowded group, the branch that thins such groups out reads nothing."""
+    steps, other_branch = plan_as_run(rows).split("FileScan")
+    assert "EmptyRelation" in other_branch
+    return steps
+
 
 def shuffles(plan):
     return len(re.findall(r"\bExchange ", plan))
@@ -40,6 +57,27 @@ def test_work_within_a_race_reuses_the_partitioning_of_its_pages(spark, sample_d
         assert shuffles(physical_plan(query(spark, sample_dir))) == 4
 
 
-def test_copies_and_slow_laps_are_dropped_before_each_shuffle(spark, sample_dir):
-    plan = physical_plan(session_reports.circuit_fastest_laps(spark, sample_dir))
-    assert len(re.findall(r"Exchange .*\n.*WindowGroupLimit .* Partial", plan)) == shuffles(plan) == 2
+def test_replayed_pages_are_dropped_before_the_first_shuffle(spark, sample_dir):
+    assert len(TOP_K_SHUFFLE.findall(physical_plan(race_reports.race_gaps(spark, sample_dir)))) == 1
+
+
+def test_work_on_a_car_takes_one_shuffle(spark, sample_dir):
+    for query in (session_reports.tyre_stints, session_reports.fill_tyre_gaps):
+        assert shuffles(steps_after_the_only_scan(query(spark, sample_dir))) == 1
+
+
+def test_slow_laps_are_dropped_before_laps_are_grouped_by_circuit(spark, sample_dir):
+    [shuffle] = TOP_K_SHUFFLE.findall(
+        steps_after_the_only_scan(session_reports.circuit_fastest_laps(spark, sample_dir))
+    )
+    assert "hashpartitioning(circuit_id" in shuffle
+
+
+def test_a_crowded_group_is_thinned_out_before_it_is_moved(spark):
+    repeats = 2 * CROWDED_ROWS
+    rows = spark.range(repeats + 4).selectExpr(f"greatest(id - {repeats}, 0) AS car", "id % 2 AS lap", "id")
+    latest = first_within_groups(rows, ["car"], "lap", F.desc("id"))
+    expected = [(0, 0, repeats), (0, 1, repeats - 1), *((car, car % 2, repeats + car) for car in (1, 2, 3))]
+    assert sorted(latest.collect()) == expected
+    plan = plan_as_run(latest)
+    assert TOP_K_SHUFFLE.search(plan) and "EmptyRelation" not in plan

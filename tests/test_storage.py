@@ -76,6 +76,9 @@ def test_landing_again_writes_only_what_changed(spark, tmp_path):
 
     store.put_documents(documents(spark, vale='{"v":2}', dune='{"v":1}'), withdrawn=units(spark, "fjord"))
     assert rows_of(store.read("v INT"), "circuit_id", "document.v") == [("dune", 1), ("vale", 2)]
+    only_vale = store.read("v INT", units(spark, "vale"))
+    assert rows_of(only_vale, "document.v") == [(2,)]
+    assert len([path for path in only_vale.inputFiles() if "/documents/" in path]) == 1
     assert sum(len(file.read_text().splitlines()) for file in tmp_path.glob("weather/documents/*/*/part-*")) == 4
 
 
