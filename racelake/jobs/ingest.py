@@ -175,9 +175,9 @@ def laps_status(invalid: Column | str) -> Column:
 def land_laps(targets: DataFrame, source: Tables, lake_root: str) -> DataFrame:
     """Assemble the races of ``targets``, land the complete ones and return the findings on each."""
     headers = laps.race_header(responses_for(targets, source, datasets.RESULTS))
-    judged = materialize(laps.assemble_laps(targets, headers, responses_for(targets, source, datasets.LAPS)))
-    Lake(source.spark, lake_root)["laps"].put_documents(judged.where(F.col("document").isNotNull()))
-    return judged.drop("document")
+    checked = materialize(laps.assemble_laps(targets, headers, responses_for(targets, source, datasets.LAPS)))
+    Lake(source.spark, lake_root)["laps"].put_documents(checked.where(F.col("document").isNotNull()))
+    return checked.drop("document")
 
 
 def with_timing_counts(outcomes: DataFrame, lake: Lake) -> DataFrame:
@@ -196,8 +196,8 @@ def ingest_laps(
     """
     calendars = season_calendars(source["calendar_pages"]) if calendars is None else calendars
     pending = skip_landed(units.select(*UNIT), landed_units(source, lake_root, "laps"))
-    judged = land_laps(materialize(resolve_round(pending, calendars)), source, lake_root)
-    outcomes = judged.select(*UNIT, laps_status(F.col("verdict")).alias("status"), "round", "total_laps")
+    checked = land_laps(materialize(resolve_round(pending, calendars)), source, lake_root)
+    outcomes = checked.select(*UNIT, laps_status(F.col("verdict")).alias("status"), "round", "total_laps")
     return _with_skipped(units, with_timing_counts(outcomes, Lake(source.spark, lake_root)))
 
 

@@ -91,10 +91,10 @@ def migrate_objects(objects: DataFrame, lake_root: str) -> DataFrame:
     lake = Lake(spark, lake_root)
     condition = F.when(is_well_formed(F.col("content")), "readable").otherwise("unreadable")
     # One pass sorts the objects into folders, so that each write below reads only its own share.
-    judged = landed_documents(objects).withColumn("condition", condition)
+    checked = landed_documents(objects).withColumn("condition", condition)
     staging = output_folder(spark, None, "migration")
-    judged.write.partitionBy("condition", "dataset").parquet(staging)
-    staged = spark.read.schema(judged.schema).parquet(staging)
+    checked.write.partitionBy("condition", "dataset").parquet(staging)
+    staged = spark.read.schema(checked.schema).parquet(staging)
     readable = staged.where("condition = 'readable'").withColumnRenamed("content", "document")
     unreadable = staged.where("condition = 'unreadable'").drop("condition")
 

@@ -44,9 +44,9 @@ def ingest_new_laps(
 
     progress.merge(ingest.responses_for(targets, source, LAPS))
     saved = Tables(spark, result_pages=source["result_pages"], lap_pages=progress.read())
-    judged = ingest.land_laps(targets, saved, lake_root)
+    checked = ingest.land_laps(targets, saved, lake_root)
     progress.clear(rounds.join(Lake(spark, lake_root)[LAPS.dataset].units(), UNIT, "left_semi"))
-    return judged.select(*UNIT, ingest.laps_status(F.col("verdict")).alias("status"), "round", "resumed_at")
+    return checked.select(*UNIT, ingest.laps_status(F.col("verdict")).alias("status"), "round", "resumed_at")
 
 
 def ingest_laps_from_checkpoints(checkpoints: DataFrame, source: Tables, lake_root: str) -> DataFrame:
@@ -59,12 +59,12 @@ def ingest_laps_from_checkpoints(checkpoints: DataFrame, source: Tables, lake_ro
     lake = Lake(source.spark, lake_root)
     starts = materialize(resolve_round(adopt_checkpoints(checkpoints), season_calendars(source["calendar_pages"])))
     pending = skip_landed(starts, ingest.landed_units(source, lake_root, LAPS.dataset))
-    judged = ingest.land_laps(pending, source, lake_root)
+    checked = ingest.land_laps(pending, source, lake_root)
 
     remaining = skip_landed(checkpoints, ingest.landed_units(source, lake_root, LAPS.dataset))
     save_table(remaining, lake_root, "remaining_checkpoints")
 
-    outcomes = judged.select(*UNIT, ingest.laps_status("invalid").alias("status"))
+    outcomes = checked.select(*UNIT, ingest.laps_status("invalid").alias("status"))
     return (
         starts.select(*UNIT, "adopted", "start_offset")
         .join(ingest.with_timing_counts(outcomes, lake), UNIT, "left")

@@ -1,4 +1,4 @@
-"""What the supervised models share: feature vectors, linear fits and versioned storage."""
+"""What the supervised models share: the split by season, feature vectors and linear fits."""
 
 from __future__ import annotations
 
@@ -7,11 +7,10 @@ from collections.abc import Iterable
 from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.ml.regression import LinearRegression, LinearRegressionModel
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from racelake.runtime import materialize
-from racelake.sources import files
 
 # Later seasons are held out: they are predicted and never learned from.
 LAST_TRAINING_SEASON = 2023
@@ -64,16 +63,3 @@ def with_probability(model: LogisticRegressionModel, examples: DataFrame, featur
     """Add the ``probability`` that the label is true."""
     scored = model.transform(examples.withColumn("features", array_to_vector(feature_array(features))))
     return scored.withColumn("probability", F.get(vector_to_array("probability"), 1))
-
-
-def next_version(spark: SparkSession, folder: str) -> str:
-    """Where to save a newly fitted model. Earlier fits stay, so their predictions can be reproduced."""
-    return f"{folder}/v{len(files.child_names(spark, folder)) + 1:06d}"
-
-
-def latest_version(spark: SparkSession, folder: str) -> str:
-    """Where the most recent fit under ``folder`` lies."""
-    versions = files.child_names(spark, folder)
-    if not versions:
-        raise FileNotFoundError(f"No model has been saved under {folder}")
-    return f"{folder}/{versions[-1]}"

@@ -199,11 +199,11 @@ def assemble_laps(targets: DataFrame, headers: DataFrame, lap_responses: DataFra
     if resumed:
         fragments = F.concat(or_empty(F.col("saved_fragments")), fragments)
     races = shuffle_join(shuffle_join(targets, headers, RACE, "left"), lap_downloads(lap_responses), RACE, "left")
-    judged = (F.col("state") == FINISHED) & F.col("total_laps").isNotNull()
+    checked = (F.col("state") == FINISHED) & F.col("total_laps").isNotNull()
     return (
         walk_chains(races, "start_offset" if resumed else None)
         .withColumns({"fragments": fragments, "chain_pages": count_of(F.col("pages"))})
-        .withColumn("verdict", F.when(judged, _lap_verdict()))
+        .withColumn("verdict", F.when(checked, _lap_verdict()))
         .withColumn("document", F.when(F.col("verdict") == COMPLETE, _laps_document()))
         .select(*targets.columns, "total_laps", "state", "chain_pages", "verdict", "document")
         .drop("saved_fragments")

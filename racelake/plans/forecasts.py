@@ -1,52 +1,69 @@
-"""Queries that fit a model, save it as a new version under ``out_dir`` and apply it."""
+"""Queries that fit a model, save it as a new version under ``out_dir`` and apply it.
+
+With ``refit=False`` they apply the version that was saved there last.
+"""
 
 from __future__ import annotations
 
+from functools import partial
+from types import ModuleType
+
+from pyspark.ml.classification import LogisticRegressionModel
+from pyspark.ml.regression import LinearRegressionModel
+from pyspark.ml.util import MLReadable
 from pyspark.sql import DataFrame, SparkSession
 
 from racelake.models import lap_time, pit_lap, podium
-from racelake.models.fitting import next_version, split_by_season
+from racelake.models.fitting import split_by_season
 from racelake.models.regimes import RegimeModel, session_climates
 from racelake.operators.records import settled_results
 from racelake.operators.sessions import weather_readings
 from racelake.runtime import materialize, output_folder
+from racelake.sources.commits import Commits
 from racelake.sources.tables import Tables
 
 
-def _model_path(spark: SparkSession, out_dir: str | None, name: str) -> str:
-    return next_version(spark, f"{output_folder(spark, out_dir, 'models')}/{name}")
+def _versions(spark: SparkSession, out_dir: str | None, name: str) -> Commits:
+    return Commits(spark, f"{output_folder(spark, out_dir, 'models')}/{name}")
+
+
+def _forecast(
+    method: ModuleType, model_type: type[MLReadable], examples: DataFrame, versions: Commits, refit: bool
+) -> DataFrame:
+    training, unseen = split_by_season(examples)
+    if not refit:
+        return method.predict(model_type.load(versions.latest()), unseen)
+    model = method.fit(training)
+    versions.add(model.save)
+    return method.predict(model, unseen)
 
 
-def lap_time_model(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def lap_time_model(spark: SparkSession, data_dir: str, out_dir: str | None = None, refit: bool = True) -> DataFrame:
     """Learn how tyres, race progress and weather change a lap time, and predict the later seasons."""
     source = Tables(spark, data_dir)
     examples = materialize(lap_time.examples(source["session_laps"], source["session_weather"]))
-    training, unseen = split_by_season(examples)
-    model = lap_time.fit(training)
-    model.save(_model_path(spark, out_dir, "lap_time"))
-    return lap_time.predict(model, unseen)
+    return _forecast(lap_time, LinearRegressionModel, examples, _versions(spark, out_dir, "lap_time"), refit)
 
 
-def pit_lap_classifier(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def pit_lap_classifier(spark: SparkSession, data_dir: str, out_dir: str | None = None, refit: bool = True) -> DataFrame:
     """Learn from tyre state when cars pit, and score every lap of the later seasons."""
-    training, unseen = split_by_season(pit_lap.examples(Tables(spark, data_dir)["session_laps"]))
-    model = pit_lap.fit(training)
-    model.save(_model_path(spark, out_dir, "pit_lap"))
-    return pit_lap.predict(model, unseen)
+    examples = pit_lap.examples(Tables(spark, data_dir)["session_laps"])
+    return _forecast(pit_lap, LogisticRegressionModel, examples, _versions(spark, out_dir, "pit_lap"), refit)
 
 
-def podium_forecast(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def podium_forecast(spark: SparkSession, data_dir: str, out_dir: str | None = None, refit: bool = True) -> DataFrame:
     """Learn the chance of a podium from grid slot and earlier form, and forecast the later seasons."""
     results = settled_results(Tables(spark, data_dir)["result_pages"], "constructor_id", "grid", "position")
-    training, unseen = split_by_season(materialize(podium.examples(results)))
-    model = podium.fit(training)
-    model.save(_model_path(spark, out_dir, "podium"))
-    return podium.predict(model, unseen)
+    examples = materialize(podium.examples(results))
+    return _forecast(podium, LogisticRegressionModel, examples, _versions(spark, out_dir, "podium"), refit)
 
 
-def weather_regimes(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def weather_regimes(spark: SparkSession, data_dir: str, out_dir: str | None = None, refit: bool = True) -> DataFrame:
     """Cluster the sessions into four kinds of weather."""
     climates = materialize(session_climates(weather_readings(Tables(spark, data_dir)["session_weather"])))
+    versions = _versions(spark, out_dir, "weather_regimes")
+    if not refit:
+        return RegimeModel.load(spark, versions.latest()).assign(climates)
     model = RegimeModel.fit(climates)
-    model.save(spark, _model_path(spark, out_dir, "weather_regimes"))
+    versions.add(partial(model.save, spark))
     return model.assign(climates)

@@ -49,9 +49,9 @@ def lap_documents(spark: SparkSession, data_dir: str, out_dir: str | None = None
     """Write the laps document of every complete race, watched or not, and describe it as read back."""
     source = Tables(spark, data_dir)
     races = source["lap_pages"].select(*RACE).distinct()
-    judged = laps.assemble_laps(races, laps.race_header(source["result_pages"]), source["lap_pages"])
+    checked = laps.assemble_laps(races, laps.race_header(source["result_pages"]), source["lap_pages"])
     store = DocumentStore(spark, f"{output_folder(spark, out_dir, 'lake')}/laps_by_race", RACE_SCHEMA)
-    store.put_documents(materialize(judged.select(*RACE, "document")).where(F.col("document").isNotNull()))
+    store.put_documents(materialize(checked.select(*RACE, "document")).where(F.col("document").isNotNull()))
 
     fields = (
         "raceName STRING, circuit STRUCT<circuitName STRING>, date STRING, time STRING, totalLaps INT, "

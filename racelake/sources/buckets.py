@@ -9,10 +9,12 @@ from __future__ import annotations
 import posixpath
 import uuid
 from collections.abc import Callable, Iterator
+from functools import partial
 from urllib.parse import quote
 
 from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from racelake.runtime import Row, flat_map_rows, materialize
 from racelake.sources import files
@@ -21,6 +23,11 @@ from racelake.sources.tables import SCHEMAS, no_rows
 # Stores on which an object appears only when its upload is complete.
 _ATOMIC_UPLOADS = frozenset({"s3", "gcs", "abfs"})
 
+_ENTRY_SCHEMA = "path STRING, is_file BOOLEAN, modified_at TIMESTAMP_NTZ"
+_BUCKET = r"\A/-?[0-9]+\z"
+# The root, a bucket, its layer and a dataset are listed one by one; a season is listed with all it holds.
+_LISTING_DEPTH = 5
+
 _Step = Callable[[fs.FileSystem, str, Row], Iterator[Row]]
 
 
@@ -40,35 +47,37 @@ def _visit(rows: DataFrame, root: str, step: _Step, schema: str) -> DataFrame:
 def read_buckets(spark: SparkSession, root: str) -> DataFrame:
     """The objects under ``root`` as rows of the ``lake_objects`` table.
 
-    Buckets are listed in parallel, and their objects are spread evenly before they are opened. An
-    absent root holds no objects; any other storage error fails the job.
+    Folders are listed a level at a time and dealt out again after each, so even one very large bucket
+    is shared by all tasks. An absent root holds no objects; any other storage error fails the job.
     """
     schema, tasks = SCHEMAS["lake_objects"], spark.sparkContext.defaultParallelism
     if not files.exists(spark, root):
         return no_rows(spark, schema)
-    buckets = _visit(spark.range(1, numPartitions=1), root, _list_buckets, schema)
-    listed = _visit(buckets.repartition(tasks, "series_id"), root, _list_objects, schema)
-    return _visit(listed.repartition(tasks, "series_id", "object_key"), root, _read_object, schema)
-
-
-def _list_buckets(store: fs.FileSystem, root: str, _: Row) -> Iterator[Row]:
-    for entry in store.get_file_info(fs.FileSelector(root)):
-        if entry.type == fs.FileType.Directory and entry.base_name.removeprefix("-").isdecimal():
-            yield {"series_id": int(entry.base_name)}
-
-
-def _list_objects(store: fs.FileSystem, root: str, row: Row) -> Iterator[Row]:
-    bucket = f"{root}/{row['series_id']}"
-    for entry in store.get_file_info(fs.FileSelector(bucket, recursive=True)):
-        if entry.is_file:
-            key = entry.path.removeprefix(f"{bucket}/")
-            yield {**row, "object_key": key, "modified_at": entry.mtime.replace(tzinfo=None)}
-
-
-def _read_object(store: fs.FileSystem, root: str, row: Row) -> Iterator[Row]:
-    content = _read(store, f"{root}/{row['series_id']}/{row['object_key']}")
+    entries = spark.range(1, numPartitions=1).select(F.lit("").alias("path"), F.lit(False).alias("is_file"))
+    for depth in range(1, _LISTING_DEPTH + 1):
+        expand = partial(_expand, recursive=depth == _LISTING_DEPTH)
+        entries = _visit(entries, root, expand, _ENTRY_SCHEMA)
+        if depth == 1:
+            entries = entries.where(~F.col("is_file") & F.col("path").rlike(_BUCKET))
+        entries = entries.repartition(tasks, "path")
+    return _visit(entries.where("is_file"), root, _read_object, schema)
+
+
+def _expand(store: fs.FileSystem, root: str, entry: Row, recursive: bool) -> Iterator[Row]:
+    """A file stays as it is, and a folder gives way to what is in it."""
+    if entry["is_file"]:
+        yield entry
+        return
+    for child in store.get_file_info(fs.FileSelector(root + entry["path"], recursive=recursive)):
+        modified_at = child.mtime and child.mtime.replace(tzinfo=None)
+        yield {"path": child.path.removeprefix(root), "is_file": child.is_file, "modified_at": modified_at}
+
+
+def _read_object(store: fs.FileSystem, root: str, entry: Row) -> Iterator[Row]:
+    _, bucket, key = entry["path"].split("/", 2)
     # An upload that was cut short can end in the middle of a character.
-    yield {**row, "content": content.decode("utf-8", errors="replace")}
+    content = _read(store, root + entry["path"]).decode("utf-8", errors="replace")
+    yield {"series_id": int(bucket), "object_key": key, "modified_at": entry["modified_at"], "content": content}
 
 
 def publish_objects(objects: DataFrame, root: str) -> DataFrame:

@@ -3,8 +3,9 @@
 from __future__ import annotations
 
 import uuid
+from collections.abc import Callable
 
-from pyspark.sql import DataFrameWriter, SparkSession
+from pyspark.sql import SparkSession
 
 from racelake.sources import files
 
@@ -25,10 +26,17 @@ class Commits:
         """The folders of all finished writes, oldest first."""
         return [self._folder(name) for name in files.child_names(self.spark, f"{self.path}/_commits")]
 
-    def add(self, writer: DataFrameWriter, suffix: str = "") -> None:
-        """Run ``writer`` into a new Parquet folder whose name ends in ``suffix``, and commit it."""
+    def latest(self) -> str:
+        """The folder of the last finished write."""
+        folders = self.folders()
+        if not folders:
+            raise FileNotFoundError(f"Nothing has been saved under {self.path}")
+        return folders[-1]
+
+    def add(self, write: Callable[[str], None], suffix: str = "") -> None:
+        """Have ``write`` fill a new folder whose name ends in ``suffix``, and commit it."""
         name = f"{len(self.folders()):010d}-{uuid.uuid4().hex[:8]}{suffix}"
-        writer.parquet(self._folder(name))
+        write(self._folder(name))
         files.create_marker(self.spark, f"{self.path}/_commits/{name}")
 
     def _folder(self, name: str) -> str:

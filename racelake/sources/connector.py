@@ -68,7 +68,7 @@ def _fetch_all(downloads: Iterable[Row], send: Sender, options: FetchOptions) ->
             if next(requests_sent) and options.pause_s:
                 time.sleep(options.pause_s)
             reply = _ask(send, download, offset, options)
-            outcome, next_offset = judge_reply(reply, offset, download["dataset"] in _NEED_RACE)
+            outcome, next_offset = assess_reply(reply, offset, download["dataset"] in _NEED_RACE)
             step += 1
             yield {
                 **{name: download[name] for name in _COPIED},
@@ -90,7 +90,7 @@ def _ask(send: Sender, download: Row, offset: int, options: FetchOptions) -> Rep
         return Reply(error=f"{type(failure).__name__}: {failure}")
 
 
-def judge_reply(reply: Reply | None, offset: int, needs_race: bool) -> tuple[str, int | None]:
+def assess_reply(reply: Reply | None, offset: int, needs_race: bool) -> tuple[str, int | None]:
     """The outcome of asking for ``offset`` and, for a good page, the offset that it points to."""
     if reply is None:
         return NO_ANSWER, None

@@ -63,7 +63,7 @@ class KeyedTable:
         if withdrawn is not None:
             notices = withdrawn.select(*self.key, F.lit(True).alias("withdrawn"))
             changes = changes.unionByName(notices, allowMissingColumns=True)
-        self.commits.add(changes.write)
+        self.commits.add(changes.write.parquet)
         if len(self._live_folders()) > self._max_commits:
             self.compact()
 
@@ -75,7 +75,7 @@ class KeyedTable:
         """Fold all commits into one snapshot, in which each season's rows lie together."""
         order = sorted(self.key, key=lambda name: name != "season")
         rows = self.read().repartitionByRange(*order).sortWithinPartitions(*order)
-        self.commits.add(rows.withColumn("withdrawn", F.lit(False)).write, _SNAPSHOT_SUFFIX)
+        self.commits.add(rows.withColumn("withdrawn", F.lit(False)).write.parquet, _SNAPSHOT_SUFFIX)
 
     def superseded_folders(self) -> list[str]:
         """Folders that new readers no longer open, for a retention policy to expire."""

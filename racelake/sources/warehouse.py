@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -46,7 +48,7 @@ def save_table(rows: DataFrame, root: str, name: str, partition_by: str | None =
     if commits.folders():
         changed = _changed_partitions(materialize(rows), load_table(spark, root, name, rows.schema), partition_by)
     if changed is not None:
-        commits.add(changed.write.partitionBy(partition_by) if partition_by else changed.write)
+        commits.add(partial(changed.write.parquet, partitionBy=partition_by))
     return load_table(spark, root, name, rows.schema).select(*rows.columns)
 
 

@@ -28,6 +28,8 @@ STATE_SETTINGS = {
     "spark.sql.streaming.join.stateFormatVersion": "3",
 }
 
+# By default Spark passes over a file that is a week older than the newest one.
+_ANY_AGE = "36500d"
 _PARTITIONS = "spark.sql.shuffle.partitions"
 _starting = Lock()
 
@@ -86,7 +88,7 @@ class StreamJob(ABC):
         for name in self.inputs:
             files.make_folder(self.spark, f"{inbox}/{name}")
             reader = self.spark.readStream.schema(SCHEMAS[name])
-            reader = reader.options(recursiveFileLookup=True, maxFilesPerTrigger=max_files)
+            reader = reader.options(recursiveFileLookup=True, maxFilesPerTrigger=max_files, maxFileAge=_ANY_AGE)
             streams[name] = reader.parquet(f"{inbox}/{name}")
         writer = self.writer(Tables(self.spark, **streams)).option("checkpointLocation", f"{self.folder}/state")
         writer = writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)

@@ -26,7 +26,7 @@ from racelake.streaming.job import StreamJob, upsert_updates
 class LapAssembly(StreamJob):
     """Publish each race's laps document in the batch that completes it.
 
-    Received pages are kept in a table. Each batch judges again only the races it has a page for, and
+    Received pages are kept in a table. Each batch checks again only the races it has a page for, and
     replaces or takes back their documents when a newer attempt changes them.
     """
 
@@ -47,7 +47,7 @@ class LapAssembly(StreamJob):
         self._pages.merge(responses)
         touched = responses.select(*RACE).distinct()
         headers = self._headers.join(touched, RACE, "left_semi")
-        judged = materialize(laps.assemble_laps(touched, headers, self._pages.pages_of(touched)))
+        checked = materialize(laps.assemble_laps(touched, headers, self._pages.pages_of(touched)))
 
         complete = F.col("document").isNotNull()
         status = (
@@ -58,8 +58,8 @@ class LapAssembly(StreamJob):
         )
         run_together(
             self.spark,
-            partial(self.documents.put_documents, judged.where(complete), withdrawn=judged.where(~complete)),
-            partial(self._races.upsert, judged.withColumns({"status": status, "pages": F.col("chain_pages")})),
+            partial(self.documents.put_documents, checked.where(complete), withdrawn=checked.where(~complete)),
+            partial(self._races.upsert, checked.withColumns({"status": status, "pages": F.col("chain_pages")})),
         )
 
     def result(self) -> DataFrame:

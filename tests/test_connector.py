@@ -99,11 +99,11 @@ def test_requests_are_spaced_by_the_pause(spark, tmp_path):
 
 def test_the_connector_and_the_page_operators_read_the_same_cursor(spark, messy_dir):
     responses = Tables(spark, messy_dir)["lap_pages"].distinct()
-    judged = (
-        (row.response_id, *connector.judge_reply(Reply(row.http_status, row.body, row.error), row.page_offset, True))
+    checked = (
+        (row.response_id, *connector.assess_reply(Reply(row.http_status, row.body, row.error), row.page_offset, True))
         for row in responses.collect()
     )
-    expected = sorted((key, offset, outcome == "done") for key, outcome, offset in judged if offset is not None)
+    expected = sorted((key, offset, outcome == "done") for key, outcome, offset in checked if offset is not None)
     assert rows_of(good_pages(responses, LAPS), "response_id", "next_offset", "is_last") == expected
 
 

@@ -32,16 +32,16 @@ def test_verdicts(spark):
     }
     results = [results_page(result("ana", laps=length), round=name) for name, (length, *_) in cases.items()]
     lap_pages = [laps_page(*map(lap, numbers), round=name) for name, (_, numbers, _) in cases.items()]
-    judged = assemble(spark, results, lap_pages).selectExpr("*", "document IS NOT NULL AS built")
-    assert rows_of(judged, "round", "verdict", "built") == [
+    checked = assemble(spark, results, lap_pages).selectExpr("*", "document IS NOT NULL AS built")
+    assert rows_of(checked, "round", "verdict", "built") == [
         (name, v, v == "complete") for name, (*_, v) in cases.items()
     ]
 
 
 def test_a_race_is_held_back_until_paging_ends_even_if_every_lap_was_seen(spark):
     lap_pages = [laps_page(lap(1, "a", "b"), lap(2, "b"), limit=3, total=4), response(None, 3, http_status=429)]
-    judged = assemble(spark, [results_page(result("a", laps=2))], lap_pages)
-    assert rows_of(judged, "state", "verdict", "document") == [("waiting", None, None)]
+    checked = assemble(spark, [results_page(result("a", laps=2))], lap_pages)
+    assert rows_of(checked, "state", "verdict", "document") == [("waiting", None, None)]
 
 
 def test_document_keeps_field_order_nulls_unknown_fields_and_accents(spark):

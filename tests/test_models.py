@@ -4,19 +4,17 @@ from __future__ import annotations
 
 import numpy as np
 import pytest
-from pyspark.ml.classification import LogisticRegressionModel
 from pyspark.ml.regression import LinearRegressionModel
 from pyspark.sql import functions as F
 
 from racelake import Tables
 from racelake.analytics.weather import MEASURES
 from racelake.keys import CAR, ENTRANT, SESSION
-from racelake.models import lap_time, pit_lap, podium
-from racelake.models.fitting import latest_version
-from racelake.models.regimes import RegimeModel
+from racelake.models import lap_time, podium
 from racelake.operators.records import settled_results
 from racelake.operators.sessions import race_laps
 from racelake.plans import forecasts
+from racelake.sources.commits import Commits
 from tests.builders import lap_row, rows_of, weather_row, write_tables
 
 
@@ -33,13 +31,12 @@ def test_lap_time_model_beats_repeating_the_first_clean_lap(spark, sample_dir, t
     scored = forecasts.lap_time_model(spark, sample_dir, str(tmp_path)).toPandas()
     clean = later_race_laps(spark, sample_dir).where("clean")
     assert len(scored) == clean.count() - clean.select(*CAR).distinct().count()
-    assert (scored.predicted_s - scored.actual_s).abs().mean() <= 0.8 * (
-        scored.reference_s - scored.actual_s
-    ).abs().mean()
+    error, naive_error = ((scored[name] - scored.actual_s).abs().mean() for name in ("predicted_s", "reference_s"))
+    assert error <= 0.8 * naive_error
 
     source = Tables(spark, sample_dir)
     history = lap_time.examples(source["session_laps"].where("season <= 2023"), source["session_weather"])
-    saved = LinearRegressionModel.load(latest_version(spark, f"{tmp_path}/lap_time"))
+    saved = LinearRegressionModel.load(Commits(spark, f"{tmp_path}/lap_time").latest())
     assert saved.coefficients.toArray() == pytest.approx(lap_time.fit(history).coefficients.toArray(), abs=1e-6)
 
 
@@ -48,9 +45,9 @@ def test_pit_laps_rank_above_other_laps(spark, sample_dir, tmp_path):
     assert len(scored) == later_race_laps(spark, sample_dir).count()
     assert area_under_curve(scored.probability, scored.pitted) >= 0.78
 
-    saved = LogisticRegressionModel.load(latest_version(spark, f"{tmp_path}/pit_lap"))
-    later = pit_lap.examples(Tables(spark, sample_dir)["session_laps"].where("season > 2023"))
-    assert pit_lap.predict(saved, later).toPandas().probability.sum() == pytest.approx(scored.probability.sum())
+    again = forecasts.pit_lap_classifier(spark, sample_dir, str(tmp_path), refit=False).toPandas()
+    assert again.probability.sum() == pytest.approx(scored.probability.sum())
+    assert len(Commits(spark, f"{tmp_path}/pit_lap").folders()) == 1
 
 
 def test_podium_finishers_rank_above_the_others(spark, sample_dir):
@@ -82,8 +79,8 @@ def test_weather_regimes_are_tight_and_can_be_assigned_again(spark, sample_dir,
     assert (distances.argmin(axis=0) == regimes).mean() >= 0.95
     assert np.choose(regimes, distances).sum() <= 0.55 * (points**2).sum()
 
-    saved = RegimeModel.load(spark, latest_version(spark, f"{tmp_path}/weather_regimes"))
-    assert rows_of(saved.assign(assigned.drop("regime")), *SESSION, "regime") == rows_of(assigned, *SESSION, "regime")
+    again = forecasts.weather_regimes(spark, sample_dir, str(tmp_path), refit=False)
+    assert rows_of(again, *SESSION, "regime") == rows_of(assigned, *SESSION, "regime")
 
 
 def test_missing_and_absurd_inputs_still_get_usable_predictions(spark, messy_dir):

@@ -1,6 +1,8 @@
 from __future__ import annotations
 
 import json
+from functools import partial
+from pathlib import Path
 from types import SimpleNamespace
 
 import pytest
@@ -167,15 +169,24 @@ def test_only_not_found_counts_as_absent(spark, tmp_path):
         Lake(spark, "unreachable://bucket")["laps"].units()
 
 
-def test_scratch_space_lies_under_the_checkpoint_folder(spark):
-    shared = spark.conf.get("spark.checkpoint.dir")
-    assert shared in output_folder(spark, None, "job")
+def test_intermediate_results_and_outputs_lie_in_the_shared_folder(spark):
+    shared = shared_root(spark)
+    assert spark.conf.get("spark.checkpoint.dir", "racelake-") in shared
+    assert output_folder(spark, None, "job").startswith(shared)
+    before = set(files.child_names(spark, shared))
     kept = materialize(spark.range(3))
-    assert any(name.startswith("rdd-") for name in files.child_names(spark, shared_root(spark)))
+    assert any(name.startswith("rdd-") for name in set(files.child_names(spark, shared)) - before)
     assert kept.count() == 3
 
 
-def test_a_cluster_without_a_shared_folder_is_refused():
-    context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
+def test_only_a_local_session_may_go_without_a_shared_folder():
+    def session(master, settings):
+        context = SimpleNamespace(master=master, folder=None)
+        context.getCheckpointDir = lambda: context.folder
+        context.setCheckpointDir = partial(setattr, context, "folder")
+        return SimpleNamespace(sparkContext=context, conf=settings)
+
+    assert shared_root(session("yarn", {"spark.checkpoint.dir": "hdfs:/shared"})) == "hdfs:/shared"
+    assert Path(shared_root(session("local[2]", {}))).is_dir()
     with pytest.raises(ValueError, match="spark.checkpoint.dir"):
-        shared_root(SimpleNamespace(sparkContext=context, conf={}))
+        shared_root(session("yarn", {}))

@@ -3,7 +3,10 @@
 from __future__ import annotations
 
 import json
+import os
+import time
 import uuid
+from itertools import count
 
 import pyarrow.parquet as pq
 import pytest
@@ -19,13 +22,18 @@ from tests.builders import arrow_table, at, frame, lap, lap_row, laps_page, resu
 
 @pytest.fixture
 def deliver(tmp_path):
-    """Put one file per table into the inbox and run the job until it has worked them off."""
+    """Put one file per table into the inbox and run the job until it has worked them off.
+
+    Each file is a month older than the one before, like one that was stuck somewhere on its way.
+    """
+    file_times = count(time.time(), step=-30 * 86_400)
 
     def run(job, **rows_by_table):
         for table, rows in rows_by_table.items():
-            folder = tmp_path / "inbox" / table
-            folder.mkdir(parents=True, exist_ok=True)
-            pq.write_table(arrow_table(SCHEMAS[table], rows), folder / f"{uuid.uuid4().hex}.parquet")
+            file = tmp_path / "inbox" / table / f"{uuid.uuid4().hex}.parquet"
+            file.parent.mkdir(parents=True, exist_ok=True)
+            pq.write_table(arrow_table(SCHEMAS[table], rows), file)
+            os.utime(file, (next(file_times),) * 2)
         job.start(str(tmp_path / "inbox")).awaitTermination()
         return job.result()
 
