@@ -8,10 +8,10 @@ from pyspark.sql import functions as F
 from racelake.functions.arrays import count_of
 from racelake.functions.racing import race_order, total_points, win_count
 from racelake.functions.values import HOUR_S, time_slice
-from racelake.keys import ENTRANT, RACE
+from racelake.keys import ENTRANT
 from racelake.operators import records
 from racelake.operators.pages import good_pages
-from racelake.operators.rows import first_per_key
+from racelake.operators.rows import drop_repeats, first_per_key
 from racelake.sources.datasets import RESULTS
 
 
@@ -24,9 +24,9 @@ def result_revisions(result_responses: DataFrame) -> DataFrame:
     texts = ("position_text", "points_text", "status")
     pages = good_pages(result_responses, RESULTS, records.race_fields(records.RESULT, *texts))
     hourly = pages.withColumn("hour", time_slice(F.col("fetched_at"), HOUR_S))
-    distinct = first_per_key(hourly, ["response_id"], "fetched_at").repartition(*RACE, "hour")
+    distinct = first_per_key(hourly, ["response_id"], "fetched_at")
     listed = records.explode_records(distinct, records.RESULT, *texts).where(records.has_key(records.RESULT))
-    sightings = first_per_key(listed, [*ENTRANT, "hour", "fetched_at", "response_id"], F.desc("slot"))
+    sightings = drop_repeats(listed, [*ENTRANT, "hour"], "response_id", F.desc("slot"))
 
     def changes(rows: DataFrame, *within: str) -> DataFrame:
         previous = F.lag(F.struct(*texts)).over(Window.partitionBy(*within).orderBy("fetched_at", "response_id"))

@@ -100,28 +100,22 @@ def driver_lap_gaps(result_responses: DataFrame, lap_responses: DataFrame) -> Da
     )
 
 
-def reconcile_providers(rounds: DataFrame, results: DataFrame, timings: DataFrame, laps: DataFrame) -> DataFrame:
-    """Compare the service's settled ``timings`` with the session provider's race ``laps``, per unit.
+def reconcile_providers(results: DataFrame, timings: DataFrame, laps: DataFrame) -> DataFrame:
+    """Compare the service's unit ``timings`` with the session provider's race ``laps``, per unit.
 
     The two name a car differently; the car number in each result links them.
     """
+    car_lap = [*UNIT, "driver_number", "lap_number"]
     # Two results can carry the same number. Their car lap is then counted at its first match only.
-    match_no = F.row_number().over(Window.partitionBy(*RACE, "car_number", "lap").orderBy("driver_id"))
     service = (
-        shuffle_join(timings, results, ENTRANT, "left")
-        .select(
-            *RACE,
-            F.col("car_number").alias("driver_number"),
-            F.col("lap").alias("lap_number"),
-            "time_ms",
-            match_no.alias("match_no"),
-        )
-        .join(rounds, RACE)
+        shuffle_join(timings, results.drop("circuit_id"), ENTRANT, "left")
+        .select(*UNIT, F.col("car_number").alias("driver_number"), F.col("lap").alias("lap_number"), "time_ms")
+        .withColumn("match_no", F.row_number().over(Window.partitionBy(*car_lap).orderBy("time_ms")))
     )
     timed, driven = F.col("match_no").isNotNull(), F.col("row_idx").isNotNull()
     difference = F.abs(F.col("time_ms") * 1000 - F.col("lap_time_us"))
     return (
-        shuffle_join(service, laps, [*UNIT, "driver_number", "lap_number"], "full")
+        shuffle_join(service, laps, car_lap, "full")
         .groupBy(*UNIT)
         .agg(
             F.count_if(timed).alias("timings"),

@@ -14,9 +14,9 @@ from pyspark.sql import functions as F
 
 from racelake.functions.parsing import canonical_int, clock_ms, exact_points
 from racelake.functions.reuse import prebuilt
-from racelake.keys import RACE
+from racelake.keys import ENTRANT, RACE
 from racelake.operators.pages import current_pages
-from racelake.operators.rows import drop_repeats
+from racelake.operators.rows import drop_repeats, shuffle_join
 from racelake.sources.datasets import LAPS, PIT_STOPS, RESULTS, Endpoint
 
 
@@ -146,14 +146,13 @@ def has_key(kind: RecordType) -> Column:
 
 
 def settle(pages: DataFrame, kind: RecordType, *columns: str) -> DataFrame:
-    """The settled records of ``record_pages``, partitioned by race.
+    """The settled records of ``record_pages``, partitioned by race and driver.
 
-    Pages move while they are still packed. Exploding them afterwards keeps the shuffle small, and
-    later windows, groups and joins within a race need no shuffle of their own.
+    One driver's records in one race are few, however large the race, and results, stops and timings
+    then join on that key without moving again.
     """
-    records = explode_records(pages.repartition(*RACE), kind, *columns).where(has_key(kind))
-    *group, last = *RACE, *kind.key
-    latest = drop_repeats(records, group, last, F.desc("page_offset"), F.desc("slot"))
+    records = explode_records(pages, kind, *columns).where(has_key(kind))
+    latest = drop_repeats(records, ENTRANT, kind.key[-1], F.desc("page_offset"), F.desc("slot"))
     return latest.select(*RACE, *kind.key, "circuit_id", *columns)
 
 
@@ -170,3 +169,13 @@ def settled_stops(responses: DataFrame, *columns: str) -> DataFrame:
 def settled_timings(responses: DataFrame, *columns: str) -> DataFrame:
     """One row per race, ``driver_id`` and ``lap``, with the named columns of ``TIMING``."""
     return settle(record_pages(responses, TIMING, *columns), TIMING, *columns)
+
+
+def unit_timings(responses: DataFrame, rounds: DataFrame, *columns: str) -> DataFrame:
+    """The ``settled_timings`` of each unit in ``rounds``, under the unit's ``circuit_id``.
+
+    Units are attached to whole pages, a hundredth as many rows as timings. Two can share a race.
+    """
+    units = rounds.groupBy(*RACE).agg(F.collect_list("circuit_id").alias("circuit_id"))
+    pages = shuffle_join(record_pages(responses, TIMING, *columns).drop("circuit_id"), units, RACE)
+    return settle(pages, TIMING, *columns).withColumn("circuit_id", F.explode("circuit_id"))

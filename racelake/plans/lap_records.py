@@ -11,7 +11,7 @@ from racelake.functions.reuse import once
 from racelake.keys import RACE, UNIT
 from racelake.operators import laps
 from racelake.operators.checkpoints import checkpoint_to_rows
-from racelake.operators.records import settled_results, settled_timings
+from racelake.operators.records import settled_results, unit_timings
 from racelake.operators.sessions import race_laps
 from racelake.plans.inputs import raced_rounds
 from racelake.runtime import materialize, output_folder
@@ -85,8 +85,7 @@ def provider_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compare the lap times of the timing service and the session provider, race by race."""
     source = Tables(spark, data_dir)
     return quality.reconcile_providers(
-        raced_rounds(source),
         settled_results(source["result_pages"], "car_number"),
-        settled_timings(source["lap_pages"], "time_ms"),
+        unit_timings(source["lap_pages"], raced_rounds(source), "time_ms"),
         race_laps(source["session_laps"]),
     )

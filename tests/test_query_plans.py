@@ -6,7 +6,10 @@ import re
 
 from pyspark.sql import functions as F
 
-from racelake.operators.rows import CROWDED_ROWS, first_within_groups
+from racelake import Tables
+from racelake.keys import ENTRANT, RACE
+from racelake.operators.records import settled_results, settled_timings
+from racelake.operators.rows import CROWDED_ROWS, first_within_groups, shuffle_join
 from racelake.plans import fetching, lake_upkeep, lap_records, race_reports, session_reports
 from tests.compare import physical_plan
 
@@ -51,10 +54,17 @@ def test_payloads_are_not_read_where_only_their_keys_matter(spark, sample_dir, c
         assert details and not any("body" in line or "content" in line for line in details)
 
 
-def test_work_within_a_race_reuses_the_partitioning_of_its_pages(spark, sample_dir):
-    assert shuffles(physical_plan(race_reports.race_gaps(spark, sample_dir))) == 2
-    for query in (race_reports.overtakes, race_reports.undercut_outcomes):
-        assert shuffles(physical_plan(query(spark, sample_dir))) == 4
+def test_settled_records_of_one_driver_meet_without_moving_again(spark, sample_dir):
+    source = Tables(spark, sample_dir)
+    timings, results = settled_timings(source["lap_pages"]), settled_results(source["result_pages"])
+    assert shuffles(physical_plan(timings)) == shuffles(physical_plan(results)) == 2
+    assert shuffles(physical_plan(shuffle_join(timings, results, ENTRANT))) == 4
+
+
+def test_no_task_receives_all_timings_of_a_race(spark, sample_dir):
+    for query in (race_reports.race_gaps, race_reports.overtakes, race_reports.undercut_outcomes):
+        keys = re.findall(r"hashpartitioning\(([^)]*), \d+\)", physical_plan(query(spark, sample_dir)))
+        assert keys and all(len(key.split(", ")) > len(RACE) for key in keys)
 
 
 def test_replayed_pages_are_dropped_before_the_first_shuffle(spark, sample_dir):
