@@ -24,15 +24,18 @@ def build_record_table(
 ) -> DataFrame:
     """Save the settled records as ``<root>/<name>``, by season, and return them as stored.
 
-    Records that lack a part of their key go to ``<root>/<name>_quarantine``, with the
-    ``response_id`` that leads back to their raw page.
+    Records that lack a part of their key go to ``<root>/<name>_quarantine``, with that part as it was
+    written and the ``response_id`` that leads back to their raw page.
     """
-    pages = materialize(records.record_pages(responses, kind, *columns))
-    keyless = records.explode_records(pages, kind, *columns).where(~records.has_key(kind))
-    rejected = keyless.select("response_id", *RACE, *kind.key, *columns)
+    with_texts = (*kind.key_texts(), *columns)
+    pages = materialize(records.record_pages(responses, kind, *with_texts))
+    keyless = records.explode_records(pages, kind, *with_texts).where(~records.has_key(kind))
+    rejected = keyless.select("response_id", *RACE, *kind.key, *with_texts)
+
     settled = records.settle(pages, kind, *columns)
-    if "points" in columns:
-        settled = settled.withColumn("points", F.col("points").cast("double"))
+    # Wide decimals serve exact sums; a single value is stored as a double.
+    decimals = [column for column, sql_type in settled.dtypes if sql_type.startswith("decimal")]
+    settled = settled.withColumns({column: F.col(column).cast("double") for column in decimals})
     table, _ = run_together(
         responses.sparkSession,
         partial(save_table, settled, root, name, "season"),

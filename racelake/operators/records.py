@@ -26,11 +26,13 @@ class Field:
 
     path: str
     read: Callable[[Column], Column] | None = None
+    # Timings are listed lap by lap, and take their lap number from the lap that holds them.
+    on_lap: bool = False
 
     @prebuilt
-    def of(self, record: str) -> Column:
-        """The value in the struct column named ``record``."""
-        text = F.col(f"{record}.{self.path}")
+    def value(self) -> Column:
+        """The value in an exploded ``record``, or in the ``fragment`` of a lap around it."""
+        text = F.col(f"{'fragment' if self.on_lap else 'record'}.{self.path}")
         return self.read(text) if self.read else text
 
 
@@ -46,6 +48,10 @@ class RecordType:
         """The key's fields and those of ``columns``."""
         return {name: self.fields[name] for name in (*self.key, *columns)}
 
+    def key_texts(self) -> list[str]:
+        """The columns that give the numeric parts of the key as they were written."""
+        return [f"{name}_text" for name in self.key if self.fields[name].read]
+
 
 RESULT = RecordType(
     RESULTS,
@@ -73,21 +79,20 @@ STOP = RecordType(
     fields={
         "driver_id": Field("driverId"),
         "stop_no": Field("stop", canonical_int),
+        "stop_no_text": Field("stop"),
         "lap": Field("lap", canonical_int),
         "time_of_day": Field("time"),
         "duration_ms": Field("duration", clock_ms),
     },
 )
 
-# Timings are listed lap by lap, and take their lap number from the lap that holds them.
-_LAP_NUMBER = Field("number", canonical_int)
-
 TIMING = RecordType(
     LAPS,
     key=("driver_id", "lap"),
     fields={
         "driver_id": Field("driverId"),
-        "lap": _LAP_NUMBER,
+        "lap": Field("number", canonical_int, on_lap=True),
+        "lap_text": Field("number", on_lap=True),
         "position": Field("position", canonical_int),
         "position_text": Field("position"),
         "time_ms": Field("time", clock_ms),
@@ -106,7 +111,7 @@ def _struct_ddl(paths: Sequence[str]) -> str:
 
 def race_fields(kind: RecordType, *columns: str) -> str:
     """The narrowest race schema that holds ``columns``; Spark cannot prune a JSON schema for us."""
-    record = _struct_ddl([field.path for field in kind.select(columns).values() if field is not _LAP_NUMBER])
+    record = _struct_ddl([field.path for field in kind.select(columns).values() if not field.on_lap])
     if kind is TIMING:
         record = f"STRUCT<number STRING, Timings ARRAY<{record}>>"
     return f"{kind.endpoint.children} ARRAY<{record}>"
@@ -117,21 +122,22 @@ def explode_records(pages: DataFrame, kind: RecordType, *columns: str) -> DataFr
 
     ``slot`` grows with the record's position on its page.
     """
-    fields = kind.select(columns)
+
+    def values(on_lap: bool) -> dict[str, Column]:
+        return {name: field.value() for name, field in kind.select(columns).items() if field.on_lap == on_lap}
+
     children = F.posexplode(f"race.{kind.endpoint.children}")
     if kind is TIMING:
         records = (
             pages.select("*", children.alias("lap_slot", "fragment"))
-            .withColumn("lap", fields.pop("lap").of("fragment"))
+            .withColumns(values(on_lap=True))
             .select("*", F.posexplode("fragment.Timings").alias("slot", "record"))
             .withColumn("slot", F.shiftleft(F.col("lap_slot").cast("bigint"), 32) + F.col("slot"))
             .drop("lap_slot", "fragment")
         )
     else:
         records = pages.select("*", children.alias("slot", "record"))
-    return records.withColumns({name: field.of("record") for name, field in fields.items()}).drop(
-        "race", "record"
-    )
+    return records.withColumns(values(on_lap=False)).drop("race", "record")
 
 
 def record_pages(responses: DataFrame, kind: RecordType, *columns: str) -> DataFrame:

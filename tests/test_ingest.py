@@ -161,9 +161,9 @@ def test_typed_tables_quarantine_keyless_records_and_can_be_rebuilt(spark, tmp_p
     assert rows_of(table, "driver_id", "lap", "time_ms") == [("ana", 1, 60_000)]
     assert len(list(tmp_path.glob("timings/*/season=2024"))) == 1
     quarantine = load_table(spark, str(tmp_path), "timings_quarantine")
-    assert rows_of(quarantine, "response_id", "driver_id", "lap") == [
-        (page["response_id"], "ana", None),
-        (page["response_id"], None, 1),
+    assert rows_of(quarantine, "response_id", "driver_id", "lap", "lap_text") == [
+        (page["response_id"], "ana", None, "L2"),
+        (page["response_id"], None, 1, "1"),
     ]
 
 
