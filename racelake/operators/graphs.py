@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from racelake.operators.rows import skew_join
 from racelake.runtime import materialize
 
 
@@ -27,7 +28,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
 def _large_star(links: DataFrame) -> DataFrame:
     """Point each node's greater neighbours at the least of the node and its lesser neighbours."""
     least = links.groupBy(F.col("node").alias("via")).agg(F.min("hub").alias("least"))
-    hopped = links.withColumnRenamed("hub", "via").join(least, "via", "left")
+    hopped = skew_join(links.withColumnRenamed("hub", "via"), least, "via", "left")
     return hopped.select("node", F.coalesce("least", "via").alias("hub"))
 
 

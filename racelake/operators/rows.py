@@ -91,6 +91,15 @@ def flag_matches(rows: DataFrame, others: DataFrame, key: Sequence[str], name: s
     return rows.join(found, list(key), "left").fillna(False, [name])
 
 
+def skew_join(rows: DataFrame, summary: DataFrame, key: str, how: str = "inner") -> DataFrame:
+    """Join ``rows`` to an aggregate by ``key`` so that Spark can spread a hot key over many tasks.
+
+    Adaptive execution splits a skewed partition only if both sides come straight from a shuffle. An
+    aggregate would bring its own partitioning along, so its key is restated to have it dealt anew.
+    """
+    return rows.join(summary.withColumn(key, F.greatest(key, key)), key, how)
+
+
 def shuffle_join(left: DataFrame, right: DataFrame, key: Sequence[str], how: str = "inner") -> DataFrame:
     """Join without ever broadcasting.
 

@@ -10,7 +10,6 @@ import posixpath
 import uuid
 from collections.abc import Callable, Iterator
 from functools import partial
-from urllib.parse import quote
 
 from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession
@@ -18,6 +17,7 @@ from pyspark.sql import functions as F
 
 from racelake.runtime import Row, flat_map_rows, materialize
 from racelake.sources import files
+from racelake.sources.stores import Store
 from racelake.sources.tables import SCHEMAS, no_rows
 
 # Stores on which an object appears only when its upload is complete.
@@ -33,11 +33,10 @@ _Step = Callable[[fs.FileSystem, str, Row], Iterator[Row]]
 
 def _visit(rows: DataFrame, root: str, step: _Step, schema: str) -> DataFrame:
     """Run ``step(store, root, row)`` for every row, with one connection to the store per task."""
-    # Arrow knows Hadoop's s3a scheme as s3.
-    uri = quote(files.qualified(rows.sparkSession, root), safe="/:@").replace("s3a://", "s3://", 1)
+    address = Store.at(rows.sparkSession, root)
 
     def task(todo: Iterator[Row]) -> Iterator[Row]:
-        store, folder = fs.FileSystem.from_uri(uri)
+        store, folder = address.open()
         for row in todo:
             yield from step(store, folder, row)
 
