@@ -6,6 +6,7 @@ from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
 from itertools import pairwise
+from operator import eq
 from string import ascii_lowercase, ascii_uppercase, digits, punctuation
 
 import numpy as np
@@ -17,8 +18,8 @@ from racelake.llm.frames import doc_id
 from racelake.llm.texts import Columns, Texts, map_batches, per_text
 from racelake.sources.scratch import Scratch
 
-POOLING = 0.2
-SHRINKAGE = 0.2
+POOLING = 0.05
+SHRINKAGE = 0.1
 
 # Each statistic is a share, given here with about the value that it has in ordinary prose.
 STATISTICS = {
@@ -30,6 +31,7 @@ STATISTICS = {
     "words of up to three bytes": 0.35,
     "words that begin a line": 0.03,
     "words that repeat the commonest": 0.05,
+    "words that repeat the one before": 0.005,
     "word pairs seen before": 0.02,
     "lines seen before": 0.01,
 }
@@ -43,13 +45,15 @@ _KIND_OF_BYTE = np.array([[chr(code) in members for code in range(256)] for memb
 
 
 def _counts(text: bytes) -> list[tuple[int, int]]:
-    """The part and the whole of each of ``STATISTICS``."""
+    """The part and the whole of each of ``STATISTICS``. Repeated lines have their own, and otherwise count once."""
+    lines = [line for line in map(bytes.strip, text.splitlines()) if line]
+    distinct = dict.fromkeys(lines)
+    text = b"\n".join(distinct)
     by_code = np.bincount(np.frombuffer(text, np.uint8), minlength=256)
     capitals, small, numerals, symbols, clause_ends = (_KIND_OF_BYTE @ by_code).tolist()
     words = text.lower().split()
     lengths = Counter(map(len, words))
     characters = sum(length * count for length, count in lengths.items())
-    lines = [line for line in map(bytes.strip, text.splitlines()) if line]
     pairs = max(len(words) - 1, 0)
     return [
         (capitals, capitals + small),
@@ -58,10 +62,11 @@ def _counts(text: bytes) -> list[tuple[int, int]]:
         (min(clause_ends, len(words)), len(words)),
         (len(words), characters),
         (lengths[1] + lengths[2] + lengths[3], len(words)),
-        (max(len(lines) - 1, 0), len(words)),
+        (max(len(distinct) - 1, 0), len(words)),
         (max(Counter(words).values(), default=1) - 1, len(words)),
+        (sum(map(eq, words, words[1:])), pairs),
         (pairs - len(set(pairwise(words))), pairs),
-        (len(lines) - len(set(lines)), len(lines)),
+        (len(lines) - len(distinct), len(lines)),
     ]
 
 
