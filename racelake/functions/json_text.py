@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import json
+import uuid
 from collections.abc import Collection, Mapping
 from itertools import groupby
 
@@ -19,21 +20,33 @@ _STRICT = {
 }
 _KEEP_NULLS = {"ignoreNullFields": "false"}
 
-_STRING_OR_SPACE = r'("(?:[^"\\]++|\\.)*+")|\s++'
+# A name that no text can contain, since nobody knows it before this process starts.
+_SECRET = f"m{uuid.uuid4().hex}"
+
+_STRING = r'"(?:[^"\\]++|\\.)*+"'
+_STRING_OR_SPACE = rf"({_STRING})|\s++"
+# How a bare number with a fraction or an exponent ends, and all text up to the next such number, then that number.
+_FRACTION_END = r"[.eE][-+]?+[0-9]++\s*+[,}\]]"
+_UP_TO_FRACTION = rf'\G((?:{_STRING}|[^"0-9-]++|-?[0-9]++(?![.eE]))*+)(-?[0-9][-+.eE0-9]++)'
 # An escaped surrogate pair, or one escaped character that is neither ASCII nor half of a pair.
 _NON_ASCII_ESCAPE = r"\\u(?i:d[89ab]..)\\u(?i:d[c-f]..)|\\u(?i:(?!00[0-7]|d[89a-f])....)"
 
 
 def _parse_framed(text: Column, fields: str) -> Column:
-    # from_json stops after the first value and ignores the rest. Inside a frame of our own, any
-    # rest is a syntax error or a second element.
-    framed = F.concat(F.lit('{"items":['), text, F.lit('],"closed":true}'))
-    return F.from_json(framed, f"items ARRAY<STRUCT<{fields}>>, closed BOOLEAN, corrupt STRING", _STRICT)
+    # from_json stops after the first value and ignores the rest. In an array that ends with an element of our own,
+    # any rest is a syntax error, a further element, or cuts ours off.
+    framed = F.concat(F.lit(f'{{"{_SECRET}":['), text, F.lit(f',{{"{_SECRET}":true}}]}}'))
+    element = ", ".join(filter(None, [fields, f"{_SECRET} BOOLEAN"]))
+    return F.from_json(framed, f"{_SECRET} ARRAY<STRUCT<{element}>>, corrupt STRING", _STRICT)
 
 
 def _holds_one_object(frame: Column) -> Column:
-    single = (F.array_size(frame["items"]) == 1) & F.get(frame["items"], 0).isNotNull()
-    return F.coalesce(frame["corrupt"].isNull() & frame["closed"] & single, F.lit(False))
+    items = frame[_SECRET]
+    return F.coalesce(frame["corrupt"].isNull() & F.get(items, 0).isNotNull() & F.get(items, 1)[_SECRET], F.lit(False))
+
+
+def _content(frame: Column) -> Column:
+    return F.get(frame[_SECRET], 0).dropFields(_SECRET)
 
 
 def is_well_formed(text: Column) -> Column:
@@ -42,20 +55,37 @@ def is_well_formed(text: Column) -> Column:
 
 
 def decode_json(text: Column, fields: str) -> Column:
-    """Decode ``text`` into a struct of the DDL ``fields``; null unless the text is well-formed.
+    """Decode ``text`` into a struct of the DDL ``fields``, whose scalars are strings; null unless it is well-formed.
 
-    A member of an unexpected kind reads as null without condemning its document. Only texts that
-    the first pass objects to are parsed again, to tell that case from broken syntax.
+    A number reads as the digits that were written. A member or element of an unexpected kind reads as null and
+    leaves its neighbours alone. Only texts with such a member or with a bare fraction are parsed more than once.
     """
 
     def checked(frame: Column) -> Column:
-        value = F.get(frame["items"], 0)
-        blank = F.from_json(F.lit("{}"), f"STRUCT<{fields}>")
-        return F.when(_holds_one_object(frame), value).when(is_well_formed(text), F.coalesce(value, blank))
+        is_plain = _holds_one_object(frame) & ~text.rlike(_FRACTION_END)
+        return F.when(is_plain, _content(frame)).when(is_well_formed(text), _decode_with_care(text, fields))
 
     return bind(_parse_framed(text, fields), checked)
 
 
+def _decode_with_care(text: Column, fields: str) -> Column:
+    schema = f"STRUCT<{fields}>"
+
+    def decode(quoted: Column) -> Column:
+        # from_json gives up on a whole array for one odd element, whereas a variant is cast element by element.
+        def lenient(frame: Column) -> Column:
+            by_element = F.when(frame["corrupt"].isNotNull(), F.try_parse_json(quoted).try_cast(schema))
+            return F.coalesce(by_element, _content(frame))
+
+        return bind(_parse_framed(quoted, fields), lenient)
+
+    # The parser would reprint 23.410 as 23.41, so fractions pass through it as marked strings. Afterwards they lose
+    # the mark, and inside members that are kept as raw JSON also the quotes.
+    marked = F.to_json(bind(F.regexp_replace(text, _UP_TO_FRACTION, f'$1"{_SECRET}$2"'), decode))
+    restored = F.regexp_replace(marked, rf'\\"{_SECRET}([^\\]*)\\"|{_SECRET}', "$1")
+    return F.from_json(F.coalesce(restored, F.lit("{}")), schema)
+
+
 def inner_text(text: Column) -> Column:
     """The text of a JSON array or object without its outer brackets."""
     return text.substr(F.lit(2), F.length(text) - 2)

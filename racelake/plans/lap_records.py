@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from racelake.analytics import quality
 from racelake.functions.arrays import comma_list, count_of
+from racelake.functions.json_text import decode_json, encode_json
 from racelake.functions.reuse import once
 from racelake.keys import RACE, UNIT
 from racelake.operators import laps
@@ -22,7 +23,8 @@ from racelake.sources.tables import RACE_SCHEMA, Tables
 
 def _with_timing_lists(lap_rows: DataFrame) -> DataFrame:
     """Spell ``timings_json`` out as a count and as lists of the ``drivers`` and their ``times``."""
-    decoded = once(F.from_json("timings_json", "ARRAY<STRUCT<driverId STRING, time STRING>>"))
+    lap = encode_json({"Timings": F.col("timings_json")}, raw=["Timings"])
+    decoded = once(decode_json(lap, "Timings ARRAY<STRUCT<driverId STRING, time STRING>>")["Timings"])
     return lap_rows.withColumn("decoded", decoded).withColumns(
         {
             "timings": count_of(F.col("decoded")),

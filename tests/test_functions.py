@@ -72,6 +72,10 @@ def test_well_formed_means_exactly_one_object(spark):
         "{}{}",
         "{},{}",
         "{}]}",
+        '{}],"x":[{}',
+        '{}],"items":[{}',
+        '{"a":1}],"closed":true} junk',
+        "{1.5:2}",
         "{'a':1}",
         '{"a":NaN}',
         '{"a":1,}',
