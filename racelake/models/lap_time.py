@@ -18,8 +18,6 @@ from racelake.models.fitting import fit_regression, with_prediction
 from racelake.operators.sessions import car_laps, in_race, session_lengths, weather_readings, with_weather
 
 _MEASURES = ("track_temp", "humidity")
-# Whatever a faulty sensor reports, a prediction stays within a factor of e of the first clean lap.
-_MAX_LOG_RATIO = 1.0
 
 
 def examples(session_laps: DataFrame, session_weather: DataFrame) -> DataFrame:
@@ -62,13 +60,16 @@ def fit(training: DataFrame) -> LinearRegressionModel:
 
 
 def predict(model: LinearRegressionModel, unseen: DataFrame) -> DataFrame:
-    """The actual and predicted time of rows of ``examples``, beside that of the car's first clean lap."""
-    log_ratio = F.least(F.greatest(F.nanvl("prediction", F.lit(0.0)), F.lit(-_MAX_LOG_RATIO)), F.lit(_MAX_LOG_RATIO))
+    """The actual and predicted time of rows of ``examples``, beside that of the car's first clean lap.
+
+    That lap also stands in where a faulty sensor drives the prediction to zero or infinity.
+    """
+    predicted = finite(F.col("first.time_s") * F.exp("prediction"))
     return with_prediction(model, unseen, _features()).select(
         *UNIT,
         "driver_number",
         "lap_number",
         F.col("now.time_s").alias("actual_s"),
         F.col("first.time_s").alias("reference_s"),
-        (F.col("first.time_s") * F.exp(log_ratio)).alias("predicted_s"),
+        F.when(predicted > 0, predicted).otherwise(F.col("first.time_s")).alias("predicted_s"),
     )
