@@ -21,27 +21,24 @@ def driver_standings(results: DataFrame) -> DataFrame:
     """The drivers' table after every race. A driver who has started once is in all later tables.
 
     Running totals are taken over the races that a driver entered. Each total is then repeated for
-    the rounds until their next start, so the work is proportional to the answer.
+    the rounds until their next start, so the work is proportional to the answer. Every step reuses
+    one partitioning by season.
     """
-    season = Window.partitionBy(*SEASON)
-    numbering = {
-        "race_no": F.row_number().over(season.orderBy(race_order())),
-        "races": F.count("*").over(season).cast("int"),
-    }
-    races = results.select(*RACE).distinct().withColumns(numbering)
+    rounds = F.sort_array(F.collect_set("race").over(Window.partitionBy(*SEASON)))["round"]
+    entered = results.withColumn("race", race_order()).withColumn("rounds", rounds)
+    entered = entered.withColumn("race_no", F.array_position("rounds", F.col("round")).cast("int"))
 
     so_far = Window.partitionBy(*SEASON, "driver_id").orderBy("race_no")
-    totals = shuffle_join(results, races, RACE).select(
+    next_start = F.coalesce(F.lead("race_no").over(so_far), F.size("rounds") + 1)
+    totals = entered.select(
         *SEASON,
         "driver_id",
-        F.sequence("race_no", F.coalesce(F.lead("race_no").over(so_far) - 1, "races")).alias("stands_after"),
+        F.slice("rounds", F.col("race_no"), next_start - F.col("race_no")).alias("stands_after"),
         F.zeroifnull(F.sum("points").over(so_far)).alias("points"),
         win_count().over(so_far).alias("wins"),
     )
-    tables = shuffle_join(totals.withColumn("race_no", F.explode("stands_after")), races, [*SEASON, "race_no"])
-    return tables.withColumn("place", _place(*SEASON, "race_no")).select(
-        *ENTRANT, F.col("points").cast("double"), "wins", "place"
-    )
+    tables = totals.withColumn("round", F.explode("stands_after")).withColumn("place", _place(*RACE))
+    return tables.select(*ENTRANT, F.col("points").cast("double"), "wins", "place")
 
 
 def constructor_standings(results: DataFrame) -> DataFrame:

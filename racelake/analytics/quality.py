@@ -13,7 +13,7 @@ from racelake.operators import records
 from racelake.operators.documents import TYRE_FIELDS
 from racelake.operators.normalize import normalize_frame
 from racelake.operators.pages import finished_chains
-from racelake.operators.rows import shuffle_join, union_all
+from racelake.operators.rows import shuffle_join, sieve, union_all
 from racelake.operators.worklist import has_session_data
 from racelake.runtime import materialize
 from racelake.sources.datasets import SESSION_DATASETS, TIMED_LAPS, UNIT_DATASETS
@@ -148,7 +148,7 @@ def lap_drift(lap_documents: DataFrame, lap_responses: DataFrame) -> DataFrame:
         .groupBy(*timing_key, "circuit_id")
         .agg(F.count("*").alias("copies"), F.max_by(F.struct(*texts), "slot").alias("then"))
     )
-    settled = records.settled_timings(lap_responses.join(documents, RACE, "left_semi"), *texts)
+    settled = records.settled_timings(sieve(lap_responses, documents, RACE), *texts)
     served = shuffle_join(settled.select(*timing_key, F.struct(*texts).alias("now")), documents, RACE)
     then, now = F.col("then"), F.col("now")
     # The documents themselves are added so that one without any timing still gets its row.

@@ -10,15 +10,15 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from racelake.jobs import ingest, maintenance, publish
+from racelake.jobs import backfill, ingest, maintenance, publish
 from racelake.jobs.collect import collect_pages, was_rate_limited
 from racelake.operators.worklist import FIRST_SEASON, LAST_SEASON, watched_units
 from racelake.plans.catalog import all_queries
-from racelake.runtime import build_session
-from racelake.sources.buckets import read_buckets
+from racelake.runtime import build_session, materialize
+from racelake.sources.buckets import list_buckets, read_buckets
 from racelake.sources.datasets import DATASETS, RACE_ENDPOINTS
 from racelake.sources.lake import Lake
-from racelake.sources.objects import with_standard_keys
+from racelake.sources.objects import KeyLayout, with_standard_keys
 from racelake.sources.tables import Tables
 from racelake.sources.transports import FetchOptions, HttpTransport
 from racelake.streaming.service import FetchHealth, LapAssembly, SeasonTotals
@@ -43,37 +43,54 @@ def _work_list(source: Tables, args: argparse.Namespace) -> DataFrame:
     return units.where(F.col("circuit_id").isin(args.circuits)) if args.circuits else units
 
 
+def _standard(objects: DataFrame, args: argparse.Namespace) -> DataFrame:
+    return with_standard_keys(objects, dict(alias.split("=", 1) for alias in args.aliases))
+
+
+def _source(spark: SparkSession, args: argparse.Namespace) -> Tables:
+    """The input tables. What has landed is told from a listing of the buckets, if there are any."""
+    if not args.buckets:
+        return Tables(spark, args.data)
+    return Tables(spark, args.data, lake_objects=materialize(_standard(list_buckets(spark, args.buckets), args)))
+
+
 def _fetch(spark: SparkSession, args: argparse.Namespace) -> None:
     """Fetch the pages that the watchlist needs and append them to the response logs."""
-    source = Tables(spark, args.data)
-    options = FetchOptions(args.url, args.page_size, args.timeout, args.pause)
+    source = _source(spark, args)
+    options = FetchOptions(
+        args.url, args.page_size, args.timeout, args.pause, group_size=args.group_size, fresh_for_s=args.fresh_for
+    )
     transport, landed = HttpTransport(args.connections), ingest.landed_units(source, args.lake, "laps")
     endpoints = [endpoint for endpoint in RACE_ENDPOINTS if endpoint.dataset in args.datasets]
-    # Polite fetching takes hours, so each season is saved before the next one begins.
-    for season in range(args.first_season, args.last_season + 1):
-        units = _work_list(source, args).where(F.col("season") == season)
-        requests = collect_pages(units, transport, args.data, options, landed, endpoints)
-        _show_counts(requests, "season", "dataset", "outcome")
-        if was_rate_limited(requests):
-            raise SystemExit(f"Rate limited. Progress is saved; run again later with --first-season {season}.")
+    slugs = source.or_empty("series_slugs")
+    requests = collect_pages(_work_list(source, args), transport, args.data, options, landed, endpoints, slugs)
+    _show_counts(requests, "season", "dataset", "outcome")
+    if was_rate_limited(requests):
+        raise SystemExit("Rate limited. Progress is saved; run the same command again later.")
 
 
 def _ingest(spark: SparkSession, args: argparse.Namespace) -> None:
     """Land the watched units in the lake."""
-    source = Tables(spark, args.data)
+    source = _source(spark, args)
     report = ingest.ingest_datasets(args.datasets, _work_list(source, args), source, args.lake)
-    _show_counts(report, "dataset", "status")
+    _show_counts(report, "dataset", "status", "reason")
     if not report.where(F.col("status") == ingest.JOB_FAILED).isEmpty():
         raise SystemExit("At least one dataset could not be ingested; see the log above.")
 
 
 def _migrate(spark: SparkSession, args: argparse.Namespace) -> None:
     """Move buckets of one-document objects into the lake."""
-    aliases = dict(alias.split("=", 1) for alias in args.aliases)
-    moved = maintenance.migrate_objects(with_standard_keys(read_buckets(spark, args.buckets), aliases), args.lake)
+    moved = maintenance.migrate_objects(_standard(read_buckets(spark, args.buckets), args), args.lake)
     moved.groupBy("dataset").sum("moved", "quarantined", "records").show(truncate=False)
 
 
+def _backfill(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Add the missing laps and tyre documents to the buckets, going on from their checkpoints."""
+    source, layout = Tables(spark, args.data), KeyLayout(args.laps_key, args.tyres_key, args.checkpoint_key)
+    report = backfill.backfill_bucket(_work_list(source, args), source, args.buckets, layout)
+    _show_counts(report, "laps_status", "tyres_status")
+
+
 def _publish(spark: SparkSession, args: argparse.Namespace) -> None:
     """Publish the lake's documents as one object each."""
     _show_counts(publish.publish_lake(Lake(spark, args.lake), args.buckets, args.datasets), "action")
@@ -91,8 +108,8 @@ def _stream(spark: SparkSession, args: argparse.Namespace) -> None:
 def _query(spark: SparkSession, args: argparse.Namespace) -> None:
     """Run one of the ready-made queries."""
     query = all_queries()[args.name]
-    writes = "out_dir" in inspect.signature(query).parameters
-    rows = query(spark, args.data, out_dir=args.out) if writes else query(spark, args.data)
+    given = {"out_dir": args.out, "bucket_root": args.buckets}
+    rows = query(spark, args.data, **{name: given[name] for name in given.keys() & inspect.signature(query).parameters})
     if args.save:
         rows.write.parquet(args.save)
     else:
@@ -108,6 +125,8 @@ def _parser() -> argparse.ArgumentParser:
     data = option("--data", required=True, help="folder of the input tables")
     lake = option("--lake", required=True, help="root folder of the lake")
     buckets = option("--buckets", required=True, help="folder that holds one bucket per series")
+    any_buckets = option("--buckets", help="folder of buckets to read instead of the table of objects")
+    aliases = option("--aliases", nargs="+", default=[], metavar="NAME=DATASET", help="the buckets' own names")
     datasets = option("--datasets", nargs="+", choices=DATASETS, default=list(DATASETS))
     work = option("--circuits", nargs="+", help="only these of the watched circuits")
     work.add_argument("--first-season", type=int, default=FIRST_SEASON)
@@ -122,15 +141,19 @@ def _parser() -> argparse.ArgumentParser:
         subparser.set_defaults(run=run)
         return subparser
 
-    fetch = command("fetch", _fetch, data, lake, work, datasets)
-    fetch.add_argument("--url", required=True, help="base address of the timing service; may hold {series_id}")
+    fetch = command("fetch", _fetch, data, lake, work, datasets, any_buckets, aliases)
+    fetch.add_argument("--url", required=True, help="base address of the timing service; may hold {series_id} or {slug}")
     fetch.add_argument("--page-size", type=int, default=FetchOptions.page_size)
     fetch.add_argument("--timeout", type=float, default=FetchOptions.timeout_s, help="seconds to wait for an answer")
     fetch.add_argument("--pause", type=float, default=FetchOptions.pause_s, help="seconds between two requests")
     fetch.add_argument("--connections", type=int, default=1, help="downloads that run at once")
-    command("ingest", _ingest, data, lake, work, datasets)
-    migrate = command("migrate", _migrate, buckets, lake)
-    migrate.add_argument("--aliases", nargs="+", default=[], metavar="NAME=DATASET", help="the buckets' own names")
+    fetch.add_argument("--group-size", type=int, default=FetchOptions.group_size, help="downloads between two saves")
+    fetch.add_argument("--fresh-for", type=float, default=FetchOptions.fresh_for_s, help="seconds before asking again")
+    command("ingest", _ingest, data, lake, work, datasets, any_buckets, aliases)
+    command("migrate", _migrate, buckets, lake, aliases)
+    in_place = command("backfill", _backfill, data, buckets, work)
+    for name, template in vars(KeyLayout()).items():
+        in_place.add_argument(f"--{name}-key", default=template, help="default: %(default)s")
     command("publish", _publish, lake, buckets, datasets)
     stream = command("stream", _stream)
     stream.add_argument("job", choices=STREAMS)
@@ -138,7 +161,7 @@ def _parser() -> argparse.ArgumentParser:
     stream.add_argument("--out", required=True, help="folder for the job's state and results")
     stream.add_argument("--data", help="folder of the stored tables; lap_assembly reads the results from it")
     stream.add_argument("--every", help="keep running at this interval, such as '1 minute'")
-    query = command("query", _query, data)
+    query = command("query", _query, data, any_buckets)
     query.add_argument("name", choices=all_queries(), metavar="name", help="see the list command")
     query.add_argument("--out", help="where a query that writes puts its lake, tables or model")
     query.add_argument("--save", help="write all result rows to this new Parquet folder instead of showing some")

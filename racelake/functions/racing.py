@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from racelake.functions.parsing import canonical_int
 
 RACE_SESSION = "R"
+QUALIFYING_SESSION = "Q"
 
 DRY_COMPOUNDS = ("SOFT", "MEDIUM", "HARD")
 WET_COMPOUNDS = ("INTERMEDIATE", "WET")

@@ -2,19 +2,21 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+import math
+from collections.abc import Iterator, Sequence
+from datetime import UTC, datetime, timedelta
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from racelake.keys import RACE, UNIT
 from racelake.operators.calendars import resolve_round, season_calendars
-from racelake.operators.pages import current_pages, resume_offsets
-from racelake.operators.rows import union_all
+from racelake.operators.pages import FINISHED, current_pages, gather_pages, walk_chains
 from racelake.operators.worklist import skip_landed
-from racelake.runtime import materialize, output_folder
-from racelake.sources.connector import NO_ANSWER, RATE_LIMITED, fetch_pages, plan_downloads
-from racelake.sources.datasets import CALENDAR, LAPS, RACE_ENDPOINTS, Endpoint
+from racelake.runtime import materialize
+from racelake.sources.connector import NO_ANSWER, RATE_LIMITED, fetch_pages, fetched_pages, plan_downloads
+from racelake.sources.datasets import CALENDAR, LAPS, RACE_ENDPOINTS, SLUG, Endpoint
+from racelake.sources.scratch import Scratch
 from racelake.sources.tables import Tables
 from racelake.sources.transports import FetchOptions, Transport
 
@@ -26,24 +28,46 @@ def collect_pages(
     options: FetchOptions = FetchOptions(),
     landed_laps: DataFrame | None = None,
     endpoints: Sequence[Endpoint] = RACE_ENDPOINTS,
+    slugs: DataFrame | None = None,
 ) -> DataFrame:
     """Fetch the calendars of ``units`` and then their races' ``endpoints``; return one row per request.
 
     Responses are appended to the four page tables in ``log_dir``, which is where the ingestion jobs
-    read them. Laps are not fetched for the units in ``landed_laps``, and a lap download that was
+    read them. That happens after every small group of downloads, so a lost executor or a crash repeats
+    one group at most. Laps are not fetched for the units in ``landed_laps``, and a lap download that was
     interrupted continues at the page it lacks. Once the service answers 429 the run ends, unless
     ``options`` say otherwise; the next run picks up from the logs.
+
+    If the service's address names a series by its slug, series without one in ``slugs`` are left out.
     """
-    logs = Tables(units.sparkSession, log_dir)
-    fetched = [_fetch_into_log(plan_downloads(units, CALENDAR), CALENDAR, transport, logs, options)]
-    rounds = resolve_round(units.select(*UNIT), season_calendars(logs[CALENDAR.table]))
-    races = materialize(rounds.where(F.col("round").isNotNull()))
-    for endpoint in endpoints:
-        if options.stop_on_rate_limit and was_rate_limited(fetched[-1]):
-            break
-        downloads = _lap_downloads(races, logs, landed_laps) if endpoint is LAPS else plan_downloads(races, endpoint)
-        fetched.append(_fetch_into_log(downloads, endpoint, transport, logs, options))
-    return union_all(fetched).select("dataset", *RACE, "step", "page_offset", "attempt", "http_status", "outcome")
+    spark = units.sparkSession
+    if SLUG not in options.base_url:
+        slugs = None
+    elif slugs is None:
+        raise ValueError(f"An address with {SLUG} needs the table of series slugs")
+    logs, requests = Tables(spark, log_dir), Scratch(spark, "fetched").path()
+
+    def fetch(targets: DataFrame, endpoint: Endpoint) -> bool:
+        """Whether the run may go on afterwards."""
+        downloads = _due_downloads(targets, logs.or_empty(endpoint.table), endpoint, options)
+        if slugs is not None:
+            downloads = downloads.join(slugs.dropna().distinct(), "series_id")
+        for group in _groups(materialize(downloads), options.group_size):
+            fetched = fetch_pages(group, transport, requests, options)
+            _append_to_log(fetched, logs, endpoint)
+            if options.stop_on_rate_limit and was_rate_limited(fetched):
+                return False
+        return True
+
+    if fetch(units, CALENDAR):
+        rounds = resolve_round(units.select(*UNIT), season_calendars(logs.or_empty(CALENDAR.table)))
+        races = materialize(rounds.where(F.col("round").isNotNull()))
+        without_laps = races if landed_laps is None else skip_landed(races, landed_laps)
+        for endpoint in endpoints:
+            if not fetch(without_laps if endpoint is LAPS else races, endpoint):
+                break
+    made = fetched_pages(spark, requests)
+    return made.select("dataset", *RACE, "step", "page_offset", "attempt", "http_status", "outcome")
 
 
 def was_rate_limited(requests: DataFrame) -> bool:
@@ -51,27 +75,34 @@ def was_rate_limited(requests: DataFrame) -> bool:
     return not requests.where(F.col("outcome") == RATE_LIMITED).isEmpty()
 
 
-def _lap_downloads(races: DataFrame, logs: Tables, landed_laps: DataFrame | None) -> DataFrame:
-    """A race whose paging ended without a document had bad pages somewhere, and starts over."""
-    downloads = plan_downloads(races if landed_laps is None else skip_landed(races, landed_laps), LAPS)
-    chains = resume_offsets(downloads, current_pages(logs.or_empty(LAPS.table), LAPS), RACE)
-    return chains.withColumn("start_offset", F.coalesce("waiting_at", F.lit(0))).select(*downloads.columns)
+def _due_downloads(targets: DataFrame, log: DataFrame, endpoint: Endpoint, options: FetchOptions) -> DataFrame:
+    """The downloads that the log has no fresh copy of, each with its ``start_offset`` and its next ``attempt``.
 
+    An older whole download may have been amended or, for laps, have had bad pages, and starts over.
+    """
+    key = endpoint.download_key
+    downloads, pages = plan_downloads(targets, endpoint), gather_pages(current_pages(log, endpoint), key, "fetched_at")
+    tried = log.groupBy(*key).agg(F.max("attempt").alias("attempts_made"))
+    chains = walk_chains(downloads.join(pages, key, "left")).join(tried, key, "left")
 
-def _fetch_into_log(
-    downloads: DataFrame, endpoint: Endpoint, transport: Transport, logs: Tables, options: FetchOptions
-) -> DataFrame:
-    log = logs.or_empty(endpoint.table)
-    tried = log.groupBy(*endpoint.download_key).agg(F.max("attempt").alias("attempts_made"))
-    numbered = (
-        downloads.join(tried, endpoint.download_key, "left")
-        .withColumn("attempt", F.zeroifnull("attempts_made") + 1)
-        .drop("attempts_made")
-    )
-    fetched = fetch_pages(numbered, transport, output_folder(logs.spark, None, "fetched"), options)
+    since = datetime.now(UTC).replace(tzinfo=None) - timedelta(seconds=options.fresh_for_s)
+    recent = F.array_max("pages.fetched_at") > F.lit(since.isoformat()).cast("timestamp_ntz")
+    start = F.zeroifnull("waiting_at") if endpoint is LAPS else F.lit(0)
+    due = chains.where((F.col("state") != FINISHED) | ~recent)
+    return due.withColumns({"start_offset": start, "attempt": F.zeroifnull("attempts_made") + 1})[downloads.columns]
+
+
+def _groups(downloads: DataFrame, size: int) -> Iterator[DataFrame]:
+    """About ``size`` downloads at a time. The least tried go first, so runs that are cut short still get through."""
+    for attempt, count in sorted(downloads.groupBy("attempt").count().collect()):
+        groups = math.ceil(count / size)
+        for group in range(groups):
+            yield downloads.where((F.col("attempt") == attempt) & (F.pmod(F.hash(*RACE), F.lit(groups)) == group))
 
+
+def _append_to_log(fetched: DataFrame, logs: Tables, endpoint: Endpoint) -> None:
+    log = logs.or_empty(endpoint.table)
     first_id = log.agg(F.zeroifnull(F.max("response_id")) + 1).first()[0]
     answered = fetched.where(F.col("outcome") != NO_ANSWER)
     responses = answered.withColumn("response_id", F.monotonically_increasing_id() + first_id)
     responses.select(*log.columns).write.mode("append").parquet(logs.path(endpoint.table))
-    return fetched

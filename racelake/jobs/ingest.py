@@ -11,7 +11,7 @@ needs a lake root of its own.
 from __future__ import annotations
 
 import logging
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from functools import cache, partial
 from threading import Lock
@@ -21,12 +21,13 @@ from pyspark.sql import functions as F
 
 from racelake.functions.arrays import count_of
 from racelake.functions.racing import RACE_SESSION
+from racelake.jobs import reasons
 from racelake.keys import RACE, SEASON, UNIT
 from racelake.operators import documents, laps
 from racelake.operators.calendars import CALENDAR_RACE, resolve_round, season_calendars
 from racelake.operators.documents import WRITTEN
 from racelake.operators.pages import FINISHED, current_pages, finished_chains
-from racelake.operators.rows import flag_matches, shuffle_join, union_all
+from racelake.operators.rows import flag_matches, shuffle_join, sieve, union_all
 from racelake.operators.worklist import has_session_data, skip_landed
 from racelake.runtime import materialize, run_together
 from racelake.sources import datasets
@@ -49,14 +50,18 @@ def was_written() -> Column:
     return F.col("status") == WRITTEN
 
 
+def _calendars_for(units: DataFrame, source: Tables) -> DataFrame:
+    return season_calendars(sieve(source["calendar_pages"], units, SEASON))
+
+
 def wanted_calendars(units: DataFrame, source: Tables) -> DataFrame:
     """The calendars of the seasons on the work list, decoded once for every job that needs them."""
-    return materialize(season_calendars(source["calendar_pages"].join(units, SEASON, "left_semi")))
+    return materialize(shuffle_join(_calendars_for(units, source), units.select(*SEASON).distinct(), SEASON))
 
 
 def responses_for(targets: DataFrame, source: Tables, endpoint: Endpoint) -> DataFrame:
-    """The logged responses for the races of ``targets``, so that no other body is decoded."""
-    return source[endpoint.table].join(targets.select(*RACE), RACE, "left_semi")
+    """The logged responses that may be for the races of ``targets``, so that few other bodies are decoded."""
+    return sieve(source[endpoint.table], targets, RACE)
 
 
 def landed_units(source: Tables, lake_root: str, dataset: str) -> DataFrame:
@@ -82,6 +87,7 @@ def ingest_calendar(
 
     The report gives the season's ``pages`` and ``races`` and the unit's own race, if it has one.
     """
+    source = source.covering(units)
     calendars = wanted_calendars(units, source) if calendars is None else calendars
     store = Lake(source.spark, lake_root)["calendar"]
     store.put_pages(calendars)
@@ -130,6 +136,7 @@ def land_race_pages(
 def _ingest_race_pages(
     endpoint: Endpoint, units: DataFrame, source: Tables, lake_root: str, calendars: DataFrame | None
 ) -> DataFrame:
+    source = source.covering(units)
     calendars = wanted_calendars(units, source) if calendars is None else calendars
     outcomes = land_race_pages(endpoint, units, source, lake_root, calendars)
 
@@ -172,10 +179,15 @@ def laps_status(invalid: Column | str) -> Column:
     )
 
 
+def check_laps(targets: DataFrame, source: Tables) -> DataFrame:
+    """``assemble_laps`` for ``targets``, from the logs."""
+    headers = laps.race_header(responses_for(targets, source, datasets.RESULTS))
+    return laps.assemble_laps(targets, headers, responses_for(targets, source, datasets.LAPS))
+
+
 def land_laps(targets: DataFrame, source: Tables, lake_root: str) -> DataFrame:
     """Assemble the races of ``targets``, land the complete ones and return the findings on each."""
-    headers = laps.race_header(responses_for(targets, source, datasets.RESULTS))
-    checked = materialize(laps.assemble_laps(targets, headers, responses_for(targets, source, datasets.LAPS)))
+    checked = materialize(check_laps(targets, source).drop("checkpoint"))
     Lake(source.spark, lake_root)["laps"].put_documents(checked.where(F.col("document").isNotNull()))
     return checked.drop("document")
 
@@ -194,7 +206,8 @@ def ingest_laps(
     A published document is final, so a race is held back until its paging has finished and its lap
     numbers are exactly 1 to its length.
     """
-    calendars = season_calendars(source["calendar_pages"]) if calendars is None else calendars
+    source = source.covering(units)
+    calendars = _calendars_for(units, source) if calendars is None else calendars
     pending = skip_landed(units.select(*UNIT), landed_units(source, lake_root, "laps"))
     checked = land_laps(materialize(resolve_round(pending, calendars)), source, lake_root)
     outcomes = checked.select(*UNIT, laps_status(F.col("verdict")).alias("status"), "round", "total_laps")
@@ -211,6 +224,7 @@ def ingest_weather(
 ) -> DataFrame:
     """Land one normalised weather document per unit, replacing an earlier one."""
     units = units.where(has_session_data())
+    source = source.covering(units)
     export = source.as_exported("session_weather")
     built = documents.weather_documents(units, session_headers(source), export, session_code)
     built = materialize(built.select(*UNIT, "status", "document"))
@@ -246,6 +260,7 @@ def ingest_tyres(units: DataFrame, source: Tables, lake_root: str, session_code:
     """Land one tyre document, with a record per car and lap, for each unit that has none yet."""
     lake = Lake(source.spark, lake_root)
     units = units.where(has_session_data())
+    source = source.covering(units)
     pending = materialize(skip_landed(units.select(*UNIT), landed_units(source, lake_root, "tyres")))
     export = source.as_exported("session_laps")
     built = documents.tyre_documents(pending, session_headers(source), export, session_code)
@@ -281,25 +296,30 @@ _JOBS = {
 }
 
 
-def ingest_report(reports: Mapping[str, DataFrame]) -> DataFrame:
-    """The reports of several jobs, given by dataset, as one table of ``status`` and ``records``."""
-    return union_all(
-        report.select(F.lit(dataset).alias("dataset"), *UNIT, "status", F.col(_JOBS[dataset].count).alias("records"))
-        for dataset, report in reports.items()
-    )
+def ingest_report(dataset: str, report: DataFrame) -> DataFrame:
+    """One job's report in the columns that all jobs share: ``dataset``, the unit, ``status`` and ``records``."""
+    return report.select(F.lit(dataset).alias("dataset"), *UNIT, "status", F.col(_JOBS[dataset].count).alias("records"))
+
+
+def did_not_land() -> Column:
+    """Whether a row of a report is for a unit that is still without its document."""
+    return ~F.col("status").isin(WRITTEN, ALREADY_LANDED)
 
 
 def ingest_datasets(names: Sequence[str], units: DataFrame, source: Tables, lake_root: str) -> DataFrame:
     """Run the jobs of several datasets side by side and save their joint report in the lake.
 
     They share one work list and one decoding of the calendars. If a job raises, the error is logged,
-    its units are reported as 'job_failed' and the other jobs go on.
+    its units are reported as 'job_failed' with that ``error``, and the other jobs go on. Every unit that
+    did not land has a ``reason``, with the details that ``reasons.failure_details`` finds.
     """
     unknown = set(names) - _JOBS.keys()
     if unknown or not names:
         raise ValueError(f"Choose one or more datasets from {', '.join(_JOBS)}; got {list(names)}")
     units = materialize(units.select(*UNIT))
+    source = source.covering(units)
     shared_calendars, calendars_lock = cache(partial(wanted_calendars, units, source)), Lock()
+    errors: dict[str, str] = {}
 
     def run(dataset: str) -> DataFrame:
         job, from_sessions = _JOBS[dataset], dataset in datasets.SESSION_DATASETS
@@ -309,12 +329,21 @@ def ingest_datasets(names: Sequence[str], units: DataFrame, source: Tables, lake
             with calendars_lock:
                 calendars = shared_calendars()
             return job.run(units, source, lake_root, calendars)
-        except Exception:
+        except Exception as failure:
             logger.exception("Could not ingest %s", dataset)
+            errors[dataset] = f"{type(failure).__name__}: {failure}".partition("\n\tat ")[0]
             affected = units.where(has_session_data()) if from_sessions else units
             return affected.withColumns({"status": F.lit(JOB_FAILED), job.count: F.lit(None).cast("bigint")})
 
     chosen = list(dict.fromkeys(names))
     reports = run_together(source.spark, *(partial(run, dataset) for dataset in chosen))
-    saved = save_table(ingest_report(dict(zip(chosen, reports))), lake_root, "ingest_report", "dataset")
-    return saved.where(F.col("dataset").isin(chosen))
+    report = materialize(union_all(map(ingest_report, chosen, reports)))
+
+    details = reasons.no_details(source)
+    if fetched := set(chosen) - errors.keys() - set(datasets.SESSION_DATASETS):
+        details = reasons.failure_details(report.where(did_not_land()), fetched, source, shared_calendars())
+    error = F.coalesce(*(F.when(F.col("dataset") == dataset, text) for dataset, text in errors.items()), "error")
+    explained = report.join(details, reasons.REPORT_KEY, "left").withColumns(
+        {"reason": F.when(did_not_land(), F.coalesce("reason", "status")), "error": error}
+    )
+    return save_table(explained, lake_root, "ingest_report", "dataset", chosen).where(F.col("dataset").isin(chosen))

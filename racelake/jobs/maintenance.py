@@ -14,10 +14,11 @@ from racelake.keys import SEASON, UNIT
 from racelake.operators.documents import tyre_documents
 from racelake.operators.laps import timing_count
 from racelake.operators.rows import flag_matches, union_all
-from racelake.runtime import materialize, output_folder, run_together
+from racelake.runtime import materialize, run_together
 from racelake.sources.datasets import DATASETS, LAPS, PIT_STOPS, RESULTS, Endpoint
 from racelake.sources.lake import Lake
 from racelake.sources.objects import SHAPES, landed_documents
+from racelake.sources.scratch import Scratch
 from racelake.sources.tables import Tables
 from racelake.sources.warehouse import save_table
 
@@ -92,7 +93,7 @@ def migrate_objects(objects: DataFrame, lake_root: str) -> DataFrame:
     condition = F.when(is_well_formed(F.col("content")), "readable").otherwise("unreadable")
     # One pass sorts the objects into folders, so that each write below reads only its own share.
     checked = landed_documents(objects).withColumn("condition", condition)
-    staging = output_folder(spark, None, "migration")
+    staging = Scratch(spark, "migration").path()
     checked.write.partitionBy("condition", "dataset").parquet(staging)
     staged = spark.read.schema(checked.schema).parquet(staging)
     readable = staged.where("condition = 'readable'").withColumnRenamed("content", "document")
@@ -100,7 +101,7 @@ def migrate_objects(objects: DataFrame, lake_root: str) -> DataFrame:
 
     quarantine, *_ = run_together(
         spark,
-        partial(save_table, unreadable, lake_root, "quarantined_objects", "dataset"),
+        partial(save_table, unreadable, lake_root, "quarantined_objects", "dataset", staged),
         *(partial(_adopt, readable.where(F.col("dataset") == name), lake, name) for name in DATASETS),
     )
     accounted = union_all([*(_moved(lake, name) for name in DATASETS), quarantine.select("dataset", *SEASON)])

@@ -2,35 +2,81 @@
 
 from __future__ import annotations
 
+import json
 from collections.abc import Sequence
+from decimal import Decimal
+from typing import Any
 
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from racelake.functions.json_text import inner_text, json_array
 from racelake.operators.rows import union_all
+from racelake.runtime import ship_code_with_tasks
 from racelake.sources.buckets import publish_objects
-from racelake.sources.datasets import DATASETS, object_key
+from racelake.sources.datasets import CALENDAR, DATASETS, PIT_STOPS, RESULTS, object_key
 from racelake.sources.lake import Lake
 
+_RACES = ("MRData", "RaceTable", "Races")
+# The way from a page to its records, for the datasets that land page by page.
+_RECORD_PATHS = {
+    CALENDAR.dataset: _RACES,
+    **{endpoint.dataset: (*_RACES, 0, endpoint.children) for endpoint in (RESULTS, PIT_STOPS)},
+}
+
+
+def publish_lake(lake: Lake, bucket_root: str, datasets: Sequence[str] = DATASETS) -> DataFrame:
+    """Bring the buckets under ``bucket_root`` up to date with the lake; see ``publish_objects``."""
+    return publish_objects(union_all(lake_objects(lake, dataset) for dataset in datasets), bucket_root)
+
 
 def lake_objects(lake: Lake, dataset: str) -> DataFrame:
     """One dataset's documents as ``series_id``, ``object_key`` and ``content``.
 
-    A download of several pages is still one object, so that it can change in one step: its first
-    page, with the others in the added member ``more_pages``.
+    A download of several pages becomes one response that holds the records of them all, in order.
     """
     store = lake[dataset]
-    parts = F.sort_array(F.collect_list(F.struct("part", "document")))["document"]
-    first, rest = F.trim(F.get("parts", 0)), F.slice("parts", 2, F.array_size("parts"))
-    joined = F.concat(F.lit("{"), inner_text(first), F.lit(',"more_pages":'), json_array(rest), F.lit("}"))
-    units = store.read().groupBy(*store.key).agg(parts.alias("parts")).withColumn("dataset", F.lit(dataset))
+    units = store.read()
+    if path := _RECORD_PATHS.get(dataset):
+        ship_code_with_tasks()
+
+        def merge(downloads: pa.Array) -> pa.Array:
+            return pa.array([merge_pages(pages, path) for pages in downloads.to_pylist()], pa.string())
+
+        pages = F.sort_array(F.collect_list(F.struct("part", "document")))["document"]
+        units = units.groupBy(*store.key).agg(F.arrow_udf(merge, "STRING")(pages).alias("document"))
     if "circuit_id" not in store.key:
         units = units.withColumn("circuit_id", F.lit(None).cast("string"))
-    content = F.when(F.array_size("parts") > 1, joined).otherwise(F.get("parts", 0))
-    return units.select("series_id", object_key().alias("object_key"), content.alias("content"))
+    keyed = units.withColumn("dataset", F.lit(dataset)).withColumn("object_key", object_key())
+    return keyed.select("series_id", "object_key", F.col("document").alias("content"))
 
 
-def publish_lake(lake: Lake, bucket_root: str, datasets: Sequence[str] = DATASETS) -> DataFrame:
-    """Bring the buckets under ``bucket_root`` up to date with the lake; see ``publish_objects``."""
-    return publish_objects(union_all(lake_objects(lake, dataset) for dataset in datasets), bucket_root)
+def merge_pages(texts: Sequence[str], path: Sequence[str | int]) -> str:
+    """The first page with every page's array at ``path`` joined into its own, and a ``limit`` to match."""
+    if len(texts) == 1:
+        return texts[0]
+    pages = [json.loads(text, parse_float=Decimal, parse_int=Decimal) for text in texts]
+    records = [record for page in pages if isinstance(found := _follow(page, path), list) for record in found]
+    for page in pages:
+        if isinstance(holder := _follow(page, path[:-1]), dict):
+            holder[path[-1]], page["MRData"]["limit"] = records, str(len(records))
+            return _to_json(page).encode(errors="backslashreplace").decode()
+    return texts[0]
+
+
+def _follow(value: Any, path: Sequence[str | int]) -> Any:
+    try:
+        for step in path:
+            value = value[step]
+    except (LookupError, TypeError):
+        return None
+    return value
+
+
+def _to_json(value: Any) -> str:
+    """Like ``json.dumps``, but numbers keep their digits."""
+    if isinstance(value, dict):
+        return "{" + ",".join(f"{_to_json(name)}:{_to_json(member)}" for name, member in value.items()) + "}"
+    if isinstance(value, list):
+        return "[" + ",".join(map(_to_json, value)) + "]"
+    return str(value) if isinstance(value, Decimal) else json.dumps(value, ensure_ascii=False)

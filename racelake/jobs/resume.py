@@ -36,13 +36,14 @@ def ingest_new_laps(
     """
     spark = source.spark
     progress = lap_progress(spark, lake_root)
-    calendars = season_calendars(source["calendar_pages"]) if calendars is None else calendars
+    source = source.covering(units)
+    calendars = ingest.wanted_calendars(units, source) if calendars is None else calendars
     rounds = resolve_round(units.select(*UNIT), calendars)
     pending = skip_landed(rounds, ingest.landed_units(source, lake_root, LAPS.dataset))
     resumed_at = F.coalesce("waiting_at", F.lit(0)).alias("resumed_at")
     targets = materialize(resume_offsets(pending, progress.read(), RACE).select(*UNIT, "round", resumed_at))
 
-    progress.merge(ingest.responses_for(targets, source, LAPS))
+    progress.merge(ingest.responses_for(targets, source, LAPS), targets)
     saved = Tables(spark, result_pages=source["result_pages"], lap_pages=progress.read())
     checked = ingest.land_laps(targets, saved, lake_root)
     progress.clear(rounds.join(Lake(spark, lake_root)[LAPS.dataset].units(), UNIT, "left_semi"))
@@ -56,7 +57,7 @@ def ingest_laps_from_checkpoints(checkpoints: DataFrame, source: Tables, lake_ro
     other race starts from nothing. The checkpoints that still have no document afterwards are saved
     as the lake's table ``remaining_checkpoints``.
     """
-    lake = Lake(source.spark, lake_root)
+    lake, source = Lake(source.spark, lake_root), source.covering(checkpoints)
     starts = materialize(resolve_round(adopt_checkpoints(checkpoints), season_calendars(source["calendar_pages"])))
     pending = skip_landed(starts, ingest.landed_units(source, lake_root, LAPS.dataset))
     checked = ingest.land_laps(pending, source, lake_root)

@@ -38,8 +38,8 @@ def build_record_table(
     settled = settled.withColumns({column: F.col(column).cast("double") for column in decimals})
     table, _ = run_together(
         responses.sparkSession,
-        partial(save_table, settled, root, name, "season"),
-        partial(save_table, rejected.hint("rebalance", "season"), root, f"{name}_quarantine", "season"),
+        partial(save_table, settled, root, name, "season", responses),
+        partial(save_table, rejected, root, f"{name}_quarantine", "season", responses),
     )
     return table
 

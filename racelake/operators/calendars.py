@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from racelake.functions.parsing import calendar_day, canonical_int, utc_instant
 from racelake.keys import SEASON, UNIT
-from racelake.operators.pages import current_pages, finished_chains
+from racelake.operators.pages import finished_chains, good_pages, latest_attempts
 from racelake.operators.rows import first_per_key
 from racelake.sources.datasets import CALENDAR
 
@@ -17,15 +19,16 @@ CALENDAR_RACE = (
 )
 
 
-def season_calendars(responses: DataFrame) -> DataFrame:
+def season_calendars(responses: DataFrame, key: Sequence[str] = SEASON) -> DataFrame:
     """One row per season with a calendar: its ``races`` in order and the ``bodies`` they came in.
 
     A season has a calendar once its download is whole and each page has a list of races, even an
-    empty one.
+    empty one. A longer ``key`` keeps several downloads of one season apart.
     """
-    chains = finished_chains(current_pages(responses, CALENDAR, CALENDAR_RACE), SEASON, "races", "body")
+    pages = latest_attempts(good_pages(responses, CALENDAR, CALENDAR_RACE), CALENDAR, key)
+    chains = finished_chains(pages, key, "races", "body")
     return chains.where(F.forall("pages.races", lambda races: races.isNotNull())).select(
-        *SEASON, F.flatten("pages.races").alias("races"), F.col("pages.body").alias("bodies")
+        *key, F.flatten("pages.races").alias("races"), F.col("pages.body").alias("bodies")
     )
 
 

@@ -16,7 +16,7 @@ CHECKPOINT = "next_offset STRING, voltas MAP<STRING, STRUCT<Timings STRING>>"
 
 
 def decode_checkpoints(checkpoints: DataFrame) -> DataFrame:
-    """Each checkpoint's ``next_offset``, its ``saved_fragments`` and whether it is ``consistent``.
+    """Each checkpoint's ``next_offset``, ``saved_fragments`` and ``saved_timings``, and whether it is ``consistent``.
 
     Offsets count timings, so a checkpoint can be trusted only if it holds exactly ``next_offset`` of
     them. One that holds more was saved after the page it points at, and resuming would double it.
@@ -28,12 +28,14 @@ def decode_checkpoints(checkpoints: DataFrame) -> DataFrame:
     held = sum_of(F.col("saved_fragments"), lambda lap: F.json_array_length(lap["Timings"]))
     return (
         checkpoints.withColumn("saved", once(decode_json(F.col("content"), CHECKPOINT)))
+        .withColumn("saved_fragments", F.transform(F.map_entries("saved.voltas"), fragment))
         .select(
             *UNIT,
             canonical_int(F.col("saved.next_offset")).alias("next_offset"),
-            F.transform(F.map_entries("saved.voltas"), fragment).alias("saved_fragments"),
+            "saved_fragments",
+            F.when(F.col("saved").isNotNull(), held).alias("saved_timings"),
         )
-        .withColumn("consistent", held.eqNullSafe(F.col("next_offset")))
+        .withColumn("consistent", F.coalesce(F.col("saved_timings") == F.col("next_offset"), F.lit(False)))
     )
 
 

@@ -4,16 +4,17 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from racelake.functions.arrays import count_of, or_empty
 from racelake.functions.json_text import encode_json, json_array
 from racelake.functions.racing import RACE_SESSION
+from racelake.functions.reuse import prebuilt
 from racelake.functions.values import timestamp_text
 from racelake.keys import SESSION, UNIT
 from racelake.operators.normalize import column, drop_missing_key, normalize_frame, select_available
-from racelake.operators.rows import shuffle_join
+from racelake.operators.rows import first_per_key, shuffle_join, sieve
 
 WRITTEN = "written"
 PREVIEW_SIZE = 10
@@ -46,8 +47,18 @@ HEADER_FIELDS = (
 
 
 def session_scan(export: DataFrame, units: DataFrame, session_code: str = RACE_SESSION) -> DataFrame:
-    """The rows of an export that belong to one kind of session of ``units``."""
-    return export.where(F.col("session_code") == session_code).join(units, UNIT, "left_semi")
+    """The rows of one kind of session that may belong to ``units``, for steps that end in a join with them."""
+    return sieve(export.where(F.col("session_code") == session_code), units, UNIT)
+
+
+def distinct_rows(export: DataFrame) -> DataFrame:
+    """An export without its repeated rows."""
+    return first_per_key(export, ROW_KEY, "row_idx")
+
+
+def session_rows(export: DataFrame, units: DataFrame, session_code: str = RACE_SESSION) -> DataFrame:
+    """The distinct rows of one kind of session of exactly the ``units``."""
+    return distinct_rows(session_scan(export, units, session_code)).join(units.select(*UNIT), UNIT)
 
 
 def session_header(session_meta: DataFrame, circuits: DataFrame) -> DataFrame:
@@ -72,8 +83,11 @@ def session_header(session_meta: DataFrame, circuits: DataFrame) -> DataFrame:
 
 
 def tyre_rows(session_laps: DataFrame) -> DataFrame:
-    """The normalised tyre columns that the export has, for its rows with a lap number."""
-    tyres = select_available(session_laps, [*ROW_KEY, *TYRE_FIELDS])
+    """The normalised tyre columns that the export has, under either of their names, for its rows with a lap number."""
+    present = session_laps.columns
+    renamed = {theirs: ours for ours, theirs in TYRE_FIELDS.items() if ours not in present}
+    export = session_laps.toDF(*(renamed.get(name, name) for name in present))
+    tyres = select_available(export, [*ROW_KEY, *TYRE_FIELDS])
     return normalize_frame(drop_missing_key(tyres, "lap_number"))
 
 
@@ -83,6 +97,10 @@ def distinct_compounds(rows: DataFrame) -> Column:
     return F.sort_array(F.collect_set(compound)).alias("compounds")
 
 
+def _record(rows: DataFrame, names: Mapping[str, str] | None) -> Column:
+    return encode_json({(names or {}).get(name, name): column(name) for name in rows.columns if name not in ROW_KEY})
+
+
 def nest_records(
     rows: DataFrame, key: Sequence[str], *summaries: Column, names: Mapping[str, str] | None = None
 ) -> DataFrame:
@@ -90,8 +108,7 @@ def nest_records(
 
     ``names`` renames columns inside the records. Copies of a row collapse before the shuffle.
     """
-    members = {(names or {}).get(name, name): column(name) for name in rows.columns if name not in ROW_KEY}
-    encoded = rows.withColumn("_record", F.struct("row_idx", encode_json(members).alias("json")))
+    encoded = rows.withColumn("_record", F.struct("row_idx", _record(rows, names).alias("json")))
     records = F.sort_array(F.collect_set("_record"))["json"].alias("records")
     return encoded.groupBy(*key).agg(records, *summaries)
 
@@ -101,21 +118,42 @@ def preview_records(nested: DataFrame, key: Sequence[str], size: int = PREVIEW_S
     return nested.select(*key, F.posexplode(F.slice("records", 1, size)).alias("record_index", "record"))
 
 
+def first_records(rows: DataFrame, size: int = PREVIEW_SIZE, names: Mapping[str, str] | None = None) -> DataFrame:
+    """The preview of each session straight from its rows, of which no partition passes on more than ``size``."""
+    place = F.row_number().over(Window.partitionBy(*SESSION).orderBy("row_idx"))
+    first = distinct_rows(rows).withColumn("_place", place).where(F.col("_place") <= size)
+    return first.select(*SESSION, (F.col("_place") - 1).alias("record_index"), _record(rows, names).alias("record"))
+
+
 def attach_header(units: DataFrame, headers: DataFrame, nested: DataFrame, session_code: str) -> DataFrame:
-    """Give every unit its session's header and its ``nested`` records; ``has_session`` says if it has one."""
+    """Give every unit its session's header and its row of ``nested``; ``has_session`` says if it has a header."""
     described = units.select(*UNIT).join(headers.where(F.col("session_code") == session_code), UNIT, "left")
     return shuffle_join(described.withColumn("has_session", F.col("session").isNotNull()), nested, UNIT, "left")
 
 
-def nonempty_gate(reason: str) -> Column:
-    """The status of a unit that may land only with records: 'no_session', ``reason`` or 'written'."""
-    no_records = count_of(F.col("records")) == 0
-    return F.when(~F.col("has_session"), "no_session").when(no_records, reason).otherwise(WRITTEN)
+def nonempty_gate(records: Column, reason: str) -> Column:
+    """The status of a unit that may land only with some ``records``: 'no_session', ``reason`` or 'written'."""
+    return F.when(~F.col("has_session"), "no_session").when(F.zeroifnull(records) == 0, reason).otherwise(WRITTEN)
 
 
-def _with_document(sessions: DataFrame, status: Column, summary: Mapping[str, Column], name: str) -> DataFrame:
+def _document(summary: Mapping[str, Column], name: str) -> Column:
     members = {**{field: F.col(field) for field in HEADER_FIELDS}, **summary, name: json_array(F.col("records"))}
-    document = F.when(F.col("status") == WRITTEN, encode_json(members, raw=[name]))
+    return F.when(F.col("status") == WRITTEN, encode_json(members, raw=[name]))
+
+
+@prebuilt
+def weather_document() -> Column:
+    """The document of a row with a header and weather ``records``; null unless its ``status`` is 'written'."""
+    return _document({"weather_records": count_of(F.col("records"))}, "weather")
+
+
+@prebuilt
+def tyre_document() -> Column:
+    """The same for a row with tyre ``records`` and their ``compounds``."""
+    return _document({"lap_records": count_of(F.col("records")), "compounds": or_empty(F.col("compounds"))}, "laps")
+
+
+def _with_document(sessions: DataFrame, status: Column, document: Column) -> DataFrame:
     return sessions.withColumn("status", status).select(*UNIT, "status", document.alias("document"), "records")
 
 
@@ -125,8 +163,7 @@ def weather_documents(
     """Each unit's ``status``, weather ``document`` and ``records``. No weather means no document."""
     nested = nest_records(normalize_frame(session_scan(session_weather, units, session_code)), UNIT)
     sessions = attach_header(units, headers, nested, session_code)
-    summary = {"weather_records": count_of(F.col("records"))}
-    return _with_document(sessions, nonempty_gate("no_weather"), summary, "weather")
+    return _with_document(sessions, nonempty_gate(F.array_size("records"), "no_weather"), weather_document())
 
 
 def tyre_documents(
@@ -140,5 +177,4 @@ def tyre_documents(
     nested = nest_records(rows, UNIT, distinct_compounds(rows), names=TYRE_FIELDS)
     outcome = WRITTEN if TYRE_FIELDS.keys() & set(rows.columns) else "no_tyre_columns"
     status = F.when(~F.col("has_session"), "no_session").otherwise(outcome)
-    summary = {"lap_records": count_of(F.col("records")), "compounds": or_empty(F.col("compounds"))}
-    return _with_document(attach_header(units, headers, nested, session_code), status, summary, "laps")
+    return _with_document(attach_header(units, headers, nested, session_code), status, tyre_document())

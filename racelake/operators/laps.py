@@ -16,6 +16,7 @@ from racelake.functions.reuse import bind, once, prebuilt
 from racelake.keys import RACE
 from racelake.operators.pages import (
     FINISHED,
+    WAITING,
     current_pages,
     finished_chains,
     gather_pages,
@@ -23,7 +24,7 @@ from racelake.operators.pages import (
     latest_attempts,
     walk_chains,
 )
-from racelake.operators.rows import shuffle_join
+from racelake.operators.rows import explode_range, shuffle_join
 from racelake.sources.datasets import LAP_NUMBERS, LAPS, RESULTS
 
 COMPLETE = "complete"
@@ -80,14 +81,26 @@ def found_laps(lap_responses: DataFrame) -> DataFrame:
     return numbers.groupBy(*RACE).agg(found.alias("found"))
 
 
-def expected_laps(length: Column) -> Column:
-    """The lap numbers from 1 to ``length``; none below 1."""
-    return or_empty(F.when(length >= 1, F.sequence(F.lit(1), length)))
+def chained_laps(lap_responses: DataFrame) -> DataFrame:
+    """Like ``found_laps``, but only of the pages on each finished chain."""
+    pages = current_pages(lap_responses, LAPS, LAP_NUMBERS)
+    chains = finished_chains(pages, RACE, F.col("race.Laps.number").alias("number"))
+    numbers = F.array_compact(_integers(concat_all(F.col("pages.number"))))
+    return chains.select(*RACE, F.sort_array(F.array_distinct(numbers)).alias("found"))
+
 
+def expected_laps(races: DataFrame) -> DataFrame:
+    """One row for each ``lap`` from 1 to a race's ``total_laps``; none below 1."""
+    return explode_range(races, F.lit(1), F.col("total_laps"), "lap")
 
-def missing_laps(length: Column, found: Column) -> Column:
-    """The expected lap numbers that are not among ``found``, ascending."""
-    return F.array_except(expected_laps(length), or_empty(found))
+
+def missing_laps(races: DataFrame) -> DataFrame:
+    """One row for each expected ``lap`` that is not among a race's ``found`` ones. Only the gaps are enumerated."""
+    length = F.col("total_laps")
+    found = F.filter(or_empty(F.col("found")), lambda lap: lap.between(1, length))
+    gaps = F.arrays_zip(F.array_prepend(found, 0).alias("after"), F.array_append(found, length + 1).alias("until"))
+    spans = races.select(*RACE, F.inline(gaps))
+    return explode_range(spans, F.col("after") + 1, F.col("until") - 1, "lap").drop("after", "until")
 
 
 def lap_completeness(lengths: DataFrame, found: DataFrame) -> DataFrame:
@@ -104,7 +117,7 @@ def lap_completeness(lengths: DataFrame, found: DataFrame) -> DataFrame:
             *RACE,
             "total_laps",
             count_of(laps).alias("found_laps"),
-            comma_list(missing_laps(length, laps)).alias("missing"),
+            comma_list(F.when(length >= 1, F.array_except(F.sequence(F.lit(1), length), laps))).alias("missing"),
             comma_list(F.filter(laps, lambda lap: ~lap.between(1, length))).alias("surplus"),
         )
         .withColumn("status", status)
@@ -166,11 +179,26 @@ def merge_lap_pages(lap_responses: DataFrame) -> DataFrame:
     return chains.select(*RACE, F.inline(order_laps(concat_all(F.col("pages.fragments")))))
 
 
+def _lap_json(lap: Column) -> Column:
+    return F.concat(F.lit('{"number":"'), lap["lap"], F.lit('","Timings":'), lap["timings_json"], F.lit("}"))
+
+
 @prebuilt
-def _laps_document() -> Column:
-    def lap_json(lap: Column) -> Column:
-        return F.concat(F.lit('{"number":"'), lap["lap"], F.lit('","Timings":'), lap["timings_json"], F.lit("}"))
+def _checkpoint() -> Column:
+    """A race's progress as an earlier collector saves it. Unless the race only waits for a page, it starts over."""
+    waits = F.col("state") == WAITING
+    saved = order_laps(F.when(waits, F.col("fragments")))
+    by_number = F.transform(saved, lambda lap: F.concat(F.lit('"'), lap["lap"], F.lit('":'), _lap_json(lap)))
+    members = {
+        "season": F.col("season"),
+        "next_offset": F.when(waits, F.col("waiting_at")).otherwise(0),
+        "voltas": F.concat(F.lit("{"), F.concat_ws(",", by_number), F.lit("}")),
+    }
+    return encode_json(members, raw=["voltas"])
 
+
+@prebuilt
+def _laps_document() -> Column:
     header = F.col("header")
     members = {
         "season": F.col("season"),
@@ -180,7 +208,7 @@ def _laps_document() -> Column:
         "date": header["date"],
         "time": header["time"],
         "totalLaps": F.col("total_laps"),
-        "Laps": json_array(F.transform(order_laps(F.col("fragments")), lap_json)),
+        "Laps": json_array(F.transform(order_laps(F.col("fragments")), _lap_json)),
     }
     return encode_json(members, raw=["circuit", "Laps"])
 
@@ -192,7 +220,8 @@ def assemble_laps(targets: DataFrame, headers: DataFrame, lap_responses: DataFra
     numbers and the ``document``. The last lap can span two pages, so a race whose numbers are all
     there is still held back until its paging has finished.
 
-    Targets that continue earlier work bring ``start_offset`` and their ``saved_fragments``.
+    Targets that continue earlier work bring ``start_offset`` and their ``saved_fragments``. Those of
+    them that have a length and are held back also get a new ``checkpoint``.
     """
     resumed = "saved_fragments" in targets.columns
     fragments = concat_all(F.col("pages.fragments"))
@@ -200,14 +229,17 @@ def assemble_laps(targets: DataFrame, headers: DataFrame, lap_responses: DataFra
         fragments = F.concat(or_empty(F.col("saved_fragments")), fragments)
     races = shuffle_join(shuffle_join(targets, headers, RACE, "left"), lap_downloads(lap_responses), RACE, "left")
     checked = (F.col("state") == FINISHED) & F.col("total_laps").isNotNull()
-    return (
+    assembled = (
         walk_chains(races, "start_offset" if resumed else None)
         .withColumns({"fragments": fragments, "chain_pages": count_of(F.col("pages"))})
         .withColumn("verdict", F.when(checked, _lap_verdict()))
         .withColumn("document", F.when(F.col("verdict") == COMPLETE, _laps_document()))
-        .select(*targets.columns, "total_laps", "state", "chain_pages", "verdict", "document")
-        .drop("saved_fragments")
     )
+    findings: list[Column | str] = ["total_laps", "state", "chain_pages", "verdict", "document"]
+    if resumed:
+        held_back = F.col("total_laps").isNotNull() & ~F.col("verdict").eqNullSafe(COMPLETE)
+        findings.append(F.when(held_back, _checkpoint()).alias("checkpoint"))
+    return assembled.select(*targets.columns, *findings).drop("saved_fragments")
 
 
 def timing_count(laps: Column) -> Column:

@@ -99,9 +99,10 @@ def good_pages(responses: DataFrame, endpoint: Endpoint, race_fields: str = "")
     )
 
 
-def latest_attempts(pages: DataFrame, endpoint: Endpoint) -> DataFrame:
+def latest_attempts(pages: DataFrame, endpoint: Endpoint, download_key: Sequence[str] | None = None) -> DataFrame:
     """One page per request. Pages are told apart by what was asked for, never by their content."""
-    return first_per_key(pages, endpoint.request_key, F.desc("attempt"), F.desc("response_id"))
+    request = [*(download_key or endpoint.download_key), "page_offset"]
+    return first_per_key(pages, request, F.desc("attempt"), F.desc("response_id"))
 
 
 def current_pages(responses: DataFrame, endpoint: Endpoint, race_fields: str = "") -> DataFrame:

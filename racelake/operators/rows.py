@@ -16,12 +16,60 @@ _BLOCK_BITS = 15
 CROWDED_ROWS = 100_000
 _MOST_CROWDED = 10_000
 
+# A sieve has this many holes at most, which bounds its broadcast.
+_SIEVE_SLOTS = 1 << 20
+_RANGE_BLOCK = 1 << 16
+
 
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     """Stack tables by column name, filling the columns that one of them lacks with null."""
     return reduce(lambda top, bottom: top.unionByName(bottom, allowMissingColumns=True), frames)
 
 
+def sieve(rows: DataFrame, wanted: DataFrame, key: Sequence[str]) -> DataFrame:
+    """Keep all rows whose ``key`` is in ``wanted``, and perhaps some others, without moving any.
+
+    An exact semi-join would shuffle the rows by key as soon as ``wanted`` is large, and so bring every copy of a
+    hot key to one task. This comes before repeats are dropped, and the exact join after.
+    """
+
+    def slot(table: DataFrame) -> DataFrame:
+        hashed = ", ".join(f"CAST({name} AS STRING)" for name in key)
+        return table.selectExpr("*", f"pmod(hash({hashed}), {_SIEVE_SLOTS}) AS _slot")
+
+    slots = F.broadcast(slot(wanted).select("_slot").distinct())
+    return slot(rows).join(slots, "_slot", "left_semi").drop("_slot")
+
+
+def explode_range(rows: DataFrame, first: Column, last: Column, name: str) -> DataFrame:
+    """One row for each number from ``first`` to ``last``, made in blocks so that no array is as long as the range."""
+    starts = rows.withColumn("_from", F.explode(F.when(first <= last, F.sequence(first, last, F.lit(_RANGE_BLOCK)))))
+    block = F.sequence("_from", F.col("_from") + F.least(last - F.col("_from"), F.lit(_RANGE_BLOCK - 1)))
+    return starts.withColumn(name, F.explode(block)).drop("_from")
+
+
+def exact_median(rows: DataFrame, key: Sequence[str], column: str, band: int) -> DataFrame:
+    """The ``median`` of ``column`` per key, without bringing a key's values together in one task.
+
+    Values are counted in bands of the given width first. Only the bands that hold a middle value are then sorted.
+    """
+    values = rows.groupBy(*key, column, F.floor(F.col(column) / band).alias("_band")).count()
+    size, total = F.col("_size"), F.col("_total")
+    middles = (F.floor((total + 1) / 2), F.floor(total / 2) + 1)
+    bands = values.groupBy(*key, "_band").agg(F.sum("count").alias("_size"))
+    bands = bands.withColumns(
+        {
+            "_total": F.sum(size).over(Window.partitionBy(*key)),
+            "_before": F.sum(size).over(Window.partitionBy(*key).orderBy("_band")) - size,
+        }
+    )
+    central = bands.where((F.col("_before") < middles[1]) & (F.col("_before") + size >= middles[0]))
+    reached = F.col("_before") + F.sum("count").over(Window.partitionBy(*key, "_band").orderBy(column))
+    lower, upper = (F.min(F.when(F.col("_reached") >= middle, F.col(column))) for middle in middles)
+    ranked = values.join(central, [*key, "_band"]).withColumn("_reached", reached)
+    return ranked.groupBy(*key).agg(((lower + upper) / 2).alias("median"))
+
+
 def first_per_key(rows: DataFrame, key: Sequence[str], *order: Column | str) -> DataFrame:
     """Keep the first row of each key by ``order``.
 

@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -17,9 +20,10 @@ from racelake.runtime import output_folder
 from racelake.sources.connector import fetch_pages, plan_downloads
 from racelake.sources.datasets import ENDPOINTS, LAPS, RACE_ENDPOINTS
 from racelake.sources.tables import Tables
-from racelake.sources.transports import REPLAY, FetchOptions, HttpTransport, RecordedTransport
+from racelake.sources.transports import REPLAY, FetchOptions, RecordedTransport, Transport
 
-SERVICE_URL_SETTING = "spark.racelake.service.url"
+# A rehearsal keeps every rule of a live run, but its answers come at once, so it pauses less and saves less often.
+REHEARSAL = FetchOptions(pause_s=0.002, group_size=5_000)
 
 
 def season_worklist(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -61,17 +65,24 @@ def replay_paged_fetch(spark: SparkSession, data_dir: str, out_dir: str | None =
     return fetched.select("dataset", *RACE, "step", "page_offset", "response_id", "outcome")
 
 
-def fetch_live_service(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Collect all pages that the watchlist needs into response logs, and list the requests made.
+def fetch_live_service(
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    transport: Callable[..., Transport] | None = None,
+    options: FetchOptions | None = None,
+    connections: int = 4,
+) -> DataFrame:
+    """Collect the pages that the watchlist needs into response logs, until a rate limit; list the requests made.
 
-    The service is the one that ``spark.racelake.service.url`` names. Without that setting this is a
-    dry run: nothing goes over the network, and the logs in ``data_dir`` give the answers.
+    ``transport`` is called with the number of ``connections``: give ``HttpTransport``, and the service's address in
+    ``options``. Without one the run is a rehearsal, in which the logs in ``data_dir`` give the answers.
     """
     source = Tables(spark, data_dir)
-    url = spark.conf.get(SERVICE_URL_SETTING, None)
-    transport, options = (HttpTransport(), FetchOptions(url)) if url else (RecordedTransport(source), REPLAY)
-    units = worklist.watched_units(source["watchlist"])
-    return collect_pages(units, transport, output_folder(spark, out_dir, "logs"), options, landed_laps(source))
+    options = options or (FetchOptions() if transport else REHEARSAL)
+    service = (transport or partial(RecordedTransport, source))(connections=connections)
+    units, logs = worklist.watched_units(source["watchlist"]), output_folder(spark, out_dir, "logs")
+    return collect_pages(units, service, logs, options, landed_laps(source), slugs=source.or_empty("series_slugs"))
 
 
 def classify_responses(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:

@@ -5,15 +5,17 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from racelake.jobs import ingest, resume
+from racelake.jobs import ingest, provider_files, resume
 from racelake.keys import UNIT
-from racelake.operators import laps
+from racelake.operators import export_files, laps
 from racelake.operators.rows import union_all
 from racelake.operators.worklist import watched_units
 from racelake.plans.inputs import SECOND_RUN_FROM, fetched_before
 from racelake.runtime import materialize, output_folder
+from racelake.sources.buckets import list_buckets, read_buckets, read_objects
 from racelake.sources.datasets import DATASETS, LAPS, TIMED_LAPS
 from racelake.sources.lake import Lake
+from racelake.sources.objects import KeyLayout, units_under
 from racelake.sources.page_store import PageStore
 from racelake.sources.tables import Tables
 
@@ -55,7 +57,28 @@ def ingest_tyres(spark: SparkSession, data_dir: str, out_dir: str | None = None)
 
 def ingest_all_datasets(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Run all six ingestion jobs into one lake and give one report."""
-    return ingest.ingest_datasets(DATASETS, *_job_arguments(spark, data_dir, out_dir))
+    report = ingest.ingest_datasets(DATASETS, *_job_arguments(spark, data_dir, out_dir))
+    return report.select("dataset", *UNIT, "status", "records")
+
+
+def ingest_failure_reasons(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Run all six ingestion jobs and say, from their saved report, why each unit that did not land failed."""
+    report = ingest.ingest_datasets(DATASETS, *_job_arguments(spark, data_dir, out_dir))
+    return report.where(ingest.did_not_land()).drop("records")
+
+
+def ingest_provider_files(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, bucket_root: str | None = None
+) -> DataFrame:
+    """Land tyre and weather documents from the provider's own export files, whichever columns each has.
+
+    The files are ``<bucket_root>/<series_id>/<season>/<circuit_id>/<session_code>/<kind>.csv`` if that folder is
+    given, else those in the table.
+    """
+    units, source, lake_root = _job_arguments(spark, data_dir, out_dir)
+    if bucket_root:
+        source = Tables(spark, data_dir, session_files=export_files.session_files(read_buckets(spark, bucket_root)))
+    return provider_files.ingest_provider_files(units, source, lake_root)
 
 
 def ingest_laps_restart(
@@ -84,9 +107,22 @@ def ingest_laps_restart(
     return union_all(reports).select(*UNIT, "run", resumed_at).join(figures, UNIT)
 
 
-def ingest_laps_from_checkpoints(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Finish the races that an earlier collector left half done."""
+def ingest_laps_from_checkpoints(
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    bucket_root: str | None = None,
+    checkpoint_key: str = KeyLayout.checkpoint,
+) -> DataFrame:
+    """Finish the races that an earlier collector left half done.
+
+    Its documents and checkpoints are the objects under ``bucket_root`` if that is given, else those in the tables.
+    """
     source = Tables(spark, data_dir)
+    if bucket_root:
+        keys = materialize(list_buckets(spark, bucket_root))
+        saved = materialize(read_objects(units_under(keys, checkpoint_key), bucket_root))
+        source = Tables(spark, data_dir, lake_objects=keys, lap_checkpoints=saved)
     return resume.ingest_laps_from_checkpoints(source["lap_checkpoints"], source, output_folder(spark, out_dir, "lake"))
 
 

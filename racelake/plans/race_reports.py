@@ -71,8 +71,8 @@ def approx_distinct_drivers(spark: SparkSession, data_dir: str, out_dir: str | N
     Sketches already in ``out_dir`` count too, so a new season needs only its own pages.
     """
     sketches = pace.driver_sketches(_timings(spark, data_dir))
-    stored = save_table(sketches, output_folder(spark, out_dir, "tables"), "driver_sketches", "season")
-    return pace.distinct_drivers(stored)
+    root, pages = output_folder(spark, out_dir, "tables"), Tables(spark, data_dir)["lap_pages"]
+    return pace.distinct_drivers(save_table(sketches, root, "driver_sketches", "season", pages))
 
 
 def teammate_networks(spark: SparkSession, data_dir: str) -> DataFrame:

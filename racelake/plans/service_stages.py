@@ -18,13 +18,14 @@ from racelake.sources.connector import fetch_pages, plan_downloads
 from racelake.sources.datasets import CALENDAR, LAPS, PIT_STOPS, RESULTS, Endpoint
 from racelake.sources.lake import DocumentStore
 from racelake.sources.objects import SHAPES
+from racelake.sources.scratch import Scratch
 from racelake.sources.tables import RACE_SCHEMA, Tables
 from racelake.sources.transports import REPLAY, RecordedTransport
 
 
 def _fetch_watched(source: Tables, endpoint: Endpoint) -> DataFrame:
     targets = watched_rounds(source).dropna() if endpoint.children else worklist.watched_units(source["watchlist"])
-    path = output_folder(source.spark, None, "fetched")
+    path = Scratch(source.spark, "fetched").path()
     fetched = fetch_pages(plan_downloads(targets, endpoint), RecordedTransport(source, [endpoint]), path, REPLAY)
     return fetched.select(*endpoint.request_key, "http_status", "body", "error", "outcome")
 
@@ -146,14 +147,13 @@ def distinct_lap_count(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def expected_laps(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row for each lap that a race's results call for."""
-    return total_laps(spark, data_dir).select(*RACE, F.explode(laps.expected_laps(F.col("total_laps"))).alias("lap"))
+    return laps.expected_laps(total_laps(spark, data_dir)).drop("total_laps")
 
 
 def missing_laps(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row for each lap that a race's results call for and no current page has."""
     found = laps.found_laps(Tables(spark, data_dir)[LAPS.table])
-    races = rows.shuffle_join(total_laps(spark, data_dir), found, RACE, "left")
-    return races.select(*RACE, F.explode(laps.missing_laps(F.col("total_laps"), F.col("found"))).alias("lap"))
+    return laps.missing_laps(rows.shuffle_join(total_laps(spark, data_dir), found, RACE, "left"))
 
 
 def order_laps(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -5,11 +5,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from racelake.analytics import pace, tyres, weather
+from racelake.analytics import pace, race_control, tyres, weather
+from racelake.functions.racing import QUALIFYING_SESSION
 from racelake.functions.values import nan_to_null
 from racelake.keys import CAR
 from racelake.operators.records import settled_results
-from racelake.operators.sessions import car_laps, weather_readings, with_weather
+from racelake.operators.sessions import car_laps, race_laps, weather_readings, with_weather
 from racelake.plans.inputs import raced_rounds
 from racelake.sources.tables import Tables
 
@@ -84,3 +85,21 @@ def session_weather_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 def rain_spells(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each spell of rain, with the laps that began in it and the tyres they were on."""
     return weather.rain_spells(_readings(spark, data_dir), _laps(spark, data_dir))
+
+
+def qualifying_to_grid(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each car's qualifying rank beside its grid slot, which shows penalties and errors of the providers."""
+    source = Tables(spark, data_dir)
+    laps = car_laps(source["session_laps"].where(F.col("session_code") == QUALIFYING_SESSION))
+    results = settled_results(source["result_pages"], "car_number", "grid")
+    return race_control.qualifying_to_grid(laps, results, raced_rounds(source))
+
+
+def neutralised_periods(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stretches of laps in which the track was not clear, and the stops made during them."""
+    return race_control.neutralised_periods(_laps(spark, data_dir))
+
+
+def pit_stop_time_loss(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much time a pit stop costs at each circuit, on a clear track and otherwise."""
+    return race_control.pit_stop_time_loss(race_laps(Tables(spark, data_dir)["session_laps"]))

@@ -7,12 +7,11 @@ from pyspark.sql import functions as F
 
 from racelake.analytics.weather import MEASURES
 from racelake.functions import json_text, values
-from racelake.functions.arrays import count_of
 from racelake.functions.racing import RACE_SESSION
 from racelake.jobs.ingest import session_headers, was_written
 from racelake.keys import SESSION, UNIT
 from racelake.operators import documents, normalize, rows
-from racelake.operators.documents import HEADER_FIELDS, ROW_KEY, TYRE_FIELDS
+from racelake.operators.documents import HEADER_FIELDS, ROW_KEY, TYRE_FIELDS, distinct_rows
 from racelake.operators.sessions import in_race
 from racelake.operators.worklist import has_session_data, watched_units
 from racelake.runtime import output_folder
@@ -25,16 +24,19 @@ def _session_units(source: Tables) -> DataFrame:
     return watched_units(source["watchlist"]).where(has_session_data())
 
 
-def _distinct(export: DataFrame) -> DataFrame:
-    return rows.first_per_key(export, ROW_KEY, "row_idx")
+def _watched_rows(source: Tables, table: str) -> DataFrame:
+    return documents.session_rows(source.as_exported(table), _session_units(source))
 
 
-def _watched_rows(source: Tables, table: str) -> DataFrame:
-    return _distinct(documents.session_scan(source.as_exported(table), _session_units(source)))
+def _tyre_rows(source: Tables) -> DataFrame:
+    return documents.tyre_rows(source.as_exported("session_laps"))
 
 
-def _nested_tyres(source: Tables) -> DataFrame:
-    return documents.nest_records(documents.tyre_rows(source.as_exported("session_laps")), SESSION, names=TYRE_FIELDS)
+def _described_counts(source: Tables, export: DataFrame, name: str) -> DataFrame:
+    """Every watched race with its header and, as ``name``, its number of distinct rows in ``export``."""
+    units = _session_units(source)
+    counts = documents.session_scan(export, units).groupBy(*UNIT).agg(F.count_distinct("row_idx").alias(name))
+    return documents.attach_header(units, session_headers(source), counts, RACE_SESSION).fillna(0, [name])
 
 
 def session_weather_scan(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -57,19 +59,19 @@ def record_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 def select_available(spark: SparkSession, data_dir: str) -> DataFrame:
     """Those tyre columns that the lap export has, before any row is dropped or converted."""
     export = Tables(spark, data_dir).as_exported("session_laps")
-    return _distinct(normalize.select_available(export, [*ROW_KEY, *TYRE_FIELDS]))
+    return distinct_rows(normalize.select_available(export, [*ROW_KEY, *TYRE_FIELDS]))
 
 
 def drop_missing_key(spark: SparkSession, data_dir: str) -> DataFrame:
     """The lap rows that have a lap number and so can enter a tyre document."""
     numbered = normalize.drop_missing_key(Tables(spark, data_dir)["session_laps"], "lap_number")
-    return _distinct(numbered.select(*ROW_KEY, "driver_number", "lap_number"))
+    return distinct_rows(numbered.select(*ROW_KEY, "driver_number", "lap_number"))
 
 
 def nan_to_null(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many values of each weather measure a session has left once NaN counts as missing."""
     usable = (F.count(values.nan_to_null(F.col(name))).alias(name) for name in MEASURES)
-    samples = _distinct(Tables(spark, data_dir)["session_weather"])
+    samples = distinct_rows(Tables(spark, data_dir)["session_weather"])
     return samples.groupBy(*SESSION).agg(F.count("*").alias("samples"), *usable)
 
 
@@ -88,25 +90,25 @@ def timestamp_text(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def normalize_frame(spark: SparkSession, data_dir: str) -> DataFrame:
     """The whole lap export made ready for JSON, each column converted by its kind."""
-    return normalize.normalize_frame(_distinct(Tables(spark, data_dir).as_exported("session_laps")))
+    return normalize.normalize_frame(distinct_rows(Tables(spark, data_dir).as_exported("session_laps")))
 
 
 def distinct_compounds(spark: SparkSession, data_dir: str) -> DataFrame:
     """The compounds that occur in each session, joined with '|'."""
-    tyres = documents.tyre_rows(Tables(spark, data_dir).as_exported("session_laps"))
+    tyres = _tyre_rows(Tables(spark, data_dir))
     sessions = tyres.groupBy(*SESSION).agg(documents.distinct_compounds(tyres))
     return sessions.withColumn("compounds", F.array_join("compounds", "|"))
 
 
 def nest_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each session's tyre records as one JSON array, in export order."""
-    nested = _nested_tyres(Tables(spark, data_dir))
+    nested = documents.nest_records(_tyre_rows(Tables(spark, data_dir)), SESSION, names=TYRE_FIELDS)
     return nested.select(*SESSION, json_text.json_array(F.col("records")).alias("records"))
 
 
 def preview_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """The first ten tyre records of every session, as JSON."""
-    return documents.preview_records(_nested_tyres(Tables(spark, data_dir)), SESSION)
+    return documents.first_records(_tyre_rows(Tables(spark, data_dir)), names=TYRE_FIELDS)
 
 
 def session_header(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -123,17 +125,15 @@ def encode_json(spark: SparkSession, data_dir: str) -> DataFrame:
 def attach_header(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every watched race with its header and its number of tyre records, present or not."""
     source = Tables(spark, data_dir)
-    units, nested = _session_units(source), _nested_tyres(source).where(in_race())
-    joined = documents.attach_header(units, session_headers(source), nested, RACE_SESSION)
-    lap_records = count_of(F.col("records")).alias("lap_records")
-    return joined.select(*UNIT, "has_session", "event_name", "event_date", lap_records)
+    counted = _described_counts(source, _tyre_rows(source), "lap_records")
+    return counted.select(*UNIT, "has_session", "event_name", "event_date", "lap_records")
 
 
 def nonempty_gate(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which watched races would get a weather document and which are skipped, without writing any."""
     source = Tables(spark, data_dir)
-    built = documents.weather_documents(_session_units(source), session_headers(source), source["session_weather"])
-    return built.select(*UNIT, "status")
+    counted = _described_counts(source, source["session_weather"], "records")
+    return counted.select(*UNIT, documents.nonempty_gate(F.col("records"), "no_weather").alias("status"))
 
 
 def document_sink(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:

@@ -44,14 +44,24 @@ def _visit(rows: DataFrame, root: str, step: _Step, schema: str) -> DataFrame:
 
 
 def read_buckets(spark: SparkSession, root: str) -> DataFrame:
-    """The objects under ``root`` as rows of the ``lake_objects`` table.
+    """All objects under ``root`` as rows of the ``lake_objects`` table."""
+    return read_objects(list_buckets(spark, root), root)
+
+
+def read_objects(keys: DataFrame, root: str) -> DataFrame:
+    """Add to each row the ``content`` of the object with its ``series_id`` and ``object_key``."""
+    return _visit(keys, root, _read_object, f"{keys.schema.toNullable().toDDL()}, content STRING")
+
+
+def list_buckets(spark: SparkSession, root: str) -> DataFrame:
+    """The ``series_id``, ``object_key`` and ``modified_at`` of the objects under ``root``, none of which is opened.
 
     Folders are listed a level at a time and dealt out again after each, so even one very large bucket
     is shared by all tasks. An absent root holds no objects; any other storage error fails the job.
     """
-    schema, tasks = SCHEMAS["lake_objects"], spark.sparkContext.defaultParallelism
     if not files.exists(spark, root):
-        return no_rows(spark, schema)
+        return no_rows(spark, SCHEMAS["lake_objects"]).drop("content")
+    tasks = spark.sparkContext.defaultParallelism
     entries = spark.range(1, numPartitions=1).select(F.lit("").alias("path"), F.lit(False).alias("is_file"))
     for depth in range(1, _LISTING_DEPTH + 1):
         expand = partial(_expand, recursive=depth == _LISTING_DEPTH)
@@ -59,7 +69,10 @@ def read_buckets(spark: SparkSession, root: str) -> DataFrame:
         if depth == 1:
             entries = entries.where(~F.col("is_file") & F.col("path").rlike(_BUCKET))
         entries = entries.repartition(tasks, "path")
-    return _visit(entries.where("is_file"), root, _read_object, schema)
+    parts = F.split("path", "/", 3)
+    return entries.where("is_file").select(
+        F.get(parts, 1).try_cast("bigint").alias("series_id"), F.get(parts, 2).alias("object_key"), "modified_at"
+    )
 
 
 def _expand(store: fs.FileSystem, root: str, entry: Row, recursive: bool) -> Iterator[Row]:
@@ -72,11 +85,10 @@ def _expand(store: fs.FileSystem, root: str, entry: Row, recursive: bool) -> Ite
         yield {"path": child.path.removeprefix(root), "is_file": child.is_file, "modified_at": modified_at}
 
 
-def _read_object(store: fs.FileSystem, root: str, entry: Row) -> Iterator[Row]:
-    _, bucket, key = entry["path"].split("/", 2)
+def _read_object(store: fs.FileSystem, root: str, row: Row) -> Iterator[Row]:
     # An upload that was cut short can end in the middle of a character.
-    content = _read(store, root + entry["path"]).decode("utf-8", errors="replace")
-    yield {"series_id": int(bucket), "object_key": key, "modified_at": entry["modified_at"], "content": content}
+    content = _read(store, f"{root}/{row['series_id']}/{row['object_key']}").decode("utf-8", errors="replace")
+    yield {**row, "content": content}
 
 
 def publish_objects(objects: DataFrame, root: str) -> DataFrame:

@@ -12,16 +12,16 @@ import time
 from collections.abc import Iterable, Iterator
 from datetime import UTC, datetime
 from functools import partial
-from itertools import count
 from typing import Any
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from racelake.operators.pages import HTTP_OK, HTTP_TOO_MANY_REQUESTS
 from racelake.runtime import Row, flat_map_rows
+from racelake.sources.commits import Commits
 from racelake.sources.datasets import ENDPOINTS, PAGE_SIZE, Endpoint, resource_url
-from racelake.sources.tables import UNIT_SCHEMA
+from racelake.sources.tables import UNIT_SCHEMA, no_rows
 from racelake.sources.transports import FetchOptions, Reply, Sender, Transport
 
 MORE = "more"
@@ -48,7 +48,7 @@ def plan_downloads(targets: DataFrame, endpoint: Endpoint) -> DataFrame:
 
 
 def fetch_pages(downloads: DataFrame, transport: Transport, path: str, options: FetchOptions) -> DataFrame:
-    """Page through ``downloads``, save one row per request to the new table ``path`` and return it.
+    """Page through ``downloads``, add one row per request to the table ``path`` and return those rows.
 
     A download goes on while the ``outcome`` is 'more' and ends with 'done', 'stalled', 'failed',
     'rate_limited' or 'no_answer'. Failures are rows and are never retried here. The rows are saved
@@ -56,17 +56,23 @@ def fetch_pages(downloads: DataFrame, transport: Transport, path: str, options:
     """
     routed = transport.route(downloads.withColumn("url", resource_url(options.base_url)))
     task = partial(_fetch_all, send=transport.sender(), options=options)
-    flat_map_rows(routed, task, FETCHED_SCHEMA).write.parquet(path)
-    return downloads.sparkSession.read.schema(FETCHED_SCHEMA).parquet(path)
+    commits = Commits(downloads.sparkSession, path)
+    commits.add(flat_map_rows(routed, task, FETCHED_SCHEMA).write.parquet)
+    return downloads.sparkSession.read.schema(FETCHED_SCHEMA).parquet(commits.latest())
+
+
+def fetched_pages(spark: SparkSession, path: str) -> DataFrame:
+    """The rows of every ``fetch_pages`` into ``path``."""
+    folders = Commits(spark, path).folders()
+    return spark.read.schema(FETCHED_SCHEMA).parquet(*folders) if folders else no_rows(spark, FETCHED_SCHEMA)
 
 
 def _fetch_all(downloads: Iterable[Row], send: Sender, options: FetchOptions) -> Iterator[Row]:
-    requests_sent = count()
     for download in downloads:
         offset, outcome, step = download["start_offset"], MORE, 0
         while outcome == MORE:
-            if next(requests_sent) and options.pause_s:
-                time.sleep(options.pause_s)
+            # Also before a task's first request, which may closely follow the last one of the task before it.
+            time.sleep(options.pause_s)
             reply = _ask(send, download, offset, options)
             outcome, next_offset = assess_reply(reply, offset, download["dataset"] in _NEED_RACE)
             step += 1

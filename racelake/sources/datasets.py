@@ -13,7 +13,8 @@ from pyspark.sql import functions as F
 
 from racelake.keys import RACE, SEASON
 
-# An address without the placeholder is that of a single series.
+# An address names a series by its id or its slug. One with neither placeholder is that of a single series.
+SLUG = "{slug}"
 DEFAULT_BASE_URL = "https://api.timing.example/{series_id}"
 PAGE_SIZE = 100
 
@@ -86,9 +87,11 @@ def race_children(races: Column, endpoint: Endpoint) -> Column:
 
 
 def resource_url(base_url: str = DEFAULT_BASE_URL) -> Column:
-    """The address of a download, from ``dataset``, ``series_id``, ``season`` and ``round``."""
+    """The address of a download, from ``dataset``, ``series_id`` or ``slug``, ``season`` and ``round``."""
     resource = F.coalesce(*(F.when(F.col("dataset") == e.dataset, e.resource) for e in ENDPOINTS))
     series = F.replace(F.lit(base_url.rstrip("/")), F.lit("{series_id}"), F.col("series_id").cast("string"))
+    if SLUG in base_url:
+        series = F.replace(series, F.lit(SLUG), F.col("slug"))
     return F.concat_ws("/", series, "season", "round", resource, F.lit(""))
 
 

@@ -50,6 +50,7 @@ def create_marker(spark: SparkSession, path: str) -> None:
 
 def move(spark: SparkSession, source: str, target: str) -> None:
     """Rename ``source`` to the unused name ``target``."""
-    file_system, location = locate(spark, source)
-    if not file_system.rename(location, locate(spark, target)[1]):
+    (file_system, location), (_, destination) = locate(spark, source), locate(spark, target)
+    file_system.mkdirs(destination.getParent())
+    if not file_system.rename(location, destination):
         raise OSError(f"Could not move {source} to {target}")

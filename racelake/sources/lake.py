@@ -24,6 +24,8 @@ from racelake.sources.datasets import CALENDAR, DATASETS
 from racelake.sources.keyed_table import KeyedTable
 from racelake.sources.tables import UNIT_SCHEMA, no_rows
 
+_ODD_LINE = "odd_line"
+
 
 @prebuilt
 def _line(*key: str) -> Column:
@@ -51,8 +53,12 @@ class DocumentStore:
         ``document`` is decoded with the DDL ``fields``, or left as text if there are none. Content
         that was kept although it is no JSON object decodes to null.
         """
-        document = "STRING" if fields is None else f"STRUCT<{fields}>"
-        return self._lines(f"document {document}", units).select(*self.key, "part", "document")
+        if fields is None:
+            return self._lines("document STRING", units).select(*self.key, "part", "document")
+        # The reader gives up on a whole array for one odd element; such lines are cast element by element.
+        by_element = F.try_variant_get(F.try_parse_json(_ODD_LINE), "$.document", f"STRUCT<{fields}>")
+        lines = self._lines(f"document STRUCT<{fields}>, {_ODD_LINE} STRING", units)
+        return lines.select(*self.key, "part", F.coalesce(by_element, "document").alias("document"))
 
     def put_pages(self, units: DataFrame) -> None:
         """Land each unit's raw response ``bodies``, replacing whatever the unit had."""
@@ -84,13 +90,9 @@ class DocumentStore:
     def _lines(self, fields: str, units: DataFrame | None = None) -> DataFrame:
         """Open only the folders that hold wanted documents, so a small run never rereads a large lake."""
         schema = f"{self._key_schema}, part INT, {fields}, batch STRING"
-        reader = self.spark.read.schema(schema).option("basePath", self._documents)
-        commits, batches = self._index.commits.folders(), self._batch_folders()
-        if len(commits) == len(batches) == 1:
-            lines = reader.json(batches)
-            return lines if units is None else lines.join(units, self.key, "left_semi")
+        reader = self.spark.read.schema(schema).options(basePath=self._documents, columnNameOfCorruptRecord=_ODD_LINE)
         entries = self._index.read() if units is None else self._index.read().join(units, self.key, "left_semi")
-        folders = self._folders_of(entries) if commits else []
+        folders = self._folders_of(entries)
         if not folders:
             return no_rows(self.spark, schema)
         return reader.json(folders).join(entries, [*self.key, "batch"], "left_semi")

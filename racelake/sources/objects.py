@@ -6,6 +6,7 @@
 
 from __future__ import annotations
 
+import re
 from collections.abc import Callable, Mapping
 from dataclasses import dataclass
 
@@ -15,7 +16,7 @@ from pyspark.sql import functions as F
 from racelake.functions.arrays import count_of
 from racelake.functions.json_text import decode_json
 from racelake.functions.parsing import canonical_int
-from racelake.functions.reuse import bind, once
+from racelake.functions.reuse import bind, once, prebuilt
 from racelake.sources.datasets import (
     CALENDAR,
     COUNTED,
@@ -33,6 +34,39 @@ from racelake.sources.datasets import (
 _DOCUMENT_KEY = (
     rf"\Abronze/(?:calendar/[0-9]{{4}}/calendar|({'|'.join(UNIT_DATASETS)})/[0-9]{{4}}/[^/]+/\1)\.json\z"
 )
+_KEY_PARTS = {"season": "([0-9]{4})", "circuit_id": "([^/]+)"}
+
+
+@dataclass(frozen=True)
+class KeyLayout:
+    """Where a bucket keeps a unit's objects. Each template has ``{season}`` and ``{circuit_id}`` once."""
+
+    laps: str = "bronze/laps/{season}/{circuit_id}/laps.json"
+    tyres: str = "bronze/tyres/{season}/{circuit_id}/tyres.json"
+    checkpoint: str = "bronze/laps/checkpoints/{circuit_id}/{season}_checkpoint.json"
+
+
+def _template_parts(template: str) -> list[str]:
+    """Fixed text and column names in turn."""
+    parts = re.split(r"\{(season|circuit_id)\}", template)
+    if sorted(parts[1::2]) != sorted(_KEY_PARTS):
+        raise ValueError(f"{template} must hold {{season}} and {{circuit_id}}, each once")
+    return parts
+
+
+def key_for(template: str) -> Column:
+    """The key that a template of a ``KeyLayout`` gives the row's unit."""
+    return F.concat(*(F.col(part) if place % 2 else F.lit(part) for place, part in enumerate(_template_parts(template))))
+
+
+def units_under(objects: DataFrame, template: str) -> DataFrame:
+    """The objects whose whole key fits a template of a ``KeyLayout``, with the unit that it names."""
+    parts = _template_parts(template)
+    pattern = "".join(_KEY_PARTS[part] if place % 2 else rf"\Q{part}\E" for place, part in enumerate(parts))
+    pattern = rf"\A{pattern}\z"
+    named = {name: F.regexp_extract("object_key", pattern, group) for group, name in enumerate(parts[1::2], 1)}
+    matching = objects.where(F.col("object_key").rlike(pattern))
+    return matching.withColumns({**named, "season": named["season"].try_cast("int")})
 
 
 @dataclass(frozen=True)
@@ -102,9 +136,8 @@ def landed_documents(objects: DataFrame, dataset: str | None = None) -> DataFram
     )
 
 
-def bronze_scan(documents: DataFrame) -> DataFrame:
-    """Decode landed documents by dataset, in one pass, and add ``records``, ``declared`` and ``verdict``."""
-
+@prebuilt
+def _counts() -> Column:
     def measured(shape: DocumentShape) -> Column:
         def measure(document: Column) -> Column:
             declared = canonical_int(shape.declared(document)).cast("bigint")
@@ -112,7 +145,11 @@ def bronze_scan(documents: DataFrame) -> DataFrame:
 
         return bind(decode_json(F.col("content"), shape.fields), measure)
 
-    counts = F.coalesce(*(F.when(F.col("dataset") == name, measured(shape)) for name, shape in SHAPES.items()))
+    return F.coalesce(*(F.when(F.col("dataset") == name, measured(shape)) for name, shape in SHAPES.items()))
+
+
+def bronze_scan(documents: DataFrame) -> DataFrame:
+    """Decode landed documents by dataset, in one pass, and add ``records``, ``declared`` and ``verdict``."""
     records, declared = F.col("records"), F.col("declared")
     verdict = (
         F.when(records.isNull(), "unreadable")
@@ -121,5 +158,5 @@ def bronze_scan(documents: DataFrame) -> DataFrame:
         .when(records > declared, "excess")
         .otherwise("ok")
     )
-    scanned = documents.withColumn("counts", once(counts)).select(*documents.columns, "counts.*")
+    scanned = documents.withColumn("counts", once(_counts())).select(*documents.columns, "counts.*")
     return scanned.withColumn("verdict", verdict)

@@ -27,8 +27,8 @@ class PageStore:
         """The saved pages of the seasons or races in ``downloads``, which has only their key columns."""
         return self._table.lookup(downloads)
 
-    def merge(self, responses: DataFrame) -> None:
-        """Save the responses that beat the saved page of their request.
+    def merge(self, responses: DataFrame, downloads: DataFrame | None = None) -> None:
+        """Save the responses that beat the saved page of their request, if given only those of ``downloads``.
 
         Failed, repeated and older responses change nothing, so they may come in any order.
         """
@@ -36,6 +36,8 @@ class PageStore:
         rank = F.struct("attempt", "response_id")
         saved = self.read().select(*key, rank.alias("saved_rank"))
         fresh = current_pages(responses, self._endpoint).join(saved, key, "left")
+        if downloads is not None:
+            fresh = fresh.join(downloads.select(*self._endpoint.download_key).distinct(), self._endpoint.download_key)
         self._table.upsert(fresh.where(F.col("saved_rank").isNull() | (rank > F.col("saved_rank"))))
 
     def clear(self, downloads: DataFrame) -> None:

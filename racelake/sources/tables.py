@@ -2,9 +2,13 @@
 
 from __future__ import annotations
 
+from copy import copy
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from racelake.keys import SEASON
 from racelake.sources import files
 
 UNIT_SCHEMA = "series_id BIGINT, season INT, circuit_id STRING"
@@ -14,12 +18,15 @@ SESSION_SCHEMA = f"{UNIT_SCHEMA}, session_code STRING"
 _RESPONSE = (
     "page_offset INT, attempt INT, fetched_at TIMESTAMP_NTZ, http_status INT, body STRING, error STRING"
 )
+_SEASON_RESPONSES = f"response_id BIGINT, series_id BIGINT, season INT, {_RESPONSE}"
 _RACE_RESPONSES = f"response_id BIGINT, {UNIT_SCHEMA}, round STRING, {_RESPONSE}"
 
 SCHEMAS = {
     "circuits": "circuit_id STRING, circuit_name STRING, locality STRING, country STRING",
     "watchlist": "series_id BIGINT, circuit_id STRING, first_season INT, last_season INT",
-    "calendar_pages": f"response_id BIGINT, series_id BIGINT, season INT, {_RESPONSE}",
+    "series_slugs": "series_id BIGINT, slug STRING",
+    "calendar_pages": _SEASON_RESPONSES,
+    "calendar_polls": _SEASON_RESPONSES,
     "result_pages": _RACE_RESPONSES,
     "pit_stop_pages": _RACE_RESPONSES,
     "lap_pages": _RACE_RESPONSES,
@@ -40,6 +47,7 @@ SCHEMAS = {
         "air_temp DOUBLE, track_temp DOUBLE, humidity DOUBLE, wind_speed DOUBLE, raining BOOLEAN, "
         "note STRING"
     ),
+    "session_files": f"{SESSION_SCHEMA}, kind STRING, content STRING",
 }
 
 
@@ -58,12 +66,28 @@ class Tables:
         self.spark = spark
         self._folder = folder
         self._frames = frames
+        self._ranges: dict[str, list[int | None]] = {}
+
+    def covering(self, units: DataFrame) -> Tables:
+        """The same tables, read only between the first and last series and season of ``units``.
+
+        The bounds go to the scans, so a run over one season skips the files of the others.
+        """
+        narrowed = copy(self)
+        bounds = units.agg(*(F.array(F.min(name), F.max(name)).alias(name) for name in SEASON))
+        narrowed._ranges = bounds.first().asDict()
+        return narrowed
+
+    def _in_range(self, rows: DataFrame) -> DataFrame:
+        for name, bounds in self._ranges.items():
+            rows = rows.where(F.col(name).between(*bounds)) if name in rows.columns else rows
+        return rows
 
     def __getitem__(self, name: str) -> DataFrame:
         """Read a table with its declared schema."""
         if name in self._frames:
-            return self._frames[name]
-        return self.spark.read.schema(SCHEMAS[name]).parquet(self.path(name))
+            return self._in_range(self._frames[name])
+        return self._in_range(self.spark.read.schema(SCHEMAS[name]).parquet(self.path(name)))
 
     def or_empty(self, name: str) -> DataFrame:
         """Read a table that a new installation does not have yet."""
@@ -71,10 +95,13 @@ class Tables:
         return self[name] if found else no_rows(self.spark, SCHEMAS[name])
 
     def as_exported(self, name: str) -> DataFrame:
-        """Read a session export with whichever columns its files have."""
+        """Read a session export with whichever columns its files have.
+
+        That opens every file's footer. To spare it, give the table as a DataFrame with a schema of your own.
+        """
         if name in self._frames:
-            return self._frames[name]
-        return self.spark.read.option("mergeSchema", "true").parquet(self.path(name))
+            return self[name]
+        return self._in_range(self.spark.read.option("mergeSchema", "true").parquet(self.path(name)))
 
     def path(self, name: str) -> str:
         """Where the table lies."""

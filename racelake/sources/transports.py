@@ -28,6 +28,10 @@ class FetchOptions:
     user_agent: str = "racelake/0.1"
     # The service limits the caller, not the download: after a 429 a task sends nothing more.
     stop_on_rate_limit: bool = True
+    # Responses are saved after about this many downloads.
+    group_size: int = 50
+    # A download that was finished this recently is not asked for again.
+    fresh_for_s: float = 6 * 3600.0
 
 
 # A recording needs no pauses, and its 429s end only the download that they answer.
@@ -58,6 +62,10 @@ class Transport(Protocol):
         """The function that tasks call for each request."""
 
 
+def _over_connections(downloads: DataFrame, connections: int) -> DataFrame:
+    return downloads.repartition(connections, "url").sortWithinPartitions("url")
+
+
 @dataclass(frozen=True)
 class HttpTransport:
     """The live service.
@@ -70,8 +78,7 @@ class HttpTransport:
     opener: Callable[..., Any] = urlopen
 
     def route(self, downloads: DataFrame) -> DataFrame:
-        # The least tried go first, so runs that a rate limit cuts short still get through the list.
-        return downloads.repartition(self.connections, "url").sortWithinPartitions("attempt", "url")
+        return _over_connections(downloads, self.connections)
 
     def sender(self) -> Sender:
         return self._get
@@ -90,10 +97,12 @@ class HttpTransport:
 class RecordedTransport:
     """Response logs standing in for the service: each request gets the first answer it ever got.
 
-    The logs are joined to the downloads, so they can be of any size.
+    The logs are joined to the downloads, so they can be of any size. With ``connections``, downloads are
+    laid out and ordered as for the live service; without, they use the whole cluster.
     """
 
-    def __init__(self, logs: Tables, endpoints: Sequence[Endpoint] = ENDPOINTS) -> None:
+    def __init__(self, logs: Tables, endpoints: Sequence[Endpoint] = ENDPOINTS, connections: int | None = None) -> None:
+        self._connections = connections
         self._log = union_all(
             logs[endpoint.table].withColumns(
                 {"dataset": F.lit(endpoint.dataset), "race": F.col("round") if endpoint.children else F.lit("")}
@@ -106,7 +115,8 @@ class RecordedTransport:
         first = first_per_key(self._log, [*key, "page_offset"], "attempt", "response_id")
         answer = F.struct("page_offset", F.struct("http_status", "body", "error", "response_id"))
         recorded = first.groupBy(*key).agg(F.map_from_entries(F.collect_list(answer)).alias("answers"))
-        return downloads.withColumn("race", F.nvl("round", F.lit(""))).join(recorded.hint("merge"), key, "left")
+        answered = downloads.withColumn("race", F.nvl("round", F.lit(""))).join(recorded.hint("merge"), key, "left")
+        return _over_connections(answered, self._connections) if self._connections else answered
 
     def sender(self) -> Sender:
         return _recorded_reply

@@ -1,64 +1,64 @@
-"""Typed Parquet tables that are rebuilt as a whole or a partition at a time."""
+"""Typed tables, as plain Parquet folders, that are rebuilt as a whole or a partition at a time.
+
+New files are written aside and renamed into place once they are complete. What they replace is renamed to
+``<root>/_replaced/`` and kept there, so a table's own folder only ever holds its current rows. A job that dies
+between two renames can simply be run again.
+"""
 
 from __future__ import annotations
 
-from functools import partial
+import uuid
+from collections.abc import Collection
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from racelake.runtime import materialize
 from racelake.sources import files
-from racelake.sources.commits import Commits
-from racelake.sources.tables import no_rows
-
-
-def current_folders(spark: SparkSession, root: str, name: str) -> list[str]:
-    """The Parquet folders that make up the table now: the newest of each partition, or of the whole."""
-    newest = {}
-    for folder in Commits(spark, f"{root}/{name}").folders():
-        for child in files.child_names(spark, folder):
-            if "=" in child:
-                newest[child] = f"{folder}/{child}"
-            elif child.endswith(".parquet"):
-                newest = {"": folder}
-    return sorted(newest.values())
 
 
 def load_table(spark: SparkSession, root: str, name: str, schema: StructType | None = None) -> DataFrame:
-    """Read the table ``<root>/<name>``. A filter on its partition column opens only those folders."""
-    folders = current_folders(spark, root, name)
-    if not folders and schema is None:
-        raise FileNotFoundError(f"No rows have been saved as {root}/{name}")
-    if not folders:
-        return no_rows(spark, schema)
-    reader = spark.read.schema(schema) if schema else spark.read
-    return reader.option("basePath", f"{root}/{name}").parquet(*folders).drop("commit")
+    """Read the table ``<root>/<name>``. A partitioned table without rows has no files, and needs its ``schema``."""
+    return (spark.read.schema(schema) if schema else spark.read).parquet(f"{root}/{name}")
 
 
-def save_table(rows: DataFrame, root: str, name: str, partition_by: str | None = None) -> DataFrame:
-    """Save ``rows`` as the table ``<root>/<name>`` and return the table as stored.
+def save_table(
+    rows: DataFrame,
+    root: str,
+    name: str,
+    partition_by: str | None = None,
+    covering: DataFrame | Collection[object] | None = None,
+) -> DataFrame:
+    """Make ``rows`` the table ``<root>/<name>`` and return the table as stored.
 
-    The rows take the place of the partitions they fall in, or of the whole table if it has none, so a
-    run over some seasons leaves the others alone. A rerun writes only the partitions that differ.
+    A run over part of the data gives ``covering``: the values of ``partition_by`` that it speaks for, or its input,
+    which has them. Those partitions are replaced, even by no rows, and the others are left alone. Files whose rows
+    have not changed stay as they are.
     """
-    spark, commits = rows.sparkSession, Commits(rows.sparkSession, f"{root}/{name}")
-    changed: DataFrame | None = rows
-    if commits.folders():
-        changed = _changed_partitions(materialize(rows), load_table(spark, root, name, rows.schema), partition_by)
-    if changed is not None:
-        commits.add(partial(changed.write.parquet, partitionBy=partition_by))
+    spark, run = rows.sparkSession, f"{name}-{uuid.uuid4().hex[:12]}"
+    table, incoming = f"{root}/{name}", f"{root}/_incoming/{run}"
+    (rows.hint("rebalance", partition_by) if partition_by else rows).write.parquet(incoming, partitionBy=partition_by)
+    if not files.exists(spark, table):
+        files.move(spark, incoming, table)
+    else:
+        fresh, stored = (spark.read.schema(rows.schema).parquet(folder) for folder in (incoming, table))
+        if isinstance(covering, DataFrame):
+            covering = [row[0] for row in covering.select(partition_by).distinct().collect()]
+        if covering is not None:
+            stored = stored.where(F.col(partition_by).isin(list(covering)))
+        for part in _changed_parts(fresh, stored, partition_by):
+            for source, target in ((table, f"{root}/_replaced/{run}"), (incoming, table)):
+                if files.exists(spark, source + part):
+                    files.move(spark, source + part, target + part)
+        file_system, leftovers = files.locate(spark, incoming)
+        file_system.delete(leftovers, True)
     return load_table(spark, root, name, rows.schema).select(*rows.columns)
 
 
-def _changed_partitions(rows: DataFrame, stored: DataFrame, partition_by: str | None) -> DataFrame | None:
-    """The ``rows`` of the partitions whose checksum is not that of the stored ones; None if all agree."""
-    key = [partition_by] if partition_by else []
+def _changed_parts(fresh: DataFrame, stored: DataFrame, partition_by: str | None) -> list[str]:
+    """The folders within the table, or '' for all of it, in which the two differ: a handful of seasons at most."""
     # The hash passes over nulls, so where they stand is hashed too.
-    checksum = F.sum(F.xxhash64(*rows.columns, *map(F.isnull, rows.columns)).cast("decimal(38,0)"))
-    # One row per partition folder: a handful of seasons or datasets.
-    differing = rows.groupBy(*key).agg(checksum).subtract(stored.groupBy(*key).agg(checksum)).collect()
-    if not differing:
-        return None
-    return rows.where(F.col(partition_by).isin([row[0] for row in differing])) if partition_by else rows
+    checksum = F.xxhash64(*fresh.columns, *map(F.isnull, fresh.columns)).cast("decimal(28,0)")
+    part = F.concat(F.lit(f"/{partition_by}="), partition_by) if partition_by else F.lit("")
+    signed = fresh.select(part, checksum).union(stored.select(part, -checksum)).toDF("part", "checksum")
+    return [part for part, balance in signed.groupBy("part").sum("checksum").collect() if balance]

@@ -14,6 +14,7 @@ from racelake.keys import CAR, SESSION
 from racelake.operators.documents import ROW_KEY
 from racelake.operators.sessions import car_lap_rows
 from racelake.sources import files
+from racelake.operators.rows import explode_range
 from racelake.sources.keyed_table import KeyedTable
 from racelake.sources.tables import SESSION_SCHEMA, Tables, no_rows
 from racelake.streaming.job import StreamJob, upsert_updates
@@ -71,13 +72,13 @@ class SlicksInRain(StreamJob):
 
     def writer(self, streams: Tables) -> DataStreamWriter:
         start, end, observed = F.col("lap_start_at"), F.col("lap_end_at"), F.col("observed_at")
-        laps = (
+        on_slicks = (
             streams["session_laps"]
             .where(F.col("compound").isin(*DRY_COMPOUNDS) & (F.col("lap_time_us") > 0))
             .withColumn("lap_end_at", start + micros_interval(F.col("lap_time_us")))
-            .withColumn("slice", F.explode(F.sequence(time_slice(start, _LAP_SLICE_S), time_slice(end, _LAP_SLICE_S))))
-            .select(*SESSION, "slice", F.col("row_idx").alias("lap_row_idx"), "driver_number", "compound", start, end)
+            .select(*SESSION, F.col("row_idx").alias("lap_row_idx"), "driver_number", "compound", start, end)
         )
+        laps = explode_range(on_slicks, time_slice(start, _LAP_SLICE_S), time_slice(end, _LAP_SLICE_S), "slice")
         rain = (
             streams["session_weather"]
             .where(F.col("raining") & observed.isNotNull())

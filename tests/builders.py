@@ -106,6 +106,12 @@ def laps_page(*laps: dict, offset: int = 0, limit: int = 100, total: int = 1, **
     return response(body([{"Laps": list(laps)}], total, offset, limit), offset, **columns)
 
 
+def landed(dataset: str, circuit_id: str, content: dict | str, season: int = 2024) -> dict:
+    text = content if isinstance(content, str) else json.dumps(content, indent=2)
+    key = f"bronze/{dataset}/{season}/{circuit_id}/{dataset}.json"
+    return {"series_id": 1, "object_key": key, "modified_at": START, "content": text}
+
+
 def session(**columns: object) -> dict:
     return {**SESSION, "grand_prix": "Vale", **columns}
 

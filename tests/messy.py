@@ -188,7 +188,8 @@ class MessyTables:
                     "lap_start_at": self.odd(start + timedelta(seconds=90 * n), None),
                     "lap_time_us": self.odd(self.random.randint(176, 183) * 500_000, 0, None, 1_000_000_001),
                     "pit_in_us": self.odd(None, 1),
-                    "track_status": self.odd("1", "4", None, chance=0.05),
+                    "pit_out_us": 1 if (car, n) == ("3", 6) else None,
+                    "track_status": self.odd("6" if n == 1 else "1", "4", None, chance=0.05),
                 }
                 self.add("session_laps", {**session, "row_idx": next(row_numbers), **lap})
         for _ in range(self.odd(9, 0, 1)):

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import json
 from dataclasses import replace
+from functools import partial
 from io import BytesIO
 from itertools import pairwise
 from urllib.error import HTTPError
@@ -19,11 +20,12 @@ from racelake.plans.sql import sql_statements
 from racelake.sources import connector
 from racelake.sources.datasets import LAPS
 from racelake.sources.transports import FetchOptions, HttpTransport, Reply
-from tests.builders import body, calendar, frame, rows_of, units
+from tests.builders import body, calendar, frame, rows_of, units, write_tables
 from tests.compare import run_sql
 
 BASE = "https://service.invalid/one-series"
-OPTIONS = FetchOptions(BASE, page_size=2, timeout_s=7, pause_s=0, user_agent="tests")
+OPTIONS = FetchOptions(BASE, page_size=2, timeout_s=7, pause_s=0, user_agent="tests", fresh_for_s=0)
+LOST_EXECUTOR = "the task dies while it waits for this answer"
 
 
 def service(answers, user_agent=OPTIONS.user_agent):
@@ -34,6 +36,8 @@ def service(answers, user_agent=OPTIONS.user_agent):
         if (timeout, request.get_header("User-agent")) != (7, user_agent) or request.full_url not in by_url:
             raise TimeoutError("timed out")
         answer = by_url[request.full_url]
+        if answer == LOST_EXECUTOR:
+            raise KeyboardInterrupt
         if isinstance(answer, int):
             raise HTTPError(request.full_url, answer, "refused", {}, BytesIO(b"slow down"))
         return addinfourl(BytesIO(json.dumps(answer).encode()), {}, request.full_url, 200)
@@ -83,7 +87,7 @@ def test_the_fetch_command_saves_what_it_got_before_it_gives_up(spark, tmp_path,
     monkeypatch.setattr(cli, "HttpTransport", lambda connections: transport)
     frame(spark, "watchlist", [{"series_id": 1, "circuit_id": "vale"}]).write.parquet(f"{tmp_path}/watchlist.parquet")
     options = f"--url {BASE} --page-size 2 --timeout 7 --pause 0 --first-season 2024 --datasets laps".split()
-    with pytest.raises(SystemExit, match="--first-season 2024"):
+    with pytest.raises(SystemExit, match="Progress is saved"):
         cli.main(["fetch", "--data", str(tmp_path), "--lake", f"{tmp_path}/lake", *options], spark)
     assert rows_of(Tables(spark, str(tmp_path))["lap_pages"], "page_offset", "http_status") == [(0, 200), (2, 429)]
 
@@ -109,10 +113,52 @@ def test_the_connector_and_the_page_operators_read_the_same_cursor(spark, messy_
 
 def test_a_dry_run_makes_the_same_requests_as_a_replay_of_its_downloads(spark, sample_dir):
     columns = ("dataset", "series_id", "season", "round", "step", "page_offset", "outcome")
-    made = set(rows_of(fetching.fetch_live_service(spark, sample_dir), *columns))
+    unlimited = replace(fetching.REHEARSAL, stop_on_rate_limit=False)
+    made = set(rows_of(fetching.fetch_live_service(spark, sample_dir, options=unlimited), *columns))
     replay = run_sql(sql_statements()["replay_paged_fetch"], sample_dir).select(columns).to_pylist()
     downloads = {row[:4] for row in made}
     recorded = {request for request in (tuple(row.values()) for row in replay) if request[:4] in downloads}
     assert {dataset for dataset, *_ in recorded} == {"calendar", "results", "pit_stops", "laps"}
     assert recorded <= made
     assert {request[4:] for request in made - recorded} <= {(1, 0, "no_answer")}
+
+
+def test_a_rehearsal_stops_at_its_first_rate_limit(spark, sample_dir):
+    assert fetching.fetch_live_service(spark, sample_dir, connections=1).where("outcome = 'rate_limited'").count() == 1
+
+
+def test_the_query_takes_a_transport_and_names_series_by_their_slugs(spark, tmp_path):
+    data = write_tables(
+        tmp_path,
+        watchlist=[{"series_id": n, "circuit_id": "vale", "first_season": 2024, "last_season": 2024} for n in (1, 2)],
+        series_slugs=[{"series_id": 1, "slug": "one-series"}] * 2 + [{"series_id": 2}],
+    )
+    transport = partial(replace, service({**season_of("vale"), ("1/results", 0): 429}))
+    options = replace(OPTIONS, base_url="https://service.invalid/{slug}")
+    requests = fetching.fetch_live_service(spark, data, transport=transport, options=options, connections=3)
+    assert rows_of(requests, "series_id", "dataset", "outcome") == [(1, "calendar", "done"), (1, "results", "rate_limited")]
+
+
+def test_pages_saved_before_a_task_died_are_not_asked_for_again(spark, tmp_path):
+    circuits, options = "abcdef", replace(OPTIONS, group_size=2, fresh_for_s=600)
+
+    def run(answers, folder):
+        requests = collect_pages(units(spark, *circuits), service(answers), folder, options, endpoints=[LAPS])
+        return rows_of(requests, "dataset", "round")
+
+    def saved_rounds(folder):
+        return [name for _, name in rows_of(Tables(spark, folder)["lap_pages"], "response_id", "round")]
+
+    answers = {**season_of(*circuits), **{(f"{n}/laps", 0): body([{}]) for n in range(1, 7)}}
+    run(answers, f"{tmp_path}/whole")
+    in_turn = saved_rounds(f"{tmp_path}/whole")
+    with pytest.raises(Exception, match="KeyboardInterrupt"):
+        run({**answers, (f"{in_turn[-1]}/laps", 0): LOST_EXECUTOR}, f"{tmp_path}/cut")
+    saved = saved_rounds(f"{tmp_path}/cut")
+    assert saved and run(answers, f"{tmp_path}/cut") == [("laps", name) for name in sorted(in_turn[len(saved) :])]
+
+
+def test_a_replay_can_be_repeated_into_one_folder(spark, tmp_path):
+    data = write_tables(tmp_path / "data", calendar_pages=[calendar("vale")])
+    for _ in range(2):
+        assert rows_of(fetching.replay_paged_fetch(spark, data, f"{tmp_path}/out"), "outcome") == [("done",)]

@@ -8,6 +8,7 @@ from racelake import Lake, Tables, load_table
 from racelake.jobs import ingest, resume
 from racelake.jobs.typed_tables import build_record_table, quarantine_responses
 from racelake.operators import records
+from racelake.plans import typed_tables
 from racelake.sources.datasets import DATASETS
 from racelake.sources.lake import DocumentStore
 from tests.builders import (
@@ -27,8 +28,11 @@ from tests.builders import (
     tables,
     units,
     weather_row,
+    write_tables,
 )
 
+DETAIL_COLUMNS = ("blocked_by", "page_offset", "reason", "http_status", "error", "lap_numbers")
+
 
 def one_race(spark, mark, **replaced):
     """Sources from which all six datasets of one unit can land, each with ``mark`` somewhere in it."""
@@ -73,6 +77,8 @@ def test_a_failing_dataset_stops_no_other(spark, tmp_path):
         ("results", "written", 1),
         ("weather", "job_failed", None),
     ]
+    [(reason, error), landed] = rows_of(load_table(spark, str(tmp_path), "ingest_report"), "reason", "error")
+    assert (reason, landed) == ("job_failed", (None, None)) and "session_weather" in error
     with pytest.raises(ValueError):
         ingest.ingest_datasets(["telemetry"], units(spark, "vale"), whole, str(tmp_path))
 
@@ -159,7 +165,7 @@ def test_typed_tables_quarantine_keyless_records_and_can_be_rebuilt(spark, tmp_p
             frame(spark, "lap_pages", [page]), records.TIMING, ["time_ms"], str(tmp_path), "timings"
         )
     assert rows_of(table, "driver_id", "lap", "time_ms") == [("ana", 1, 60_000)]
-    assert len(list(tmp_path.glob("timings/*/season=2024"))) == 1
+    assert len(list(tmp_path.glob("timings/season=2024/*.parquet"))) == 1
     quarantine = load_table(spark, str(tmp_path), "timings_quarantine")
     assert rows_of(quarantine, "response_id", "driver_id", "lap", "lap_text") == [
         (page["response_id"], "ana", None, "L2"),
@@ -172,3 +178,54 @@ def test_unusable_responses_are_quarantined_with_their_bodies(spark, tmp_path):
     quarantine_responses(tables(spark, lap_pages=[laps_page(lap(1)), refusal, refusal]), str(tmp_path))
     quarantine = load_table(spark, str(tmp_path), "quarantined_responses")
     assert rows_of(quarantine, "dataset", "outcome", "body") == [("laps", "rate_limited", refusal["body"])]
+
+
+def test_a_rerun_forgets_the_rows_and_rejects_that_an_amended_page_withdrew(spark, tmp_path):
+    pages = [results_page(result("ana"), result(None)), results_page(result("bo"), result(None), season=2023)]
+    typed_tables.race_results_table(spark, write_tables(tmp_path / "then", result_pages=pages), f"{tmp_path}/rerun")
+    amended = write_tables(tmp_path / "now", result_pages=[*pages, results_page(attempt=2)])
+    for folder in (f"{tmp_path}/rerun", f"{tmp_path}/fresh"):
+        assert rows_of(typed_tables.race_results_table(spark, amended, folder), "driver_id") == [("bo",)]
+        for name in ("race_results", "race_results_quarantine"):
+            assert rows_of(spark.read.parquet(f"{folder}/{name}"), "season") == [(2023,)]
+
+
+def test_the_saved_report_says_why_each_unit_failed_until_it_lands(spark, tmp_path):
+    circuits = ("limited", "slow", "cut", "stuck", "unasked", "short", "long", "unmeasured")
+    first = laps_page(lap(1, "a"), limit=1, total=2)
+    # The cut body is made up for this test.
+    lap_pages = [
+        first,
+        response(None, 1, http_status=500),
+        response(None, 1, http_status=429, attempt=2),
+        response(None, round="2", http_status=None, error="timed out"),
+        response(first["body"][:-1], round="3"),
+        laps_page(lap(1), limit=0, round="4"),
+        laps_page(lap(2), lap(9), round="6"),
+        laps_page(*(lap(n) for n in (10, 1, 2, 3, "009", 0)), round="7"),
+    ]
+
+    def run():
+        source = tables(
+            spark,
+            calendar_pages=[calendar(*circuits)],
+            result_pages=[results_page(result("a", laps=3), round=name) for name in "1234567"],
+            lap_pages=lap_pages,
+        )
+        ingest.ingest_datasets(["laps"], units(spark, *circuits, "not raced"), source, str(tmp_path))
+        saved = load_table(spark, str(tmp_path), "ingest_report")
+        return {name: tuple(details) for name, *details in saved.select("circuit_id", *DETAIL_COLUMNS).collect()}
+
+    assert run() == {
+        "limited": ("laps", 1, "rate_limited", 429, None, None),
+        "slow": ("laps", 0, "transport_error", None, "timed out", None),
+        "cut": ("laps", 0, "malformed", 200, None, None),
+        "stuck": ("laps", 0, "stalled", None, None, None),
+        "unasked": ("laps", 0, "never_fetched", None, None, None),
+        "short": (None, None, "missing_laps", None, None, "1,3"),
+        "long": (None, None, "count_mismatch", None, None, "0,9,10"),
+        "unmeasured": ("results", 0, "never_fetched", None, None, None),
+        "not raced": (None, None, "no_round", None, None, None),
+    }
+    lap_pages.append(laps_page(lap(2), lap(3), offset=1, limit=1, total=2, attempt=3))
+    assert set(run()["limited"]) == {None}

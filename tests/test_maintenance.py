@@ -6,15 +6,14 @@ import pytest
 from pyarrow import fs
 
 from racelake import Lake
-from racelake.jobs import maintenance, publish
-from racelake.operators.calendars import season_calendars
-from racelake.sources import buckets
+from racelake.jobs import ingest, maintenance, publish
+from racelake.sources import buckets, objects
 from tests.builders import (
-    START,
     body,
     calendar,
     files_under,
     frame,
+    landed,
     lap_row,
     response,
     result,
@@ -29,12 +28,6 @@ from tests.builders import (
 CUT = '{\n  "name": "São \\"Vale\\u00e9'
 
 
-def landed(dataset, circuit_id, content):
-    text = content if isinstance(content, str) else json.dumps(content, indent=2)
-    key = f"bronze/{dataset}/2024/{circuit_id}/{dataset}.json"
-    return {"series_id": 1, "object_key": key, "modified_at": START, "content": text}
-
-
 def texts(spark, root, dataset):
     return dict(rows_of(Lake(spark, str(root))[dataset].read(), "circuit_id", "document"))
 
@@ -122,10 +115,28 @@ def test_an_upload_that_dies_midway_leaves_the_old_object(tmp_path, monkeypatch)
     assert (tmp_path / "laps.json").read_bytes() == b'{"v":1}'
 
 
-def test_a_download_of_several_pages_is_published_as_one_object(spark, tmp_path):
-    pages = [body([{"round": str(n)}], total=2, offset=n, limit=1) for n in range(2)]
-    bodies = frame(spark, "calendar_pages", [response(page, n) for n, page in enumerate(pages)])
-    lake = Lake(spark, str(tmp_path))
-    lake["calendar"].put_pages(season_calendars(bodies))
-    [(key, content)] = rows_of(publish.lake_objects(lake, "calendar"), "object_key", "content")
-    assert (key, json.loads(content)) == ("bronze/calendar/2024/calendar.json", {**pages[0], "more_pages": pages[1:]})
+def test_downloads_of_several_pages_keep_every_record_through_publishing_and_migration(spark, tmp_path):
+    def paged(*pages):
+        return [response(body(races, total=3, offset=2 * n, limit=2, notice="Olá"), 2 * n) for n, races in enumerate(pages)]
+
+    races = [{"round": str(n), "Circuit": {"circuitId": name}} for n, name in enumerate(("vale", "dune", "moor"), 1)]
+    results, stops = [result(name) for name in "abc"], [{"stop": n, "duration": 23.41} for n in range(3)]
+    stop_pages = paged([{"raceName": "Vale", "PitStops": stops[:2]}], [{"PitStops": stops[2:]}])
+    source = tables(
+        spark,
+        calendar_pages=paged(races[:2], races[2:]),
+        result_pages=paged([{"Results": results[:2]}], [{"Results": results[2:]}]),
+        pit_stop_pages=[{**page, "body": page["body"].replace("23.41", "23.410")} for page in stop_pages],
+    )
+    names = ["calendar", "pit_stops", "results"]
+    ingest.ingest_datasets(names, units(spark, "vale"), source, f"{tmp_path}/lake")
+    publish.publish_lake(Lake(spark, f"{tmp_path}/lake"), f"{tmp_path}/buckets")
+
+    published = buckets.read_buckets(spark, f"{tmp_path}/buckets")
+    scanned = objects.bronze_scan(objects.landed_documents(published))
+    assert rows_of(scanned, "dataset", "records", "verdict") == [(name, 3, "ok") for name in names]
+    moved = maintenance.migrate_objects(published, f"{tmp_path}/copy")
+    assert rows_of(moved, "dataset", "records") == [(name, 3) for name in names]
+    text = (tmp_path / "buckets/1/bronze/pit_stops/2024/vale/pit_stops.json").read_text(encoding="utf-8")
+    assert json.loads(text) == body([{"raceName": "Vale", "PitStops": stops}], total=3, limit=3, notice="Olá")
+    assert text.count("23.410") == 3

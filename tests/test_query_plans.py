@@ -4,14 +4,18 @@ from __future__ import annotations
 
 import re
 
+import pytest
 from pyspark.sql import functions as F
 
 from racelake import Tables
+from racelake.jobs import ingest
 from racelake.keys import ENTRANT, RACE
 from racelake.operators.records import settled_results, settled_timings
 from racelake.operators.rows import CROWDED_ROWS, first_within_groups, shuffle_join
-from racelake.plans import fetching, lake_upkeep, lap_records, race_reports, session_reports
-from tests.compare import physical_plan
+from racelake.operators.worklist import watched_units
+from racelake.plans import fetching, lake_upkeep, lap_records, race_reports, session_reports, session_stages
+from racelake.runtime import materialize
+from tests.compare import UNSCALABLE, physical_plan
 
 TOP_K_SHUFFLE = re.compile(r"Exchange .*\n.*WindowGroupLimit .* Partial")
 
@@ -91,3 +95,80 @@ def test_a_crowded_group_is_thinned_out_before_it_is_moved(spark):
     assert sorted(latest.collect()) == expected
     plan = plan_as_run(latest)
     assert TOP_K_SHUFFLE.search(plan) and "EmptyRelation" not in plan
+
+
+@pytest.fixture
+def stock_session(spark):
+    """Without the recommended skew setting, and as if every table were too large to broadcast."""
+    session = spark.newSession()
+    session.conf.set("spark.sql.adaptive.forceOptimizeSkewedJoin", "false")
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    return session
+
+
+def steps_into_first_shuffles(plan, table):
+    """For each scan of ``table``, the step whose rows are the first to be shuffled."""
+    lines = [(len(line) - len(line.lstrip(" :+-")), line.lstrip(" :+-")) for line in plan.splitlines()]
+    for place, (depth, below) in enumerate(lines):
+        if below.startswith("FileScan") and f"{table}.parquet" in below:
+            for outer, step in reversed(lines[:place]):
+                if outer < depth and step.startswith("Exchange"):
+                    yield below
+                    break
+                if outer < depth:
+                    depth, below = outer, step
+
+
+def drops_copies(step):
+    return bool(re.search(r"WindowGroupLimit .* Partial|partial_collect_set|HashAggregate\(keys=.*row_idx", step))
+
+
+@pytest.mark.parametrize(
+    ("job", "tables"),
+    [
+        (ingest.ingest_calendar, ["calendar_pages"]),
+        (ingest.ingest_results, ["calendar_pages", "result_pages"]),
+        (ingest.ingest_pit_stops, ["calendar_pages", "pit_stop_pages"]),
+        (ingest.ingest_laps, ["calendar_pages", "result_pages", "lap_pages"]),
+        (ingest.ingest_weather, ["session_weather"]),
+        (ingest.ingest_tyres, ["session_laps"]),
+    ],
+)
+def test_jobs_drop_copies_before_any_shuffle_and_read_only_their_seasons(
+    stock_session, sample_dir, tmp_path, monkeypatch, job, tables
+):
+    plans = []
+    monkeypatch.setattr(ingest, "materialize", lambda rows: plans.append(physical_plan(rows)) or materialize(rows))
+    stock_session.conf.set("spark.sql.maxMetadataStringLength", "5000")
+    source = Tables(stock_session, sample_dir)
+    job(watched_units(source["watchlist"], 2024, 2024), source, str(tmp_path))
+
+    plan = "\n".join(plans)
+    assert [step for step in UNSCALABLE if step in plan] == []
+    for table in tables:
+        steps = list(steps_into_first_shuffles(plan, table))
+        assert steps and all(map(drops_copies, steps))
+        pushed = re.findall(rf"{table}\.parquet.*PushedFilters: (.*)", plan)
+        assert all("GreaterThanOrEqual(season,2024), LessThanOrEqual(season,2024)" in filters for filters in pushed)
+
+
+@pytest.mark.parametrize(
+    ("query", "table"),
+    [
+        (session_stages.session_laps_scan, "session_laps"),
+        (session_stages.record_counts, "session_weather"),
+        (session_stages.preview_records, "session_laps"),
+        (session_stages.attach_header, "session_laps"),
+        (session_stages.nonempty_gate, "session_weather"),
+        (lake_upkeep.landed_lap_drift, "lap_pages"),
+    ],
+)
+def test_scans_counts_and_previews_gather_no_session_and_no_copies(stock_session, sample_dir, query, table):
+    plan = physical_plan(query(stock_session, sample_dir))
+    steps = list(steps_into_first_shuffles(plan, table))
+    assert steps and all(map(drops_copies, steps)) and "collect_" not in plan
+
+
+def test_standings_decode_once_and_reuse_one_partitioning(stock_session, sample_dir):
+    plan = physical_plan(race_reports.driver_standings(stock_session, sample_dir))
+    assert (plan.count("FileScan"), shuffles(plan)) == (1, 3)

@@ -1,6 +1,7 @@
 from __future__ import annotations
 
 import json
+import shutil
 from functools import partial
 from pathlib import Path
 from types import SimpleNamespace
@@ -14,6 +15,7 @@ from racelake.sources import files
 from racelake.sources.buckets import read_buckets
 from racelake.sources.keyed_table import KeyedTable
 from racelake.sources.objects import bronze_scan, landed_documents, with_standard_keys
+from racelake.sources.scratch import Scratch
 from racelake.sources.tables import UNIT_SCHEMA
 from racelake.sources.warehouse import load_table, save_table
 from tests.builders import UNIT, files_under, frame, rows_of, units
@@ -107,23 +109,59 @@ def test_a_write_that_dies_before_its_commit_is_never_seen(spark, tmp_path, monk
     assert rows_of(store.read(), "circuit_id", "document") == [("vale", '{"v":2}')]
 
 
-def test_saving_a_table_again_replaces_only_the_partitions_written(spark, tmp_path):
-    save_table(pairs(spark, ("a", 2023), ("b", 2024)), str(tmp_path), "table", "v")
-    stored = save_table(pairs(spark, ("c", 2024)), str(tmp_path), "table", "v")
-    assert rows_of(stored, "k", "v") == [("a", 2023), ("c", 2024)]
+def test_an_uncommitted_batch_stays_hidden_after_an_empty_one_has_expired(spark, tmp_path, monkeypatch):
+    store = Lake(spark, str(tmp_path))["weather"]
+    store.put_documents(documents(spark))
+    [expired] = store.superseded_folders()
+    shutil.rmtree(expired)
+    with monkeypatch.context() as patch, pytest.raises(OSError):
+        patch.setattr(files, "create_marker", crash)
+        store.put_documents(documents(spark, vale='{"v":1}'))
+    assert store.read().isEmpty()
 
-    before = files_under(tmp_path)
-    save_table(pairs(spark, ("c", 2024), ("a", 2023)), str(tmp_path), "table", "v")
+
+def test_saving_a_table_again_replaces_only_the_partitions_covered(spark, tmp_path):
+    def save(*rows, covering=None):
+        stored = rows_of(save_table(pairs(spark, *rows), str(tmp_path), "table", "v", covering), "k", "v")
+        assert rows_of(spark.read.parquet(f"{tmp_path}/table"), "k", "v") == stored
+        return stored
+
+    save(("a", 2023), ("b", 2024))
+    assert save(("c", 2024), covering=[2024]) == [("a", 2023), ("c", 2024)]
+
+    before, earlier_season = files_under(tmp_path), files_under(tmp_path / "table/v=2023")
+    save(("c", 2024), ("a", 2023))
     assert files_under(tmp_path) == before
-    save_table(pairs(spark, ("d", 2024), ("a", 2023)), str(tmp_path), "table", "v")
-    assert len(list(tmp_path.glob("table/*/v=2023"))) == 1
-    assert rows_of(load_table(spark, str(tmp_path), "table"), "k", "v") == [("a", 2023), ("d", 2024)]
+    assert save(("d", 2024), ("a", 2023)) == [("a", 2023), ("d", 2024)]
+    assert save(covering=pairs(spark, ("input", 2024))) == [("a", 2023)]
+    assert files_under(tmp_path / "table/v=2023") == earlier_season
+    assert save(("e", 2025)) == [("e", 2025)]
 
 
 def test_a_table_without_partitions_is_replaced_whole_even_by_no_rows(spark, tmp_path):
     for rows in ([("a", 1), ("b", 2)], [("a", 1)], [("a", 1)], []):
         assert rows_of(save_table(pairs(spark, *rows), str(tmp_path), "table"), "k", "v") == rows
-    assert len(list(tmp_path.glob("table/commit=*"))) == 3
+        assert rows_of(load_table(spark, str(tmp_path), "table"), "k", "v") == rows
+    assert len(list(tmp_path.glob("_replaced/table-*"))) == 2
+
+
+def test_a_table_outlives_a_rebuild_that_dies(spark, tmp_path, monkeypatch):
+    save_table(pairs(spark, ("a", 1)), str(tmp_path), "table", "v")
+    with monkeypatch.context() as patch, pytest.raises(OSError):
+        patch.setattr(files, "move", crash)
+        save_table(pairs(spark, ("b", 1)), str(tmp_path), "table", "v")
+    assert rows_of(load_table(spark, str(tmp_path), "table"), "k") == [("a",)]
+    assert rows_of(save_table(pairs(spark, ("b", 1)), str(tmp_path), "table", "v"), "k") == [("b",)]
+
+
+def test_scratch_tables_are_dropped_one_by_one_and_nothing_else_can_be(spark):
+    scratch = Scratch(spark, "test")
+    first, second = scratch.table(spark.range(3)), scratch.table(spark.range(4))
+    [*_, file] = first.inputFiles()
+    scratch.drop(first)
+    assert not files.exists(spark, file) and second.count() == 4
+    with pytest.raises(KeyError):
+        scratch.drop(spark.read.parquet(*second.inputFiles()))
 
 
 def test_a_folder_of_indented_objects_can_be_scanned(spark, tmp_path):
