@@ -32,6 +32,7 @@ from racelake.llm.packed_rows import (
     by_shard,
     find_rows,
     gathered,
+    in_fixed_order,
     pack,
     row_hashes,
     row_keys,
@@ -329,7 +330,7 @@ class KatzModel:
                     for columns in gathered(some):
                         yield from work(partial(level.look_up, *held.values()), columns)
 
-        return map_batches(rows.repartition("shard", "copy").sortWithinPartitions("shard", "kind"), task, schema)
+        return map_batches(in_fixed_order(rows.repartition("shard", "copy"), "shard", "kind"), task, schema)
 
     def _score(self, corpus: DataFrame, scratch: Scratch) -> DataFrame:
         n, layout = self.order, self._level(self.order).layout

@@ -71,6 +71,15 @@ def by_shard(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int, Iterator[
     return groupby((row for batch in batches for row in batch.to_pylist()), itemgetter("shard"))
 
 
+def in_fixed_order(parcels: DataFrame, *key: str) -> DataFrame:
+    """Sort each partition by ``key`` and then by content.
+
+    Parcels are spread by the hash of their content, so a task that is run again after an executor was lost has to
+    pack exactly the parcels that it packed the first time, whatever order its input arrives in.
+    """
+    return parcels.withColumn("content", F.xxhash64("payload")).sortWithinPartitions(*key, "content")
+
+
 def row_hashes(columns: np.ndarray) -> np.ndarray:
     """A non-negative hash of each row."""
     hashes = np.zeros(columns.shape[1], np.int64)
@@ -136,7 +145,7 @@ class Route:
         """Forward what ``parcels`` made until each is addressed to a single shard."""
         for leg, span in enumerate(self._spans()[:-1], 1):
             spread = parcels.repartition("shard", F.pmod(F.xxhash64("payload"), F.lit(span)))
-            parcels = map_batches(spread.sortWithinPartitions("shard"), partial(self._forward, leg), PARCELS)
+            parcels = map_batches(in_fixed_order(spread, "shard"), partial(self._forward, leg), PARCELS)
         return parcels
 
     def _forward(self, leg: int, batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
