@@ -8,6 +8,8 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from racelake.runtime import materialize
+
 # bitmap_construct_agg takes bit positions below 2 ** 15.
 _BLOCK_BITS = 15
 
@@ -86,16 +88,20 @@ def drop_repeats(rows: DataFrame, group: Sequence[str], column: str, *order: Col
     return rows.withColumn("_repeat", previous.eqNullSafe(F.col(column))).where("NOT _repeat").drop("_repeat")
 
 
-def first_within_groups(rows: DataFrame, group: Sequence[str], column: str, *order: Column | str) -> DataFrame:
+def first_within_groups(
+    rows: DataFrame, group: Sequence[str], column: str, *order: Column | str, counts: DataFrame | None = None
+) -> DataFrame:
     """``first_per_key`` on ``group`` and ``column``, but leaving each group together and in order.
 
     That spares later work on a group a second shuffle. It suits groups with few distinct values of
     ``column``. Such a group is only ever large through repeats, so a count finds the crowded groups
-    and those are thinned out before they are moved.
+    and those are thinned out before they are moved. A caller that already has the ``count`` of the
+    large groups gives it as ``counts``.
     """
     marked = rows.withColumn("_group", F.xxhash64(*group))
-    sizes = marked.groupBy("_group").count().where(F.col("count") > CROWDED_ROWS)
-    crowded = F.broadcast(sizes.orderBy(F.desc("count"), "_group").limit(_MOST_CROWDED))
+    sizes = marked.groupBy("_group").count() if counts is None else counts.withColumn("_group", F.xxhash64(*group))
+    largest = sizes.where(F.col("count") > CROWDED_ROWS).orderBy(F.desc("count"), "_group")
+    crowded = F.broadcast(largest.limit(_MOST_CROWDED))
     thinned = first_per_key(marked.join(crowded, "_group", "left_semi"), [*group, column], column, *order)
     ordinary = marked.join(crowded, "_group", "left_anti")
     return drop_repeats(ordinary.unionByName(thinned).drop("_group"), group, column, *order)
@@ -112,17 +118,17 @@ def number_records(rows: DataFrame, key: Sequence[str]) -> DataFrame:
     blocked = rows.withColumn("_block", F.shiftright("row_idx", _BLOCK_BITS))
     bit = F.col("row_idx").bitwiseAND((1 << _BLOCK_BITS) - 1)
     earlier = Window.partitionBy(*key).orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = (
+    unusual = materialize(
         blocked.groupBy(*block)
-        .agg(F.bitmap_count(F.bitmap_construct_agg(bit)).alias("size"))
-        .select(*block, F.sum("size").over(earlier).alias("_offset"))
-        .where("_offset > 0")
+        .agg(F.bitmap_count(F.bitmap_construct_agg(bit)).alias("size"), F.count("*").alias("count"))
+        .select(*block, "count", F.sum("size").over(earlier).alias("_offset"))
+        .where((F.col("_offset") > 0) | (F.col("count") > CROWDED_ROWS))
     )
     within_block = F.row_number().over(Window.partitionBy(*block).orderBy("row_idx")) - 1
     return (
-        first_within_groups(blocked, block, "row_idx")
+        first_within_groups(blocked, block, "row_idx", counts=unusual)
         .withColumn("record_index", within_block)
-        .join(offsets, block, "left")
+        .join(unusual.drop("count"), block, "left")
         .select(*rows.columns, (F.col("record_index") + F.zeroifnull("_offset")).alias("record_index"))
     )
 

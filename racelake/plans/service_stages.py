@@ -180,10 +180,10 @@ def raw_json_sink(spark: SparkSession, data_dir: str, out_dir: str | None = None
 
 
 def ingest_report(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Ingest the datasets that can be amended, and count the units and records per season and outcome."""
+    """Ingest the datasets that can be amended, and count the units and records per season, status and reason."""
     source = Tables(spark, data_dir)
     names = [endpoint.dataset for endpoint in (CALENDAR, RESULTS, PIT_STOPS)]
     units = worklist.watched_units(source["watchlist"])
     report = ingest.ingest_datasets(names, units, source, output_folder(spark, out_dir, "lake"))
-    outcomes = report.groupBy("dataset", *SEASON, "status")
+    outcomes = report.groupBy("dataset", *SEASON, "status", "reason")
     return outcomes.agg(F.count("*").alias("units"), F.sum("records").alias("records"))

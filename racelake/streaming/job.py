@@ -12,9 +12,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from racelake.runtime import output_folder, run_together
+from racelake.runtime import run_together
 from racelake.sources import files
 from racelake.sources.keyed_table import KeyedTable
+from racelake.sources.scratch import Scratch
 from racelake.sources.tables import SCHEMAS, Tables
 
 # State that never expires belongs on disk and not on the heap, with only its changes uploaded per
@@ -101,7 +102,7 @@ class StreamJob(ABC):
         Every row is dealt at random into one of the ``deliveries``, so they arrive out of order, and
         the job is stopped after each delivery and restarted from its saved state.
         """
-        scratch = output_folder(self.spark, None, "replay")
+        scratch = Scratch(self.spark, "replay").path()
 
         def deal(name: str) -> None:
             dealt = source[name].withColumn("delivery", F.floor(F.rand(seed=0) * deliveries))
