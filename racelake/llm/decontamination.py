@@ -21,7 +21,7 @@ from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from racelake.llm.arrays import SPANS, merge_spans, offsets_of, ranges, run_heads, slices, span_lists
+from racelake.llm.arrays import SPANS, merge_spans, ranges, run_heads, slices, span_lists
 from racelake.llm.frames import doc_id
 from racelake.llm.texts import Columns, Texts, map_batches, per_text, text_bytes
 from racelake.operators.rows import union_all

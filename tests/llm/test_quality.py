@@ -51,5 +51,6 @@ def test_an_empty_table_has_no_scores(spark):
 def test_held_out_accuracy_beats_the_majority(spark, sample_dir):
     labels = queries.table(spark, sample_dir, "labels")
     held_out = queries.quality_scores(spark, sample_dir).where("held_out").join(labels, "doc_id").collect()
-    assert not {row.doc_id for row in held_out} & {r.doc_id for r in queries.training_labels(spark, sample_dir).collect()}
+    learnt_from = {row.doc_id for row in queries.training_labels(spark, sample_dir).collect()}
+    assert learnt_from.isdisjoint(row.doc_id for row in held_out)
     assert np.mean([row.predicted == row.quality for row in held_out]) >= 0.94 > np.mean([r.quality for r in held_out])

@@ -35,7 +35,8 @@ def test_only_oversized_buckets_split(spark):
 def test_a_growing_corpus_only_moves_documents_to_descendants(spark):
     docs = frame(spark, [(i, "x" * 100) for i in range(300)])
     before, after = (
-        dict(assign_shards(rows, 2000).select("doc_id", "shard").collect()) for rows in (docs.where("doc_id < 200"), docs)
+        dict(assign_shards(rows, 2000).select("doc_id", "shard").collect())
+        for rows in (docs.where("doc_id < 200"), docs)
     )
     assert all(f"{after[i]:b}".startswith(f"{shard:b}") for i, shard in before.items())
 
