@@ -89,7 +89,8 @@ def pit_stop_time_loss(race_laps: DataFrame) -> DataFrame:
         .withColumn("next", F.lead(lap).over(Window.partitionBy(*CAR).orderBy("lap_number")))
     )
     clear = (F.col("track_status") == CLEAR_TRACK) & (F.col("next.track_status") == CLEAR_TRACK)
-    stops = pit_laps.where(enters & F.col("next.leaves") & (F.col("next.lap_number") == F.col("lap_number") + 1)).select(
+    comes_back = F.col("next.leaves") & (F.col("next.lap_number") == F.col("lap_number") + 1)
+    stops = pit_laps.where(enters & comes_back).select(
         "circuit_id",
         F.when(clear, "clear").otherwise("not_clear").alias("track"),
         (F.col("lost_us") + F.col("next.lost_us")).alias("loss_us"),

@@ -142,7 +142,7 @@ def _parser() -> argparse.ArgumentParser:
         return subparser
 
     fetch = command("fetch", _fetch, data, lake, work, datasets, any_buckets, aliases)
-    fetch.add_argument("--url", required=True, help="base address of the timing service; may hold {series_id} or {slug}")
+    fetch.add_argument("--url", required=True, help="address of the timing service; may hold {series_id} or {slug}")
     fetch.add_argument("--page-size", type=int, default=FetchOptions.page_size)
     fetch.add_argument("--timeout", type=float, default=FetchOptions.timeout_s, help="seconds to wait for an answer")
     fetch.add_argument("--pause", type=float, default=FetchOptions.pause_s, help="seconds between two requests")

@@ -26,7 +26,7 @@ _FILE_KEY = r"\A([0-9]{4})/([^/]+)/([^/]+)/([^/]+)\.csv\z"
 
 
 def session_files(objects: DataFrame) -> DataFrame:
-    """Rows like those of the ``session_files`` table, from objects named ``<season>/<circuit>/<session>/<kind>.csv``."""
+    """The ``session_files`` table, from objects named ``<season>/<circuit_id>/<session_code>/<kind>.csv``."""
     names = ("season", "circuit_id", "session_code", "kind")
     parts = (F.regexp_extract("object_key", _FILE_KEY, group).alias(name) for group, name in enumerate(names, 1))
     named = objects.where(F.col("object_key").rlike(_FILE_KEY)).select("series_id", *parts, "content")

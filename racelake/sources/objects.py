@@ -56,7 +56,8 @@ def _template_parts(template: str) -> list[str]:
 
 def key_for(template: str) -> Column:
     """The key that a template of a ``KeyLayout`` gives the row's unit."""
-    return F.concat(*(F.col(part) if place % 2 else F.lit(part) for place, part in enumerate(_template_parts(template))))
+    parts = enumerate(_template_parts(template))
+    return F.concat(*(F.col(part) if place % 2 else F.lit(part) for place, part in parts))
 
 
 def units_under(objects: DataFrame, template: str) -> DataFrame:

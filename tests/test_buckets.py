@@ -58,7 +58,8 @@ def race_logs():
 
 
 def test_backfill_resumes_from_checkpoint_objects_and_saves_progress_back(spark, tmp_path):
-    layout = KeyLayout("raw/{season}/{circuit_id}/l.json", "raw/{season}/{circuit_id}/t.json", "wip/{circuit_id}.{season}")
+    folder = "raw/{season}/{circuit_id}"
+    layout = KeyLayout(f"{folder}/l.json", f"{folder}/t.json", "wip/{circuit_id}.{season}")
     untouched = {"raw/2024/done/l.json": "{cut", "raw/2024/done/t.json": "", "raw/2024/resumed/l.json.tmp": "x"}
     saved = {f"wip/{name}.2024": checkpoint("saved") for name in ("resumed", "waiting", "invalid")}
     lay_out(tmp_path / "1", {**untouched, **saved, "wip/unreadable.2024": "{"})
@@ -137,7 +138,8 @@ def test_provider_files_land_with_their_own_columns(spark, tmp_path):
         {"DriverNumber": "True", "LapNumber": 2.5, "Compound": None},
     ]
     assert records("tyres", "laps") == tyres
-    assert records("weather", "weather") == [{"Time": 86462.5, "Date": "2024-03-10T02:30:00", "Wet": True, '"a\\': "1e3"}]
+    reading = {"Time": 86462.5, "Date": "2024-03-10T02:30:00", "Wet": True, '"a\\': "1e3"}
+    assert records("weather", "weather") == [reading]
     assert rows_of(load_table(spark, lake.root, "quarantined_files"), "circuit_id", "kind", "content") == [
         (*key, text) for key, text in exports.items() if key[0] == "moor"
     ]

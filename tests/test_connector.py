@@ -136,7 +136,8 @@ def test_the_query_takes_a_transport_and_names_series_by_their_slugs(spark, tmp_
     transport = partial(replace, service({**season_of("vale"), ("1/results", 0): 429}))
     options = replace(OPTIONS, base_url="https://service.invalid/{slug}")
     requests = fetching.fetch_live_service(spark, data, transport=transport, options=options, connections=3)
-    assert rows_of(requests, "series_id", "dataset", "outcome") == [(1, "calendar", "done"), (1, "results", "rate_limited")]
+    expected = [(1, "calendar", "done"), (1, "results", "rate_limited")]
+    assert rows_of(requests, "series_id", "dataset", "outcome") == expected
 
 
 def test_pages_saved_before_a_task_died_are_not_asked_for_again(spark, tmp_path):

@@ -117,7 +117,7 @@ def test_an_upload_that_dies_midway_leaves_the_old_object(tmp_path, monkeypatch)
 
 def test_downloads_of_several_pages_keep_every_record_through_publishing_and_migration(spark, tmp_path):
     def paged(*pages):
-        return [response(body(races, total=3, offset=2 * n, limit=2, notice="Olá"), 2 * n) for n, races in enumerate(pages)]
+        return [response(body(races, 3, at, limit=2, notice="Olá"), at) for at, races in zip((0, 2), pages)]
 
     races = [{"round": str(n), "Circuit": {"circuitId": name}} for n, name in enumerate(("vale", "dune", "moor"), 1)]
     results, stops = [result(name) for name in "abc"], [{"stop": n, "duration": 23.41} for n in range(3)]

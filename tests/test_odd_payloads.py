@@ -34,7 +34,8 @@ def test_a_bare_number_reads_as_the_digits_that_were_written(spark, tmp_path):
     responses = frame(spark, "lap_pages", pages)
     assert rows_of(records.settled_timings(responses, "time_ms"), "driver_id", "time_ms") == [('a " 1.50,', 59870)]
     assert rows_of(laps.merge_lap_pages(responses), "timings_json") == [(f"[{timing}]",)]
-    assert rows_of(lap_records.merge_lap_pages(spark, write_tables(tmp_path, lap_pages=pages)), "times") == [("59.870",)]
+    merged = lap_records.merge_lap_pages(spark, write_tables(tmp_path, lap_pages=pages))
+    assert rows_of(merged, "times") == [("59.870",)]
 
 
 def test_a_long_body_with_one_late_fraction_is_decoded(spark):
@@ -55,7 +56,8 @@ def test_an_element_that_is_no_object_spoils_only_itself(spark, tmp_path):
 
 def test_text_after_a_good_body_makes_it_malformed(spark):
     responses = [response(page("Results", "[]")["body"] + rest) for rest in ('],"closed":true} junk', '],"x":[{}')]
-    assert rows_of(classify_responses(frame(spark, "result_pages", responses), RESULTS), "outcome") == [("malformed",)] * 2
+    classified = classify_responses(frame(spark, "result_pages", responses), RESULTS)
+    assert rows_of(classified, "outcome") == [("malformed",)] * 2
 
 
 def test_an_export_under_the_providers_column_names_lands(spark):
@@ -64,11 +66,13 @@ def test_an_export_under_the_providers_column_names_lands(spark):
     headers = ingest.session_headers(tables(spark, session_meta=[session()]))
     built = documents.tyre_documents(units(spark, "vale"), headers, frame(spark, schema, rows))
     document = json.loads(built.first().document)
-    assert (document["compounds"], document["laps"]) == (["SOFT"], [{"Driver": "ANA", "LapNumber": 1, "Compound": "SOFT"}])
+    assert document["compounds"] == ["SOFT"]
+    assert document["laps"] == [{"Driver": "ANA", "LapNumber": 1, "Compound": "SOFT"}]
 
 
 def test_an_absurd_race_length_needs_no_array_of_that_length(spark):
-    races = spark.createDataFrame([(1, 2024, "1", 999_999_999, [1, 3])], f"{RACE_SCHEMA}, total_laps INT, found ARRAY<INT>")
+    schema = f"{RACE_SCHEMA}, total_laps INT, found ARRAY<INT>"
+    races = spark.createDataFrame([(1, 2024, "1", 999_999_999, [1, 3])], schema)
     assert [row.lap for row in laps.missing_laps(races.withColumn("total_laps", F.lit(70_000))).collect()] == [
         2,
         *range(4, 70_001),
@@ -79,5 +83,5 @@ def test_an_absurd_race_length_needs_no_array_of_that_length(spark):
 def test_the_banded_median_is_exact(spark):
     rng = random.Random(1)
     groups = {size: [rng.randint(-40, 40) / 2 for _ in range(size)] for size in range(1, 30)}
-    rows = spark.createDataFrame([(key, value) for key, values in groups.items() for value in values], "k INT, v DOUBLE")
+    rows = frame(spark, "k INT, v DOUBLE", [{"k": key, "v": value} for key in groups for value in groups[key]])
     assert dict(exact_median(rows, ["k"], "v", 3).collect()) == {key: median(values) for key, values in groups.items()}

@@ -59,6 +59,10 @@ def named(driver_id, family_name, position=None, **fields):
     return {**result(driver_id, position, **fields), "Driver": {"driverId": driver_id, "familyName": family_name}}
 
 
+def tyres_of(car, *compounds):
+    return [{"DriverNumber": car, "Compound": compound} for compound in compounds]
+
+
 def visit(seconds, *races, **columns):
     listed = [{"Circuit": {"circuitId": c}, "round": n, "raceName": name, "date": day} for c, n, name, day in races]
     return response(body(listed, columns.pop("total", 0)), fetched_at=at(seconds), **columns)
@@ -263,7 +267,12 @@ case(
     "grain circuit_id season compound laps fresh_laps tyre_sets lap_share",
     [
         (*grain, *figures)
-        for grain in (("all", None, None), ("circuit", "vale", None), ("circuit_season", "vale", 2024), ("season", None, 2024))
+        for grain in (
+            ("all", None, None),
+            ("circuit", "vale", None),
+            ("circuit_season", "vale", 2024),
+            ("season", None, 2024),
+        )
         for figures in (("OTHER", 1, 0, 0, 0.25), ("SOFT", 3, 1, 2, 0.75))
     ],
     session_laps=[
@@ -319,7 +328,13 @@ case(
 case(
     "session_location_check",
     "season verdict located_circuit_id",
-    [(0, "exact", "vale"), (1, "loose", "vale"), (2, "other_circuit", "dune"), (3, "unknown", None), (4, "mismatch", None)],
+    [
+        (0, "exact", "vale"),
+        (1, "loose", "vale"),
+        (2, "other_circuit", "dune"),
+        (3, "unknown", None),
+        (4, "mismatch", None),
+    ],
     circuits=[{"circuit_id": c, "locality": name} for c, name in (("vale", "São"), ("moor", "Rye"), ("dune", "rye"))],
     session_meta=[session(season=n, event_location=name) for n, name in enumerate(("São", " SÃO", "Rye", None, "Sao"))],
 )
@@ -353,14 +368,23 @@ case(
 case(
     "lake_coverage",
     "dataset season wanted landed unwanted to_backfill",
-    [("laps", 2017, 2, 1, 0, "Vale"), *((d, 2017, 2, 0, 0, "Vale,dune") for d in ("pit_stops", "results")), ("tyres", 2024, 0, 0, 1, "")],
+    [
+        ("laps", 2017, 2, 1, 0, "Vale"),
+        ("pit_stops", 2017, 2, 0, 0, "Vale,dune"),
+        ("results", 2017, 2, 0, 0, "Vale,dune"),
+        ("tyres", 2024, 0, 0, 1, ""),
+    ],
     watchlist=[{"series_id": 1, "circuit_id": c, "first_season": 2017, "last_season": 2017} for c in ("dune", "Vale")],
     lake_objects=[landed("laps", "dune", "", season=2017), landed("tyres", "vale", {})],
 )
 case(
     "page_chain_audit",
     "round chain_pages stray_pages declared_total total_changed records first_page_records verdict",
-    [("1", 2, 1, 3, True, 4, 2, "excess"), ("2", 1, 0, 3, False, 1, 1, "unfinished"), ("3", 1, 0, 2, False, 1, 1, "short")],
+    [
+        ("1", 2, 1, 3, True, 4, 2, "excess"),
+        ("2", 1, 0, 3, False, 1, 1, "unfinished"),
+        ("3", 1, 0, 2, False, 1, 1, "short"),
+    ],
     lap_pages=[
         laps_page(lap(1, "a", "a"), limit=2, total=3),
         laps_page(lap(None, "a", "b"), offset=2, limit=2, total=4),
@@ -401,7 +425,9 @@ case(
     ],
     calendar_pages=[calendar("vale", "dune", "moor")],
     result_pages=[
-        results_page(*(result(d, number=n, grid=g) for d, n, g in zip("abcdefg", [*"123345", None], (1, 6, 2, 0, -1, 3, 4)))),
+        results_page(
+            *(result(d, number=n, grid=g) for d, n, g in zip("abcdefg", [*"123345", None], (1, 6, 2, 0, -1, 3, 4)))
+        ),
         results_page(result("a", number="1"), round="2"),
     ],
     session_laps=[
@@ -426,7 +452,7 @@ case(
     [("clear", 4, 20.5, 110.0), ("not_clear", 1, 5.0, 5.0)],
     session_laps=[
         *(clean(n, time, driver_number=f"out {time}") for n in (2, 3) for time in (89, 91)),
-        *(clean(2, 90, driver_number=car, pit_in_us=1, track_status=status) for car, status in zip("abcdef", [*"11114", None])),
+        *(clean(2, 90, driver_number=car, pit_in_us=1, track_status=s) for car, s in zip("abcdef", [*"11114", None])),
         *(clean(3, 90 + loss, driver_number=car, pit_out_us=1) for car, loss in zip("abcdef", (-1, 20, 21, 400, 5, 7))),
     ],
 )
@@ -467,7 +493,7 @@ case(
         landed("results", "vale", body([{"Results": [result("a", 1), result("a", 2, number="7"), result("b")]}])),
         landed("pit_stops", "vale", body([{"PitStops": [{"driverId": "a", "stop": n} for n in (1, "01", "x")]}])),
         landed("laps", "vale", {"Laps": [lap(1, "a"), lap(2, "a"), {"number": 2, "Timings": [{"driverId": "a"}]}]}),
-        landed("tyres", "vale", {"laps": [{"DriverNumber": "7", "Compound": c} for c in ("soft", "HARD", None)] + [{"Compound": "WET"}]}),
+        landed("tyres", "vale", {"laps": [*tyres_of("7", "soft", "HARD", None), *tyres_of(None, "WET")]}),
         landed("weather", "vale", {"weather": [{"track_temp": t, "raining": t == 30} for t in (20.0, 30, "Infinity")]}),
         landed("results", "dune", body([{"Results": [result("a")]}, {"Results": [result("z")]}])),
         landed("pit_stops", "dune", json.dumps(body([]))[:-1]),
