@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from racelake.llm.frames import document_key, lookup_side
+from racelake.llm.frames import document_key, lookup_side, numbered
 from racelake.operators.rows import union_all
 from racelake.sources.scratch import Scratch
 
@@ -30,8 +30,7 @@ def _hash() -> Column:
 def shard_table(docs: DataFrame, max_bytes: int = SHARD_BYTES) -> DataFrame:
     """Every non-empty ``shard`` with its ``shard_depth`` in bits, its ``shard_bytes`` of text and its ``n_docs``.
 
-    No shard has more than ``max_bytes``, unless it is a single document that is larger. Rows equal in id and
-    text are one document for that purpose: they stay together, and each adds its size.
+    No shard has more than ``max_bytes``, unless all its rows have one hash because they are equal in id and text.
     """
     if max_bytes < 1:
         raise ValueError("max_bytes must be at least 1")
@@ -96,18 +95,35 @@ def directory(shards: DataFrame, depth: int) -> DataFrame:
 def assign_shards(docs: DataFrame, max_bytes: int = SHARD_BYTES) -> DataFrame:
     """Every row with its ``shard``, ``shard_depth`` and ``shard_bytes``, which replace columns of those names.
 
-    The rows of a shard come together in one partition, in the order of their hashes, which shuffles the corpus.
+    A shard is over ``max_bytes`` only if it is a single row. A null text has no size, and a repeated row counts each
+    time. The rows of a shard come together in one partition, in the order of their hashes, which shuffles the corpus.
     """
     shards = shard_table(docs, max_bytes)
-    count = shards.count()
+    overflows = (F.col("shard_bytes") > max_bytes) & (F.col("n_docs") > 1)
+    count, overflowing = shards.agg(F.count("*"), F.count_if(overflows)).first()
     depth = count.bit_length()
     rows = docs.drop(*_ADDED).select(_hash(), F.struct("*").alias("row"))
     in_slot = F.shiftright("hash", _HASH_BITS - depth) == F.col("slot")
     in_shard = F.expr(f"shiftright(hash, {_HASH_BITS} - shard_depth) = shard")
     placed = rows.join(lookup_side(directory(shards, depth), count + (1 << depth)), in_slot & in_shard, "left")
+    if overflowing:
+        placed = placed.where(~overflows).unionByName(_split_repeats(placed.where(overflows), max_bytes))
     return placed.repartition("shard").sortWithinPartitions("shard", "hash").select("row.*", *_ADDED)
 
 
+def _split_repeats(repeats: DataFrame, max_bytes: int) -> DataFrame:
+    """No bit of the hash parts the repeats of one row, so they are numbered and split on the bits of that number."""
+    salted = repeats.withColumn("salt", F.monotonically_increasing_id())
+    counted = numbered(salted, Scratch(repeats.sparkSession, "sharding"), "copy", "shard", "salt")
+    bits = f"CAST(ceil(log2(n_docs / greatest({max_bytes:d} DIV (shard_bytes DIV n_docs), 1))) AS INT)"
+    deeper = {
+        "shard": F.expr(f"shiftleft(shard, {bits}) + copy % shiftleft(1L, {bits})"),
+        "shard_depth": F.expr(f"shard_depth + {bits}"),
+    }
+    size = F.sum(F.expr("shard_bytes DIV n_docs")).over(Window.partitionBy("shard"))
+    return counted.withColumns(deeper).withColumn("shard_bytes", size).select(*repeats.columns)
+
+
 def write_shards(docs: DataFrame, folder: str, max_bytes: int = SHARD_BYTES) -> DataFrame:
     """Write each shard as one Parquet file under ``<folder>/shard=<number>`` and return the rows as stored."""
     placed = assign_shards(docs, max_bytes)

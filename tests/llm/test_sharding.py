@@ -23,7 +23,7 @@ def split(rows, limit, shard=1):
 def test_only_oversized_buckets_split(spark):
     rng = random.Random(10)
     docs = [(i, "copy " * 30 if i % 3 == 0 else prose(rng, rng.randint(0, 150))) for i in range(900)] + odd_docs()
-    rows = frame(spark, docs + [(7, "same row " * 20)] * 9).withColumn("shard", F.lit("old"))
+    rows = frame(spark, docs + [(7, "same row " * 20)] * 5).withColumn("shard", F.lit("old"))
     hashed = rows.select(F.xxhash64(document_key()), "doc_id", F.zeroifnull(F.octet_length("text"))).collect()
     placed = assign_shards(rows, 1000)
     assert placed.columns == [*rows.columns, "shard_depth", "shard_bytes"]
@@ -32,6 +32,19 @@ def test_only_oversized_buckets_split(spark):
     assert max(depth for _, _, depth, _ in expected) > 14
 
 
+def test_a_row_that_is_a_third_of_the_table_is_split_too(spark):
+    docs = [(i, "x" * 90) for i in range(400)] + [(None, "y" * 90)] * 200 + [(1, "z" * 1500)] * 3
+    placed = assign_shards(frame(spark, docs), 1000).collect()
+    assert Counter((row.doc_id, row.text) for row in placed) == Counter(docs)
+    shards = {row.shard for row in placed}
+    for shard in shards:
+        rows = [row for row in placed if row.shard == shard]
+        size = sum(len(row.text) for row in rows)
+        assert {(row.shard_bytes, row.shard_depth) for row in rows} == {(size, shard.bit_length() - 1)}
+        assert size <= 1000 or len(rows) == 1
+        assert shards.isdisjoint(shard >> up for up in range(1, 63))
+
+
 def test_a_growing_corpus_only_moves_documents_to_descendants(spark):
     docs = frame(spark, [(i, "x" * 100) for i in range(300)])
     before, after = (
