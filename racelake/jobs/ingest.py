@@ -33,7 +33,7 @@ from racelake.runtime import materialize, run_together
 from racelake.sources import datasets
 from racelake.sources.datasets import Endpoint, envelope, races_in
 from racelake.sources.keyed_table import KeyedTable
-from racelake.sources.lake import Lake
+from racelake.sources.lake import Lake, ReadBack
 from racelake.sources.objects import SHAPES, landed_documents
 from racelake.sources.tables import UNIT_SCHEMA, Tables
 from racelake.sources.warehouse import save_table
@@ -50,13 +50,10 @@ def was_written() -> Column:
     return F.col("status") == WRITTEN
 
 
-def _calendars_for(units: DataFrame, source: Tables) -> DataFrame:
-    return season_calendars(sieve(source["calendar_pages"], units, SEASON))
-
-
 def wanted_calendars(units: DataFrame, source: Tables) -> DataFrame:
     """The calendars of the seasons on the work list, decoded once for every job that needs them."""
-    return materialize(shuffle_join(_calendars_for(units, source), units.select(*SEASON).distinct(), SEASON))
+    calendars = season_calendars(source["calendar_pages"])
+    return materialize(shuffle_join(calendars, units.select(*SEASON).distinct(), SEASON))
 
 
 def responses_for(targets: DataFrame, source: Tables, endpoint: Endpoint) -> DataFrame:
@@ -89,12 +86,11 @@ def ingest_calendar(
     """
     source = source.covering(units)
     calendars = wanted_calendars(units, source) if calendars is None else calendars
-    store = Lake(source.spark, lake_root)["calendar"]
-    store.put_pages(calendars)
+    read_back = Lake(source.spark, lake_root)["calendar"].put_pages(calendars)
 
     page = F.struct("part", races_in(F.col("document")).alias("races"))
     landed = (
-        store.read(envelope(CALENDAR_RACE), calendars)
+        read_back(envelope(CALENDAR_RACE))
         .groupBy(*SEASON)
         .agg(F.count("*").alias("pages"), F.flatten(F.sort_array(F.collect_list(page))["races"]).alias("races"))
     )
@@ -113,8 +109,8 @@ def ingest_calendar(
 
 def land_race_pages(
     endpoint: Endpoint, units: DataFrame, source: Tables, lake_root: str, calendars: DataFrame
-) -> DataFrame:
-    """Land all pages of each unit's race, or none, and return the unit's ``status`` and ``round``."""
+) -> tuple[DataFrame, ReadBack]:
+    """Land all pages of each unit's race, or none. Returns each unit's ``status`` and ``round``, and what landed."""
     targets = resolve_round(units.select(*UNIT), calendars)
     pages = current_pages(responses_for(targets, source, endpoint), endpoint)
     chains = finished_chains(pages, RACE, "has_race", "body")
@@ -129,8 +125,8 @@ def land_race_pages(
     outcomes = materialize(
         downloads.select(*UNIT, status.alias("status"), "round", F.col("pages.body").alias("bodies"))
     )
-    Lake(source.spark, lake_root)[endpoint.dataset].put_pages(outcomes.where(was_written()))
-    return outcomes.drop("bodies")
+    read_back = Lake(source.spark, lake_root)[endpoint.dataset].put_pages(outcomes.where(was_written()))
+    return outcomes.drop("bodies"), read_back
 
 
 def _ingest_race_pages(
@@ -138,12 +134,11 @@ def _ingest_race_pages(
 ) -> DataFrame:
     source = source.covering(units)
     calendars = wanted_calendars(units, source) if calendars is None else calendars
-    outcomes = land_race_pages(endpoint, units, source, lake_root, calendars)
+    outcomes, read_back = land_race_pages(endpoint, units, source, lake_root, calendars)
 
     page = F.col("document")
-    store = Lake(source.spark, lake_root)[endpoint.dataset]
     figures = (
-        store.read(envelope(f"raceName STRING, {datasets.counted_children(endpoint)}"), outcomes.where(was_written()))
+        read_back(envelope(f"raceName STRING, {datasets.counted_children(endpoint)}"))
         .groupBy(*UNIT)
         .agg(
             F.count("*").alias("pages"),
@@ -186,16 +181,14 @@ def check_laps(targets: DataFrame, source: Tables) -> DataFrame:
 
 
 def land_laps(targets: DataFrame, source: Tables, lake_root: str) -> DataFrame:
-    """Assemble the races of ``targets``, land the complete ones and return the findings on each."""
-    checked = materialize(check_laps(targets, source).drop("checkpoint"))
-    Lake(source.spark, lake_root)["laps"].put_documents(checked.where(F.col("document").isNotNull()))
-    return checked.drop("document")
+    """Assemble the races of ``targets`` and land the complete ones.
 
-
-def with_timing_counts(outcomes: DataFrame, lake: Lake) -> DataFrame:
-    """Add the number of ``timings`` in the laps document of each unit written in this run."""
-    stored = lake["laps"].read(datasets.COUNTED_TIMINGS, outcomes.where(was_written()))
-    return with_figures(outcomes, stored.select(*UNIT, laps.timing_count(F.col("document.Laps")).alias("timings")))
+    Returns the findings on each, and the number of ``timings`` in the documents that landed.
+    """
+    checked = materialize(check_laps(targets, source).drop("checkpoint"))
+    read_back = Lake(source.spark, lake_root)["laps"].put_documents(checked.where(F.col("document").isNotNull()))
+    timings = laps.timing_count(F.col("document.Laps")).alias("timings")
+    return checked.drop("document").join(read_back(datasets.COUNTED_TIMINGS).select(*UNIT, timings), UNIT, "left")
 
 
 def ingest_laps(
@@ -207,11 +200,11 @@ def ingest_laps(
     numbers are exactly 1 to its length.
     """
     source = source.covering(units)
-    calendars = _calendars_for(units, source) if calendars is None else calendars
+    calendars = season_calendars(source["calendar_pages"]) if calendars is None else calendars
     pending = skip_landed(units.select(*UNIT), landed_units(source, lake_root, "laps"))
     checked = land_laps(materialize(resolve_round(pending, calendars)), source, lake_root)
-    outcomes = checked.select(*UNIT, laps_status(F.col("verdict")).alias("status"), "round", "total_laps")
-    return _with_skipped(units, with_timing_counts(outcomes, Lake(source.spark, lake_root)))
+    outcomes = checked.select(*UNIT, laps_status(F.col("verdict")).alias("status"), "round", "total_laps", "timings")
+    return _with_skipped(units, outcomes)
 
 
 def session_headers(source: Tables) -> DataFrame:
@@ -228,13 +221,12 @@ def ingest_weather(
     export = source.as_exported("session_weather")
     built = documents.weather_documents(units, session_headers(source), export, session_code)
     built = materialize(built.select(*UNIT, "status", "document"))
-    store = Lake(source.spark, lake_root)["weather"]
-    store.put_documents(built.where(was_written()))
+    read_back = Lake(source.spark, lake_root)["weather"].put_documents(built.where(was_written()))
 
     header = ("grand_prix", "circuit", "session_name", "event_name", "location", "event_date")
     fields = [f"{name} STRING" for name in header]
     fields += ["weather_records BIGINT", "weather ARRAY<STRUCT<elapsed DOUBLE, observed_at STRING>>"]
-    figures = store.read(", ".join(fields), built.where(was_written())).select(
+    figures = read_back(", ".join(fields)).select(
         *UNIT,
         *(f"document.{name}" for name in (*header, "weather_records")),
         F.try_element_at("document.weather", F.lit(1))["observed_at"].alias("first_observed_at"),
@@ -249,11 +241,12 @@ def tyre_previews(lake: Lake) -> KeyedTable:
     return KeyedTable(lake.spark, f"{lake.root}/tyre_previews", schema, UNIT)
 
 
-def land_tyres(built: DataFrame, lake: Lake) -> None:
+def land_tyres(built: DataFrame, lake: Lake) -> ReadBack:
     """Land rows of ``tyre_documents``. Previews go first, since a landed unit is never revisited."""
-    if not built.isEmpty():
-        tyre_previews(lake).upsert(documents.preview_records(built, UNIT))
-        lake["tyres"].put_documents(built)
+    if built.isEmpty():
+        return partial(lake["tyres"].read, units=built)
+    tyre_previews(lake).upsert(documents.preview_records(built, UNIT))
+    return lake["tyres"].put_documents(built)
 
 
 def ingest_tyres(units: DataFrame, source: Tables, lake_root: str, session_code: str = RACE_SESSION) -> DataFrame:
@@ -266,13 +259,13 @@ def ingest_tyres(units: DataFrame, source: Tables, lake_root: str, session_code:
     built = documents.tyre_documents(pending, session_headers(source), export, session_code)
     # The document holds every record; only the preview needs some of them a second time.
     built = materialize(built.withColumn("records", F.slice("records", 1, documents.PREVIEW_SIZE)))
-    land_tyres(built.where(was_written()), lake)
+    read_back = land_tyres(built.where(was_written()), lake)
 
     fields = (
         "event_name STRING, circuit STRING, lap_records BIGINT, compounds ARRAY<STRING>, "
         "laps ARRAY<STRUCT<Driver STRING>>"
     )
-    stored = lake["tyres"].read(fields, built.where(was_written())).select(*UNIT, "document.*")
+    stored = read_back(fields).select(*UNIT, "document.*")
     figures = stored.withColumns(
         {"compounds": F.array_join("compounds", "|"), "last_driver": F.try_element_at("laps", F.lit(-1))["Driver"]}
     )

@@ -53,7 +53,8 @@ def refresh_race_pages(units: DataFrame, source: Tables, lake_root: str) -> Data
     def refresh(endpoint: Endpoint) -> DataFrame:
         load_objects(source.or_empty("lake_objects"), lake, endpoint.dataset)
         before = _record_counts(lake, endpoint.dataset, "records_before").withColumn("existed", F.lit(True))
-        fresh = ingest.land_race_pages(endpoint, units, source, lake_root, calendars).where(ingest.was_written())
+        outcomes, _ = ingest.land_race_pages(endpoint, units, source, lake_root, calendars)
+        fresh = outcomes.where(ingest.was_written())
         after = flag_matches(_record_counts(lake, endpoint.dataset, "records_after"), fresh, UNIT, "fresh")
         action = F.when(~F.col("fresh"), "kept").when(F.col("existed"), "replaced").otherwise("inserted")
         return after.join(before, UNIT, "left").select(

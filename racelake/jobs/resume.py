@@ -57,7 +57,7 @@ def ingest_laps_from_checkpoints(checkpoints: DataFrame, source: Tables, lake_ro
     other race starts from nothing. The checkpoints that still have no document afterwards are saved
     as the lake's table ``remaining_checkpoints``.
     """
-    lake, source = Lake(source.spark, lake_root), source.covering(checkpoints)
+    source = source.covering(checkpoints)
     starts = materialize(resolve_round(adopt_checkpoints(checkpoints), season_calendars(source["calendar_pages"])))
     pending = skip_landed(starts, ingest.landed_units(source, lake_root, LAPS.dataset))
     checked = ingest.land_laps(pending, source, lake_root)
@@ -65,9 +65,9 @@ def ingest_laps_from_checkpoints(checkpoints: DataFrame, source: Tables, lake_ro
     remaining = skip_landed(checkpoints, ingest.landed_units(source, lake_root, LAPS.dataset))
     save_table(remaining, lake_root, "remaining_checkpoints")
 
-    outcomes = checked.select(*UNIT, ingest.laps_status("invalid").alias("status"))
+    outcomes = checked.select(*UNIT, ingest.laps_status("invalid").alias("status"), "timings")
     return (
         starts.select(*UNIT, "adopted", "start_offset")
-        .join(ingest.with_timing_counts(outcomes, lake), UNIT, "left")
+        .join(outcomes, UNIT, "left")
         .fillna(ingest.ALREADY_LANDED, ["status"])
     )

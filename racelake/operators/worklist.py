@@ -29,19 +29,17 @@ def season_worklist(watchlist: DataFrame, first: int = FIRST_SEASON, last: int =
 
     Both bounds are included, a null bound is open and a reversed range asks for nothing.
     """
-    start, end = F.greatest("first_season", F.lit(first)), F.least("last_season", F.lit(last))
-    return (
-        watchlist.distinct()
-        .where(start <= end)
-        .withColumn("season", F.explode(F.sequence(start, end)))
-        .groupBy(*UNIT)
-        .agg(F.count("*").alias("entries"))
-    )
+    return _covered_units(watchlist.distinct(), first, last).groupBy(*UNIT).agg(F.count("*").alias("entries"))
 
 
 def watched_units(watchlist: DataFrame, first: int = FIRST_SEASON, last: int = LAST_SEASON) -> DataFrame:
     """The work list: one row per unit, and nothing but its key."""
-    return season_worklist(watchlist, first, last).select(*UNIT)
+    return _covered_units(watchlist, first, last).distinct()
+
+
+def _covered_units(watchlist: DataFrame, first: int, last: int) -> DataFrame:
+    start, end = F.greatest("first_season", F.lit(first)), F.least("last_season", F.lit(last))
+    return watchlist.where(start <= end).withColumn("season", F.explode(F.sequence(start, end))).select(*UNIT)
 
 
 def has_session_data() -> Column:

@@ -12,6 +12,8 @@ new one, and asking what has landed reads the small index and none of the docume
 from __future__ import annotations
 
 import uuid
+from collections.abc import Callable
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -26,6 +28,9 @@ from racelake.sources.tables import UNIT_SCHEMA, no_rows
 
 _ODD_LINE = "odd_line"
 
+# What a write returns once it is committed: ``DocumentStore.read`` for just the units that it was given.
+ReadBack = Callable[[str | None], DataFrame]
+
 
 @prebuilt
 def _line(*key: str) -> Column:
@@ -53,20 +58,15 @@ class DocumentStore:
         ``document`` is decoded with the DDL ``fields``, or left as text if there are none. Content
         that was kept although it is no JSON object decodes to null.
         """
-        if fields is None:
-            return self._lines("document STRING", units).select(*self.key, "part", "document")
-        # The reader gives up on a whole array for one odd element; such lines are cast element by element.
-        by_element = F.try_variant_get(F.try_parse_json(_ODD_LINE), "$.document", f"STRUCT<{fields}>")
-        lines = self._lines(f"document STRUCT<{fields}>, {_ODD_LINE} STRING", units)
-        return lines.select(*self.key, "part", F.coalesce(by_element, "document").alias("document"))
+        return self._decoded(partial(self._lines, units=units), fields)
 
-    def put_pages(self, units: DataFrame) -> None:
+    def put_pages(self, units: DataFrame) -> ReadBack:
         """Land each unit's raw response ``bodies``, replacing whatever the unit had."""
-        self._put(units, F.col("bodies"), withdrawn=None)
+        return self._put(units, F.col("bodies"), withdrawn=None)
 
-    def put_documents(self, units: DataFrame, withdrawn: DataFrame | None = None) -> None:
+    def put_documents(self, units: DataFrame, withdrawn: DataFrame | None = None) -> ReadBack:
         """Land each unit's JSON ``document`` and, in the same step, take back those of ``withdrawn``."""
-        self._put(units, F.array("document"), withdrawn)
+        return self._put(units, F.array("document"), withdrawn)
 
     def compact(self) -> None:
         """Rewrite the current documents as one batch of well-sized files, superseding all others."""
@@ -87,33 +87,49 @@ class DocumentStore:
         places = entries.select("batch", "season").distinct().collect()
         return [f"{self._documents}/batch={batch}/season={season}" for batch, season in places]
 
-    def _lines(self, fields: str, units: DataFrame | None = None) -> DataFrame:
-        """Open only the folders that hold wanted documents, so a small run never rereads a large lake."""
+    def _decoded(self, lines: Callable[[str], DataFrame], fields: str | None) -> DataFrame:
+        if fields is None:
+            return lines("document STRING").select(*self.key, "part", "document")
+        # The reader gives up on a whole array for one odd element; such lines are cast element by element.
+        by_element = F.try_variant_get(F.try_parse_json(_ODD_LINE), "$.document", f"STRUCT<{fields}>")
+        document = F.coalesce(by_element, "document").alias("document")
+        return lines(f"document STRUCT<{fields}>, {_ODD_LINE} STRING").select(*self.key, "part", document)
+
+    def _scan(self, folders: list[str], fields: str) -> DataFrame:
         schema = f"{self._key_schema}, part INT, {fields}, batch STRING"
         reader = self.spark.read.schema(schema).options(basePath=self._documents, columnNameOfCorruptRecord=_ODD_LINE)
+        return reader.json(folders) if folders else no_rows(self.spark, schema)
+
+    def _lines(self, fields: str, units: DataFrame | None = None) -> DataFrame:
+        """Open only the folders that hold wanted documents, so a small run never rereads a large lake."""
         entries = self._index.read() if units is None else self._index.read().join(units, self.key, "left_semi")
-        folders = self._folders_of(entries)
-        if not folders:
-            return no_rows(self.spark, schema)
-        return reader.json(folders).join(entries, [*self.key, "batch"], "left_semi")
+        return self._scan(self._folders_of(entries), fields).join(entries, [*self.key, "batch"], "left_semi")
 
-    def _put(self, units: DataFrame, parts: Column, withdrawn: DataFrame | None) -> None:
+    def _put(self, units: DataFrame, parts: Column, withdrawn: DataFrame | None) -> ReadBack:
         """Write only the units whose content is new, and nothing at all if there are none."""
         fresh = units.select(*self.key, parts.alias("parts"), F.xxhash64(parts).alias("digest"))
-        gone = None
+        gone = unchanged = None
         if self._index.commits.folders():
             index = self._index.read()
-            fresh = fresh.join(index, [*self.key, "digest"], "left_anti")
+            unchanged, fresh = (fresh.join(index, [*self.key, "digest"], how) for how in ("left_semi", "left_anti"))
             gone = None if withdrawn is None else withdrawn.join(index, self.key, "left_semi")
             if fresh.isEmpty() and (gone is None or gone.isEmpty()):
-                return
-        self._commit(fresh.select(*self.key, "digest", F.posexplode_outer("parts").alias("part", "text")), gone)
+                return partial(self.read, units=units)
+        each_part = F.posexplode_outer("parts").alias("part", "text")
+        folder = self._commit(fresh.select(*self.key, "digest", each_part), gone)
+
+        def lines(fields: str) -> DataFrame:
+            written = self._scan([folder], fields)
+            return written if unchanged is None else written.unionByName(self._lines(fields, unchanged))
+
+        return partial(self._decoded, lines)
 
-    def _commit(self, parts: DataFrame, withdrawn: DataFrame | None) -> None:
+    def _commit(self, parts: DataFrame, withdrawn: DataFrame | None) -> str:
         batch = f"b{uuid.uuid4().hex[:16]}"
         folder = f"{self._documents}/batch={batch}"
         parts.select("season", _line(*self.key).alias("value")).write.partitionBy("season").text(folder)
         self._index.upsert(self._units_in(folder).withColumn("batch", F.lit(batch)), withdrawn)
+        return folder
 
     def _units_in(self, folder: str) -> DataFrame:
         """Index what really reached the files, parsing each line only up to its document."""
