@@ -9,6 +9,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from racelake.functions.reuse import once
 from racelake.llm.arrays import ranges
 from racelake.runtime import materialize, ship_code_with_tasks
 
@@ -65,7 +66,7 @@ def top_k(
 
 
 def _usable(rows: DataFrame) -> DataFrame:
-    typed = rows.select(F.col("vec_id").cast("long"), F.col("vector").cast("array<long>"))
+    typed = rows.select(F.col("vec_id").cast("long"), once(F.col("vector").cast("array<long>")).alias("vector"))
     fits = F.forall("vector", lambda component: F.pow(component, 2) * F.size("vector") < _MAX_ENERGY)
     usable = typed.where(F.col("vec_id").isNotNull() & fits)
     return materialize(usable.groupBy("vec_id").agg(F.min("vector").alias("vector")))
