@@ -10,6 +10,8 @@ from racelake.llm.arrays import offsets_of
 from racelake.operators.rows import first_per_key
 from racelake.sources.scratch import Scratch
 
+KEY_TYPE = "STRUCT<doc_id: BIGINT, content: BIGINT>"
+
 # Narrow lookup tables are broadcast up to this many rows, some tens of megabytes.
 BROADCAST_ROWS = 1_000_000
 
@@ -25,7 +27,8 @@ def doc_id() -> Column:
 def document_key(*also: str) -> Column:
     """What tells documents apart even if ids repeat or are null: the id, the text and the columns in ``also``."""
     content = F.xxhash64(*(F.xxhash64(name) for name in ("text", *also)))
-    return F.struct(doc_id(), content.alias("content")).alias("key")
+    # A key that was stored has nullable fields. Were this one's type any different, a join would shuffle it anew.
+    return F.struct(doc_id(), content).cast(KEY_TYPE).alias("key")
 
 
 def distinct_documents(docs: DataFrame, key: Column) -> DataFrame:

@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from racelake.llm.arrays import SPANS, merge_spans, offsets_of, run_heads, run_offsets, span_lists, whole_groups
-from racelake.llm.frames import document_key
+from racelake.llm.frames import KEY_TYPE, document_key
 from racelake.llm.hashed_suffixes import BASE, powers, prefix_hashes, sort_suffixes
 from racelake.llm.texts import Columns, Texts, map_batches, text_bytes
 from racelake.operators.rows import skew_join, union_all
@@ -36,7 +36,6 @@ _SCAN = 1 << 15
 # Each lengthening of an anchor leaves its windows this share of the offsets at which they could hold it.
 _NARROWING = 4
 _PIECES_PER_BATCH = 10_000
-_KEY = "key STRUCT<doc_id: BIGINT, content: BIGINT>"
 
 
 def remove_repeated_spans(
@@ -160,7 +159,7 @@ def _cut_pieces(texts: DataFrame, shared: DataFrame, anchors: _Anchors) -> DataF
                     }
 
     owners = texts.withColumn("owner", F.xxhash64("key")).join(shared.hint("shuffle_hash"), "owner")
-    return map_batches(owners, cut, f"{_KEY}, start BIGINT, stop BIGINT, lead INT, piece BINARY")
+    return map_batches(owners, cut, f"key {KEY_TYPE}, start BIGINT, stop BIGINT, lead INT, piece BINARY")
 
 
 def _match_pieces(

@@ -6,6 +6,7 @@ from collections import Counter
 import pytest
 
 import corpus_pipeline
+from tests.compare import physical_plan
 from tests.llm.corpus import bag, frame, odd_docs, prose
 
 CLEAN, JUNK, COPIES, LEAKS = range(100), range(100, 140), range(140, 150), range(150, 155)
@@ -50,3 +51,11 @@ def test_each_stage_removes_what_was_planted_for_it_and_run_chains_them(spark, f
 def test_no_rows_give_no_rows(spark, folder, name, stage):
     docs = spark.read.parquet(f"{folder}/documents.parquet").where("doc_id = 123456")
     assert stage(spark, docs, folder).collect() == []
+
+
+@pytest.mark.parametrize("stage", [corpus_pipeline.drop_near_duplicates, corpus_pipeline.mix_sources])
+def test_documents_meet_their_verdicts_without_a_second_shuffle(spark, folder, stage):
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    plan = physical_plan(stage(session, session.read.parquet(f"{folder}/documents.parquet"), folder))
+    assert plan.partition("FileScan")[0].count("Exchange") == 1
