@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from racelake.llm.frames import doc_id
 from racelake.llm.texts import Columns, Texts, map_batches, per_text
+from racelake.operators.rows import sieve
 from racelake.sources.scratch import Scratch
 
 POOLING = 0.05
@@ -157,6 +158,12 @@ def fit_quality(
     return QualityModel(*classes, prior)
 
 
+def train_quality(docs: DataFrame, labels: DataFrame) -> QualityModel:
+    """``fit_quality`` straight from documents, of which hardly any but the labelled ones are analysed."""
+    labelled = sieve(docs.select(doc_id(), "text"), labels.select(doc_id()), ["doc_id"])
+    return fit_quality(document_features(labelled), labels)
+
+
 def _mean_and_covariance(moments: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     mean = moments[0, 1:] / moments[0, 0]
     return mean, moments[1:, 1:] / moments[0, 0] - np.outer(mean, mean)

@@ -7,7 +7,7 @@ import numpy as np
 import pytest
 
 from racelake.llm import queries
-from racelake.llm.quality import Gaussian, document_features, fit_quality, keep_good, score_quality
+from racelake.llm.quality import Gaussian, keep_good, score_quality, train_quality
 from tests.llm.corpus import bag, frame, odd_docs, prose
 
 LABELS = "doc_id LONG, quality INT"
@@ -32,7 +32,7 @@ def test_unlabelled_junk_goes_and_odd_rows_get_a_probability(spark):
     scored = score_quality(docs, labels).collect()
     assert Counter(row.doc_id for row in scored) == Counter(i for i, _ in good + junk + odd_docs())
     assert all(0 <= row.score <= 1 for row in scored)
-    kept = keep_good(docs, fit_quality(document_features(docs), labels))
+    kept = keep_good(docs, train_quality(docs, labels))
     assert kept.columns == docs.columns
     assert bag(kept, "doc_id") == Counter((row.doc_id,) for row in scored if row.score >= 0.5)
     assert bag(kept.where("doc_id BETWEEN 0 AND 160"), "doc_id", "text") == Counter(good)
