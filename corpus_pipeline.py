@@ -16,8 +16,7 @@ from racelake.sources.scratch import Scratch
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the rows that a classifier, learnt from the labelled ones, rejects. Without labels all stay."""
-    model = quality.fit_quality(quality.document_features(docs), training_labels(spark, sf_dir))
-    return quality.keep_good(docs, model)
+    return quality.keep_good(docs, quality.train_quality(docs, training_labels(spark, sf_dir)))
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -50,7 +49,10 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to the ``documents`` table. Each one's result is written as Parquet and read by the next."""
+    """Apply the stages to the ``documents`` table. Each one's result is written as Parquet and read by the next.
+
+    The last result lies in the shared scratch space until the application ends; write it out by ``shard`` to keep it.
+    """
     scratch = Scratch(spark, "corpus-pipeline")
     docs, superseded = table(spark, sf_dir, "documents"), []
     for _, stage in STAGES:
