@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from racelake.functions.racing import race_order
 from racelake.keys import RACE, SEASON
 from racelake.operators.graphs import connected_components
+from racelake.operators.rows import skew_join
 from racelake.runtime import materialize, ship_code_with_tasks
 
 SWEEPS = 20
@@ -47,14 +48,15 @@ def teammate_networks(results: DataFrame) -> DataFrame:
     links = connected_components(seats.select(F.col("driver_id").alias("a"), F.get("line_up", 0).alias("b")))
     networks = links.select(F.col("node").alias("driver_id"), F.col("hub").alias("network_id"))
     sizes = networks.groupBy("network_id").agg(F.count("*").alias("linked"))
-    return (
+    drivers = (
         seats.select("driver_id", F.explode("line_up").alias("mate"))
         .groupBy("driver_id")
         .agg((F.count_distinct("mate") - 1).alias("teammates"))
         .join(networks, "driver_id", "left")
         .withColumn("network_id", F.coalesce("network_id", "driver_id"))
-        .join(sizes, "network_id", "left")
-        .select("driver_id", "network_id", (F.zeroifnull("linked") + 1).alias("network_size"), "teammates")
+    )
+    return skew_join(drivers, sizes, "network_id", "left").select(
+        "driver_id", "network_id", (F.zeroifnull("linked") + 1).alias("network_size"), "teammates"
     )
 
 
