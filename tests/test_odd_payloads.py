@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import json
+import math
 import random
 from statistics import median
 
@@ -11,6 +12,7 @@ from pyspark.sql import functions as F
 from racelake import Lake
 from racelake.functions.json_text import decode_json
 from racelake.jobs import ingest
+from racelake.models import lap_time
 from racelake.operators import documents, laps, records
 from racelake.operators.pages import classify_responses
 from racelake.operators.rows import exact_median
@@ -80,6 +82,16 @@ def test_an_absurd_race_length_needs_no_array_of_that_length(spark):
     assert laps.expected_laps(races).agg(F.count("*"), F.max("lap")).first() == (999_999_999, 999_999_999)
 
 
+def test_only_unusable_lap_time_predictions_fall_back_to_the_first_lap(spark, monkeypatch):
+    log_ratios = (math.log(10), math.log(0.1), 1e6, -1e6, math.nan)
+    rows = [{**SESSION, "lap_number": n, "prediction": value} for n, value in enumerate(log_ratios)]
+    lap = F.struct(F.lit(90.0).alias("time_s"))
+    schema = f"{SESSION_SCHEMA}, driver_number STRING, lap_number INT, prediction DOUBLE"
+    monkeypatch.setattr(lap_time, "with_prediction", lambda model, unseen, features: unseen)
+    predicted = lap_time.predict(None, frame(spark, schema, rows).withColumns({"now": lap, "first": lap}))
+    assert [round(time) for _, time in rows_of(predicted, "lap_number", "predicted_s")] == [900, 9, 90, 90, 90]
+
+
 def test_the_banded_median_is_exact(spark):
     rng = random.Random(1)
     groups = {size: [rng.randint(-40, 40) / 2 for _ in range(size)] for size in range(1, 30)}
