@@ -1,4 +1,4 @@
-"""The licences that are known out of the box: short licences in full, and the usual notices of long ones."""
+"""The licences that are known out of the box: short ones in full, long ones by digest and by their notices."""
 
 from __future__ import annotations
 
@@ -132,6 +132,48 @@ _NAMES = {
 _SUBJECTS = ("", "This project is", "This work is")
 _VERBS = ("distributed", "licensed", "released")
 
+# By SPDX identifier: the SHA-256 of the canonical form of the published text. Where there are three, the second is
+# without the appendix on how to apply the licence, and the third also without the line that ends the terms.
+LONG_LICENSE_DIGESTS = {
+    "Apache-2.0": (
+        "f60f8d2e92e99fe178d9276783a2fd857f8a3f6edf37446a099e0483cebce6d2",
+        "e5973be2bfbeb124ea99d765ba259a425d123f4b33b3acb078ceb3a802d757fa",
+        "4a5c997f699d48a9d5d896407c9483ff173d598244ff0c434b9d500b0a6e23c1",
+    ),
+    "Artistic-1.0-Perl": ("e1fa9a11cce5cc6214496f02833af373a6b77897fa3287b804c2488f505d058c",),
+    "CC0-1.0": ("f5e38bb9fa55e82c60f92e8102d1a6c98a71e18ece068bbc124274c7c755091e",),
+    "GFDL-1.2-only": ("addb910c36e51ff5cf47135e4af33f21e95f6538f8d458c6b53548c348146663",),
+    "GFDL-1.3-only": ("1c69351d70f093fb02eadb6f1093f8d31d33bca853fac3a726baccb111c2fc47",),
+    "GPL-1.0-only": (
+        "415e1cbe182c8e01d8eef529a7989e725e12684f9996e71989919c2c294624d8",
+        "a55397f8727ae7acc389584246534d95bed1ac7c8d39baeafa4eccdb4c20637b",
+        "04f488441b2c0a35f6545e2574f88e423ab9275e759fbfebe002fa4f0a55cf49",
+    ),
+    "GPL-2.0-only": (
+        "8e82fba5a143a26bc28aa8637f3d6d50d4e1a5f2148954b0cd670a0b2e1632ae",
+        "f7eff6292492707fab3a3277d4686cf29741010e825652bc6290276be5f88017",
+        "fb96b86006f6d79efd8f38a911265e2de1ea25b1493cb02fdd9439f51f3c58ce",
+    ),
+    "GPL-3.0-only": (
+        "e2d23f0a894770c2a18019ed9ba20b06e8ae40e2aca00d1ea6093762e9aaa502",
+        "222e7c7957fb48836f9a0c54d074bb5bc75e73d13d6017e74720f9a77cbd331b",
+        "4cca172649302b31a075d2de0823b64ff70badac7340af0716db06a8ccb3080e",
+    ),
+    "LGPL-2.0-only": (
+        "9c605ac1baafe7fecfa5992647a430501a3e1d758205af8d28443f7b487d6cd4",
+        "8e47f47c0d29da672548a42b493f9daa7feda94b5e786242cf6886d175bd5674",
+        "feb3c60773e0226adb30cc608bf465e4ac145a5a100bccf45efde6aedd90ea48",
+    ),
+    "LGPL-2.1-only": (
+        "c3eb20dce867ac44c490f1c9e22a60be1d3e3d7a14e446559b536ed01e99edce",
+        "0ee3efb78dfadae0e3b326d8c0d94336441c1fe32fbd6fbdbc4e4e87750bb6d9",
+        "0ec5ba3eab68c067edf446da812751954f31ff047b880d2916dc422818f47123",
+    ),
+    "LGPL-3.0-only": ("a998df015deafedebb3ccb9677c0a7656a455b5b9aac95fb4356cdc13ef54d98",),
+    "MPL-1.1": ("ce6de9b024925f113867a3819c79269b5f4bbe97949e356006f61cf092329132",),
+    "MPL-2.0": ("8634c42508452655a2ebcde0805ce2f94498dba6c0d3d4c998a10575633b395d",),
+}
+
 
 def standard_texts() -> list[tuple[str, str]]:
     """Pairs of an SPDX identifier and one text that stands for that licence."""

@@ -1,18 +1,20 @@
 """Recognise licences by the digest of their canonical form, with built-in Spark functions only.
 
 The canonical form follows the SPDX matching guidelines. It ignores case, white space, punctuation, comment
-markers, list numbers and copyright lines, and it takes equivalent spellings for the same word.
+markers, list numbers, copyright lines and the holder's name within the standard clauses, and it takes equivalent
+spellings for the same word.
 """
 
 from __future__ import annotations
 
 import json
+from collections.abc import Iterable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from racelake.llm.frames import document_key, lookup_side
-from racelake.llm.license_texts import standard_texts
+from racelake.llm.license_texts import LONG_LICENSE_DIGESTS, standard_texts
 from racelake.runtime import materialize
 
 # Beginnings of words that are spelt in two ways, and the spelling that counts.
@@ -53,25 +55,47 @@ _COPYRIGHT = rf"©|\(c\) *(?:[0-9]{{4}}|copyright)|copyright(?:[ :]*(?:©|\(c\))
 _COPYRIGHT_LINE = rf"\n{_MARKS}{{0,80}}?(?:{_COPYRIGHT})[^\n]*"
 _LIST_NUMBER = rf"\n{_MARKS}*+(?:[0-9]{{1,2}}[.)]|[a-z]\)|[ivx]{{2,4}}[.)]) +(?=\p{{L}})"
 _RESERVATION = "allrightsreserved"
+# The words before and after each place at which a holder fills in their own name.
+_AROUND_HOLDER = {
+    "neither the names? of": "may be used to endorse",
+    "software is provided by": "as is",
+    "in no event shall": "be liable",
+}
+_HOLDER = "|".join(rf"({before}) (?s:.{{1,160}}?)(?= {after})" for before, after in _AROUND_HOLDER.items())
+_HOLDER_CLAUSE = " (?:" + _HOLDER.replace(" ", r"\s{1,8}") + ")"
 
 
 def known_licenses(spark: SparkSession) -> DataFrame:
     """The built-in ``license`` names, each with every ``text`` that stands for it. Add your own by union."""
-    entries = json.dumps([{"license": name, "text": text} for name, text in standard_texts()])
-    return spark.range(1).select(F.inline(F.from_json(F.lit(entries), "ARRAY<STRUCT<license: STRING, text: STRING>>")))
+    return _named(spark, "text", standard_texts())
+
+
+def read_licenses(spark: SparkSession, folder: str) -> DataFrame:
+    """The ``license`` and ``text`` of each file ``<license>.txt`` or ``<license>``, as in the SPDX licence list."""
+    name = F.regexp_replace(F.col("_metadata.file_name"), r"\.txt$", "")
+    return spark.read.text(folder, wholetext=True).select(name.alias("license"), F.col("value").alias("text"))
 
 
-def scan_licenses(docs: DataFrame, known: DataFrame | None = None) -> DataFrame:
-    """Look up each document's entire text, and each of its paragraphs and lines, among the ``known`` licences.
+def license_digests(known: DataFrame) -> DataFrame:
+    """The ``license`` and ``digest`` of each ``text`` that has a name and of which anything remains."""
+    named = _with_words(known.select("license", "text").where("license IS NOT NULL"))
+    return named.select("license", _digest(F.col("words")).alias("digest")).where("digest != sha2('', 256)")
+
 
+def scan_licenses(
+    docs: DataFrame, known: DataFrame | None = None, known_digests: Mapping[str, Sequence[str]] = LONG_LICENSE_DIGESTS
+) -> DataFrame:
+    """Look up each document's entire text, and each of its paragraphs and lines, among the known licences.
+
+    Those are the texts in ``known`` and, by name, the ``known_digests`` that ``license_digests`` gave earlier.
     The result has ``doc_id``, the ``digest`` of the entire text, the ``license`` that the entire text is, if any,
-    and the sorted ``licenses`` found at any of the three levels. Rows equal in id and text count once. A text of
-    which nothing remains has the digest of the empty string and matches nothing. If known texts have the same
-    canonical form, the least name stands for them; one without a name is ignored.
+    and the sorted ``licenses`` found at any of the three levels. Rows equal in id and text count once, and no rows
+    give none. A null text, or one of which nothing remains, has the digest of the empty string and matches nothing.
+    If known texts have the same canonical form, the least name stands for them. Other columns are not read.
     """
-    known = known_licenses(docs.sparkSession) if known is None else known
-    named = _with_words(known.select("license", "text").where("license IS NOT NULL"))
-    digests = named.select("license", _digest(F.col("words")).alias("digest")).where("digest != sha2('', 256)")
+    spark = docs.sparkSession
+    given = _named(spark, "digest", ((name, digest) for name, some in known_digests.items() for digest in some))
+    digests = license_digests(known_licenses(spark) if known is None else known).union(given)
     digests = materialize(digests.groupBy("digest").agg(F.min("license").alias("license")))
 
     texts = _with_words(docs.select(document_key(), "text"))
@@ -93,6 +117,12 @@ def scan_licenses(docs: DataFrame, known: DataFrame | None = None) -> DataFrame:
     )
 
 
+def _named(spark: SparkSession, column: str, pairs: Iterable[tuple[str, str]]) -> DataFrame:
+    """A table of ``license`` and ``column`` that is built in the JVM."""
+    entries = F.from_json(F.lit(json.dumps(list(pairs))), "ARRAY<ARRAY<STRING>>")
+    return spark.range(1).select(F.explode(entries)).selectExpr("col[0] AS license", f"col[1] AS {column}")
+
+
 def _with_words(rows: DataFrame) -> DataFrame:
     """Add ``words``: the lines of ``text`` that matter, as lower-case words in one spelling, each after a space."""
     text = F.concat(F.lit("\n"), F.regexp_replace(F.lower(F.coalesce("text", F.lit(""))), _LINE_BREAK, "\n"))
@@ -104,7 +134,8 @@ def _with_words(rows: DataFrame) -> DataFrame:
         respelt = F.replace(respelt, F.lit(f" {variant}"), F.lit(f" {spelling}"))
     # One search spares most texts a pass for each spelling.
     has_variant = words.rlike(f" (?:{'|'.join(EQUIVALENT_SPELLINGS)})")
-    return rows.withColumn("words", text).withColumn("words", F.when(has_variant, respelt).otherwise(words))
+    anonymous = F.regexp_replace(F.when(has_variant, respelt).otherwise(words), _HOLDER_CLAUSE, " $1$2$3")
+    return rows.withColumn("words", text).withColumn("words", anonymous)
 
 
 def _digest(words: Column) -> Column:

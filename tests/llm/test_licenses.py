@@ -2,14 +2,18 @@ from __future__ import annotations
 
 import hashlib
 import textwrap
+from pathlib import Path
+
+import pytest
 
 from racelake.llm import queries
-from racelake.llm.license_texts import standard_texts
-from racelake.llm.licenses import scan_licenses
+from racelake.llm.license_texts import LONG_LICENSE_DIGESTS, standard_texts
+from racelake.llm.licenses import known_licenses, license_digests, read_licenses, scan_licenses
 from tests.compare import physical_plan
 from tests.llm.corpus import frame, odd_docs
 
 WORDING = dict(reversed(standard_texts()))
+PUBLISHED = Path("/usr/share/common-licenses")
 
 
 def scan(spark, texts, known=None):
@@ -47,6 +51,36 @@ def test_only_entire_texts_paragraphs_and_lines_match(spark):
     ]
 
 
+def test_a_holder_may_be_named_in_the_clauses_but_no_condition_added(spark):
+    # The holder is made up for the test.
+    named = WORDING["BSD-3-Clause"].replace("the copyright holder nor", "Nobody & Daughters,\n   Inc. nor")
+    named = named.replace("THE COPYRIGHT HOLDERS AND CONTRIBUTORS", "NOBODY").replace("THE COPYRIGHT HOLDER OR", "ITS")
+    stricter = named.replace("permission.", "permission.\n4. It may not be sold.")
+    reversed_clause = named.replace("may be used", "need leave to be used")
+    found = scan(spark, [named, textwrap.indent(named, "# "), stricter, reversed_clause])
+    assert [whole for whole, _ in found] == ["BSD-3-Clause", "BSD-3-Clause", None, None]
+
+
+@pytest.mark.skipif(not PUBLISHED.is_dir(), reason="This system does not ship the texts of the common licences.")
+def test_long_licences_are_known_by_digest_with_or_without_their_appendix(spark):
+    names = {"Apache-2.0": "Apache-2.0", "GPL-3": "GPL-3.0-only", "LGPL-3": "LGPL-3.0-only", "MPL-2.0": "MPL-2.0"}
+    texts, expected = [], []
+    for file, name in names.items():
+        text = (PUBLISHED / file).read_text()
+        terms, end, _ = text.partition("END OF TERMS AND CONDITIONS")
+        texts += [text, terms + end, terms, textwrap.indent(text.upper(), "// "), text.replace(" not ", " ", 1)]
+        expected += [name, name, name, name, None]
+    assert [whole for whole, _ in scan(spark, texts)] == expected
+
+
+def test_a_folder_of_licences_serves_as_texts_or_as_digests(spark, tmp_path):
+    (tmp_path / "Own-1.0.txt").write_text("Use it\n\nas you like.\n")
+    own, docs = read_licenses(spark, str(tmp_path)), ["use it as you like", WORDING["MIT"]]
+    assert [whole for whole, _ in scan(spark, docs, known_licenses(spark).union(own))] == ["Own-1.0", "MIT"]
+    digests = LONG_LICENSE_DIGESTS | {name: [digest] for name, digest in license_digests(own).collect()}
+    assert scan_licenses(frame(spark, [(1, docs[0])]), known_digests=digests).first().license == "Own-1.0"
+
+
 def test_own_licences_may_tie_or_be_empty(spark):
     entries = [("b", "Use it!"), ("a", "use   it"), (None, "other"), ("blank", "..."), ("null", None)]
     known = spark.createDataFrame(entries, "license STRING, text STRING")
