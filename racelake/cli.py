@@ -96,6 +96,15 @@ def _publish(spark: SparkSession, args: argparse.Namespace) -> None:
     _show_counts(publish.publish_lake(Lake(spark, args.lake), args.buckets, args.datasets), "action")
 
 
+def _compact(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Merge each season's documents into one batch, and print the folders that may now be expired."""
+    for dataset in args.datasets:
+        store = Lake(spark, args.lake)[dataset]
+        store.compact()
+        for folder in store.superseded_folders():
+            print(folder)
+
+
 def _stream(spark: SparkSession, args: argparse.Namespace) -> None:
     """Run a streaming job over the files that arrive in <inbox>/<table>/."""
     kind = STREAMS[args.job]
@@ -155,6 +164,7 @@ def _parser() -> argparse.ArgumentParser:
     for name, template in vars(KeyLayout()).items():
         in_place.add_argument(f"--{name}-key", default=template, help="default: %(default)s")
     command("publish", _publish, lake, buckets, datasets)
+    command("compact", _compact, lake, datasets)
     stream = command("stream", _stream)
     stream.add_argument("job", choices=STREAMS)
     stream.add_argument("--inbox", required=True)

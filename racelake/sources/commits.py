@@ -3,12 +3,15 @@
 from __future__ import annotations
 
 import uuid
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 
 from pyspark.sql import SparkSession
 
 from racelake.sources import files
 
+# Markers are filed in folders of this many, so a stream that has run for months lists only its recent ones.
+_MARKERS_PER_GROUP = 256
+
 
 class Commits:
     """The finished writes under ``path``.
@@ -22,22 +25,38 @@ class Commits:
         self.spark = spark
         self.path = path
 
+    def newest_first(self) -> Iterator[str]:
+        """The folders of the finished writes. Markers are listed only as far back as the caller goes."""
+        return map(self._folder, self._names())
+
     def folders(self) -> list[str]:
         """The folders of all finished writes, oldest first."""
-        return [self._folder(name) for name in files.child_names(self.spark, f"{self.path}/_commits")]
+        return list(self.newest_first())[::-1]
+
+    def count(self) -> int:
+        """How many writes have finished."""
+        last = next(self._names(), None)
+        return int(last.partition("-")[0]) + 1 if last else 0
 
     def latest(self) -> str:
         """The folder of the last finished write."""
-        folders = self.folders()
-        if not folders:
+        folder = next(self.newest_first(), None)
+        if folder is None:
             raise FileNotFoundError(f"Nothing has been saved under {self.path}")
-        return folders[-1]
+        return folder
 
     def add(self, write: Callable[[str], None], suffix: str = "") -> None:
         """Have ``write`` fill a new folder whose name ends in ``suffix``, and commit it."""
-        name = f"{len(self.folders()):010d}-{uuid.uuid4().hex[:8]}{suffix}"
+        number = self.count()
+        name = f"{number:010d}-{uuid.uuid4().hex[:8]}{suffix}"
         write(self._folder(name))
-        files.create_marker(self.spark, f"{self.path}/_commits/{name}")
+        last_of_group = number - number % _MARKERS_PER_GROUP + _MARKERS_PER_GROUP - 1
+        files.create_marker(self.spark, f"{self.path}/_commits/{last_of_group:010d}/{name}")
+
+    def _names(self) -> Iterator[str]:
+        # A file lists as itself, so a marker that lies outside any group counts as a group of one.
+        for group in reversed(files.child_names(self.spark, f"{self.path}/_commits")):
+            yield from reversed(files.child_names(self.spark, f"{self.path}/_commits/{group}"))
 
     def _folder(self, name: str) -> str:
         return f"{self.path}/commit={name}"

@@ -82,9 +82,13 @@ class KeyedTable:
         return sorted(set(self.commits.folders()) - set(self._live_folders()))
 
     def _live_folders(self) -> list[str]:
-        folders = self.commits.folders()
-        snapshots = [index for index, folder in enumerate(folders) if folder.endswith(_SNAPSHOT_SUFFIX)]
-        return folders[max(snapshots, default=0) :]
+        """The last snapshot and the writes since, oldest first."""
+        live = []
+        for folder in self.commits.newest_first():
+            live.append(folder)
+            if folder.endswith(_SNAPSHOT_SUFFIX):
+                break
+        return live[::-1]
 
     def _scan(self, folders: list[str]) -> DataFrame:
         reader = self.spark.read.schema(f"{self._ddl}, withdrawn BOOLEAN, commit STRING")

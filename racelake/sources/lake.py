@@ -15,17 +15,19 @@ import uuid
 from collections.abc import Callable
 from functools import partial
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from racelake.functions.json_text import compact_json, encode_json, json_or_quoted
+from racelake.functions.json_text import compact_json, encode_json
 from racelake.functions.reuse import prebuilt
 from racelake.sources import files
 from racelake.sources.datasets import CALENDAR, DATASETS
 from racelake.sources.keyed_table import KeyedTable
 from racelake.sources.tables import UNIT_SCHEMA, no_rows
 
+MAX_BATCHES = 32
+
 _ODD_LINE = "odd_line"
 
 # What a write returns once it is committed: ``DocumentStore.read`` for just the units that it was given.
@@ -39,12 +41,19 @@ def _line(*key: str) -> Column:
 
 
 class DocumentStore:
-    """The documents of one dataset, keyed by the columns of the DDL ``key_schema``."""
+    """The documents of one dataset, keyed by the columns of the DDL ``key_schema``.
+
+    A write that leaves a season spread over more than ``max_batches`` batches also merges the small ones, so
+    readers open a bounded number of folders however long the lake has been in use.
+    """
 
-    def __init__(self, spark: SparkSession, path: str, key_schema: str = UNIT_SCHEMA) -> None:
+    def __init__(
+        self, spark: SparkSession, path: str, key_schema: str = UNIT_SCHEMA, max_batches: int = MAX_BATCHES
+    ) -> None:
         self.spark = spark
         self.key = StructType.fromDDL(key_schema).names
         self._key_schema = key_schema
+        self._max_batches = max_batches
         self._documents = f"{path}/documents"
         self._index = KeyedTable(spark, f"{path}/index", f"{key_schema}, digest BIGINT, batch STRING", self.key)
 
@@ -68,11 +77,21 @@ class DocumentStore:
         """Land each unit's JSON ``document`` and, in the same step, take back those of ``withdrawn``."""
         return self._put(units, F.array("document"), withdrawn)
 
-    def compact(self) -> None:
-        """Rewrite the current documents as one batch of well-sized files, superseding all others."""
-        lines = self._lines("digest BIGINT, document STRING")
-        parts = lines.withColumn("text", json_or_quoted(F.col("document")))
-        self._commit(parts.hint("rebalance", "season"), withdrawn=None)
+    def compact(self, max_batches: int = 1) -> None:
+        """Merge the batches of each season that is spread over more than ``max_batches``, into well-sized files.
+
+        The ``max_batches // 2`` that hold most of its documents stay, so the bulk is not rewritten each time.
+        Lines are copied byte for byte.
+        """
+        index = self._index.read()
+        season = Window.partitionBy("season")
+        spread = F.count("*").over(season) > max_batches
+        small = F.row_number().over(season.orderBy(F.desc("count"), "batch")) > max_batches // 2
+        places = index.groupBy("season", "batch").count().withColumn("merged", spread & small).where("merged")
+        if folders := self._folders_of(places):
+            lines = self.spark.read.option("basePath", self._documents).text(folders)
+            current = self._with_heads(lines, "batch", "value").join(index, [*self.key, "batch"], "left_semi")
+            self._commit(current.select("season", "value").hint("rebalance", "season"), withdrawn=None)
 
     def superseded_folders(self) -> list[str]:
         """Batches that hold no current document, for a retention policy to expire between runs."""
@@ -109,14 +128,16 @@ class DocumentStore:
         """Write only the units whose content is new, and nothing at all if there are none."""
         fresh = units.select(*self.key, parts.alias("parts"), F.xxhash64(parts).alias("digest"))
         gone = unchanged = None
-        if self._index.commits.folders():
+        if earlier_writes := self._index.commits.count():
             index = self._index.read()
             unchanged, fresh = (fresh.join(index, [*self.key, "digest"], how) for how in ("left_semi", "left_anti"))
             gone = None if withdrawn is None else withdrawn.join(index, self.key, "left_semi")
             if fresh.isEmpty() and (gone is None or gone.isEmpty()):
                 return partial(self.read, units=units)
-        each_part = F.posexplode_outer("parts").alias("part", "text")
-        folder = self._commit(fresh.select(*self.key, "digest", each_part), gone)
+        each_part = fresh.select(*self.key, "digest", F.posexplode_outer("parts").alias("part", "text"))
+        folder = self._commit(each_part.select("season", _line(*self.key).alias("value")), gone)
+        if earlier_writes >= self._max_batches:
+            self.compact(self._max_batches)
 
         def lines(fields: str) -> DataFrame:
             written = self._scan([folder], fields)
@@ -124,19 +145,22 @@ class DocumentStore:
 
         return partial(self._decoded, lines)
 
-    def _commit(self, parts: DataFrame, withdrawn: DataFrame | None) -> str:
+    def _commit(self, lines: DataFrame, withdrawn: DataFrame | None) -> str:
         batch = f"b{uuid.uuid4().hex[:16]}"
         folder = f"{self._documents}/batch={batch}"
-        parts.select("season", _line(*self.key).alias("value")).write.partitionBy("season").text(folder)
+        lines.write.partitionBy("season").text(folder)
         self._index.upsert(self._units_in(folder).withColumn("batch", F.lit(batch)), withdrawn)
         return folder
 
     def _units_in(self, folder: str) -> DataFrame:
-        """Index what really reached the files, parsing each line only up to its document."""
+        """Index what really reached the files."""
+        return self._with_heads(self.spark.read.option("recursiveFileLookup", "true").text(folder)).where("part = 0")
+
+    def _with_heads(self, lines: DataFrame, *columns: str) -> DataFrame:
+        """``columns`` and each line's key, ``part`` and ``digest``, parsing it only up to its document."""
         head = F.concat(F.substring_index("value", ',"document":', 1), F.lit("}"))
         entry = F.from_json(head, f"{self._key_schema}, part INT, digest BIGINT")
-        lines = self.spark.read.option("recursiveFileLookup", "true").text(folder)
-        return lines.select(F.inline(F.array(entry))).where("part = 0")
+        return lines.select(*columns, F.inline(F.array(entry)))
 
 
 class Lake:

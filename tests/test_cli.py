@@ -4,12 +4,13 @@ import json
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 from racelake import Lake
 from racelake.cli import main
 from racelake.plans.catalog import all_queries
 from racelake.sources.tables import SCHEMAS
-from tests.builders import arrow_table, calendar, lap, laps_page, result, results_page, rows_of, write_tables
+from tests.builders import arrow_table, calendar, lap, laps_page, result, results_page, rows_of, units, write_tables
 
 WATCHLIST = [{"series_id": 1, "circuit_id": "vale"}]
 
@@ -36,6 +37,17 @@ def test_ingest_publish_and_migrate_make_a_round_trip(spark, tmp_path):
     assert rows_of(Lake(spark, copy)["laps"].read(), "circuit_id", "document") == [("vale", published)]
 
 
+def test_compact_prints_the_folders_that_may_go_and_removes_none(spark, tmp_path, capsys):
+    store = Lake(spark, str(tmp_path))["results"]
+    for circuit in ("vale", "dune"):
+        store.put_pages(units(spark, circuit).withColumn("bodies", F.lit(["{}", "[]"])))
+    before = sorted(map(str, tmp_path.glob("results/documents/*")))
+    main(["compact", "--lake", str(tmp_path), "--datasets", "results", "laps"], spark)
+    assert capsys.readouterr().out.splitlines() == before
+    assert len(list(tmp_path.glob("results/documents/*"))) == 3
+    assert rows_of(store.read(), "circuit_id", "part") == [("dune", 0), ("dune", 1), ("vale", 0), ("vale", 1)]
+
+
 def test_query_saves_its_rows(spark, tmp_path):
     data = write_tables(tmp_path / "data", watchlist=WATCHLIST)
     main(["query", "season_worklist", "--data", data, "--save", str(tmp_path / "rows")], spark)

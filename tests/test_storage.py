@@ -11,9 +11,10 @@ from py4j.protocol import Py4JJavaError
 
 from racelake import Lake, Tables
 from racelake.runtime import materialize, output_folder, shared_root
-from racelake.sources import files
+from racelake.sources import commits, files
 from racelake.sources.buckets import read_buckets
 from racelake.sources.keyed_table import KeyedTable
+from racelake.sources.lake import DocumentStore
 from racelake.sources.objects import bronze_scan, landed_documents, with_standard_keys
 from racelake.sources.scratch import Scratch
 from racelake.sources.tables import UNIT_SCHEMA
@@ -60,6 +61,29 @@ def test_many_commits_are_folded_into_a_snapshot(spark, tmp_path):
     assert not any(folder in path for folder in superseded for path in table.read().inputFiles())
 
 
+def test_a_long_history_is_not_listed_to_add_to_it(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(commits, "_MARKERS_PER_GROUP", 10)
+    log, written = commits.Commits(spark, str(tmp_path)), [f"{tmp_path}/commit=0000000000-ungrouped"]
+    files.create_marker(spark, f"{tmp_path}/_commits/0000000000-ungrouped")
+    for _ in range(99):
+        log.add(written.append)
+    # A writer died after making the next group's folder.
+    (tmp_path / "_commits/0000000109").mkdir()
+    assert (log.folders(), log.latest(), log.count()) == (written, written[-1], 100)
+
+    listed, child_names = [], files.child_names
+
+    def noting(*args):
+        names = child_names(*args)
+        listed.extend(names)
+        return names
+
+    monkeypatch.setattr(files, "child_names", noting)
+    log.add(written.append)
+    assert len(listed) < 25
+    assert log.folders() == written
+
+
 def test_lake_lines_are_plain_json_filed_by_season(spark, tmp_path):
     value = {"name": 'São "Vale" 🏁', "unknown": [1.0, None]}
     awkward_id = 'a/b,"document":'
@@ -98,6 +122,23 @@ def test_compaction_keeps_every_document_and_supersedes_the_old_batches(spark, t
     assert len(store.superseded_folders()) == len(list(tmp_path.glob("tyres/documents/*"))) - 1 == 2
 
 
+def test_many_small_writes_are_merged_byte_for_byte_and_the_bulk_stays(spark, tmp_path):
+    def open_files():
+        return {path for path in store.read().inputFiles() if "/documents/" in path}
+
+    store = DocumentStore(spark, str(tmp_path), max_batches=3)
+    store.put_documents(documents(spark, **{f"bulk {n}": "{}" for n in range(9)}))
+    bulk = open_files()
+    store.put_documents(documents(spark, quoted='"{}"', amended='{"v":0}'))
+    store.put_documents(documents(spark, amended='{"v":1.10}'))
+    read_back = store.put_documents(documents(spark, last='{"v":2}', amended='{"v":1.10}'))
+
+    assert rows_of(read_back(None), "circuit_id", "document") == [("amended", '{"v":1.10}'), ("last", '{"v":2}')]
+    assert store.read().count() == 12 and len(store.superseded_folders()) == 3 and bulk < open_files()
+    merged = [row.value.partition(',"document":')[2] for row in spark.read.text([*open_files() - bulk]).collect()]
+    assert sorted(merged) == ['"{}"}', '{"v":1.10}}', '{"v":2}}']
+
+
 def test_a_write_that_dies_before_its_commit_is_never_seen(spark, tmp_path, monkeypatch):
     store = Lake(spark, str(tmp_path))["weather"]
     store.put_documents(documents(spark, vale='{"v":1}'))
