@@ -7,11 +7,14 @@ id or source as a value of its own, and no rows give no rows.
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 
 from racelake.llm import decontamination, mixing, quality, sharding, simhash
 from racelake.llm.queries import SOURCE_WEIGHTS, table, training_labels
-from racelake.sources.scratch import Scratch
+from racelake.sources.commits import Commits
+from racelake.sources.scratch import Scratch, write_table
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -48,13 +51,23 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
+def run(spark: SparkSession, sf_dir: str, out_dir: str | None = None) -> DataFrame:
     """Apply the stages to the ``documents`` table. Each one's result is written as Parquet and read by the next.
 
-    The last result lies in the shared scratch space until the application ends; write it out by ``shard`` to keep it.
+    With an ``out_dir``, every stage's result is kept under ``<out_dir>/<stage>``, and a run that died goes on after
+    its last finished stage when it is started again. Other inputs therefore need another ``out_dir``. Without one,
+    only the last result is kept, in the shared scratch space, until the application ends.
     """
-    scratch = Scratch(spark, "corpus-pipeline")
-    docs, superseded = table(spark, sf_dir, "documents"), []
+    docs = table(spark, sf_dir, "documents")
+    if out_dir:
+        for name, stage in STAGES:
+            saved = Commits(spark, f"{out_dir}/{name}")
+            if not saved.count():
+                saved.add(partial(write_table, stage(spark, docs, sf_dir)))
+            docs = spark.read.parquet(saved.latest())
+        return docs
+
+    scratch, superseded = Scratch(spark, "corpus-pipeline"), []
     for _, stage in STAGES:
         docs = scratch.table(stage(spark, docs, sf_dir))
         scratch.drop(*superseded)
