@@ -4,6 +4,7 @@ import random
 from collections import Counter
 
 import pytest
+from pyspark.errors import SparkRuntimeException
 
 import corpus_pipeline
 from tests.compare import physical_plan
@@ -47,6 +48,18 @@ def test_each_stage_removes_what_was_planted_for_it_and_run_chains_them(spark, f
     assert bag(corpus_pipeline.run(spark, folder), "*") == bag(docs, "*")
 
 
+def test_a_run_that_died_goes_on_after_its_last_finished_stage(spark, folder, tmp_path, monkeypatch):
+    def run(first, second):
+        stages = [("first", lambda _, docs, __: docs.where(first)), ("second", lambda _, docs, __: docs.where(second))]
+        monkeypatch.setattr(corpus_pipeline, "STAGES", stages)
+        return sorted(row.doc_id for row in corpus_pipeline.run(spark, folder, str(tmp_path)).collect())
+
+    dies = "raise_error('lost') IS NULL"
+    with pytest.raises(SparkRuntimeException, match="lost"):
+        run("doc_id BETWEEN 0 AND 5", dies)
+    assert run(dies, "doc_id % 2 = 0") == run(dies, dies) == [0, 2, 4]
+
+
 @pytest.mark.parametrize(("name", "stage"), corpus_pipeline.STAGES)
 def test_no_rows_give_no_rows(spark, folder, name, stage):
     docs = spark.read.parquet(f"{folder}/documents.parquet").where("doc_id = 123456")
