@@ -50,6 +50,9 @@ def find_contamination(
     ``doc_id``, ``n_words``, the ``spans`` of words that matches cover and their total ``n_hit``, the sorted
     ``item_ids`` as text, and the length and first word of the ``longest`` match (0 and null without one; the
     earliest of equals). An item without words matches nothing. One with a null id matches but is not listed.
+
+    A null text has no words, repeated rows each get a row and repeated items count once. No documents give no rows,
+    an empty benchmark leaves every document clean, and other columns are not read.
     """
     found = _findings(docs.select(doc_id(), "text"), benchmark, window, shard_bytes, block_bytes)
     n_hit = F.aggregate("found.spans", F.lit(0).cast("long"), lambda total, span: total + span.stop - span.start)

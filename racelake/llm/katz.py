@@ -157,7 +157,8 @@ def fit_and_score(
     """Learn a model from the rows for which ``training`` is true, save it in the new ``folder`` and score all rows.
 
     The result is that of ``KatzModel.score``. Repeated rows count each time. Without any training row, every
-    token is unknown and has probability 1. A shard holds about ``shard_tokens``; scores do not depend on it.
+    token is unknown and has probability 1. A null text is empty, a null ``training`` is false, no rows give none,
+    and other columns are not read. A shard holds about ``shard_tokens``; scores do not depend on it.
     """
     if order < 2:
         raise ValueError("order must be at least 2")

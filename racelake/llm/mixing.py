@@ -39,7 +39,8 @@ def plan_mix(
 
     The result also has ``doc_id``, ``source``, ``size`` in words and the document's ``key``. Rows equal in id, text
     and source count once. A document without words is taken as often as its source is taken whole. The plan
-    depends only on the rows and the ``seed``.
+    depends only on the rows and the ``seed``, which settles ties in length. A null text has no words, no rows give
+    none, and other columns are not read.
     """
     values = list(weights.values() if isinstance(weights, Mapping) else weights)
     if not values or min(values) < 0 or share < 0 or max_repeats < 1:

@@ -176,7 +176,9 @@ def _matrix(features: pa.Array) -> np.ndarray:
 def score_quality(docs: DataFrame, labels: DataFrame) -> DataFrame:
     """Fit on the labelled rows and give every row's ``doc_id`` and ``score``, the probability that it is good.
 
-    A text without words gives no evidence against itself and scores as ordinary prose does.
+    A null text, or one without words, gives no evidence against itself and scores as ordinary prose does. A row with
+    a null id is scored but has no label. Repeated rows count each time, no rows give none, and other columns are
+    not read.
     """
     features = document_features(docs)
     model = fit_quality(features, labels)

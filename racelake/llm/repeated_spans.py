@@ -46,7 +46,9 @@ def remove_repeated_spans(
     For every row this gives ``doc_id``, ``n_bytes``, the maximal removed ``spans`` as byte offsets, and the
     ``kept`` bytes, which may begin or end within a character. All occurrences go, overlapping ones too, so a
     row that is repeated loses its whole text unless that is shorter than ``min_length``. No match crosses
-    documents. One task sorts at most ``crowded_pieces`` pieces for an anchor; the result does not depend on it.
+    documents. A null text is empty, a null id is carried, no rows give none, and other columns are not read.
+
+    One task sorts at most ``crowded_pieces`` pieces for an anchor; the result does not depend on it.
     """
     if min_length < 1:
         raise ValueError("min_length must be at least 1")

@@ -96,7 +96,8 @@ def assign_shards(docs: DataFrame, max_bytes: int = SHARD_BYTES) -> DataFrame:
     """Every row with its ``shard``, ``shard_depth`` and ``shard_bytes``, which replace columns of those names.
 
     A shard is over ``max_bytes`` only if it is a single row. A null text has no size, and a repeated row counts each
-    time. The rows of a shard come together in one partition, in the order of their hashes, which shuffles the corpus.
+    time. A null id is hashed like any other, no rows give none, and all other columns are passed on. The rows of a
+    shard come together in one partition, in the order of their hashes, which shuffles the corpus.
     """
     shards = shard_table(docs, max_bytes)
     overflows = (F.col("shard_bytes") > max_bytes) & (F.col("n_docs") > 1)

@@ -47,7 +47,8 @@ def near_duplicate_groups(
     """For every row, its ``doc_id``, its ``fingerprint`` and its group's least id as ``component_id``.
 
     Documents are linked if their fingerprints differ in at most ``max_distance`` bits, and a group is all
-    that links reach. Texts without words link like any other. A group whose ids are all null has none.
+    that links reach. Null texts and those without words have fingerprint 0 and link like any other. A group whose
+    ids are all null has none. Repeated rows each get a row, no rows give none, and other columns are not read.
     """
     groups = _groups(docs, shingle_words, max_distance)
     return groups.select("key.doc_id", "fingerprint", F.col("leader.doc_id").alias("component_id"))

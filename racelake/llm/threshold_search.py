@@ -36,7 +36,8 @@ def top_k(
     Both tables have a ``vec_id`` and an integer array ``vector``. A candidate with the query's own id is
     passed over, ties go to the smaller id, and a query with fewer than ``k`` candidates gets them all.
     Shorter vectors are padded with zeros. A row takes no part if its id, its vector or a component is null,
-    or if it is so large that scores could overflow. Of rows with one id, the least vector counts.
+    or if it is so large that scores could overflow. Of rows with one id, the least vector counts. If either
+    table is empty, so is the result. Other columns are not read.
 
     Candidates are dealt by id into shards of about ``shard_rows``, so copies of a vector spread evenly.
     Each shard meets each block of about ``block_rows`` queries once and sends on ``k`` rows per query.

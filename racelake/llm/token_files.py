@@ -76,8 +76,9 @@ def write_tokens(
 ) -> TokenFiles:
     """Encode every row's text, append ``end_id`` and write the ids to the new dataset ``folder`` by ``doc_id``.
 
-    Null ids come last. Rows with one id are all written, in the order of their texts' hashes. An empty text is
-    just ``end_id``. A segment holds about ``segment_bytes`` of text, and no document is split.
+    Null ids come last. Rows with one id are all written, in the order of their texts' hashes. A null or empty text
+    is just ``end_id``, no rows give an empty dataset, and other columns are not read. A segment holds about
+    ``segment_bytes`` of text, and no document is split, however long.
     """
     spark = docs.sparkSession
     if files.exists(spark, f"{folder}/manifest"):
