@@ -7,7 +7,7 @@ from itertools import combinations, islice, pairwise, repeat
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
@@ -15,7 +15,7 @@ from racelake.llm.arrays import run_offsets, whole_groups
 from racelake.llm.frames import distinct_documents, document_key
 from racelake.llm.texts import Columns, Texts, map_batches, per_text
 from racelake.operators.graphs import connected_components
-from racelake.operators.rows import skew_join
+from racelake.operators.rows import skew_join, union_all
 from racelake.sources.scratch import Scratch
 
 SHINGLE_WORDS = 4
@@ -99,21 +99,68 @@ def key_masks(fingerprints: int, max_distance: int) -> list[int]:
     return np.array([sum(chosen) for chosen in combinations(blocks, shared)], np.uint64).view(np.int64).tolist()
 
 
-def link_fingerprints(distinct: DataFrame, max_distance: int, tile_rows: int = TILE_ROWS) -> DataFrame:
-    """Edges ``(a, b)`` that connect exactly those ``fingerprint`` values that close pairs connect.
+def bucket_fingerprints(distinct: DataFrame, max_distance: int, tile_rows: int = TILE_ROWS) -> DataFrame:
+    """Each ``fingerprint`` once for every ``bucket`` that it is in. Any two close ones share a bucket.
 
-    Values that share a key meet in one bucket, where their distances are checked. A bucket of more than
-    ``tile_rows`` is cut into slices, and every two slices meet in a tile of their own. A tile gives at most
-    one edge per value, however many of its pairs are close.
+    ``count`` is the bucket's size where that is over ``tile_rows``, else null. The pigeonhole principle holds within
+    a bucket too, so a very large one is split again, by blocks of the bits in which its members differ. That goes
+    on for as long as it halves the pairs to check, so unrelated texts that crowd one key are never all compared.
     """
+    scratch = Scratch(distinct.sparkSession, "simhash-buckets")
     masks = F.array(*(F.lit(mask).cast("long") for mask in key_masks(distinct.count(), max_distance)))
-    keyed = distinct.select("fingerprint", F.explode(masks).alias("mask")).select(
-        "fingerprint", F.xxhash64("mask", F.col("fingerprint").bitwiseAND(F.col("mask"))).alias("bucket")
+    keyed, settled = _split(distinct.withColumn("bucket", F.lit(0)), masks).drop("parent"), []
+    while True:
+        crowded = scratch.table(keyed.groupBy("bucket").count().where(F.col("count") > tile_rows))
+        sized = keyed.join(crowded, "bucket", "left")
+        # From this size on, tiles copy a value four times as often as a split does.
+        huge = crowded.where(F.col("count") > 2 * (max_distance + 1) * tile_rows)
+        if huge.isEmpty():
+            return union_all([*settled, sized])
+
+        members = keyed.join(huge, "bucket", "left_semi")
+        parts = scratch.table(_split(skew_join(members, _own_masks(members, max_distance), "bucket"), F.col("masks")))
+        pairs = parts.groupBy("parent", "bucket").count().groupBy("parent").agg(F.sum(F.pow("count", 2)).alias("pairs"))
+        halved = huge.withColumnRenamed("bucket", "parent").join(pairs, "parent").where("2 * pairs <= pow(count, 2)")
+        halved = scratch.table(halved.select("parent"))
+        settled.append(sized.join(halved.toDF("bucket"), "bucket", "left_anti"))
+        keyed = parts.join(halved, "parent", "left_semi").drop("parent")
+
+
+def _split(members: DataFrame, masks: Column) -> DataFrame:
+    """Move each member of a ``bucket``, now its ``parent``, into one new bucket for its bits under each mask."""
+    bucket = F.xxhash64("bucket", "mask", F.col("fingerprint").bitwiseAND(F.col("mask")))
+    masked = members.select("fingerprint", "bucket", F.explode(masks).alias("mask"))
+    return masked.select("fingerprint", F.col("bucket").alias("parent"), bucket.alias("bucket"))
+
+
+def _own_masks(members: DataFrame, max_distance: int) -> DataFrame:
+    """For each ``bucket``, the ``masks`` of blocks to which its bits are dealt in turn, the most evenly set first."""
+    bits = F.expr(
+        "array_sort(transform(ones, (set, bit) -> struct(abs(2 * set - size) AS lean, shiftleft(1L, bit) AS value)))"
+    )
+    ones = F.array(*(F.sum(F.getbit("fingerprint", F.lit(bit))) for bit in range(64)))
+    return (
+        members.groupBy("bucket")
+        .agg(F.count("*").alias("size"), ones.alias("ones"))
+        .select("bucket", F.posexplode(bits["value"]).alias("place", "value"))
+        .groupBy("bucket", F.col("place") % (max_distance + 1))
+        .agg(F.bit_or("value").alias("mask"))
+        .groupBy("bucket")
+        .agg(F.collect_list("mask").alias("masks"))
     )
-    crowded = keyed.groupBy("bucket").agg(F.ceil(2 * F.count("*") / tile_rows).alias("slices")).where("slices > 2")
+
+
+def link_fingerprints(distinct: DataFrame, max_distance: int, tile_rows: int = TILE_ROWS) -> DataFrame:
+    """Edges ``(a, b)`` that connect exactly those ``fingerprint`` values that close pairs connect.
+
+    Values that share a key meet in one bucket, where their distances are checked. A bucket that would fill many
+    tiles is first split by blocks of its own. One that still has more than ``tile_rows`` is cut into slices, and
+    every two slices meet in a tile. A tile gives at most one edge per value, however many of its pairs are close.
+    """
+    slices = F.greatest(F.ceil(2 * F.col("count") / tile_rows), F.lit(2))
     tiles = (
-        skew_join(keyed, crowded, "bucket", "left")
-        .fillna({"slices": 2})
+        bucket_fingerprints(distinct, max_distance, tile_rows)
+        .withColumn("slices", slices)
         .withColumn("own", F.pmod(F.xxhash64("fingerprint"), "slices"))
         .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("slices") - 1)))
         .where("own != other")

@@ -1,7 +1,8 @@
 from __future__ import annotations
 
 import random
-from collections import Counter
+from collections import Counter, defaultdict
+from itertools import combinations
 
 import numpy as np
 import pytest
@@ -10,7 +11,13 @@ from hypothesis import strategies as st
 from xxhash import xxh64_intdigest
 
 from racelake.llm import queries
-from racelake.llm.simhash import drop_near_duplicates, key_masks, link_fingerprints, near_duplicate_groups
+from racelake.llm.simhash import (
+    bucket_fingerprints,
+    drop_near_duplicates,
+    key_masks,
+    link_fingerprints,
+    near_duplicate_groups,
+)
 from racelake.operators.graphs import connected_components
 from tests.llm.corpus import bag, frame, odd_docs, prose
 
@@ -46,7 +53,7 @@ def test_close_values_always_share_a_key(size, flipped):
     assert any(mask & difference == 0 for mask in key_masks(size, len(flipped)))
 
 
-@pytest.mark.parametrize("tile_rows", [40, 1024])
+@pytest.mark.parametrize("tile_rows", [12, 40, 1024])
 def test_crowded_buckets_lose_no_link(spark, tile_rows):
     rng = random.Random(5)
     prints = {sum(1 << bit for bit in rng.sample(range(30), rng.randint(0, 7))) for _ in range(500)}
@@ -55,6 +62,34 @@ def test_crowded_buckets_lose_no_link(spark, tile_rows):
     assert dict(connected_components(edges).collect()) == expected
 
 
+def buckets_of(spark, prints, distance, tile_rows):
+    signed = np.array(sorted(prints), np.uint64).view(np.int64).tolist()
+    rows, members = spark.createDataFrame([(p,) for p in signed], "fingerprint LONG"), defaultdict(list)
+    for row in bucket_fingerprints(rows, distance, tile_rows).collect():
+        members[row.bucket].append(row.fingerprint % 2**64)
+    return list(members.values())
+
+
+def close_pairs(prints, distance):
+    return {(a, b) for a, b in combinations(sorted(prints), 2) if (a ^ b).bit_count() <= distance}
+
+
+def test_strangers_that_share_a_block_are_parted_and_close_pairs_are_not(spark):
+    rng = random.Random(7)
+    prints = {rng.getrandbits(38) << 26 for _ in range(900)}
+    prints |= {value ^ sum(1 << bit for bit in rng.sample(range(26, 64), 4)) for value in sorted(prints)[::3]}
+    buckets = buckets_of(spark, prints, 4, tile_rows=32)
+    assert max(map(len, buckets)) <= 32
+    assert set().union(*(close_pairs(members, 4) for members in buckets)) == close_pairs(prints, 4)
+
+
+def test_a_bucket_that_no_block_parts_is_left_to_the_tiles(spark):
+    prints = {1 << bit for bit in range(13, 64)}
+    buckets = buckets_of(spark, prints, 4, tile_rows=4)
+    assert prints in map(set, buckets)
+    assert sum(map(len, buckets)) == 5 * len(prints)
+
+
 def test_a_group_of_near_copies_gives_few_edges(spark):
     edges = link_fingerprints(spark.range(256).toDF("fingerprint"), 4)
     assert edges.count() < 5 * 256
