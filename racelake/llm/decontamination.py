@@ -9,7 +9,6 @@ has an ``item_id`` and a ``text``.
 
 from __future__ import annotations
 
-import math
 from collections import defaultdict
 from collections.abc import Iterator
 from dataclasses import dataclass
@@ -18,11 +17,11 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark import Broadcast
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from racelake.llm.arrays import SPANS, merge_spans, ranges, run_heads, slices, span_lists
-from racelake.llm.frames import doc_id
+from racelake.llm.frames import doc_id, with_task_offsets
 from racelake.llm.texts import Columns, Texts, map_batches, per_text, text_bytes
 from racelake.operators.rows import union_all
 from racelake.runtime import materialize
@@ -79,10 +78,11 @@ def longest_matches(
 
     The suffix is ``item_id`` and ``item_start``; the match is its ``length``, ``doc_id`` and ``doc_start``,
     all in words. Among equals the least id wins, null first, then the earliest start. A suffix whose first
-    word occurs nowhere has no row.
+    word occurs nowhere has no row, so null texts add none and either table being empty gives none. Repeated rows
+    count once, and other columns are not read.
     """
     found = []
-    for block in _blocks(benchmark, block_bytes):
+    for block in benchmark_blocks(benchmark, block_bytes):
         items = _broadcast(block)
 
         def search(batches: Iterator[pa.RecordBatch], items: Broadcast = items) -> Iterator[Columns]:
@@ -104,12 +104,19 @@ def _longest(matches: DataFrame) -> DataFrame:
     return matches.groupBy("item_id", "item_start").agg(best.alias("best")).select("item_id", "item_start", "best.*")
 
 
-def _blocks(benchmark: DataFrame, block_bytes: int) -> list[DataFrame]:
-    """Deal the distinct items into blocks of about ``block_bytes``, which is all that is ever broadcast at once."""
-    items = materialize(benchmark.select(F.col("item_id").cast("string"), text_bytes()).distinct())
-    size = items.agg(F.sum(F.length("text") + F.zeroifnull(F.octet_length("item_id")))).first()[0]
-    count = math.ceil((size or 1) / block_bytes)
-    return [items.where(F.pmod(F.hash("item_id", "text"), F.lit(count)) == block) for block in range(count)]
+def benchmark_blocks(benchmark: DataFrame, block_bytes: int = BLOCK_BYTES) -> list[DataFrame]:
+    """The distinct items in one or more blocks. A block is all that is ever broadcast at once.
+
+    Items are laid end to end and belong to the block in which they start, so however uneven their sizes are,
+    a block holds less than ``block_bytes`` before its last item.
+    """
+    items = benchmark.select(F.col("item_id").cast("string"), text_bytes()).distinct()
+    items = materialize(items.withColumn("task", F.spark_partition_id()))
+    size = F.length("text").cast("long") + F.zeroifnull(F.octet_length("item_id"))
+    start = F.col("before") + F.sum(size).over(Window.partitionBy("task").orderBy("item_id", "text")) - size
+    placed = materialize(with_task_offsets(items, size).withColumn("block", F.floor(start / block_bytes)))
+    numbers = sorted(block for (block,) in placed.select("block").distinct().collect()) or [0]
+    return [placed.where(F.col("block") == number).select("item_id", "text") for number in numbers]
 
 
 def _broadcast(block: DataFrame) -> Broadcast:
@@ -130,7 +137,7 @@ def _findings(docs: DataFrame, benchmark: DataFrame, window: int, shard_bytes: i
 
         return per_text(docs.sparkSession, in_shard, _FINDINGS, shard_bytes)
 
-    first, *others = _blocks(benchmark, block_bytes)
+    first, *others = benchmark_blocks(benchmark, block_bytes)
     items = _broadcast(first)
     docs = docs.withColumn("found", search(items))
     for block in others:

@@ -11,7 +11,13 @@ from hypothesis import given
 from hypothesis import strategies as st
 
 from racelake.llm import queries
-from racelake.llm.decontamination import decontaminate, find_contamination, longest_matches, suffix_array
+from racelake.llm.decontamination import (
+    benchmark_blocks,
+    decontaminate,
+    find_contamination,
+    longest_matches,
+    suffix_array,
+)
 from tests.compare import physical_plan
 from tests.llm.corpus import bag, frame, odd_docs, prose, runs
 
@@ -97,3 +103,12 @@ def test_the_query_is_exact_and_shuffles_no_text(spark, sample_dir):
     found = queries.benchmark_overlap(spark, sample_dir)
     assert "Exchange" not in physical_plan(found)
     assert bag(found, *found.columns[:6]) == expected
+
+
+def test_uneven_items_cannot_overfill_a_broadcast_block(spark):
+    items = [(i, "x" * (900 if i % 5 == 0 else i)) for i in range(30)] + [(None, "y" * 5000), (None, None)]
+    blocks = [block.collect() for block in benchmark_blocks(frame(spark, items * 2, "item_id"), 1000)]
+    for block in blocks:
+        sizes = [len(text) + len(item_id or "") for item_id, text in block]
+        assert sum(sizes) - max(sizes) < 1000
+    assert sorted(len(text) for block in blocks for _, text in block) == sorted(len(text or "") for _, text in items)
