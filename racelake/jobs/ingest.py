@@ -33,7 +33,7 @@ from racelake.runtime import materialize, run_together
 from racelake.sources import datasets
 from racelake.sources.datasets import Endpoint, envelope, races_in
 from racelake.sources.keyed_table import KeyedTable
-from racelake.sources.lake import Lake, ReadBack
+from racelake.sources.lake import Figures, Lake
 from racelake.sources.objects import SHAPES, landed_documents
 from racelake.sources.tables import UNIT_SCHEMA, Tables
 from racelake.sources.warehouse import save_table
@@ -86,11 +86,11 @@ def ingest_calendar(
     """
     source = source.covering(units)
     calendars = wanted_calendars(units, source) if calendars is None else calendars
-    read_back = Lake(source.spark, lake_root)["calendar"].put_pages(calendars)
-
-    page = F.struct("part", races_in(F.col("document")).alias("races"))
+    figures = Figures(envelope(CALENDAR_RACE), [races_in(F.col("document")).alias("races")])
+    page = F.struct("part", "races")
     landed = (
-        read_back(envelope(CALENDAR_RACE))
+        Lake(source.spark, lake_root)["calendar"]
+        .put_pages(calendars, figures=figures)
         .groupBy(*SEASON)
         .agg(F.count("*").alias("pages"), F.flatten(F.sort_array(F.collect_list(page))["races"]).alias("races"))
     )
@@ -108,9 +108,14 @@ def ingest_calendar(
 
 
 def land_race_pages(
-    endpoint: Endpoint, units: DataFrame, source: Tables, lake_root: str, calendars: DataFrame
-) -> tuple[DataFrame, ReadBack]:
-    """Land all pages of each unit's race, or none. Returns each unit's ``status`` and ``round``, and what landed."""
+    endpoint: Endpoint,
+    units: DataFrame,
+    source: Tables,
+    lake_root: str,
+    calendars: DataFrame,
+    figures: Figures | None = None,
+) -> tuple[DataFrame, DataFrame | None]:
+    """Land all pages of each unit's race, or none. Returns each unit's ``status`` and ``round``, and ``figures``."""
     targets = resolve_round(units.select(*UNIT), calendars)
     pages = current_pages(responses_for(targets, source, endpoint), endpoint)
     chains = finished_chains(pages, RACE, "has_race", "body")
@@ -125,8 +130,8 @@ def land_race_pages(
     outcomes = materialize(
         downloads.select(*UNIT, status.alias("status"), "round", F.col("pages.body").alias("bodies"))
     )
-    read_back = Lake(source.spark, lake_root)[endpoint.dataset].put_pages(outcomes.where(was_written()))
-    return outcomes.drop("bodies"), read_back
+    store = Lake(source.spark, lake_root)[endpoint.dataset]
+    return outcomes.drop("bodies"), store.put_pages(outcomes.where(was_written()), figures=figures)
 
 
 def _ingest_race_pages(
@@ -134,19 +139,19 @@ def _ingest_race_pages(
 ) -> DataFrame:
     source = source.covering(units)
     calendars = wanted_calendars(units, source) if calendars is None else calendars
-    outcomes, read_back = land_race_pages(endpoint, units, source, lake_root, calendars)
-
     page = F.col("document")
-    figures = (
-        read_back(envelope(f"raceName STRING, {datasets.counted_children(endpoint)}"))
-        .groupBy(*UNIT)
-        .agg(
-            F.count("*").alias("pages"),
-            F.sum(SHAPES[endpoint.dataset].record_count(page)).alias("records"),
-            F.min_by(F.get(races_in(page), 0)["raceName"], "part").alias("race_name"),
-        )
+    figures = Figures(
+        envelope(f"raceName STRING, {datasets.counted_children(endpoint)}"),
+        [
+            SHAPES[endpoint.dataset].record_count(page).alias("records"),
+            F.get(races_in(page), 0)["raceName"].alias("race_name"),
+        ],
+    )
+    outcomes, pages = land_race_pages(endpoint, units, source, lake_root, calendars, figures)
+    totals = pages.groupBy(*UNIT).agg(
+        F.count("*").alias("pages"), F.sum("records").alias("records"), F.min_by("race_name", "part").alias("race_name")
     )
-    return with_figures(outcomes, figures)
+    return with_figures(outcomes, totals)
 
 
 def ingest_results(
@@ -186,9 +191,9 @@ def land_laps(targets: DataFrame, source: Tables, lake_root: str) -> DataFrame:
     Returns the findings on each, and the number of ``timings`` in the documents that landed.
     """
     checked = materialize(check_laps(targets, source).drop("checkpoint"))
-    read_back = Lake(source.spark, lake_root)["laps"].put_documents(checked.where(F.col("document").isNotNull()))
-    timings = laps.timing_count(F.col("document.Laps")).alias("timings")
-    return checked.drop("document").join(read_back(datasets.COUNTED_TIMINGS).select(*UNIT, timings), UNIT, "left")
+    figures = Figures(datasets.COUNTED_TIMINGS, [laps.timing_count(F.col("document.Laps")).alias("timings")])
+    landed = Lake(source.spark, lake_root)["laps"].put_documents(checked.where("document IS NOT NULL"), figures=figures)
+    return checked.drop("document").join(landed.drop("part"), UNIT, "left")
 
 
 def ingest_laps(
@@ -221,18 +226,18 @@ def ingest_weather(
     export = source.as_exported("session_weather")
     built = documents.weather_documents(units, session_headers(source), export, session_code)
     built = materialize(built.select(*UNIT, "status", "document"))
-    read_back = Lake(source.spark, lake_root)["weather"].put_documents(built.where(was_written()))
 
     header = ("grand_prix", "circuit", "session_name", "event_name", "location", "event_date")
     fields = [f"{name} STRING" for name in header]
     fields += ["weather_records BIGINT", "weather ARRAY<STRUCT<elapsed DOUBLE, observed_at STRING>>"]
-    figures = read_back(", ".join(fields)).select(
-        *UNIT,
+    columns = [
         *(f"document.{name}" for name in (*header, "weather_records")),
         F.try_element_at("document.weather", F.lit(1))["observed_at"].alias("first_observed_at"),
         F.try_element_at("document.weather", F.lit(-1))["elapsed"].alias("last_elapsed"),
-    )
-    return with_figures(built.drop("document"), figures)
+    ]
+    store = Lake(source.spark, lake_root)["weather"]
+    landed = store.put_documents(built.where(was_written()), figures=Figures(", ".join(fields), columns))
+    return with_figures(built.drop("document"), landed.drop("part"))
 
 
 def tyre_previews(lake: Lake) -> KeyedTable:
@@ -241,12 +246,12 @@ def tyre_previews(lake: Lake) -> KeyedTable:
     return KeyedTable(lake.spark, f"{lake.root}/tyre_previews", schema, UNIT)
 
 
-def land_tyres(built: DataFrame, lake: Lake) -> ReadBack:
+def land_tyres(built: DataFrame, lake: Lake, figures: Figures | None = None) -> DataFrame | None:
     """Land rows of ``tyre_documents``. Previews go first, since a landed unit is never revisited."""
     if built.isEmpty():
-        return partial(lake["tyres"].read, units=built)
+        return lake["tyres"].measure(built, figures) if figures else None
     tyre_previews(lake).upsert(documents.preview_records(built, UNIT))
-    return lake["tyres"].put_documents(built)
+    return lake["tyres"].put_documents(built, figures=figures)
 
 
 def ingest_tyres(units: DataFrame, source: Tables, lake_root: str, session_code: str = RACE_SESSION) -> DataFrame:
@@ -259,17 +264,18 @@ def ingest_tyres(units: DataFrame, source: Tables, lake_root: str, session_code:
     built = documents.tyre_documents(pending, session_headers(source), export, session_code)
     # The document holds every record; only the preview needs some of them a second time.
     built = materialize(built.withColumn("records", F.slice("records", 1, documents.PREVIEW_SIZE)))
-    read_back = land_tyres(built.where(was_written()), lake)
 
     fields = (
         "event_name STRING, circuit STRING, lap_records BIGINT, compounds ARRAY<STRING>, "
         "laps ARRAY<STRUCT<Driver STRING>>"
     )
-    stored = read_back(fields).select(*UNIT, "document.*")
-    figures = stored.withColumns(
-        {"compounds": F.array_join("compounds", "|"), "last_driver": F.try_element_at("laps", F.lit(-1))["Driver"]}
-    )
-    return _with_skipped(units, with_figures(built.select(*UNIT, "status"), figures.drop("laps")))
+    columns = [
+        *(f"document.{name}" for name in ("event_name", "circuit", "lap_records")),
+        F.array_join("document.compounds", "|").alias("compounds"),
+        F.try_element_at("document.laps", F.lit(-1))["Driver"].alias("last_driver"),
+    ]
+    landed = land_tyres(built.where(was_written()), lake, Figures(fields, columns))
+    return _with_skipped(units, with_figures(built.select(*UNIT, "status"), landed.drop("part")))
 
 
 @dataclass(frozen=True)

@@ -12,8 +12,8 @@ new one, and asking what has landed reads the small index and none of the docume
 from __future__ import annotations
 
 import uuid
-from collections.abc import Callable
-from functools import partial
+from collections.abc import Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -21,6 +21,7 @@ from pyspark.sql.types import StructType
 
 from racelake.functions.json_text import compact_json, encode_json
 from racelake.functions.reuse import prebuilt
+from racelake.runtime import materialize
 from racelake.sources import files
 from racelake.sources.datasets import CALENDAR, DATASETS
 from racelake.sources.keyed_table import KeyedTable
@@ -30,8 +31,22 @@ MAX_BATCHES = 32
 
 _ODD_LINE = "odd_line"
 
-# What a write returns once it is committed: ``DocumentStore.read`` for just the units that it was given.
-ReadBack = Callable[[str | None], DataFrame]
+
+@dataclass(frozen=True)
+class Figures:
+    """What a job wants to know of each line that it lands: ``columns`` over a ``document`` with the DDL ``fields``."""
+
+    fields: str | None
+    columns: Sequence[Column | str]
+
+
+def _decoding(fields: str | None) -> tuple[str, Column]:
+    """The members to read of a line, as DDL, and the ``document`` with those ``fields`` that they give."""
+    if fields is None:
+        return "document STRING", F.col("document")
+    # The reader gives up on a whole array for one odd element; such lines are cast element by element.
+    by_element = F.try_variant_get(F.try_parse_json(_ODD_LINE), "$.document", f"STRUCT<{fields}>")
+    return f"document STRUCT<{fields}>, {_ODD_LINE} STRING", F.coalesce(by_element, "document").alias("document")
 
 
 @prebuilt
@@ -65,17 +80,30 @@ class DocumentStore:
         """The key, ``part`` and ``document`` of every current line, or of those of ``units``.
 
         ``document`` is decoded with the DDL ``fields``, or left as text if there are none. Content
-        that was kept although it is no JSON object decodes to null.
+        that was kept although it is no JSON object decodes to null. Only the folders that hold
+        wanted documents are opened, so a small run never rereads a large lake.
         """
-        return self._decoded(partial(self._lines, units=units), fields)
+        entries = self._index.read() if units is None else self._index.read().join(units, self.key, "left_semi")
+        members, document = _decoding(fields)
+        lines = self._scan(self._folders_of(entries), members).join(entries, [*self.key, "batch"], "left_semi")
+        return lines.select(*self.key, "part", document)
+
+    def measure(self, units: DataFrame, figures: Figures) -> DataFrame:
+        """The key, ``part`` and ``figures`` of the current lines of ``units``."""
+        return self.read(figures.fields, units).select(*self.key, "part", *figures.columns)
+
+    def put_pages(self, units: DataFrame, *, figures: Figures | None = None) -> DataFrame | None:
+        """Land each unit's raw response ``bodies``, replacing whatever the unit had.
 
-    def put_pages(self, units: DataFrame) -> ReadBack:
-        """Land each unit's raw response ``bodies``, replacing whatever the unit had."""
-        return self._put(units, F.col("bodies"), withdrawn=None)
+        With ``figures`` this returns what ``measure`` would, from the same pass that indexes the new files.
+        """
+        return self._put(units, F.col("bodies"), None, figures)
 
-    def put_documents(self, units: DataFrame, withdrawn: DataFrame | None = None) -> ReadBack:
-        """Land each unit's JSON ``document`` and, in the same step, take back those of ``withdrawn``."""
-        return self._put(units, F.array("document"), withdrawn)
+    def put_documents(
+        self, units: DataFrame, withdrawn: DataFrame | None = None, *, figures: Figures | None = None
+    ) -> DataFrame | None:
+        """``put_pages`` for each unit's one JSON ``document``. The same step takes back those of ``withdrawn``."""
+        return self._put(units, F.array("document"), withdrawn, figures)
 
     def compact(self, max_batches: int = 1) -> None:
         """Merge the batches of each season that is spread over more than ``max_batches``, into well-sized files.
@@ -106,25 +134,14 @@ class DocumentStore:
         places = entries.select("batch", "season").distinct().collect()
         return [f"{self._documents}/batch={batch}/season={season}" for batch, season in places]
 
-    def _decoded(self, lines: Callable[[str], DataFrame], fields: str | None) -> DataFrame:
-        if fields is None:
-            return lines("document STRING").select(*self.key, "part", "document")
-        # The reader gives up on a whole array for one odd element; such lines are cast element by element.
-        by_element = F.try_variant_get(F.try_parse_json(_ODD_LINE), "$.document", f"STRUCT<{fields}>")
-        document = F.coalesce(by_element, "document").alias("document")
-        return lines(f"document STRUCT<{fields}>, {_ODD_LINE} STRING").select(*self.key, "part", document)
-
     def _scan(self, folders: list[str], fields: str) -> DataFrame:
         schema = f"{self._key_schema}, part INT, {fields}, batch STRING"
         reader = self.spark.read.schema(schema).options(basePath=self._documents, columnNameOfCorruptRecord=_ODD_LINE)
         return reader.json(folders) if folders else no_rows(self.spark, schema)
 
-    def _lines(self, fields: str, units: DataFrame | None = None) -> DataFrame:
-        """Open only the folders that hold wanted documents, so a small run never rereads a large lake."""
-        entries = self._index.read() if units is None else self._index.read().join(units, self.key, "left_semi")
-        return self._scan(self._folders_of(entries), fields).join(entries, [*self.key, "batch"], "left_semi")
-
-    def _put(self, units: DataFrame, parts: Column, withdrawn: DataFrame | None) -> ReadBack:
+    def _put(
+        self, units: DataFrame, parts: Column, withdrawn: DataFrame | None, figures: Figures | None
+    ) -> DataFrame | None:
         """Write only the units whose content is new, and nothing at all if there are none."""
         fresh = units.select(*self.key, parts.alias("parts"), F.xxhash64(parts).alias("digest"))
         gone = unchanged = None
@@ -133,28 +150,28 @@ class DocumentStore:
             unchanged, fresh = (fresh.join(index, [*self.key, "digest"], how) for how in ("left_semi", "left_anti"))
             gone = None if withdrawn is None else withdrawn.join(index, self.key, "left_semi")
             if fresh.isEmpty() and (gone is None or gone.isEmpty()):
-                return partial(self.read, units=units)
+                return self.measure(units, figures) if figures else None
         each_part = fresh.select(*self.key, "digest", F.posexplode_outer("parts").alias("part", "text"))
-        folder = self._commit(each_part.select("season", _line(*self.key).alias("value")), gone)
+        written = self._commit(each_part.select("season", _line(*self.key).alias("value")), gone, figures)
         if earlier_writes >= self._max_batches:
             self.compact(self._max_batches)
+        if not figures:
+            return None
+        return written if unchanged is None else written.unionByName(self.measure(unchanged, figures))
 
-        def lines(fields: str) -> DataFrame:
-            written = self._scan([folder], fields)
-            return written if unchanged is None else written.unionByName(self._lines(fields, unchanged))
-
-        return partial(self._decoded, lines)
-
-    def _commit(self, lines: DataFrame, withdrawn: DataFrame | None) -> str:
+    def _commit(self, lines: DataFrame, withdrawn: DataFrame | None, figures: Figures | None = None) -> DataFrame:
+        """Write a batch and index what really reached its files. Returns each line's key, ``part`` and ``figures``."""
         batch = f"b{uuid.uuid4().hex[:16]}"
         folder = f"{self._documents}/batch={batch}"
         lines.write.partitionBy("season").text(folder)
-        self._index.upsert(self._units_in(folder).withColumn("batch", F.lit(batch)), withdrawn)
-        return folder
-
-    def _units_in(self, folder: str) -> DataFrame:
-        """Index what really reached the files."""
-        return self._with_heads(self.spark.read.option("recursiveFileLookup", "true").text(folder)).where("part = 0")
+        stored = self._with_heads(self.spark.read.option("recursiveFileLookup", "true").text(folder), "value")
+        if figures:
+            members, document = _decoding(figures.fields)
+            line = F.from_json("value", members, {"columnNameOfCorruptRecord": _ODD_LINE})
+            decoded = stored.select("*", F.inline(F.array(line))).withColumn("document", document)
+            stored = materialize(decoded.select(*self.key, "part", "digest", *figures.columns))
+        self._index.upsert(stored.where("part = 0").withColumn("batch", F.lit(batch)), withdrawn)
+        return stored.drop("value", "digest")
 
     def _with_heads(self, lines: DataFrame, *columns: str) -> DataFrame:
         """``columns`` and each line's key, ``part`` and ``digest``, parsing it only up to its document."""

@@ -110,7 +110,7 @@ def test_laps_resume_from_saved_progress_also_after_a_crash(spark, tmp_path, mon
         source = one_race(spark, "ana", lap_pages=lap_pages)
         return rows_of(resume.ingest_new_laps(units(spark, "vale"), source, str(tmp_path)), "status", "resumed_at")
 
-    def crash(*_):
+    def crash(*_, **options):
         raise OSError("lost the connection")
 
     start, end = laps_page(lap(1, "a"), limit=1, total=2), laps_page(lap(1, "b"), offset=1, limit=1, total=2)

@@ -14,7 +14,7 @@ from racelake.runtime import materialize, output_folder, shared_root
 from racelake.sources import commits, files
 from racelake.sources.buckets import read_buckets
 from racelake.sources.keyed_table import KeyedTable
-from racelake.sources.lake import DocumentStore
+from racelake.sources.lake import DocumentStore, Figures
 from racelake.sources.objects import bronze_scan, landed_documents, with_standard_keys
 from racelake.sources.scratch import Scratch
 from racelake.sources.tables import UNIT_SCHEMA
@@ -131,14 +131,27 @@ def test_many_small_writes_are_merged_byte_for_byte_and_the_bulk_stays(spark, tm
     bulk = open_files()
     store.put_documents(documents(spark, quoted='"{}"', amended='{"v":0}'))
     store.put_documents(documents(spark, amended='{"v":1.10}'))
-    read_back = store.put_documents(documents(spark, last='{"v":2}', amended='{"v":1.10}'))
+    latest = documents(spark, last='{"v":2}', amended='{"v":1.10}')
+    landed = store.put_documents(latest, figures=Figures(None, ["document"]))
 
-    assert rows_of(read_back(None), "circuit_id", "document") == [("amended", '{"v":1.10}'), ("last", '{"v":2}')]
+    assert rows_of(landed, "circuit_id", "document") == [("amended", '{"v":1.10}'), ("last", '{"v":2}')]
     assert store.read().count() == 12 and len(store.superseded_folders()) == 3 and bulk < open_files()
     merged = [row.value.partition(',"document":')[2] for row in spark.read.text([*open_files() - bulk]).collect()]
     assert sorted(merged) == ['"{}"}', '{"v":1.10}}', '{"v":2}}']
 
 
+def test_a_write_takes_its_figures_from_the_pass_that_indexes_it(spark, tmp_path):
+    store = DocumentStore(spark, str(tmp_path))
+    given = documents(spark, vale='{"laps":[{"n":1}]}', dune='{"laps":[{"n":1},"junk",{"n":3}]}', moor='"{cut"')
+    figures = Figures("laps ARRAY<STRUCT<n INT>>", ["document.laps.n"])
+    landed = store.put_documents(given, figures=figures)
+
+    assert landed.inputFiles() == []
+    expected = [("dune", [1, None, 3]), ("moor", None), ("vale", [1])]
+    for result in (landed, store.measure(given, figures), store.put_documents(given, figures=figures)):
+        assert sorted(map(tuple, result.select("circuit_id", "n").collect())) == expected
+
+
 def test_a_write_that_dies_before_its_commit_is_never_seen(spark, tmp_path, monkeypatch):
     store = Lake(spark, str(tmp_path))["weather"]
     store.put_documents(documents(spark, vale='{"v":1}'))
