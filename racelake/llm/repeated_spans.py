@@ -4,11 +4,13 @@ A *window* is any ``min_length`` bytes of a document. Its *anchor* is the substr
 with the least hash in it. That depends on the window's bytes alone, so equal windows have the same anchor at
 the same offset. Neighbouring windows mostly share their anchor, and together they make a *piece*.
 
-1. Only the hashes of anchors are shuffled at first. A piece whose anchor occurs once repeats nothing.
-2. The other pieces are cut out, identical ones are counted as one, and they are partitioned by anchor.
+1. Texts are scanned once. A text that has a copy is repeated whole, and only one of the copies is searched.
+2. Only the hashes and places of anchors are shuffled at first, in parcels. A piece whose anchor occurs once
+   repeats nothing. The other pieces are cut out and partitioned by anchor, and identical ones are counted as one.
 3. The suffixes that start at the anchors are sorted, and so are those that run backwards from them. Two pieces
    share a window if they agree far enough in the two directions together.
-4. An anchor with too many pieces for one task is lengthened, which parts them, and step 2 is repeated.
+4. An anchor with too many pieces for one task is shared by several, and what they find distinct is searched
+   again. If that is still too much, the anchor is lengthened, which parts the pieces.
 """
 
 from __future__ import annotations
@@ -18,12 +20,14 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from racelake.llm.arrays import SPANS, merge_spans, offsets_of, run_heads, run_offsets, span_lists, whole_groups
-from racelake.llm.frames import KEY_TYPE, document_key
+from racelake.llm.frames import KEY_TYPE, document_key, lookup_side
 from racelake.llm.hashed_suffixes import BASE, powers, prefix_hashes, sort_suffixes
+from racelake.llm.packed_rows import PARCELS, Route, by_shard, gathered, row_hashes
 from racelake.llm.texts import Columns, Texts, map_batches, text_bytes
 from racelake.operators.rows import skew_join, union_all
 from racelake.sources.scratch import Scratch
@@ -36,6 +40,14 @@ _SCAN = 1 << 15
 # Each lengthening of an anchor leaves its windows this share of the offsets at which they could hold it.
 _NARROWING = 4
 _PIECES_PER_BATCH = 10_000
+_ANCHORS_PER_SHARD = 1 << 19
+
+# What is known of a document's pieces travels in one binary value, as records of these types.
+_PLACE = [("start", "<i4"), ("size", "<i4"), ("lead", "<i4")]
+_PIECE = np.dtype([("anchor", "<i8"), *_PLACE])
+_SHARED_PIECE = np.dtype([("anchor", "<i8"), *_PLACE, ("crowded", "?")])
+_SPAN = np.dtype([("start", "<i4"), ("stop", "<i4")])
+_SHARED_SCHEMA = "owner BIGINT, anchor BIGINT, start INT, size INT, lead INT, crowded BOOLEAN"
 
 
 def remove_repeated_spans(
@@ -48,7 +60,7 @@ def remove_repeated_spans(
     row that is repeated loses its whole text unless that is shorter than ``min_length``. No match crosses
     documents. A null text is empty, a null id is carried, no rows give none, and other columns are not read.
 
-    One task sorts at most ``crowded_pieces`` pieces for an anchor; the result does not depend on it.
+    One task sorts up to about ``crowded_pieces`` pieces for an anchor; the result does not depend on it.
     """
     if min_length < 1:
         raise ValueError("min_length must be at least 1")
@@ -56,18 +68,26 @@ def remove_repeated_spans(
     texts = docs.select(document_key(), text_bytes())
     anchors = _Anchors(min_length)
 
-    cut = scratch.table(_cut_pieces(texts, _shared_anchors(texts, anchors, scratch), anchors))
-    found = [cut.where("stop IS NOT NULL").select("key", "start", "stop")]
-    pieces, offsets = cut.drop("stop"), anchors.offsets
+    scanned = scratch.table(_scan(texts, anchors))
+    originals, copied = _without_copies(scanned, scratch)
+
+    def with_records(rows: DataFrame, record: np.dtype, how: str) -> DataFrame:
+        keyed = _records_by_owner(rows, record).join(scanned.select("owner", "key").hint("shuffle_hash"), "owner")
+        return texts.join(scratch.table(keyed).hint("shuffle_hash"), "key", how)
+
+    shared = with_records(_shared_pieces(originals, crowded_pieces), _SHARED_PIECE, "inner")
+    matched = scratch.table(_match_in_groups(_cut_pieces(shared), anchors))
+    found = [copied, originals.select("owner", F.inline("periodic"))]
+    found.append(matched.where("stop IS NOT NULL").select("owner", "start", "stop"))
+    left = matched.where("stop IS NULL").drop("stop")
+    pieces, offsets = None if left.isEmpty() else left, anchors.offsets
     while pieces is not None:
         spans, pieces = _match_pieces(pieces, min_length, offsets, crowded_pieces, scratch)
         found.append(spans)
         offsets = math.ceil(offsets / _NARROWING)
 
-    span = F.shiftleft("start", 32) + F.col("stop")
-    spans = scratch.table(union_all(found).groupBy("key").agg(F.collect_set(span).alias("spans")))
-    scratch.drop(cut)
-    marked = texts.join(spans.hint("shuffle_hash"), "key", "left").select("key.doc_id", "text", "spans")
+    marked = with_records(union_all(found), _SPAN, "left").select("key.doc_id", "text", "records")
+    scratch.drop(scanned, matched)
     return map_batches(marked, _remove_spans, f"doc_id BIGINT, n_bytes BIGINT, spans {SPANS}, kept BINARY")
 
 
@@ -111,57 +131,193 @@ class _Anchors:
             yield rows[inside], hashes[inside], starts[inside], windows[inside], anchors[inside]
 
 
-def _shared_anchors(texts: DataFrame, anchors: _Anchors, scratch: Scratch) -> DataFrame:
-    """For each ``owner``, the hash of a document's key, those of its ``anchors`` that occur more than once.
+def _to_records(columns: Columns, record: np.dtype, offsets: np.ndarray) -> pa.Array:
+    """One binary value for each run of the rows of ``columns`` between two ``offsets``."""
+    records = np.empty(offsets[-1], record)
+    for name in record.names:
+        records[name] = columns[name]
+    return Texts(records.tobytes(), offsets * record.itemsize).to_arrow()
+
+
+def _from_records(column: pa.Array, record: np.dtype) -> tuple[np.ndarray, np.ndarray]:
+    """The row of each record in a binary column, and the records. A null holds none."""
+    packed = Texts.of(column.fill_null(b""))
+    rows = np.repeat(np.arange(len(packed)), np.diff(packed.offsets) // record.itemsize)
+    return rows, np.frombuffer(packed.data, record)
+
+
+def _records_by_owner(rows: DataFrame, record: np.dtype) -> DataFrame:
+    """Gather the rows of each ``owner`` as its ``records``."""
+
+    def gather(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
+        for batch in whole_groups(batches, "owner"):
+            columns = {name: batch[name].to_numpy(zero_copy_only=False) for name in batch.column_names}
+            offsets = run_offsets(columns["owner"])
+            yield {"owner": columns["owner"][offsets[:-1]], "records": _to_records(columns, record, offsets)}
 
-    A collision in either hash only lets a piece through that the sort then finds to be unique.
+    together = rows.select("owner", *record.names).repartition("owner").sortWithinPartitions("owner")
+    return map_batches(together, gather, "owner BIGINT, records BINARY")
+
+
+def _substrings(data: bytes, starts: np.ndarray, sizes: np.ndarray) -> Iterator[bytes]:
+    return map(data.__getitem__, map(slice, starts.tolist(), (starts + sizes).tolist()))
+
+
+def _scan(texts: DataFrame, anchors: _Anchors) -> DataFrame:
+    """For each text that has a window: a number of its own, ``owner``, its ``digest`` and its pieces' ``records``.
+
+    Identical pieces in a row are recorded once. All that they cover is repeated, and is given as ``periodic``.
     """
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
         for batch in batches:
-            for rows, hashes, *_ in anchors.pieces(Texts.of(batch["text"])):
-                # Periodic text gives the same anchor again and again; two in a row say all there is to say.
-                heads = run_heads(hashes) | run_heads(rows)
-                needed = heads | np.roll(heads, 1)
-                yield {"owner": batch["owner"].take(rows[needed]), "anchor": hashes[needed]}
+            texts = Texts.of(batch["text"])
+            for rows, hashes, starts, windows, places in anchors.pieces(texts):
+                sizes, heads = windows + anchors.window - 1, run_heads(hashes) | run_heads(rows)
+                alike = np.flatnonzero(~heads)
+                for first in range(0, len(alike), _PIECES_PER_BATCH):
+                    some = alike[first : first + _PIECES_PER_BATCH]
+                    pairs = (_substrings(texts.data, starts[side], sizes[side]) for side in (some - 1, some))
+                    heads[some] = np.fromiter(map(bytes.__ne__, *pairs), bool)
+                firsts, lasts = np.flatnonzero(heads), np.flatnonzero(np.roll(heads, -1))
+                offsets, in_runs = np.searchsorted(starts[firsts], texts.offsets), firsts < lasts
+                pieces = {
+                    "anchor": hashes[firsts],
+                    "start": starts[firsts] - texts.offsets[rows[firsts]],
+                    "size": sizes[firsts],
+                    "lead": places[firsts] - starts[firsts],
+                }
+                yield {
+                    "key": batch["key"],
+                    "digest": batch["digest"],
+                    "n_bytes": np.diff(texts.offsets),
+                    "n_pieces": np.diff(offsets),
+                    "records": _to_records(pieces, _PIECE, offsets),
+                    "periodic": span_lists(starts[firsts[in_runs]], (starts + sizes)[lasts[in_runs]], texts.offsets),
+                }
+
+    searched = texts.where(F.length("text") >= anchors.window).withColumn("digest", F.unhex(F.sha2("text", 256)))
+    schema = f"key {KEY_TYPE}, digest BINARY, n_bytes BIGINT, n_pieces BIGINT, records BINARY, periodic {SPANS}"
+    return map_batches(searched, scan, schema).withColumn("owner", F.monotonically_increasing_id())
+
+
+def _without_copies(scanned: DataFrame, scratch: Scratch) -> tuple[DataFrame, DataFrame]:
+    """One scanned row for each distinct text, and a span over all of each document whose text has a copy."""
+    groups = scanned.groupBy("digest").agg(F.min("owner").alias("original"), F.count("*").alias("count"))
+    members = skew_join(scanned, groups.where("count > 1"), "digest")
+    members = scratch.table(members.select("owner", "key", "n_bytes", "original"))
+    copies = members.where("owner != original").select("owner")
+    # Spans find their document by its key, so of rows that are repeated whole only the first may get any.
+    whole = members.groupBy("key").agg(F.min("owner").alias("owner"), F.min("n_bytes").alias("stop"))
+    originals = scanned.join(lookup_side(copies, copies.count()), "owner", "left_anti")
+    return originals, whole.select("owner", F.lit(0).alias("start"), "stop")
+
+
+def _shared_pieces(scanned: DataFrame, crowded_pieces: int) -> DataFrame:
+    """The places of the pieces whose anchor occurs more than once. Those with one ``anchor`` are sorted together.
+
+    The pieces of a ``crowded`` anchor are dealt to several such groups. A collision of hashes only lets a piece
+    through that the sort then finds to be unique.
+    """
+    total = scanned.agg(F.sum("n_pieces")).first()[0] or 0
+    shards = max(math.ceil(total / _ANCHORS_PER_SHARD), scanned.sparkSession.sparkContext.defaultParallelism)
+    route = Route(shards, lambda columns: row_hashes(columns[:1]) % shards)
+
+    def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
+        for batch in batches:
+            rows, pieces = _from_records(batch["records"], _PIECE)
+            owners, hashes = batch["owner"].to_numpy()[rows], pieces["anchor"]
+            common = np.isin(hashes, common_anchors)
+            hashes = hashes + common * (row_hashes(np.vstack([owners, pieces["start"]])) % shards)
+            yield route.parcels(np.vstack([hashes, owners, pieces["start"], pieces["size"], pieces["lead"], common]))
+
+    def sift(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
+        for _, parcels in by_shard(batches):
+            columns = np.hstack(list(gathered(parcels)))
+            _, anchor_of, counts = np.unique(columns[0], return_inverse=True, return_counts=True)
+            shared = np.flatnonzero(counts[anchor_of] + columns[-1] > 1)
+            columns, groups = columns.take(shared, axis=1), -(-counts[anchor_of[shared]] // max(crowded_pieces, 1))
+            hashes, owners, starts, sizes, leads, common = columns
+            yield {
+                "owner": owners,
+                "anchor": hashes + row_hashes(columns[:3]) % groups * shards,
+                "start": starts,
+                "size": sizes,
+                "lead": leads,
+                "crowded": (groups > 1) | (common > 0),
+            }
+
+    common_anchors = _common_anchors(scanned, total)
+    owned = scanned.select("owner", "records")
+    if shards > route.fan_out:
+        # Parcels are then forwarded by their content, so a task that is run again has to pack the same ones.
+        owned = owned.sortWithinPartitions("owner")
+    parcels = route.deliver(map_batches(owned, deal, PARCELS))
+    return map_batches(parcels.repartition("shard").sortWithinPartitions("shard"), sift, _SHARED_SCHEMA)
+
+
+def _common_anchors(scanned: DataFrame, total: int) -> np.ndarray:
+    """The anchors that would fill a shard alone, and so are dealt to all. There are fewer of them than of shards.
+
+    A batch reports only anchors that exceed a shard's share of it, so an unlisted one has at most two shards' worth.
+    """
 
-    owned = texts.select(F.xxhash64("key").alias("owner"), "text")
-    seen = scratch.table(map_batches(owned, scan, "owner BIGINT, anchor BIGINT"))
-    repeated = skew_join(seen, seen.groupBy("anchor").count().where("count > 1"), "anchor", "left_semi")
-    shared = scratch.table(repeated.groupBy("owner").agg(F.collect_set("anchor").alias("anchors")))
-    scratch.drop(seen)
-    return shared
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
+        for batch in batches:
+            hashes, counts = np.unique(_from_records(batch["records"], _PIECE)[1]["anchor"], return_counts=True)
+            frequent = counts > counts.sum() * _ANCHORS_PER_SHARD / total
+            yield {"anchor": hashes[frequent], "count": counts[frequent]}
 
+    if total <= _ANCHORS_PER_SHARD:
+        return np.empty(0, np.int64)
+    counts = map_batches(scanned.select("records"), count, "anchor BIGINT, count BIGINT")
+    sums = counts.groupBy("anchor").agg(F.sum("count").alias("count"))
+    return sums.where(F.col("count") > _ANCHORS_PER_SHARD).toArrow()["anchor"].to_numpy()
 
-def _cut_pieces(texts: DataFrame, shared: DataFrame, anchors: _Anchors) -> DataFrame:
-    """The ``piece`` at each shared anchor, with its document's ``key``, its ``start`` and the anchor's ``lead``.
 
-    Identical pieces in a row are given once, with the ``stop`` of the last: all up to there is repeated.
-    """
+def _cut_pieces(shared: DataFrame) -> DataFrame:
+    """One row with the ``piece`` itself for each of the ``records`` of a ``text``."""
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
         for batch in batches:
+            owners, distinct = np.unique(batch["owner"].to_numpy(), return_index=True)
             texts = Texts.of(batch["text"])
-            for rows, hashes, starts, windows, places in anchors.pieces(texts):
-                wanted = np.flatnonzero(np.isin(hashes, batch["anchors"].flatten()))
-                stops, leads = starts + windows + anchors.window - 1, places - starts
-                for first in range(0, len(wanted), _PIECES_PER_BATCH):
-                    some = wanted[first : first + _PIECES_PER_BATCH]
-                    bounds = map(slice, starts[some].tolist(), stops[some].tolist())
-                    pieces = np.fromiter(map(texts.data.__getitem__, bounds), object)
-                    heads = run_heads(pieces) | run_heads(rows[some]) | run_heads(some - np.arange(len(some)))
-                    firsts, lasts = some[heads], some[np.roll(heads, -1)]
-                    origins = texts.offsets[rows[firsts]]
-                    yield {
-                        "key": batch["key"].take(rows[firsts]),
-                        "start": starts[firsts] - origins,
-                        "stop": pa.array(stops[lasts] - origins, mask=firsts == lasts),
-                        "lead": leads[firsts],
-                        "piece": pieces[heads],
-                    }
-
-    owners = texts.withColumn("owner", F.xxhash64("key")).join(shared.hint("shuffle_hash"), "owner")
-    return map_batches(owners, cut, f"key {KEY_TYPE}, start BIGINT, stop BIGINT, lead INT, piece BINARY")
+            rows, records = _from_records(batch["records"].take(distinct), _SHARED_PIECE)
+            starts = texts.offsets[distinct[rows]] + records["start"]
+            for first in range(0, len(records), _PIECES_PER_BATCH):
+                some = slice(first, first + _PIECES_PER_BATCH)
+                sizes = records["size"][some]
+                pieces = Texts(b"".join(_substrings(texts.data, starts[some], sizes)), offsets_of(sizes))
+                columns = {name: records[name][some].copy() for name in _SHARED_PIECE.names}
+                yield {"owner": owners[rows[some]], **columns, "piece": pieces.to_arrow()}
+
+    return map_batches(shared.select("owner", "text", "records"), cut, f"{_SHARED_SCHEMA}, piece BINARY").drop("size")
+
+
+def _match_in_groups(pieces: DataFrame, anchors: _Anchors) -> DataFrame:
+    """The spans that repeat among the pieces with one ``anchor``, and, without a ``stop``, the pieces to search again.
+
+    Those are the distinct pieces of crowded anchors, which may yet match a piece of another group.
+    """
+
+    def match(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
+        for batch in whole_groups(batches, "anchor"):
+            kinds = batch["piece"].dictionary_encode().indices.to_numpy()
+            _, firsts, counts = np.unique(kinds, return_index=True, return_counts=True)
+            distinct = batch.take(firsts).append_column("count", pa.array(counts))
+            first, stop = (edge[kinds] for edge in _repeated_parts(distinct, anchors.window, anchors.offsets))
+            repeated, starts = np.flatnonzero(first < stop), batch["start"].to_numpy()
+            yield {
+                "owner": batch["owner"].take(repeated),
+                "start": (starts + first)[repeated],
+                "stop": (starts + stop)[repeated],
+                **dict.fromkeys(("lead", "piece"), pa.nulls(len(repeated))),
+            }
+            if left := distinct.filter(distinct["crowded"]):
+                yield {"stop": pa.nulls(len(left))} | dict(zip(left.column_names, left.columns))
+
+    together = pieces.repartition("anchor").sortWithinPartitions("anchor")
+    return map_batches(together, match, "owner BIGINT, start BIGINT, stop BIGINT, lead INT, piece BINARY")
 
 
 def _match_pieces(
@@ -179,13 +335,13 @@ def _match_pieces(
             repeated = np.flatnonzero(first < stop)
             yield {"digest": batch["digest"].take(repeated), "first": first[repeated], "stop": stop[repeated]}
 
-    digest = F.unhex(F.sha2(F.concat(F.format_string("%d:", "lead").cast("binary"), "piece"), 256))
+    digest = F.unhex(F.sha2(F.concat(F.col("lead").cast("string").cast("binary"), F.lit(b":"), "piece"), 256))
     ordinary = distinct.join(crowded, "anchor", "left_anti").repartition("anchor").sortWithinPartitions("anchor")
     parts = map_batches(ordinary.withColumn("digest", digest), match, "digest BINARY, first BIGINT, stop BIGINT")
     spans = scratch.table(
         pieces.withColumn("digest", digest)
         .join(parts.hint("merge"), "digest")
-        .selectExpr("key", "start + first AS start", "start + stop AS stop")
+        .selectExpr("owner", "start + first AS start", "start + stop AS stop")
     )
     scratch.drop(distinct)
     if crowded.isEmpty():
@@ -204,7 +360,7 @@ def _lengthen_anchors(pieces: DataFrame, window: int, offsets: int) -> DataFrame
     anchor = (lead - F.col("band") * offsets).cast("int")
     first, last = F.greatest(anchor - offsets + 1, F.lit(0)), F.least(anchor, last_window)
     return pieces.withColumn("band", F.explode(bands)).select(
-        "key",
+        "owner",
         (F.col("start") + first).alias("start"),
         (anchor - first).alias("lead"),
         F.substring("piece", first + 1, last - first + window).alias("piece"),
@@ -213,14 +369,25 @@ def _lengthen_anchors(pieces: DataFrame, window: int, offsets: int) -> DataFrame
 
 def _repeated_parts(batch: pa.RecordBatch, window: int, offsets: int) -> tuple[np.ndarray, np.ndarray]:
     """Where each piece's first repeated window starts and its last one stops. Its windows all overlap."""
+    sizes, copied = pc.binary_length(batch["piece"]).to_numpy().astype(np.int64), batch["count"].to_numpy() > 1
+    first, stop = sizes.copy(), np.zeros_like(sizes)
+    groups = run_offsets(batch["anchor"].to_numpy())
+    # Sorting tells nothing new of a piece that is alone at its anchor, nor where every piece has a copy.
+    undecided = (np.diff(groups) > 1) & ~np.logical_and.reduceat(copied, groups[:-1])
+    if len(compared := np.flatnonzero(np.repeat(undecided, np.diff(groups)))):
+        first[compared], stop[compared] = _shared_parts(batch.take(compared), window, offsets)
+    return np.where(copied, 0, first), np.where(copied, sizes, stop)
+
+
+def _shared_parts(batch: pa.RecordBatch, window: int, offsets: int) -> tuple[np.ndarray, np.ndarray]:
+    """The same for the windows that a piece shares with a different piece at its anchor."""
     pieces, groups = Texts.of(batch["piece"]), run_offsets(batch["anchor"].to_numpy())
     leads, sizes = batch["lead"].to_numpy().astype(np.int64), np.diff(pieces.offsets)
     anchors = pieces.offsets[:-1] + leads
     forwards = _SuffixArray(*sort_suffixes(pieces.codes, anchors, sizes - leads, groups))
     backwards = _SuffixArray(*sort_suffixes(pieces.codes[::-1], len(pieces.data) - anchors, leads, groups))
 
-    copied = batch["count"].to_numpy() > 1
-    first, stop = np.where(copied, 0, sizes), np.where(copied, sizes, 0)
+    first, stop = sizes.copy(), np.zeros_like(sizes)
     for behind in range(offsets):
         able = np.flatnonzero((backwards.longest >= behind) & (forwards.longest >= window - behind))
         classes = backwards.classes(able, behind) * len(pieces) + forwards.classes(able, window - behind)
@@ -245,11 +412,10 @@ class _SuffixArray:
 
 def _remove_spans(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
     for batch in batches:
-        texts, packed = Texts.of(batch["text"]), batch["spans"].flatten().to_numpy()
+        texts, (rows, spans) = Texts.of(batch["text"]), _from_records(batch["records"], _SPAN)
         # One unused position after each text keeps the spans of neighbouring texts from merging.
         spaced = texts.offsets + np.arange(len(texts) + 1)
-        origins = np.repeat(spaced[:-1], batch["spans"].value_lengths().fill_null(0))
-        starts, stops = origins + (packed >> 32), origins + (packed & 0xFFFFFFFF)
+        starts, stops = spaced[rows] + spans["start"], spaced[rows] + spans["stop"]
         by_start = np.argsort(starts)
         starts, stops = merge_spans(starts[by_start], stops[by_start])
 

@@ -11,9 +11,10 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from racelake.llm import queries
+from racelake.llm import queries, repeated_spans
 from racelake.llm.hashed_suffixes import BASE, sort_suffixes
 from racelake.llm.repeated_spans import remove_repeated_spans
+from racelake.sources.scratch import Scratch
 from tests.llm.corpus import bag, frame, odd_docs, prose, runs
 
 
@@ -73,6 +74,29 @@ def test_a_passage_in_most_documents_is_split_over_tasks_and_still_found(spark):
     assert_exact(spark, docs, 48, crowded_pieces=3)
 
 
+def test_an_anchor_that_would_fill_a_shard_is_spread_and_still_found(spark, monkeypatch):
+    monkeypatch.setattr(repeated_spans, "_ANCHORS_PER_SHARD", 20)
+    rng = random.Random(9)
+    passage = prose(rng, 12)
+    docs = [(i, prose(rng, 5) + passage[rng.randint(0, 25) :] + prose(rng, 5)) for i in range(150)]
+    assert_exact(spark, docs + 3 * [(200, prose(rng, 5) + "ab" * 90)], 48)
+
+
+def test_the_pieces_of_a_copied_text_are_stored_once(spark, monkeypatch):
+    stored, store = [], Scratch.table
+
+    def counted(scratch, rows):
+        table = store(scratch, rows)
+        stored.append(table.count())
+        return table
+
+    monkeypatch.setattr(Scratch, "table", counted)
+    text = "".join(random.Random(10).choices("abcdefgh ", k=10_000))
+    docs = [(i, text) for i in range(40)] + [(40, f"<{text[500:1000]}>")]
+    assert_exact(spark, docs, 200)
+    assert max(stored) <= len(docs)
+
+
 def test_tables_without_any_window(spark):
     assert_exact(spark, [], 200)
     assert_exact(spark, [(1, "short"), (2, "short"), (3, None)], 200)
