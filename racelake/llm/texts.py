@@ -14,12 +14,9 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from racelake.llm.arrays import offsets_of, slices
-from racelake.runtime import ship_code_with_tasks
+from racelake.runtime import BATCH_BYTES, prepare_python_tasks
 
 WHITE_SPACE = b" \t\n\x0b\x0c\r"
-BATCH_BYTES = 8 << 20
-
-_BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 Columns = dict[str, pa.Array | np.ndarray | list]
 
@@ -88,15 +85,9 @@ def text_bytes() -> Column:
     return F.coalesce(F.col("text").cast("binary"), F.lit(b"")).alias("text")
 
 
-def _prepare(spark: SparkSession) -> None:
-    """Send the code along, and keep Arrow batches small unless the user has chosen their size."""
-    ship_code_with_tasks()
-    spark.conf.set(_BATCH_SETTING, spark.conf.get(_BATCH_SETTING, None) or str(BATCH_BYTES))
-
-
 def per_text(spark: SparkSession, work: Callable[[Texts], pa.Array], result: str, limit: int = BATCH_BYTES) -> Column:
     """A column of type ``result`` that ``work`` computes from ``text``, about ``limit`` bytes at a time."""
-    _prepare(spark)
+    prepare_python_tasks(spark)
 
     def apply(column: pa.Array) -> pa.Array:
         texts = Texts.of(column)
@@ -109,7 +100,7 @@ def map_batches(
     rows: DataFrame, task: Callable[[Iterator[pa.RecordBatch]], Iterator[Columns]], schema: str
 ) -> DataFrame:
     """Stream each partition through ``task``, which yields its results as columns by name."""
-    _prepare(rows.sparkSession)
+    prepare_python_tasks(rows.sparkSession)
     arrow_schema = to_arrow_schema(StructType.fromDDL(schema))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
