@@ -8,6 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from racelake.runtime import flat_map_rows
+from racelake.sources import buckets
 
 ARROW_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
 
@@ -34,3 +35,23 @@ def test_a_large_batch_becomes_python_objects_a_few_rows_at_a_time(busy_session)
     # The peak includes the Arrow batch itself, which is read as one Python bytes object.
     assert size == 8000 * 4000 and peak - size < size / 4
     assert busy_session.conf.get(ARROW_BYTES) == "64m"
+
+
+def test_large_documents_are_published_a_few_megabytes_at_a_time(busy_session, tmp_path, monkeypatch):
+    def traced(rows, task, schema):
+        def run(todo):
+            tracemalloc.start()
+            done = list(task(todo))
+            _, peak = tracemalloc.get_traced_memory()
+            tracemalloc.stop()
+            return ({**row, "peak": peak} for row in done)
+
+        return flat_map_rows(rows, run, f"{schema}, peak BIGINT")
+
+    monkeypatch.setattr(buckets, "flat_map_rows", traced)
+    objects = busy_session.range(200, numPartitions=1).selectExpr(
+        "1L AS series_id", "concat(id, '.json') AS object_key", "rpad(string(id), 300000, ' ') AS content"
+    )
+    published = buckets.publish_objects(objects, str(tmp_path)).collect()
+    assert [row.action for row in published] == 200 * ["created"]
+    assert max(row.peak for row in published) < 200 * 300_000 / 2
