@@ -2,13 +2,21 @@
 
 from __future__ import annotations
 
+import re
 import tracemalloc
+import uuid
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
+from racelake import Tables, runtime
+from racelake.plans import forecasts
 from racelake.runtime import flat_map_rows
 from racelake.sources import buckets
+from racelake.sources.tables import SCHEMAS
+from tests.builders import UNIT, arrow_table, calendar, lap_row, result, results_page
+from tests.compare import physical_plan
 
 ARROW_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
 
@@ -55,3 +63,55 @@ def test_large_documents_are_published_a_few_megabytes_at_a_time(busy_session, t
     published = buckets.publish_objects(objects, str(tmp_path)).collect()
     assert [row.action for row in published] == 200 * ["created"]
     assert max(row.peak for row in published) < 200 * 300_000 / 2
+
+
+@pytest.fixture(scope="module")
+def laps_dir(tmp_path_factory):
+    """Laps in thirty files. Spark counts each as 4 MB, which makes them one task of its stock size."""
+    folder = tmp_path_factory.mktemp("laps")
+    parts = {
+        "session_laps": [[lap_row(n, stint=1, lap_time_us=90_000_000 + n, track_status="1")] for n in range(30)],
+        "watchlist": [[UNIT]],
+        "calendar_pages": [[calendar("vale")]],
+        "result_pages": [[results_page(result("a", 1, number="7"))]],
+    }
+    for name, schema in SCHEMAS.items():
+        (folder / f"{name}.parquet").mkdir()
+        for number, rows in enumerate(parts.get(name, [[]])):
+            pq.write_table(arrow_table(schema, rows), folder / f"{name}.parquet" / f"{number}.parquet")
+    return str(folder)
+
+
+def most_tasks_of_a_stage(session, action):
+    context, tag = session.sparkContext, uuid.uuid4().hex
+    context.addJobTag(tag)
+    try:
+        action()
+    finally:
+        context.removeJobTag(tag)
+    context._jsc.sc().listenerBus().waitUntilEmpty()
+    tracker, jobs = context.statusTracker(), context._jsc.sc().statusTracker().getJobIdsForTag(tag)
+    stages = (tracker.getStageInfo(stage) for job in jobs for stage in tracker.getJobInfo(job).stageIds)
+    return max(stage.numTasks for stage in stages if stage)
+
+
+@pytest.mark.parametrize(
+    ("query", "rows"),
+    [
+        (forecasts.lap_time_model, 27),
+    ],
+)
+def test_laps_are_worked_on_in_small_parts_even_if_all_cores_are_busy(busy_session, laps_dir, query, rows):
+    def run():
+        assert len(query(busy_session, laps_dir).collect()) == rows
+
+    assert most_tasks_of_a_stage(busy_session, run) >= 8
+
+
+def test_shuffles_widen_with_the_table_and_chosen_sizes_stay(busy_session, laps_dir, monkeypatch):
+    monkeypatch.setattr(runtime, "TASK_INPUT_BYTES", 10_000)
+    busy_session.conf.set("spark.sql.files.maxPartitionBytes", "1g")
+    laps = Tables(busy_session, laps_dir)["session_laps"]
+    [partitions] = re.findall(r"hashpartitioning\(.*, (\d+)\)", physical_plan(laps.groupBy("row_idx").count()))
+    assert laps.rdd.getNumPartitions() == 1
+    assert int(partitions) > runtime.stored_bytes(laps) / 10_000 > 4
