@@ -11,7 +11,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from racelake import Tables, runtime
-from racelake.plans import forecasts, session_records
+from racelake.plans import forecasts, session_records, session_stages
 from racelake.runtime import flat_map_rows
 from racelake.sources import buckets
 from racelake.sources.tables import SCHEMAS
@@ -100,6 +100,7 @@ def most_tasks_of_a_stage(session, action):
     [
         (forecasts.lap_time_model, 27),
         (session_records.session_column_coverage, 1),
+        (session_stages.normalize_frame, 30),
     ],
 )
 def test_laps_are_worked_on_in_small_parts_even_if_all_cores_are_busy(busy_session, laps_dir, query, rows):
