@@ -5,6 +5,7 @@ from __future__ import annotations
 import re
 import tracemalloc
 import uuid
+from unittest.mock import Mock
 
 import pyarrow.parquet as pq
 import pytest
@@ -15,6 +16,7 @@ from racelake.plans import forecasts, session_records, session_stages
 from racelake.runtime import flat_map_rows
 from racelake.sources import buckets
 from racelake.sources.tables import SCHEMAS
+from racelake.streaming.sessions import SlicksInRain
 from tests.builders import UNIT, arrow_table, calendar, lap_row, result, results_page
 from tests.compare import physical_plan
 
@@ -117,3 +119,17 @@ def test_shuffles_widen_with_the_table_and_chosen_sizes_stay(busy_session, laps_
     [partitions] = re.findall(r"hashpartitioning\(.*, (\d+)\)", physical_plan(laps.groupBy("row_idx").count()))
     assert laps.rdd.getNumPartitions() == 1
     assert int(partitions) > runtime.stored_bytes(laps) / 10_000 > 4
+
+
+def test_a_replay_deals_its_rows_without_sorting_them(busy_session, laps_dir, tmp_path):
+    job = SlicksInRain(busy_session, str(tmp_path))
+    job.start = Mock()
+    job.replay(Tables(busy_session, laps_dir))
+    [inbox] = job.start.call_args.args
+    assert busy_session.read.parquet(f"{inbox}/session_laps").count() == 30
+
+    busy_session.sparkContext._jsc.sc().listenerBus().waitUntilEmpty()
+    runs = busy_session._jsparkSession.sharedState().statusStore().executionsList().takeRight(10)
+    plans = [runs.apply(number).physicalPlanDescription() for number in range(runs.size())]
+    dealing = [plan for plan in plans if inbox.replace("/inbox", "/pending") in plan]
+    assert len(dealing) == 2 and not any("Sort" in plan for plan in dealing)
