@@ -16,7 +16,7 @@ from racelake.plans import forecasts, session_records, session_stages
 from racelake.runtime import flat_map_rows
 from racelake.sources import buckets
 from racelake.sources.tables import SCHEMAS
-from racelake.streaming.sessions import SlicksInRain
+from racelake.streaming.sessions import SlicksInRain, TyreBoard
 from tests.builders import UNIT, arrow_table, calendar, lap_row, result, results_page
 from tests.compare import physical_plan
 
@@ -133,3 +133,12 @@ def test_a_replay_deals_its_rows_without_sorting_them(busy_session, laps_dir, tm
     plans = [runs.apply(number).physicalPlanDescription() for number in range(runs.size())]
     dealing = [plan for plan in plans if inbox.replace("/inbox", "/pending") in plan]
     assert len(dealing) == 2 and not any("Sort" in plan for plan in dealing)
+
+
+def test_a_replay_divides_its_state_by_the_size_of_its_input(busy_session, laps_dir, tmp_path, monkeypatch):
+    source = Tables(busy_session, laps_dir)
+    monkeypatch.setattr("racelake.streaming.job.TASK_INPUT_BYTES", runtime.stored_bytes(source["session_laps"]) // 50)
+    job = TyreBoard(busy_session, str(tmp_path))
+    job.start = Mock()
+    job.replay(source)
+    assert [call.kwargs["partitions"] for call in job.start.call_args_list] == [50, 50, 50]
