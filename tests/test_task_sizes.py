@@ -105,6 +105,7 @@ def most_tasks_of_a_stage(session, action):
         (session_stages.normalize_frame, 30),
         (session_stages.session_laps_scan, 30),
         (session_stages.preview_records, 10),
+        (session_stages.select_available, 30),
     ],
 )
 def test_laps_are_worked_on_in_small_parts_even_if_all_cores_are_busy(busy_session, laps_dir, query, rows):
