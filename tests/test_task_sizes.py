@@ -12,7 +12,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from racelake import Tables, runtime
-from racelake.plans import forecasts, session_records, session_stages
+from racelake.plans import forecasts, session_records, session_reports, session_stages
 from racelake.runtime import flat_map_rows
 from racelake.sources import buckets
 from racelake.sources.tables import SCHEMAS
@@ -94,7 +94,8 @@ def most_tasks_of_a_stage(session, action):
     context._jsc.sc().listenerBus().waitUntilEmpty()
     tracker, jobs = context.statusTracker(), context._jsc.sc().statusTracker().getJobIdsForTag(tag)
     stages = (tracker.getStageInfo(stage) for job in jobs for stage in tracker.getJobInfo(job).stageIds)
-    return max(stage.numTasks for stage in stages if stage)
+    # Reading the footers for a merged schema takes a task per core, and handles no rows.
+    return max(stage.numTasks for stage in stages if stage and not stage.name.startswith("parquet"))
 
 
 @pytest.mark.parametrize(
@@ -106,6 +107,7 @@ def most_tasks_of_a_stage(session, action):
         (session_stages.session_laps_scan, 30),
         (session_stages.preview_records, 10),
         (session_stages.select_available, 30),
+        (session_reports.tyre_strategy_outcomes, 1),
     ],
 )
 def test_laps_are_worked_on_in_small_parts_even_if_all_cores_are_busy(busy_session, laps_dir, query, rows):
