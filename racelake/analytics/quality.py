@@ -13,7 +13,7 @@ from racelake.operators import records
 from racelake.operators.documents import TYRE_FIELDS
 from racelake.operators.normalize import normalize_frame
 from racelake.operators.pages import finished_chains
-from racelake.operators.rows import shuffle_join, sieve, union_all
+from racelake.operators.rows import in_small_parts, shuffle_join, sieve, union_all
 from racelake.operators.worklist import has_session_data
 from racelake.runtime import materialize
 from racelake.sources.datasets import SESSION_DATASETS, TIMED_LAPS, UNIT_DATASETS
@@ -25,9 +25,9 @@ def column_coverage(session_meta: DataFrame, session_laps: DataFrame) -> DataFra
     bits = {name: 1 << index for index, name in enumerate(TYRE_FIELDS)}
     filled = sum(F.when(F.col(name).isNotNull(), bit).otherwise(0) for name, bit in bits.items())
     is_car_lap = F.col("driver_number").isNotNull() & F.col("lap_number").isNotNull()
-    laps = rows.groupBy(*SESSION, "driver_number", "lap_number").agg(
-        F.count_distinct("row_idx").alias("rows"), F.bit_or(filled).alias("filled")
-    )
+    car_lap = [*SESSION, "driver_number", "lap_number"]
+    marked = in_small_parts(rows.select(*car_lap, "row_idx", filled.alias("filled")), SESSION)
+    laps = marked.groupBy(*car_lap).agg(F.count_distinct("row_idx").alias("rows"), F.bit_or("filled").alias("filled"))
     never_filled = (
         F.when(F.zeroifnull(F.bit_or("filled")).bitwiseAND(bit) == 0, name) for name, bit in bits.items()
     )
