@@ -14,7 +14,7 @@ from racelake.functions.reuse import prebuilt
 from racelake.functions.values import timestamp_text
 from racelake.keys import SESSION, UNIT
 from racelake.operators.normalize import column, drop_missing_key, normalize_frame, select_available
-from racelake.operators.rows import first_per_key, shuffle_join, sieve
+from racelake.operators.rows import first_per_key, in_small_parts, shuffle_join, sieve
 
 WRITTEN = "written"
 PREVIEW_SIZE = 10
@@ -53,7 +53,7 @@ def session_scan(export: DataFrame, units: DataFrame, session_code: str = RACE_S
 
 def distinct_rows(export: DataFrame) -> DataFrame:
     """An export without its repeated rows."""
-    return first_per_key(export, ROW_KEY, "row_idx")
+    return first_per_key(in_small_parts(export, SESSION), ROW_KEY, "row_idx")
 
 
 def session_rows(export: DataFrame, units: DataFrame, session_code: str = RACE_SESSION) -> DataFrame:

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from racelake import Tables
 from racelake.keys import SESSION
-from racelake.operators import rows
+from racelake.operators import rows, sessions
 from racelake.plans import session_records, session_reports, session_stages
 from racelake.plans.sql import sql_statements
 from tests.builders import lap_row, write_tables
@@ -58,3 +58,21 @@ def test_a_larger_row_group_gives_more_parts_and_not_larger_ones(spark, tmp_path
 def test_coverage_aggregates_laps_only_once_they_are_dealt_out(spark, messy_dir):
     plan = checked_plan(spark, session_records.session_column_coverage, messy_dir)
     assert not laps_are_held_where_read(plan) and shuffles(plan) == 2
+
+
+def test_repeats_are_dropped_only_once_the_laps_are_dealt_out(spark, messy_dir):
+    plan = checked_plan(spark, session_stages.normalize_frame, messy_dir)
+    assert not laps_are_held_where_read(plan) and shuffles(plan) == 1
+
+
+@pytest.mark.parametrize(
+    ("step", "table", "query"),
+    [
+        (sessions.race_laps, "session_laps", session_reports.pit_stop_time_loss),
+        (sessions.weather_readings, "session_weather", session_reports.session_weather_summary),
+    ],
+)
+def test_race_laps_and_weather_readings_are_dealt_out_too(spark, messy_dir, step, table, query):
+    plan = physical_plan(step(Tables(spark, messy_dir)[table]))
+    assert DEALING.search(plan) and shuffles(plan) == 1
+    checked_plan(spark, query, messy_dir)
