@@ -51,14 +51,17 @@ def session_scan(export: DataFrame, units: DataFrame, session_code: str = RACE_S
     return sieve(export.where(F.col("session_code") == session_code), units, UNIT)
 
 
-def distinct_rows(export: DataFrame) -> DataFrame:
-    """An export without its repeated rows."""
-    return first_per_key(in_small_parts(export, SESSION), ROW_KEY, "row_idx")
+def distinct_rows(export: DataFrame, together: Sequence[str] = SESSION) -> DataFrame:
+    """An export without its repeated rows. A large one is dealt out by ``together``, a part of ``ROW_KEY``."""
+    return first_per_key(in_small_parts(export, together), ROW_KEY, "row_idx")
 
 
 def session_rows(export: DataFrame, units: DataFrame, session_code: str = RACE_SESSION) -> DataFrame:
     """The distinct rows of one kind of session of exactly the ``units``."""
-    return distinct_rows(session_scan(export, units, session_code)).join(units.select(*UNIT), UNIT)
+    rows = distinct_rows(session_scan(export, units, session_code), UNIT)
+    # With a key restated, the units are dealt out to match the rows and not the other way round.
+    wanted = units.select(*UNIT).withColumn("season", F.greatest("season", "season"))
+    return shuffle_join(rows, wanted, UNIT)
 
 
 def session_header(session_meta: DataFrame, circuits: DataFrame) -> DataFrame:

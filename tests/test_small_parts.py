@@ -76,3 +76,9 @@ def test_race_laps_and_weather_readings_are_dealt_out_too(spark, messy_dir, step
     plan = physical_plan(step(Tables(spark, messy_dir)[table]))
     assert DEALING.search(plan) and shuffles(plan) == 1
     checked_plan(spark, query, messy_dir)
+
+
+def test_watched_laps_move_once_and_their_units_are_not_broadcast(spark, messy_dir):
+    plan = checked_plan(spark, session_stages.session_laps_scan, messy_dir)
+    assert not laps_are_held_where_read(plan) and shuffles(plan.partition("FileScan")[0]) == 1
+    assert not re.search(r"BroadcastHashJoin .* Inner", plan)
