@@ -26,7 +26,7 @@ def column_coverage(session_meta: DataFrame, session_laps: DataFrame) -> DataFra
     filled = sum(F.when(F.col(name).isNotNull(), bit).otherwise(0) for name, bit in bits.items())
     is_car_lap = F.col("driver_number").isNotNull() & F.col("lap_number").isNotNull()
     car_lap = [*SESSION, "driver_number", "lap_number"]
-    marked = in_small_parts(rows.select(*car_lap, "row_idx", filled.alias("filled")), SESSION)
+    marked = in_small_parts(rows.select(*car_lap, "row_idx", filled.alias("filled")), SESSION, "row_idx")
     laps = marked.groupBy(*car_lap).agg(F.count_distinct("row_idx").alias("rows"), F.bit_or("filled").alias("filled"))
     never_filled = (
         F.when(F.zeroifnull(F.bit_or("filled")).bitwiseAND(bit) == 0, name) for name, bit in bits.items()

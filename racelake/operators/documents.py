@@ -53,7 +53,7 @@ def session_scan(export: DataFrame, units: DataFrame, session_code: str = RACE_S
 
 def distinct_rows(export: DataFrame, together: Sequence[str] = SESSION) -> DataFrame:
     """An export without its repeated rows. A large one is dealt out by ``together``, a part of ``ROW_KEY``."""
-    return first_per_key(in_small_parts(export, together), ROW_KEY, "row_idx")
+    return first_per_key(in_small_parts(export, together, "row_idx"), ROW_KEY, "row_idx")
 
 
 def session_rows(export: DataFrame, units: DataFrame, session_code: str = RACE_SESSION) -> DataFrame:

@@ -42,7 +42,7 @@ def laps_are_held_where_read(plan):
 
 def dealt_laps(spark, folder, laps):
     stored = Tables(spark, write_tables(folder, session_laps=laps))["session_laps"]
-    return rows.in_small_parts(stored, SESSION)
+    return rows.in_small_parts(stored, SESSION, "row_idx")
 
 
 def part_sizes(dealt):
@@ -82,3 +82,22 @@ def test_watched_laps_move_once_and_their_units_are_not_broadcast(spark, messy_d
     plan = checked_plan(spark, session_stages.session_laps_scan, messy_dir)
     assert not laps_are_held_where_read(plan) and shuffles(plan.partition("FileScan")[0]) == 1
     assert not re.search(r"BroadcastHashJoin .* Inner", plan)
+
+
+def test_previews_are_ranked_in_the_parts_that_drop_the_repeats(spark, messy_dir):
+    plan = checked_plan(spark, session_stages.preview_records, messy_dir)
+    assert not laps_are_held_where_read(plan) and shuffles(plan) == 1
+
+
+def test_a_huge_session_is_previewed_in_small_parts(spark, tmp_path):
+    sizes = part_sizes(dealt_laps(spark, tmp_path, 2 * [lap_row(n) for n in range(2000)]))
+    assert sum(sizes) == 4000 and max(sizes) < 2 * PART_ROWS
+    assert not laps_are_held_where_read(checked_plan(spark, session_stages.preview_records, str(tmp_path)))
+
+
+def test_copies_of_one_row_from_different_tasks_stay_apart(spark, tmp_path):
+    spark.range(4000, numPartitions=8).selectExpr("1 AS car", "1 AS lap").write.parquet(f"{tmp_path}/copies")
+    dealt = rows.in_small_parts(spark.read.parquet(f"{tmp_path}/copies"), ["car"], "lap")
+    sizes = part_sizes(dealt)
+    assert sum(sizes) == 4000 and len(sizes) > 1
+    assert rows.first_per_key(dealt, ["car", "lap"], "lap").collect() == [(1, 1)]
