@@ -101,3 +101,14 @@ def test_copies_of_one_row_from_different_tasks_stay_apart(spark, tmp_path):
     sizes = part_sizes(dealt)
     assert sum(sizes) == 4000 and len(sizes) > 1
     assert rows.first_per_key(dealt, ["car", "lap"], "lap").collect() == [(1, 1)]
+
+
+def test_tyre_columns_are_sorted_only_once_they_are_dealt_out(spark, messy_dir):
+    plan = checked_plan(spark, session_stages.select_available, messy_dir)
+    assert not laps_are_held_where_read(plan) and shuffles(plan) == 1
+
+
+def test_a_large_row_group_goes_to_no_more_parts_than_a_task_can_stream_to(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(rows, "PART_ROWS", 4)
+    folder = write_tables(tmp_path, session_laps=[lap_row(1, series_id=n) for n in range(1000)])
+    assert DEALING.findall(checked_plan(spark, session_stages.select_available, folder)) == ["200"]
