@@ -112,3 +112,14 @@ def test_a_large_row_group_goes_to_no_more_parts_than_a_task_can_stream_to(spark
     monkeypatch.setattr(rows, "PART_ROWS", 4)
     folder = write_tables(tmp_path, session_laps=[lap_row(1, series_id=n) for n in range(1000)])
     assert DEALING.findall(checked_plan(spark, session_stages.select_available, folder)) == ["200"]
+
+
+def test_strategies_are_the_same_from_laps_that_were_dealt_out(spark, messy_dir):
+    assert DEALING.search(checked_plan(spark, session_reports.tyre_strategy_outcomes, messy_dir))
+
+
+def test_cars_are_sorted_in_parts_that_are_sized_by_rows(spark, tmp_path):
+    laps = [lap_row(n % 4, stint=1, series_id=n // 4) for n in range(40 * PART_ROWS)]
+    plan = physical_plan(session_reports.tyre_strategy_outcomes(spark, write_tables(tmp_path, session_laps=laps)))
+    [parts] = DEALING.findall(plan)
+    assert int(parts) >= 40
