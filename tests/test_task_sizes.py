@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import re
+import time
 import tracemalloc
 import uuid
 from unittest.mock import Mock
@@ -147,3 +148,19 @@ def test_a_replay_divides_its_state_by_the_size_of_its_input(busy_session, laps_
     job.start = Mock()
     job.replay(source)
     assert [call.kwargs["partitions"] for call in job.start.call_args_list] == [50, 50, 50]
+
+
+def test_replays_side_by_side_keep_their_writer_setting(busy_session, laps_dir, tmp_path, monkeypatch):
+    setting, pauses, seen = "spark.sql.maxConcurrentOutputFileWriters", [2, 1], []
+
+    def slow_write(spark, *steps):
+        time.sleep(pauses.pop())
+        seen.append(spark.conf.get(setting))
+
+    def replay():
+        TyreBoard(busy_session, str(tmp_path)).replay(Tables(busy_session, laps_dir))
+
+    monkeypatch.setattr("racelake.streaming.job.run_together", slow_write)
+    monkeypatch.setattr(TyreBoard, "start", Mock())
+    runtime.run_together(busy_session, replay, replay)
+    assert seen == ["4", "4"] and busy_session.conf.get(setting) == "0"
